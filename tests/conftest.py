@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_data import odd_tables, write_tables
 from viewlake.session import get_session
 
 
@@ -44,3 +45,8 @@ def small_data_dir() -> str:
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

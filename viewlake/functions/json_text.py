@@ -83,9 +83,14 @@ def object_fingerprint(text: Column | str) -> Column:
     Key order, spacing, escapes and the spelling of numbers don't change it. Array order,
     unknown fields and null versus absent do.
     """
-    canonical = _once(F.to_json(F.try_parse_json(text)), _without_exponents)
-    # A payload too large for a variant is compared as it is spelled.
-    return F.when(is_object(text), F.unhex(F.sha2(F.coalesce(canonical, text), 256)))
+
+    def comparable(compact: Column) -> Column:
+        # An object too large for a variant is compared as it is spelled.
+        return F.when(compact.startswith("{"), _without_exponents(compact)).when(
+            compact.isNull() & is_object(text), F.concat(text)
+        )
+
+    return F.unhex(F.sha2(_once(F.to_json(parse_value(text)), comparable), 256))
 
 
 def _without_exponents(compact: Column) -> Column:

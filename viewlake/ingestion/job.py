@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.functions.metrics import total
 from viewlake.functions.times import STAMP_ZONE
 from viewlake.ingestion import changes, paging
 from viewlake.operators.profile import union_all
@@ -18,8 +18,8 @@ from viewlake.session import in_parallel, materialize
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.responses import ResponseSource
 
-# A run's `reached` is the position in FEEDS of its first failing feed, or this if none fails.
-_FINISHED = len(FEEDS)
+# A feed's place in a run, from 1. A run's `failed_at` is that of its first failing feed, or null.
+_STEP = f"find_in_set(feed, '{','.join(FEEDS)}')"
 
 
 def ingest(
@@ -43,19 +43,21 @@ def ingest(
     spark = bronze.spark
     readers = []
     if snapshot_feeds := [feed for feed in SNAPSHOT_FEEDS if feed in feeds]:
-        readers.append(partial(_Snapshots.read, source, bronze, snapshot_feeds))
+        readers.append(partial(_SnapshotFeeds, source, bronze, snapshot_feeds))
     if VISITORS in feeds:
-        readers.append(partial(_Visitors.read, source, bronze, page_size))
+        readers.append(partial(_VisitorFeed, source, bronze, page_size))
     parts = in_parallel(spark, *readers)
 
-    runs = union_all(part.runs() for part in parts)
-    runs = materialize(runs.groupBy(*RUN).agg(F.min("reached").alias("reached")), "runs")
-    if VISITORS in feeds:
-        runs = materialize(parts[-1].follow_cursors(runs), "runs")
+    marks = union_all(part.runs() for part in parts)
+    runs = materialize(parts[-1].conclude(marks), "runs")
 
     with bronze.log.commit():
-        landed = in_parallel(spark, *(partial(part.land, bronze, runs, zone) for part in parts))
-        log = bronze.runs.upsert(_run_log(runs, union_all(landed), feeds))
+        landed = in_parallel(spark, *(partial(part.land, runs, zone) for part in parts))
+        log, *_ = in_parallel(
+            spark,
+            partial(bronze.runs.upsert, _run_log(runs, union_all(landed), feeds)),
+            *(partial(part.save_state, rows) for part, rows in zip(parts, landed)),
+        )
     failed = log.where("outcome = 'failed'").select(*RUN, "feed")
     warn_about(failed, "failed runs", bronze.runs.path)
     return bronze.runs.read()
@@ -76,94 +78,88 @@ def adopt_state(
             in_parallel(bronze.spark, *steps)
 
 
-def _position(feed: str) -> Column:
-    return F.array_position(F.lit(list(FEEDS)), F.col(feed)) - 1
-
-
 def _unseen(responses: DataFrame, bronze: Bronze) -> DataFrame:
-    return responses.join(bronze.runs.read(missing_ok=True), [*RUN, "feed"], "left_anti")
+    if not bronze.runs.exists():
+        return responses
+    return responses.join(bronze.runs.read(), [*RUN, "feed"], "left_anti")
 
 
-@dataclass(frozen=True)
-class _Snapshots:
-    """The unseen responses of the statistics and curve feeds."""
+class _SnapshotFeeds:
+    """The part of a load that deals with the statistics and curve feeds."""
 
-    feeds: Sequence[str]
-    responses: DataFrame
-    polls: DataFrame
-    state: DataFrame
-
-    @classmethod
-    def read(cls, source: ResponseSource, bronze: Bronze, feeds: Sequence[str]) -> _Snapshots:
-        responses = _unseen(source.media_responses().where(F.col("feed").isin(*feeds)), bronze)
-        polls = materialize(changes.fingerprint_polls(responses), "polls")
-        return cls(feeds, responses, polls, bronze.payloads.read(missing_ok=True))
+    def __init__(self, source: ResponseSource, bronze: Bronze, feeds: Sequence[str]):
+        self.bronze, self.feeds = bronze, feeds
+        self.state = bronze.payloads.read(missing_ok=True)
+        self.responses = _unseen(source.media_responses().where(F.col("feed").isin(*feeds)), bronze)
+        self.polls = materialize(changes.fingerprint_polls(self.responses), "polls")
 
     def runs(self) -> DataFrame:
-        reached = F.when(F.col("fingerprint").isNull(), _position("feed")).otherwise(_FINISHED)
-        return self.polls.select(*RUN, reached.alias("reached"))
+        """A mark for each response: its run, and the step at which it makes that run fail."""
+        return self.polls.selectExpr(*RUN, f"if(fingerprint IS NULL, {_STEP}, NULL) AS failed_at")
+
+    def conclude(self, marks: DataFrame) -> DataFrame:
+        """One row per run, when no visitor feed follows."""
+        return marks.groupBy(*RUN).agg(F.min("failed_at").alias("failed_at"))
 
-    def land(self, bronze: Bronze, runs: DataFrame, zone: str) -> DataFrame:
-        """Land the changed payloads, then store those of successful runs."""
+    def land(self, runs: DataFrame, zone: str) -> DataFrame:
+        """Land the changed payloads of the feeds that each run got through."""
         taken = (
             self.polls.join(runs, RUN)
-            .where(_position("feed") < F.col("reached"))
-            .select(*self.polls.columns, (F.col("reached") == _FINISHED).alias("saved"))
+            .where(f"failed_at IS NULL OR {_STEP} < failed_at")
+            .selectExpr(*self.polls.columns, "failed_at IS NULL AS saved")
         )
         changed = changes.with_bodies(changes.changed_polls(taken, self.state), self.responses)
-        landed = changes.land_snapshots(changed, bronze, self.feeds, zone)
-        bronze.payloads.upsert(changes.next_state(landed.where("saved"), self.state))
-        return landed.selectExpr("account_id", "landed_at", "feed", "1L AS files", "1L AS records")
+        landed = changes.land_snapshots(changed, self.bronze, self.feeds, zone)
+        return landed.selectExpr("*", "0L AS first_record", "1L AS records")
 
+    def save_state(self, landed: DataFrame) -> None:
+        """Store the payloads that successful runs have landed."""
+        self.bronze.payloads.upsert(changes.next_state(landed.where("saved"), self.state))
 
-@dataclass(frozen=True)
-class _Visitors:
-    """The unseen pages of the visitor feed."""
 
-    pages: DataFrame
-    readable: DataFrame
-    cursors: DataFrame
+class _VisitorFeed:
+    """The part of a load that deals with the visitor feed."""
 
-    @classmethod
-    def read(cls, source: ResponseSource, bronze: Bronze, page_size: int) -> _Visitors:
-        cursors = bronze.cursors.read(missing_ok=True)
-        pages = source.visitor_pages(cursors, page_size).withColumn("feed", F.lit(VISITORS))
-        pages = _unseen(pages, bronze)
-        return cls(pages, materialize(paging.readable_pages(pages, page_size), "pages"), cursors)
+    def __init__(self, source: ResponseSource, bronze: Bronze, page_size: int):
+        self.bronze = bronze
+        self.cursors = bronze.cursors.read(missing_ok=True)
+        pages = source.visitor_pages(self.cursors, page_size)
+        self.pages = _unseen(pages.withColumn("feed", F.lit(VISITORS)), bronze)
+        self.readable = materialize(paging.readable_pages(self.pages, page_size), "pages")
 
     def runs(self) -> DataFrame:
-        return self.pages.select(*RUN, F.lit(_FINISHED).alias("reached"))
+        """A mark for each page. Whether a broken one fails its run depends on the cursor."""
+        return self.pages.selectExpr(*RUN, "int(NULL) AS failed_at")
 
-    def follow_cursors(self, runs: DataFrame) -> DataFrame:
-        """Add each run's `new_records`, and let the runs without an answer end at this feed."""
-        paged = paging.follow_cursors(
-            runs.where(F.col("reached") == _FINISHED), self.readable, self.cursors
-        )
-        fails_here = F.when(F.col("new_records").isNull(), FEEDS.index(VISITORS))
-        return runs.join(paged, RUN, "left").withColumn("reached", F.least("reached", fails_here))
-
-    def land(self, bronze: Bronze, runs: DataFrame, zone: str) -> DataFrame:
-        """Land each run's batch, then move the cursors."""
-        landed = bronze.land(VISITORS, paging.as_batch_files(self.pages, self.readable, runs, zone))
-        bronze.cursors.upsert(paging.next_cursors(landed, self.cursors))
-        return landed.withColumn("feed", F.lit(VISITORS)).selectExpr(
-            "account_id", "landed_at", "feed", "bigint(first_record = 0) AS files", "records"
-        )
+    def conclude(self, marks: DataFrame) -> DataFrame:
+        """One row per run, with its `new_records`."""
+        fails_here = f"if(new_records IS NULL, {FEEDS.index(VISITORS) + 1}, NULL)"
+        runs = paging.follow_cursors(marks, self.readable, self.cursors)
+        return runs.withColumn("failed_at", F.expr(f"coalesce(failed_at, {fails_here})"))
+
+    def land(self, runs: DataFrame, zone: str) -> DataFrame:
+        """Land each successful run's batch."""
+        batches = paging.as_batch_files(self.pages, self.readable, runs, zone)
+        return self.bronze.land(VISITORS, batches).withColumn("feed", F.lit(VISITORS))
+
+    def save_state(self, landed: DataFrame) -> None:
+        """Move the cursors of the accounts that have landed a batch."""
+        self.bronze.cursors.upsert(paging.next_cursors(landed, self.cursors))
 
 
 def _run_log(runs: DataFrame, landed: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    sizes = landed.groupBy("account_id", F.col("landed_at").alias("run_at"), "feed").agg(
-        F.sum("files").alias("files"), F.sum("records").alias("records")
-    )
-    outcome = (
-        F.when(_position("feed") > F.col("reached"), "skipped")
-        .when(_position("feed") == F.col("reached"), "failed")
-        .when(F.col("files") > 0, "landed")
-        .otherwise("unchanged")
-    )
+    steps = runs.select(*RUN, "failed_at", F.explode(F.lit(list(feeds))).alias("feed"))
+    sizes = landed.selectExpr("account_id", "landed_at AS run_at", "feed", "first_record", "records")
+    outcome = f"""CASE WHEN {_STEP} > max(failed_at) THEN 'skipped'
+                       WHEN {_STEP} = max(failed_at) THEN 'failed'
+                       WHEN sum(records) > 0 THEN 'landed'
+                       ELSE 'unchanged' END"""
     return (
-        runs.withColumn("feed", F.explode(F.lit(list(feeds))))
-        .join(sizes, [*RUN, "feed"], "left")
-        .select(*RUN, "feed", outcome.alias("outcome"), "files", "records")
-        .fillna(0, ["files", "records"])
+        union_all([steps, sizes])
+        .groupBy(*RUN, "feed")
+        .agg(
+            F.expr(f"{outcome} AS outcome"),
+            F.expr("count_if(first_record = 0) AS files"),
+            total("records").alias("records"),
+        )
     )

@@ -64,19 +64,22 @@ def with_page_bodies(wanted: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def follow_cursors(runs: DataFrame, readable: DataFrame, cursors: DataFrame) -> DataFrame:
-    """For each of `runs`, the number of `new_records` before its cursor; null if it fails."""
-    pages = readable.join(runs, RUN, "left_semi")
-    steps = (
-        union_all([runs.select(*RUN), _feed_ends(pages), _cursor_links(pages, cursors)])
-        .groupBy("account_id", F.unix_micros("run_at").alias("run"))
-        .agg(*(F.max(name).alias(name) for name in ("feed_size", "met_in", "met_at")))
-    )
+    """For each run, the number of `new_records` before its cursor; null if it fails.
+
+    `runs` names each run at least once. A run that has a number in `failed_at` ended before this
+    feed and reads no pages; the least such number is passed on.
+    """
+    pages = readable.join(runs.dropna(subset="failed_at").select(*RUN).distinct(), RUN, "left_anti")
+    facts = ["failed_at", "feed_size", "met_in", "met_at"]
     return (
-        steps.repartition("account_id")
-        .sortWithinPartitions("account_id", F.asc_nulls_first("run"))
-        .mapInArrow(_walk_runs, "account_id bigint, run bigint, new_records bigint")
+        union_all([runs, _feed_ends(pages), _cursor_links(pages, cursors)])
+        .groupBy("account_id", F.expr("unix_micros(run_at) AS run"))
+        .agg(*(F.min(name).alias(name) for name in facts))
+        .repartition("account_id")
+        .sortWithinPartitions("account_id", "run")
+        .mapInArrow(_walk_runs, "account_id bigint, run bigint, failed_at int, new_records bigint")
         .where("run IS NOT NULL")
-        .select("account_id", F.timestamp_micros("run").alias("run_at"), "new_records")
+        .selectExpr("account_id", "timestamp_micros(run) AS run_at", "failed_at", "new_records")
     )
 
 
@@ -118,8 +121,8 @@ def _walk_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A run that fails, or finds the feed empty, leaves the cursor where it is.
             if step["run"] is None or meets_cursor or step["feed_size"]:
                 met_in, met_at = step["met_in"], step["met_at"]
-        new_records = pa.array(outcomes, pa.int64())
-        yield batch.select(["account_id", "run"]).append_column("new_records", new_records)
+        runs = batch.select(["account_id", "run", "failed_at"])
+        yield runs.append_column("new_records", pa.array(outcomes, pa.int64()))
 
 
 def as_batch_files(

@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.functions.times import run_clock
 from viewlake.layers import raw
-from viewlake.layers.gold import media_performance
+from viewlake.layers.gold import audience_insights, media_performance
 from viewlake.layers.silver import rows_from_files, silver_table
 from viewlake.operators.profile import union_all
-from viewlake.schemas import CURVES, FACT_MEDIA_PERFORMANCE, MEDIA, VISITORS
+from viewlake.schemas import CURVES, FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, VISITORS
 from viewlake.session import in_parallel
 from viewlake.sources.tables import Table, same_key
 
@@ -83,6 +84,19 @@ def merge_media_performance(
     return Table(spark, gold, FACT_MEDIA_PERFORMANCE).upsert(refreshed)
 
 
+def merge_audience_insights(
+    visitor_files: DataFrame, silver: str, gold: str, now: datetime | None = None
+) -> DataFrame:
+    """Merge new visitor files into silver, then upsert and return the gold rows that changed.
+
+    Other visitors keep their stored `recency_days`; `read_audience` counts them anew.
+    """
+    now = run_clock(now)
+    changed = merge_files(visitor_files, VISITORS, silver, now)
+    table = Table(visitor_files.sparkSession, gold, FACT_AUDIENCE_INSIGHTS)
+    return table.upsert(audience_insights(changed, now.date()))
+
+
 def with_actions(table: Table, changed: DataFrame) -> DataFrame:
     """A table as read back after a merge, with the `action` taken on each row or 'kept'."""
     actions = changed.select(*table.spec.key, "action").alias("changed")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from viewlake.functions.times import run_clock
 from viewlake.ingestion.job import ingest
 from viewlake.layers.gold import silver_to_gold
+from viewlake.layers.merge import merge_audience_insights, merge_media_performance
 from viewlake.layers.silver import bronze_to_silver
-from viewlake.sources.bronze import Bronze
+from viewlake.schemas import FEEDS
+from viewlake.session import in_parallel
+from viewlake.sources.bronze import Bronze, with_account_folder
+from viewlake.sources.filesystem import create_marker, list_names
 from viewlake.sources.responses import ResponseSource
 
 
@@ -28,6 +33,26 @@ def refresh_tables(
     silver_to_gold(spark, silver, gold, now)
 
 
+def update_tables(bronze: Bronze, silver: str, gold: str, now: datetime | None = None) -> None:
+    """Merge into silver and gold only what has landed in `bronze` since the last update.
+
+    It is the cheap daily alternative to `refresh_tables`. Progress is noted last, and merges can
+    be repeated, so after a stop it is enough to call it again.
+    """
+    progress = f"{gold}/_merged_loads"
+    merged = max(map(int, list_names(bronze.spark, progress)), default=0)
+    latest = max(bronze.log.finished(), default=0)
+    if latest <= merged:
+        return
+    media, curves, visitors = (with_account_folder(bronze.landed(feed, merged)) for feed in FEEDS)
+    in_parallel(
+        bronze.spark,
+        partial(merge_media_performance, media, curves, silver, gold),
+        partial(merge_audience_insights, visitors, silver, gold, now),
+    )
+    create_marker(bronze.spark, f"{progress}/{latest:06d}")
+
+
 def api_to_gold(
     source: ResponseSource,
     bronze: Bronze,

@@ -37,7 +37,8 @@ def visitors_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_input(spark, data_dir, "visitor_pages")
     readable = materialize(paging.readable_pages(pages), "pages")
     cursors = read_input(spark, data_dir, "visitor_cursors")
-    return paging.follow_cursors(pages.select(*RUN).distinct(), readable, cursors)
+    runs = pages.selectExpr(*RUN, "int(NULL) AS failed_at")
+    return paging.follow_cursors(runs, readable, cursors).drop("failed_at")
 
 
 def scan_media_json(spark: SparkSession, data_dir: str) -> DataFrame:

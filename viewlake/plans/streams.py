@@ -21,7 +21,6 @@ from viewlake.sources.bronze import Bronze
 from viewlake.sources.inputs import read_input, stream_input
 from viewlake.sources.tables import Table
 from viewlake.streaming import changes, current, hourly
-from viewlake.streaming.runner import await_all
 
 
 def _location_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
@@ -35,7 +34,7 @@ def stream_changed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Bronze(spark, location)
     adopt_state(bronze, payloads=read_input(spark, data_dir, "ingest_state"))
     responses = stream_input(spark, data_dir, "media_responses")
-    await_all(changes.land_changes(responses, bronze, checkpoint))
+    changes.land_changes(responses, location, checkpoint).wait()
     return with_feed({feed: bronze.landed(feed) for feed in SNAPSHOT_FEEDS}).selectExpr(
         "feed", "media_id", "landed_at AS run_at", "int(change_no) AS change_no", "content AS body"
     )
@@ -45,7 +44,7 @@ def stream_fact_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver media table, kept current from a stream of statistics files."""
     location, checkpoint = _location_and_checkpoint(spark)
     files = stream_input(spark, data_dir, "media_files")
-    await_all(*current.maintain_fact_media(files, location, checkpoint))
+    current.maintain_fact_media(files, location, checkpoint).wait()
     return Table(spark, location, FACT_MEDIA).read(missing_ok=True)
 
 
@@ -54,7 +53,7 @@ def stream_media_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     location, checkpoint = _location_and_checkpoint(spark)
     snapshots = stream_input(spark, data_dir, "media_snapshots")
     curves = stream_input(spark, data_dir, "engagement_snapshots")
-    await_all(current.maintain_media_performance(snapshots, curves, location, checkpoint))
+    current.maintain_media_performance(snapshots, curves, location, checkpoint).wait()
     return Table(spark, location, FACT_MEDIA_PERFORMANCE).read(missing_ok=True)
 
 
@@ -64,7 +63,7 @@ def stream_audience_insights(
     """Each visitor's recency, frequency and segments, kept current from a stream of records."""
     location, checkpoint = _location_and_checkpoint(spark)
     records = stream_input(spark, data_dir, "visitor_records")
-    await_all(current.maintain_audience_insights(records, location, checkpoint, now))
+    current.maintain_audience_insights(records, location, checkpoint, now).wait()
     audience = Table(spark, location, FACT_AUDIENCE_INSIGHTS).read(missing_ok=True)
     measures = ["last_active_at", "recency_days", "frequency", "visitor_segment"]
     return with_rf_segment(audience.select("visitor_key", *measures))
@@ -74,7 +73,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor activity per hour of event time, kept current from a stream of records."""
     location, checkpoint = _location_and_checkpoint(spark)
     records = stream_input(spark, data_dir, "visitor_records")
-    await_all(hourly.maintain_hourly_activity(records, location, checkpoint))
+    hourly.maintain_hourly_activity(records, location, checkpoint).wait()
     return Table(spark, location, hourly.HOURLY_ACTIVITY).read(missing_ok=True)
 
 
@@ -83,5 +82,5 @@ def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     location, checkpoint = _location_and_checkpoint(spark)
     responses = stream_input(spark, data_dir, "media_responses")
     pages = stream_input(spark, data_dir, "visitor_pages")
-    await_all(hourly.maintain_poll_health(responses, pages, location, checkpoint))
+    hourly.maintain_poll_health(responses, pages, location, checkpoint).wait()
     return Table(spark, location, hourly.POLL_HEALTH).read(missing_ok=True)

@@ -25,6 +25,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole workflow has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -36,7 +43,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a configured session. Master and resources are left to spark-submit or `settings`."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 

@@ -75,19 +75,15 @@ class Bronze:
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def landed_folders(self, feed: str) -> list[str]:
-        """The folders of a feed's finished loads."""
-        parent = f"{self.root}/landed/{feed}"
-        finished = {f"{number:06d}" for number in self.log.finished()}
-        return [f"{parent}/{name}" for name in list_names(self.spark, parent) if name in finished]
-
-    def landed(self, feed: str) -> DataFrame:
-        """All that ingestion has landed: a row per snapshot, or per page of a visitor batch.
+    def landed(self, feed: str, after: int = 0) -> DataFrame:
+        """What has landed since commit `after`: a row per snapshot, or per page of a batch.
 
         `file_path` is relative to the account's folder, and `landed_at` is the time of the run.
         """
         schema = LANDED_PAGE if feed == VISITORS else LANDED_SNAPSHOT
-        folders = self.landed_folders(feed)
+        parent = f"{self.root}/landed/{feed}"
+        wanted = {f"{number:06d}" for number in self.log.finished() if number > after}
+        folders = [f"{parent}/{name}" for name in list_names(self.spark, parent) if name in wanted]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)

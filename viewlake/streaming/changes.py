@@ -6,14 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.times import STAMP_ZONE
 from viewlake.ingestion import changes
 from viewlake.schemas import SNAPSHOT_FEEDS, TableSpec
 from viewlake.session import in_parallel, materialize
 from viewlake.sources.bronze import Bronze
-from viewlake.streaming.runner import start
+from viewlake.streaming.runner import StreamingJob, start
 
 FAILED_RESPONSES = TableSpec(
     "failed_responses",
@@ -24,11 +23,11 @@ FAILED_RESPONSES = TableSpec(
 
 def land_changes(
     responses: DataFrame,
-    bronze: Bronze,
+    bronze: str,
     checkpoint: str,
     every: str | None = None,
     zone: str = STAMP_ZONE,
-) -> StreamingQuery:
+) -> StreamingJob:
     """Append the changed payloads in a stream of responses to bronze, numbered by `change_no`.
 
     Batches must arrive in order of `run_at`; within one, order is free. A failed response is set
@@ -37,7 +36,8 @@ def land_changes(
     The last payloads are bronze's own saved state, so this job and batch ingestion can take over
     from each other. Data and state are one commit, which makes a repeated batch land nothing.
     """
-    return start(responses, partial(_land_batch, bronze=bronze, zone=zone), checkpoint, every)
+    land_batch = partial(_land_batch, bronze=Bronze(responses.sparkSession, bronze), zone=zone)
+    return start(responses, land_batch, checkpoint, every)
 
 
 def _land_batch(responses: DataFrame, bronze: Bronze, zone: str) -> None:

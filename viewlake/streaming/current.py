@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.curves import curve_totals
 from viewlake.functions.times import run_clock
@@ -18,19 +17,14 @@ from viewlake.layers import raw
 from viewlake.layers.gold import audience_insights, with_media_classes
 from viewlake.layers.merge import newer_rows
 from viewlake.layers.silver import BATCH_ORDER, flatten_visitors, silver_table
-from viewlake.schemas import (
-    FACT_AUDIENCE_INSIGHTS,
-    FACT_MEDIA_PERFORMANCE,
-    MEDIA,
-    STATISTICS,
-)
+from viewlake.schemas import FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, STATISTICS
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import start
+from viewlake.streaming.runner import StreamingJob, start
 
 
 def maintain_fact_media(
     files: DataFrame, silver: str, checkpoint: str, every: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingJob:
     """Upsert arriving statistics files into the silver media table, and set bad ones aside."""
     spark = files.sparkSession
     table, rejects = silver_table(spark, silver, MEDIA), raw.rejects_table(spark, silver, MEDIA)
@@ -44,15 +38,14 @@ def maintain_fact_media(
     def upsert(batch: DataFrame) -> None:
         table.upsert(newer_rows(batch, table, "snapshot_ts"))
 
-    return (
-        start(winners, upsert, f"{checkpoint}/accepted", every),
-        start(raw.rejected_files(files, MEDIA), rejects.upsert, f"{checkpoint}/rejected", every),
-    )
+    rejected = raw.rejected_files(files, MEDIA)
+    accepting = start(winners, upsert, f"{checkpoint}/accepted", every)
+    return accepting + start(rejected, rejects.upsert, f"{checkpoint}/rejected", every)
 
 
 def maintain_media_performance(
     snapshots: DataFrame, curves: DataFrame, gold: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+) -> StreamingJob:
     """Upsert a media's gold row whenever its statistics or its curve change.
 
     The streams must deliver the whole history, as a row is built from their state alone. A curve
@@ -80,11 +73,11 @@ def maintain_audience_insights(
     checkpoint: str,
     now: datetime | None = None,
     every: str | None = None,
-) -> StreamingQuery:
+) -> StreamingJob:
     """Upsert arriving visitor records into the gold audience table.
 
-    Recency is counted from `now`, or from the time of each batch. To age the visitors that no
-    batch has touched, apply `audience_insights` to the table when reading it.
+    Recency is counted from `now`, or from the time of each batch. `read_audience` also ages the
+    visitors that no batch has touched.
     """
     flat = flatten_visitors(records, BATCH_ORDER)
     fields = [name for name in flat.columns if name not in ("visitor_key", *BATCH_ORDER)]

@@ -13,14 +13,13 @@ from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.json_text import is_array, is_object
 from viewlake.functions.times import STAMP_ZONE, parse_instant, wall_clock_instant
 from viewlake.operators.profile import union_all
 from viewlake.schemas import VISITORS, TableSpec
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import start
+from viewlake.streaming.runner import StreamingJob, start
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
@@ -105,7 +104,7 @@ def count_requests(events: DataFrame) -> DataFrame:
 
 def maintain_hourly_activity(
     records: DataFrame, location: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+) -> StreamingJob:
     """Keep the table `hourly_activity` current from a stream of visitor records."""
     table = Table(records.sparkSession, location, HOURLY_ACTIVITY)
     return start(activities(records), partial(_recount, table, count_activities), checkpoint, every)
@@ -113,7 +112,7 @@ def maintain_hourly_activity(
 
 def maintain_poll_health(
     responses: DataFrame, pages: DataFrame, location: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+) -> StreamingJob:
     """Keep the table `poll_health` current from streams of media responses and visitor pages."""
     table = Table(responses.sparkSession, location, POLL_HEALTH)
     recount = partial(_recount, table, count_requests)

@@ -1,16 +1,44 @@
-"""Starting and awaiting the streaming jobs."""
+"""Starting, awaiting and stopping the streaming jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+@dataclass(frozen=True)
+class StreamingJob:
+    """One or more running queries that belong together; `+` joins two jobs."""
+
+    queries: tuple[StreamingQuery, ...]
+
+    def __add__(self, other: StreamingJob) -> StreamingJob:
+        return StreamingJob(self.queries + other.queries)
+
+    def wait(self) -> None:
+        """Block until all queries have ended. If one fails, stop the rest and raise its error."""
+        running = self.queries
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop the job. Starting it again with the same checkpoint goes on from there."""
+        for query in self.queries:
+            query.stop()
+
+
 def start(
-    stream: DataFrame, apply_batch: Callable[[DataFrame], object], checkpoint: str, every: str | None
-) -> StreamingQuery:
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame], object],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingJob:
     """Pass the new or updated rows of each micro-batch to `apply_batch`.
 
     With `every`, such as "1 minute", the job runs until it is stopped; without, it handles what
@@ -18,20 +46,11 @@ def start(
     storage. A batch may be repeated after a crash, so `apply_batch` has to be idempotent.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply_batch(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the jobs have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+    return StreamingJob((query,))
