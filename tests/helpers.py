@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -91,3 +92,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
+
+
+def files_below(folder: Path) -> dict[str, bytes]:
+    """The visible files below a folder by relative path, with their contents."""
+    found = (path for path in folder.rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in found}
