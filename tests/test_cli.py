@@ -27,8 +27,8 @@ def test_workflow_then_reports_and_validation(spark, small_data_dir, tmp_path, c
         cli.main(["report", report, *gold])
         assert capsys.readouterr().out.count("\n|") > 1
 
-    cli.main(["validate", *silver, *gold, *to, *output])
-    assert spark.read.parquet(output[1]).count() == 30 + 33
+    cli.main(["validate", *silver, *gold, *to, "--output", str(tmp_path / "profile")])
+    assert spark.read.parquet(str(tmp_path / "profile")).count() == 30 + 33
     assert Table(spark, to[1], TABLE_FILES).read().select("table_name").distinct().count() == 5
 
 

@@ -41,6 +41,12 @@ def test_an_unreadable_table_never_passes_for_a_missing_one(table, things):
         table.read(missing_ok=True).collect()
 
 
+def test_rows_without_the_declared_columns_are_refused(table, things):
+    with pytest.raises(ValueError, match="part"):
+        table.replace(things(("a", 1)).withColumn("part", F.lit("1")))
+    assert not table.exists()
+
+
 def test_replace_leaves_nothing_of_the_old_rows_but_spares_their_readers(spark, table, things):
     table.replace(things(("a", 1)))
     table.upsert(things(("b", 1)))
@@ -103,8 +109,8 @@ def test_overwriting_partitions_leaves_the_files_of_others(spark, tmp_path, thin
 
 def test_part_files_are_united_by_column_name(spark, tmp_path, things):
     paths = [str(tmp_path / name) for name in ("narrow", "reversed")]
-    parquet.overwrite_table(things(("a", 1), ("a", 1)).drop("part"), paths[0])
-    parquet.overwrite_table(things(("b", 2)).select("part", "key"), paths[1])
+    things(("a", 1), ("a", 1)).drop("part").write.parquet(paths[0])
+    things(("b", 2)).select("part", "key").write.parquet(paths[1])
     for order in (paths, paths[::-1]):
         united = parquet.union_part_files(spark, order)
         assert rows(united, "key", "part") == [("a", None), ("a", None), ("b", 2)]

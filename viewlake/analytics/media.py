@@ -15,7 +15,7 @@ from viewlake.functions import metrics
 from viewlake.functions.metrics import total
 from viewlake.functions.times import midnight
 from viewlake.layers.gold import with_media_classes
-from viewlake.operators.latest import latest_per_key, top_per_key
+from viewlake.operators.latest import latest_by_time, top_per_key
 from viewlake.operators.sequence import Ordering, with_previous
 from viewlake.schemas import SNAPSHOT
 
@@ -75,9 +75,8 @@ def _daily_gains(snapshots: DataFrame, gains: dict[str, str]) -> DataFrame:
 
     Days are closed before the window, so it holds at most a row per calendar day.
     """
-    closing = latest_per_key(
-        snapshots.withColumn("day", F.to_date("snapshot_ts")), ["media_id", "day"], ["snapshot_ts"]
-    )
+    dated = snapshots.withColumn("day", F.to_date("snapshot_ts"))
+    closing = latest_by_time(dated, ["media_id", "day"], "snapshot_ts")
     by_day = Window.partitionBy("media_id").orderBy("day")
     return closing.select(
         "media_id",

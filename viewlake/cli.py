@@ -26,7 +26,6 @@ from viewlake.session import get_session
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.http import ApiClient
 from viewlake.sources.inputs import read_input, stream_input
-from viewlake.sources.parquet import overwrite_table
 from viewlake.sources.responses import LiveSource, RecordedSource, ResponseSource
 from viewlake.sources.tables import Table
 from viewlake.streaming import changes, current, hourly
@@ -73,7 +72,7 @@ _ARGUMENTS = {
     "--api-url": {"help": f"poll this API, with the token in ${TOKEN_VARIABLE}"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock (default: the present)"},
-    "--output": {"help": "replace this Parquet folder with the result, instead of showing it"},
+    "--output": {"help": "write the result to this new Parquet folder, instead of showing it"},
 }
 
 
@@ -191,6 +190,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if args.output:
-        overwrite_table(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(100, truncate=60)

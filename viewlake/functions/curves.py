@@ -38,7 +38,7 @@ def retention_at(curve: str, step: int, steps: int) -> Column:
     return F.try_divide(F.get(curve, position), F.get(curve, 0))
 
 
-def alignment(views: str, rewatches: str) -> list[Column]:
+def alignment(views: Column | str, rewatches: Column | str) -> list[Column]:
     """Length and non-null elements of both arrays, and whether they are known to be `aligned`."""
     return [
         F.array_size(views).alias("engagement_length"),

@@ -31,7 +31,7 @@ def _sealed(text: Column | str, before: str = "", after: str = "") -> Column:
     return F.concat(F.lit("["), text, F.lit("," + before), seal, F.lit(after + "]"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -42,7 +42,7 @@ def is_object(text: Column | str) -> Column:
     def holds_object(pair: Column) -> Column:
         return F.get(pair, 1)["_seal"].eqNullSafe(F.xxhash64(text)) & F.get(pair, 0).isNotNull()
 
-    return _once(decode(_sealed(text, '{"_seal":', "}"), f"array<{_SEAL}>"), holds_object)
+    return once(decode(_sealed(text, '{"_seal":', "}"), f"array<{_SEAL}>"), holds_object)
 
 
 def is_record_array(text: Column | str) -> Column:
@@ -53,7 +53,7 @@ def is_record_array(text: Column | str) -> Column:
         records = F.get(pair, 0)
         return sealed & records.isNotNull() & F.forall(records, lambda record: record.isNotNull())
 
-    return _once(decode(_sealed(text, '[{"_seal":', "}]"), f"array<array<{_SEAL}>>"), holds_records)
+    return once(decode(_sealed(text, '[{"_seal":', "}]"), f"array<array<{_SEAL}>>"), holds_records)
 
 
 def parse_value(text: Column | str) -> Column:
@@ -63,12 +63,14 @@ def parse_value(text: Column | str) -> Column:
         sealed = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
         return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return _once(F.try_parse_json(_sealed(text)), unsealed)
+    return once(F.try_parse_json(_sealed(text)), unsealed)
 
 
 def is_array(text: Column | str) -> Column:
     """Whether the text is one complete JSON array, whatever it holds. Never null."""
-    return F.rlike(text, F.lit(r"^\s*\[")) & parse_value(text).isNotNull()
+    any_array = F.rlike(text, F.lit(r"^\s*\[")) & parse_value(text).isNotNull()
+    # The usual kind of array is checked first, as that check builds no values.
+    return is_record_array(text) | any_array
 
 
 def as_number(value: Column | str) -> Column:
@@ -90,7 +92,7 @@ def object_fingerprint(text: Column | str) -> Column:
             compact.isNull() & is_object(text), F.concat(text)
         )
 
-    return F.unhex(F.sha2(_once(F.to_json(parse_value(text)), comparable), 256))
+    return F.unhex(F.sha2(once(F.to_json(parse_value(text)), comparable), 256))
 
 
 def _without_exponents(compact: Column) -> Column:
@@ -102,7 +104,5 @@ def _without_exponents(compact: Column) -> Column:
         return F.when(exact, F.to_json(decimal.cast("variant"))).otherwise(token)
 
     tokens = F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
-    may_have_any = compact.contains("E")
-    for ending in (".0,", ".0]", ".0}"):
-        may_have_any |= compact.contains(ending)
+    may_have_any = compact.contains("E") | compact.contains(".0") & compact.rlike(r"\.0[,\]}]")
     return F.when(may_have_any, F.array_join(F.transform(tokens, respell), "")).otherwise(compact)

@@ -20,7 +20,7 @@ from viewlake.functions.times import STAMP_ZONE, run_stamp
 from viewlake.operators.profile import union_all
 from viewlake.operators.sequence import Ordering, with_last_known, with_running_totals
 from viewlake.schemas import RUN
-from viewlake.session import in_parallel, materialize
+from viewlake.session import in_parallel, materialize, spread
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.tables import Table
 
@@ -37,12 +37,13 @@ def _poll_order() -> Ordering:
 def fingerprint_polls(responses: DataFrame) -> DataFrame:
     """One row per response with its payload's `fingerprint`, null if the request failed."""
     fingerprint = F.when(F.col("status") == 200, object_fingerprint("body"))
-    return responses.select(*POLL, "account_id", fingerprint.alias("fingerprint")).distinct()
+    polls = spread(responses, "body").select(*POLL, "account_id", fingerprint.alias("fingerprint"))
+    return polls.distinct()
 
 
 def initial_state(payloads: DataFrame) -> DataFrame:
     """Turn rows of `feed`, `media_id` and `payload`, saved elsewhere, into ingestion state."""
-    return payloads.select(
+    return spread(payloads, "payload").select(
         *STATE_KEY,
         F.lit(0).cast("bigint").alias("changes"),
         F.lit(None).cast("timestamp").alias("changed_at"),

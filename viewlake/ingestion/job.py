@@ -71,7 +71,7 @@ def adopt_state(
     if payloads is not None and not bronze.payloads.exists():
         steps.append(partial(bronze.payloads.replace, changes.initial_state(payloads)))
     if cursors is not None and not bronze.cursors.exists():
-        counted = cursors.withColumn("batches", F.lit(0).cast("bigint"))
+        counted = cursors.selectExpr("*", "0L AS batches", "bigint(NULL) AS last_batch_size")
         steps.append(partial(bronze.cursors.replace, counted))
     if steps:
         with bronze.log.commit():

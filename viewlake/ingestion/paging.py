@@ -20,7 +20,7 @@ from viewlake.functions.times import STAMP_ZONE, run_stamp
 from viewlake.operators.profile import union_all
 from viewlake.operators.sequence import Ordering, with_running_totals
 from viewlake.schemas import PAGE_SIZE, RUN, VISITOR_RECORD
-from viewlake.session import ship_with_tasks
+from viewlake.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ def readable_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     keys = F.when(sound, decode("body", "array<struct<visitor_key string>>")["visitor_key"])
     records = F.array_size("keys")
     parsed = (
-        pages.where("page >= 1")
+        spread(pages.where("page >= 1"), "body")
         .select(*PAGE, keys.alias("keys"))
         .dropDuplicates(PAGE)
         .withColumns({"records": records, "full": (records >= page_size).cast("int")})

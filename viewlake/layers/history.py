@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.curves import curve_sum, filled_points
@@ -82,7 +82,7 @@ def media_versions(snapshots: DataFrame) -> DataFrame:
     Stretches are first found within each day. Only a day's first and last can go on into another
     day, so only those meet across days, and a hot media is never sorted as a whole.
     """
-    spans = snapshots.dropDuplicates(SNAPSHOT).select(
+    spans = snapshots.distinct().select(
         "media_id",
         F.to_date("snapshot_ts").alias("day"),
         F.col("snapshot_ts").alias("valid_from"),
@@ -90,7 +90,7 @@ def media_versions(snapshots: DataFrame) -> DataFrame:
         F.lit(1).alias("snapshots"),
         F.struct(*STATISTICS).alias("statistics"),
     )
-    inside_day = ~F.col("first") & F.col("valid_to").isNotNull()
+    inside_day = F.expr("earlier > 0 AND valid_to IS NOT NULL")
     edges_together = _join_spans(spans).withColumn("day", F.when(inside_day, F.col("day")))
     return _join_spans(edges_together).select(
         "media_id", "valid_from", "valid_to", "snapshots", "statistics.*"
@@ -98,22 +98,31 @@ def media_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Within a media and `day`, extend each open span over equal successors, and close it."""
+    """Within a media and `day`, extend each open span over equal successors, and close it.
+
+    Only the spans that start a stretch are kept. `earlier` counts the snapshots before each, so
+    the next start tells how many a stretch has.
+    """
     in_order = Window.partitionBy("media_id", "day").orderBy("valid_from")
-    open_statistics = F.when(F.col("valid_to").isNull(), F.col("statistics"))
-    starts = ~F.lag(open_statistics).over(in_order).eqNullSafe(F.col("statistics"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = F.lag("statistics").over(in_order).eqNullSafe(F.col("statistics"))
+
+    def of_next_start(name: str) -> Column:
+        return F.lead(name).over(in_order)
+
+    surroundings = {
+        "same": same,
+        "previous_end": F.lag("valid_to").over(in_order),
+        "last_end": F.last("valid_to").over(whole),
+        "earlier": F.sum("snapshots").over(in_order) - F.col("snapshots"),
+        "all": F.sum("snapshots").over(whole),
+    }
+    end = F.coalesce(of_next_start("previous_end"), of_next_start("valid_from"), "last_end")
+    size = F.coalesce(of_next_start("earlier"), "all") - F.col("earlier")
     return (
-        spans.withColumn("starts", starts)
-        .withColumn("version", F.count_if("starts").over(in_order))
-        .groupBy("media_id", "day", "version")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("valid_to").alias("valid_to"),
-            F.sum("snapshots").alias("snapshots"),
-            F.first("statistics").alias("statistics"),
-        )
-        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_order)))
-        .withColumn("first", F.col("version") == 1)
+        spans.withColumns(surroundings)
+        .where("NOT same OR previous_end IS NOT NULL")
+        .withColumns({"valid_to": end, "snapshots": size})
     )
 
 

@@ -13,6 +13,7 @@ from viewlake.functions.json_text import decode, is_object, is_record_array, par
 from viewlake.operators.latest import latest_per_key
 from viewlake.operators.profile import union_all
 from viewlake.schemas import BRONZE_FILE, SNAPSHOT_PAYLOADS, VISITOR_RECORD, VISITORS, TableSpec
+from viewlake.session import spread
 from viewlake.sources.tables import Table
 
 QUARANTINE = TableSpec(
@@ -40,7 +41,8 @@ def rejected_files(files: DataFrame, feed: str) -> DataFrame:
         .when(parse_value("content").isNull(), "bad_json")
         .otherwise("wrong_shape")
     )
-    return files.where(~is_usable(feed)).select(
+    rejected = spread(files, "content").where(~is_usable(feed))
+    return rejected.select(
         F.lit(feed).alias("feed"),
         "file_path",
         "landed_at",
@@ -65,7 +67,8 @@ def quarantine_files(files: Mapping[str, DataFrame], location: str) -> DataFrame
 
 def identified_files(files: DataFrame, feed: str) -> DataFrame:
     """The usable snapshot files, with the `media_id` and `snapshot_ts` that their names give."""
-    return files.where(is_usable(feed)).select(
+    usable = spread(files, "content").where(is_usable(feed))
+    return usable.select(
         file_media_id("file_path", feed).alias("media_id"),
         file_snapshot_ts("file_path", feed).alias("snapshot_ts"),
         "file_path",
@@ -100,7 +103,8 @@ def scan_visitors(files: DataFrame) -> DataFrame:
     offset = F.col("first_record") if "first_record" in files.columns else F.lit(0)
     records = F.posexplode(decode("content", f"array<struct<{VISITOR_RECORD}>>"))
     return (
-        files.where(is_usable(VISITORS))
+        spread(files, "content")
+        .where(is_usable(VISITORS))
         .select("*", records.alias("pos", "record"))
         .select("landed_at", "file_path", (offset + F.col("pos")).alias("record_no"), "record.*")
     )

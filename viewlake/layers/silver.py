@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.times import parse_instant, run_clock
 from viewlake.layers import raw
-from viewlake.operators.latest import latest_per_key
+from viewlake.operators.latest import latest_by_time, latest_per_key
 from viewlake.operators.profile import union_all
 from viewlake.reporting import building
 from viewlake.schemas import CURVES, MEDIA, SILVER_TABLES, STATISTICS
@@ -25,7 +25,7 @@ BATCH_ORDER = ["batch_id", "record_no"]
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each media's latest row of a statistics or curve history."""
-    return latest_per_key(snapshots, ["media_id"], ["snapshot_ts"])
+    return latest_by_time(snapshots, ["media_id"], "snapshot_ts")
 
 
 def explode_curves(curves: DataFrame, tombstones: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from viewlake.functions.times import midnight
 
@@ -29,6 +30,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, descending, 1).drop("rank")
 
 
+def latest_by_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each key's latest row, where `time` is never null and rows that tie on it are copies.
+
+    Rows of plain numbers fit a hash aggregation, which is several times faster than the sort
+    behind `latest_per_key`.
+    """
+    values = [field for field in rows.schema if field.name not in (*keys, time)]
+    if not all(isinstance(field.dataType, NumericType) for field in values):
+        return latest_per_key(rows, keys, [time])
+    latest = [F.max_by(field.name, time).alias(field.name) for field in values]
+    return rows.groupBy(*keys).agg(F.max(time).alias(time), *latest).select(*rows.columns)
+
+
 def in_force_weekly(
     rows: DataFrame, keys: Sequence[str], time: str, first: date, last: date
 ) -> DataFrame:
@@ -44,7 +58,7 @@ def in_force_weekly(
     counted = rows.where(early_enough).withColumn("_week", first_counted.cast("int"))
     following = F.lead("_week", 1, last_week + 1).over(Window.partitionBy(*keys).orderBy("_week"))
     return (
-        latest_per_key(counted, [*keys, "_week"], [time])
+        latest_by_time(counted, [*keys, "_week"], time)
         .withColumn("_weeks", F.sequence("_week", following - 1))
         .withColumn("_week", F.explode("_weeks"))
         .select(F.date_add(F.lit(first), F.col("_week") * 7).alias("as_of"), *rows.columns)

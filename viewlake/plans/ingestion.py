@@ -38,10 +38,12 @@ def _ingested(spark: SparkSession, data_dir: str, *feeds: str) -> Bronze:
     return bronze
 
 
-def _landed_snapshots(spark: SparkSession, data_dir: str, feed: str, fields: str) -> DataFrame:
+def _landed_snapshots(
+    spark: SparkSession, data_dir: str, feed: str, fields: str, *measures: str
+) -> DataFrame:
     landed = _ingested(spark, data_dir, feed).landed(feed).withColumnRenamed("landed_at", "run_at")
-    return landed.withColumn("payload", decode("content", fields)).select(
-        "media_id", "run_at", "account_id", "file_path", "payload.*"
+    return landed.withColumn("payload", decode("content", fields)).selectExpr(
+        "media_id", "run_at", "account_id", "file_path", "payload.*", *measures
     )
 
 
@@ -57,9 +59,9 @@ def ingest_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the curve feed alone and list the snapshots that landed, with their lengths."""
-    fields = "engagement double, engagement_data array<string>"
-    landed = _landed_snapshots(spark, data_dir, CURVES, fields)
-    return landed.selectExpr("*", "array_size(engagement_data) AS points").drop("engagement_data")
+    views = "try_variant_get(try_parse_json(content), '$.engagement_data', 'array<variant>')"
+    fields = "engagement double"
+    return _landed_snapshots(spark, data_dir, CURVES, fields, f"array_size({views}) AS points")
 
 
 def ingest_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

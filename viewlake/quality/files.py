@@ -10,11 +10,19 @@ from pyspark.sql.types import StructType
 
 from viewlake.functions.curves import alignment, filled_points
 from viewlake.functions.file_names import declared_records, folder_name
-from viewlake.functions.json_text import as_number, decode, is_object, is_record_array, parse_value
+from viewlake.functions.json_text import (
+    as_number,
+    decode,
+    is_object,
+    is_record_array,
+    once,
+    parse_value,
+)
 from viewlake.functions.metrics import total
 from viewlake.operators.profile import union_all
 from viewlake.reporting import warn_about
 from viewlake.schemas import VISITOR_RECORD, TableSpec
+from viewlake.session import spread
 from viewlake.sources.tables import Table
 
 UNREADABLE_FILES = TableSpec("unreadable_files", "file_path string", key=("file_path",))
@@ -54,15 +62,17 @@ def file_inventory(files: Mapping[str, DataFrame]) -> DataFrame:
 def media_metrics(files: DataFrame) -> DataFrame:
     """Every top-level field of every readable statistics file, with its `value` if a number."""
     fields = F.try_variant_get(parse_value("content"), "$", "map<string, variant>")
-    return files.select("file_path", F.explode(fields).alias("metric", "value")).withColumn(
-        "value", as_number("value")
+    return (
+        spread(files, "content")
+        .select("file_path", F.explode(fields).alias("metric", "value"))
+        .withColumn("value", as_number("value"))
     )
 
 
 def report_unreadable(files: DataFrame, location: str) -> DataFrame:
     """Store, log and return the paths of the snapshot files that aren't one JSON object."""
     table = Table(files.sparkSession, location, UNREADABLE_FILES)
-    table.replace(files.where(~is_object("content")).select("file_path"))
+    table.replace(spread(files, "content").where(~is_object("content")).select("file_path"))
     unreadable = table.read()
     warn_about(unreadable, "unreadable files", table.path)
     return unreadable
@@ -70,11 +80,26 @@ def report_unreadable(files: DataFrame, location: str) -> DataFrame:
 
 def curve_file_checks(files: DataFrame) -> DataFrame:
     """For each curve file, whether it is readable and its two arrays are equally long."""
-    arrays = decode("content", "engagement_data array<string>, rewatch_data array<string>")
+
+    def arrays(element: str) -> Column:
+        return decode("content", f"engagement_data array<{element}>, rewatch_data array<{element}>")
+
+    def figures(curve: Column) -> Column:
+        return F.struct(*alignment(curve["engagement_data"], curve["rewatch_data"]))
+
+    def checked(numbers: Column) -> Column:
+        # Reading elements as text takes arrays of anything, but is slow enough to be the fallback.
+        both_read = numbers["engagement_data"].isNotNull() & numbers["rewatch_data"].isNotNull()
+        anything = F.when(F.col("readable"), arrays("string"))
+        return F.when(F.col("readable") & both_read, figures(numbers)).otherwise(
+            once(anything, figures)
+        )
+
     return (
-        files.withColumn("readable", is_object("content"))
-        .withColumn("curve", F.when(F.col("readable"), arrays))
-        .select("file_path", "readable", *alignment("curve.engagement_data", "curve.rewatch_data"))
+        spread(files, "content")
+        .withColumn("readable", is_object("content"))
+        .withColumn("figures", once(arrays("bigint"), checked))
+        .select("file_path", "readable", "figures.*")
     )
 
 
@@ -90,7 +115,8 @@ def visitor_file_profiles(files: DataFrame) -> DataFrame:
     batch = F.when(is_record_array("content"), decode("content", f"array<struct<{any_type}>>"))
     counts = {name: filled_points(f"batch.{name}").cast("bigint") for name in fields}
     return (
-        files.select("file_path", batch.alias("batch"))
+        spread(files, "content")
+        .select("file_path", batch.alias("batch"))
         .withColumns({"records": F.array_size("batch").cast("bigint"), **counts})
         .withColumn("declared_records", declared_records("file_path"))
         .unpivot(["file_path", "declared_records", "records"], fields, "field", "non_null_count")

@@ -71,7 +71,7 @@ def broken_rules(snapshots: DataFrame) -> DataFrame:
         "plays_above_loads": F.col("play_count") > F.col("load_count"),
         "counter_fell": _any(F.col(name) < F.col("counters_before")[name] for name in COUNTERS),
     }
-    distinct = snapshots.dropDuplicates(SNAPSHOT).withColumn("counters", F.struct(*COUNTERS))
+    distinct = snapshots.distinct().withColumn("counters", F.struct(*COUNTERS))
     broken = F.array(*(F.when(test, rule) for rule, test in rules.items()))
     return (
         with_previous(distinct, Ordering.by_day(["media_id"], "snapshot_ts"), "counters")
@@ -87,9 +87,9 @@ def watch_time_reconciliation(curves: DataFrame, snapshots: DataFrame) -> DataFr
         F.col("snapshot_ts").alias("curve_ts"),
         (curve_sum("engagement_data") / 3600).alias("curve_hours"),
     ).distinct()
-    reported = snapshots.dropDuplicates(SNAPSHOT).selectExpr(
+    reported = snapshots.selectExpr(
         "media_id", "snapshot_ts AS stats_ts", "hours_watched"
-    )
+    ).distinct()
     hours = F.col("hours_watched")
     return as_of_join(curve_hours, reported, ["media_id"], "curve_ts", "stats_ts").withColumns(
         {

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewlake.quality.files import with_feed
-from viewlake.session import ship_with_tasks
+from viewlake.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -24,61 +25,62 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+_TALLY = pa.schema(
+    dict.fromkeys(["feed", "path", "json_type"], pa.string())
+    | dict.fromkeys(["occurrences", "files", "landed_at"], pa.int64())
+)
 
 
 def payload_structure(files: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, path and JSON type: how many values and files have it, and since when.
 
     Paths look like `$[].visitor_identity.org.name`. Spark has no expression that descends to any
-    depth, so each task lists the paths of its files in Python, and Spark adds them up.
+    depth, so each task tallies the paths of its files in Python, and Spark adds the tallies up.
     """
     return (
-        with_feed(files)
-        .select("feed", "landed_at", F.col("content").cast("binary"))
-        .mapInArrow(
-            _paths_of_files,
-            "feed string, landed_at timestamp, path string, json_type string, values bigint",
-        )
+        spread(with_feed(files), "content")
+        .selectExpr("feed", "unix_micros(landed_at) AS landed_at", "binary(content) AS content")
+        .mapInArrow(_tally_paths, from_arrow_schema(_TALLY))
         .groupBy("feed", "path", "json_type")
         .agg(
-            F.sum("values").alias("occurrences"),
-            F.count("*").alias("files"),
-            F.min("landed_at").alias("first_landed_at"),
+            F.sum("occurrences").alias("occurrences"),
+            F.sum("files").alias("files"),
+            F.timestamp_micros(F.min("landed_at")).alias("first_landed_at"),
         )
     )
 
 
-def _paths_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents = enumerate(batch["content"].to_pylist())
-        found = [(row, *entry) for row, content in contents for entry in _count_paths(content)]
-        if found:
-            rows, *columns = zip(*found)
-            result = batch.drop_columns("content").take(pa.array(rows))
-            for name, values in zip(("path", "json_type", "values"), columns):
-                result = result.append_column(name, pa.array(values))
-            yield result
+        tally: dict[tuple, tuple] = {}
+        for feed, landed_at, content in zip(*batch.to_pydict().values()):
+            for place, count in _count_paths(content).items():
+                values, files, first = tally.get((feed, *place), (0, 0, landed_at))
+                tally[feed, *place] = (values + count, files + 1, min(first, landed_at))
+        rows = [dict(zip(_TALLY.names, key + figures)) for key, figures in tally.items()]
+        yield pa.RecordBatch.from_pylist(rows, _TALLY)
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _count_paths(content: bytes) -> list[tuple[str, str, int]]:
+def _count_paths(content: bytes) -> dict[tuple[str, str], int]:
     """Count one file's values by path and type, taking all values of a path at a time."""
     try:
         pending = [("$", [json.loads(content.decode(), parse_constant=_refuse_constant)])]
     except (ValueError, RecursionError):
-        return []
-    counts: Counter = Counter()
+        return {}
+    counts = defaultdict(int)
     while pending:
         path, values = pending.pop()
-        kinds = Counter(map(type, values))
-        for kind, count in kinds.items():
-            counts[path, _JSON_TYPES[kind]] += count
-        if dict in kinds or list in kinds:
+        kinds = list(map(type, values))
+        distinct = set(kinds)
+        for kind in distinct:
+            counts[path, _JSON_TYPES[kind]] += kinds.count(kind)
+        if dict in distinct or list in distinct:
             pending.extend(_children(path, values).items())
-    return [(path, kind, count) for (path, kind), count in counts.items()]
+    return counts
 
 
 def _children(path: str, values: list) -> dict[str, list]:

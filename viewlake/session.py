@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +33,8 @@ _STARTUP_SETTINGS = {
     # A whole workflow has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_BYTES_WORTH_SPREADING = 200 << 10
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -68,10 +71,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors and gives the optimizer a true size
     to choose join strategies by.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, label)
+    return write_and_read(rows, work_folder(rows.sparkSession, label))
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a Parquet folder that must not exist yet, and return a scan of it."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def spread(rows: DataFrame, text: str) -> DataFrame:
+    """Share out a few files' rows among all cores before their column `text` is parsed.
+
+    A scan can't split a Parquet row group, and JSON compresses so well that one may hold minutes
+    of parsing. An input that fills the cluster by itself is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or len(rows._jdf.inputFiles()) >= cores:
+        return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if not _BYTES_WORTH_SPREADING <= size < cores * _ROW_GROUP_BYTES:
+        return rows
+    # Passing the text through a generator keeps filters on it from moving before the shuffle.
+    return rows.repartition(cores).withColumn(text, F.explode(F.array(text)))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:

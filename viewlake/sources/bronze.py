@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from viewlake.operators.profile import union_all
 from viewlake.schemas import BRONZE_FILE, VISITORS, TableSpec
-from viewlake.session import materialize
-from viewlake.sources.filesystem import exists, list_names
+from viewlake.session import materialize, write_and_read
+from viewlake.sources.filesystem import exists, list_names, subfolders
 from viewlake.sources.inputs import FILE_TABLES, read_input
 from viewlake.sources.json_files import read_json_files
 from viewlake.sources.tables import CommitLog, Table, empty_table, same_key
@@ -71,9 +71,7 @@ class Bronze:
     def land(self, feed: str, rows: DataFrame) -> DataFrame:
         """Add rows to a feed's folder and return them as written."""
         with self.log.commit() as number:
-            folder = f"{self.root}/landed/{feed}/{number:06d}"
-            rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            return write_and_read(rows, f"{self.root}/landed/{feed}/{number:06d}")
 
     def landed(self, feed: str, after: int = 0) -> DataFrame:
         """What has landed since commit `after`: a row per snapshot, or per page of a batch.
@@ -121,7 +119,7 @@ def _whole(files: DataFrame) -> DataFrame:
 def _stored_forms(spark: SparkSession, root: str, feed: str) -> Iterator[DataFrame]:
     if exists(spark, f"{root}/{FILE_TABLES[feed]}.parquet"):
         yield _whole(read_input(spark, root, FILE_TABLES[feed]))
-    folders = list_names(spark, root, folders_only=True)
+    folders = subfolders(spark, root)
     if any(name not in _OWN_FOLDERS and not name.endswith(".parquet") for name in folders):
         yield _whole(read_json_files(spark, root, feed))
     if exists(spark, f"{root}/landed/{feed}"):

@@ -10,10 +10,13 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, f"org.apache.{name}")
+
+
 def _resolve(spark: SparkSession, location: str):
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    path = _java_class(spark, "hadoop.fs.Path")(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
@@ -28,14 +31,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> Iterator[str]:
+def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder doesn't exist."""
     filesystem, path = _resolve(spark, folder)
-    if filesystem.exists(path):
-        entries = filesystem.listStatus(path)
-        for entry in (entries[index] for index in range(len(entries))):
-            if not folders_only or entry.isDirectory():
-                yield entry.getPath().getName()
+    if not filesystem.exists(path) or not (entries := filesystem.listStatus(path)):
+        return []
+    # Fetching a long listing entry by entry would take a call for each, so it comes as one text
+    # of the form {folder/a,folder/b}.
+    paths = _java_class(spark, "hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
+
+
+def subfolders(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the folders directly inside a folder, fetched as they are needed."""
+    filesystem, path = _resolve(spark, folder)
+    for entry in filesystem.listStatus(path):
+        if entry.isDirectory():
+            yield entry.getPath().getName()
 
 
 def create_folder(spark: SparkSession, location: str) -> None:

@@ -1,4 +1,4 @@
-"""Plain Parquet folders, for partitioned history and for handing tables to other tools."""
+"""Plain Parquet folders, such as history that is partitioned by date."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_table(rows: DataFrame, path: str) -> None:
-    """Replace the Parquet table at `path`."""
-    rows.write.mode("overwrite").parquet(path)
-
-
 def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions for which `rows` has data, leaving the files of all others alone.
 

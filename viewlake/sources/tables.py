@@ -18,10 +18,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlake.operators.profile import union_all
 from viewlake.schemas import TableSpec
-from viewlake.session import configure
+from viewlake.session import configure, write_and_read
 from viewlake.sources.filesystem import create_marker, list_names
 
 # After this many upserts the changes are folded into a new full copy, to keep reads cheap.
@@ -149,7 +150,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         with self._log.commit() as number:
-            rows.write.parquet(f"{self.path}/{number:06d}-full")
+            self._write(rows, f"{number:06d}-full")
 
     def compact(self) -> None:
         """Fold all upserts into one full copy."""
@@ -164,6 +165,10 @@ class Table:
         with self._log.commit() as number:
             if len(self.folders()) > MAX_CHANGE_SETS:
                 self.compact()
-            folder = f"{self.path}/{number:06d}-changes"
-            rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            return self._write(rows, f"{number:06d}-changes")
+
+    def _write(self, rows: DataFrame, name: str) -> DataFrame:
+        declared = StructType.fromDDL(self.spec.schema)
+        if lacking := {(f.name, f.dataType.simpleString()) for f in declared} - set(rows.dtypes):
+            raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(lacking)}")
+        return write_and_read(rows, f"{self.path}/{name}")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from viewlake.functions.times import STAMP_ZONE
 from viewlake.ingestion import changes
 from viewlake.schemas import SNAPSHOT_FEEDS, TableSpec
-from viewlake.session import in_parallel, materialize
+from viewlake.session import in_parallel
 from viewlake.sources.bronze import Bronze
-from viewlake.streaming.runner import StreamingJob, start
+from viewlake.streaming.runner import StreamingJob, cached, start
 
 FAILED_RESPONSES = TableSpec(
     "failed_responses",
@@ -36,13 +36,17 @@ def land_changes(
     The last payloads are bronze's own saved state, so this job and batch ingestion can take over
     from each other. Data and state are one commit, which makes a repeated batch land nothing.
     """
-    land_batch = partial(_land_batch, bronze=Bronze(responses.sparkSession, bronze), zone=zone)
+    location = Bronze(responses.sparkSession, bronze)
+
+    def land_batch(batch: DataFrame) -> None:
+        with cached(changes.fingerprint_polls(batch)) as polls:
+            _land_polls(polls, batch, location, zone)
+
     return start(responses, land_batch, checkpoint, every)
 
 
-def _land_batch(responses: DataFrame, bronze: Bronze, zone: str) -> None:
+def _land_polls(polls: DataFrame, responses: DataFrame, bronze: Bronze, zone: str) -> None:
     state = bronze.payloads.read(missing_ok=True)
-    polls = materialize(changes.fingerprint_polls(responses), "polls")
     failed = responses.join(polls.where("fingerprint IS NULL"), changes.POLL, "left_semi")
     # A poll from before its media's last change has been seen already.
     fresh = (

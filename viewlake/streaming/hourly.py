@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from viewlake.functions.json_text import is_array, is_object
 from viewlake.functions.times import STAMP_ZONE, parse_instant, wall_clock_instant
 from viewlake.operators.profile import union_all
-from viewlake.schemas import VISITORS, TableSpec
+from viewlake.schemas import RUN, VISITORS, TableSpec
+from viewlake.session import spread
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import StreamingJob, start
+from viewlake.streaming.runner import StreamingJob, cached, start
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
@@ -66,25 +67,19 @@ def count_activities(events: DataFrame) -> DataFrame:
     )
 
 
-def requests(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each request to any feed with its kind of `failure`, null if it succeeded."""
+def requests(responses: DataFrame) -> DataFrame:
+    """Each response of any feed with its kind of `failure`, null if it succeeded."""
     status = F.col("status")
+    readable = F.when(F.col("page").isNull(), is_object("body")).otherwise(is_array("body"))
     failure = (
         F.when(status.isNull(), "timeouts")
         .when(status == 429, "throttled")
         .when(status != 200, "http_errors")
-        .when(~F.col("readable"), "bad_bodies")
-    )
-    return union_all(
-        [
-            responses.withColumn("readable", is_object("body")),
-            pages.withColumns({"readable": is_array("body"), "feed": F.lit(VISITORS)}),
-        ]
-    ).select(
-        F.date_trunc("hour", "run_at").alias("hour_start"),
-        *("feed", "account_id", "run_at", "media_id", "page"),
-        failure.alias("failure"),
+        .when(~readable, "bad_bodies")
     )
+    request = ["feed", *RUN, "media_id", "page"]
+    hour = F.date_trunc("hour", "run_at").alias("hour_start")
+    return spread(responses, "body").select(hour, *request, failure.alias("failure"))
 
 
 def count_requests(events: DataFrame) -> DataFrame:
@@ -115,8 +110,12 @@ def maintain_poll_health(
 ) -> StreamingJob:
     """Keep the table `poll_health` current from streams of media responses and visitor pages."""
     table = Table(responses.sparkSession, location, POLL_HEALTH)
-    recount = partial(_recount, table, count_requests)
-    return start(requests(responses, pages), recount, checkpoint, every)
+    stream = union_all([responses, pages.withColumn("feed", F.lit(VISITORS))])
+
+    def recount(batch: DataFrame) -> None:
+        _recount(table, count_requests, requests(batch))
+
+    return start(stream, recount, checkpoint, every)
 
 
 def _recount(table: Table, count: Callable[[DataFrame], DataFrame], events: DataFrame) -> None:
@@ -126,12 +125,9 @@ def _recount(table: Table, count: Callable[[DataFrame], DataFrame], events: Data
     files are sorted by hour, which lets the scan skip the row groups of all other hours.
     """
     ledger = f"{table.path}_events"
-    arrived = events.distinct().persist()
-    try:
+    with cached(events.distinct()) as arrived:
         arrived.sortWithinPartitions("hour_start").write.mode("append").parquet(ledger)
         hours = arrived.select(F.unix_seconds("hour_start")).distinct().collect()
-    finally:
-        arrived.unpersist()
     if hours:
         known = table.spark.read.schema(events.schema).parquet(ledger)
         table.upsert(count(known.where(_covering([hour for (hour,) in hours]))))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,15 @@ class StreamingJob:
             query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a micro-batch uses more than once, and release them when it is done."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], object],
