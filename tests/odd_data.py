@@ -48,7 +48,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     return {
         "tracked_media": [
-            {"media_id": media, "account_id": n % 3} for n, media in enumerate([*MEDIA_IDS[2:], "z"])
+            {"media_id": media, "account_id": n % 3}
+            for n, media in enumerate([*MEDIA_IDS[2:], "z"])
         ],
         "media_responses": draw.with_copies(draw.media_responses()),
         "visitor_pages": draw.with_copies(draw.visitor_pages()),
@@ -196,11 +197,11 @@ class _Draw(Random):
 
     def media_responses(self) -> list[dict]:
         return [
-            {"media_id": media, "feed": feed, **self.run(owner, turn), **self.answer(self.body(), 0.03)}
+            {"media_id": media, "feed": feed, **self.run(owner, turn), **self.answer(body, 0.03)}
             for n, media in enumerate(MEDIA_IDS)
             for feed in ("media", "media_engagement")
             for turn in self.sample(range(9), 8)
-            for owner in [self.choice([n % 3] * 9 + [0])]
+            for owner, body in [(self.choice([n % 3] * 9 + [0]), self.body())]
         ]
 
     def visitor_pages(self) -> list[dict]:

@@ -19,7 +19,8 @@ def folder(request):
 
 def test_rolling_reach(spark, folder):
     active = defaultdict(set)
-    for day, key in sql_rows(f"SELECT day, visitor_key FROM ({definition('visitor_history')})", folder):
+    sql = f"SELECT day, visitor_key FROM ({definition('visitor_history')})"
+    for day, key in sql_rows(sql, folder):
         if day is not None and key is not None:
             active[day].add(key)
 

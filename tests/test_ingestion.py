@@ -12,7 +12,7 @@ from tests.odd_data import odd_tables
 from viewlake.ingestion import paging
 from viewlake.ingestion.fetch import FAILED_PULLS, fetch_visitor_feed
 from viewlake.ingestion.job import adopt_state, ingest
-from viewlake.layers.export import export_landed
+from viewlake.layers.export import export_bronze
 from viewlake.schemas import FEEDS, MEDIA, RUN, SNAPSHOT_FEEDS, VISITORS
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.inputs import read_input
@@ -50,7 +50,7 @@ class SequentialIngestion:
             self.run(account, run_at, answers)
 
     def run(self, account, run_at, answers):
-        found = {}
+        run, found = (account, run_at), {}
         for step, feed in enumerate(FEEDS):
             try:
                 if feed == VISITORS:
@@ -58,13 +58,13 @@ class SequentialIngestion:
                 else:
                     new = list(self.changes(feed, answers[feed]))
             except RequestFailed:
-                self.log.append((account, run_at, feed, "failed", 0, 0))
-                self.log += [(account, run_at, later, "skipped", 0, 0) for later in FEEDS[step + 1 :]]
+                self.log.append((*run, feed, "failed", 0, 0))
+                self.log += [(*run, later, "skipped", 0, 0) for later in FEEDS[step + 1 :]]
                 return
             found[feed] = new
-            self.landed[feed] += [(account, run_at, *item) for item in new]
+            self.landed[feed] += [(*run, *item) for item in new]
             files = min(len(new), 1) if feed == VISITORS else len(new)
-            self.log.append((account, run_at, feed, "landed" if new else "unchanged", files, len(new)))
+            self.log.append((*run, feed, "landed" if new else "unchanged", files, len(new)))
         for feed in SNAPSHOT_FEEDS:
             self.payloads.update({(feed, media): body for media, body in found[feed]})
         if found[VISITORS]:
@@ -159,6 +159,19 @@ def test_several_loads_a_crash_and_a_replay_change_nothing(source, open_bronze,
     assert_bronze_equals(open_bronze(), expected)
 
 
+def test_a_run_that_comes_late_lands_without_hiding_later_changes(spark, tmp_path):
+    bronze = Bronze(spark, str(tmp_path))
+    for load in ({2: "b"}, {1: "a", 3: "a", 4: "a"}):
+        responses = [
+            ("m", MEDIA, 1, at(f"2025-11-0{day}"), 200, json.dumps({"value": value}))
+            for day, value in load.items()
+        ]
+        media, pages = frame(spark, "media_responses", responses), frame(spark, "visitor_pages", [])
+        ingest(RecordedSource(media, pages), bronze, [MEDIA])
+    assert [time.day for (time,) in rows(bronze.landed(MEDIA), "landed_at")] == [1, 2, 3]
+    assert rows(bronze.payloads.read(), "changes", "changed_at") == [(3, at("2025-11-03"))]
+
+
 def pages_of(account, run_at, *pages):
     """Pages whose records are keyed by the letters of a text; None is a page that times out."""
     return [
@@ -213,7 +226,7 @@ def test_a_first_run_lands_everything_and_exports_as_named_files(spark, tmp_path
         ("media_engagement", "unchanged", 0, 0),
         ("visitors", "landed", 1, 3),
     ]
-    export_landed(bronze, str(tmp_path / "named"))
+    export_bronze(spark, bronze.root, str(tmp_path / "named"))
     files = files_below(tmp_path / "named/account-7/raw-data")
     assert files.pop("media/media_a_b_20251101_120000.json").decode() == payload
     batch = json.loads(files.pop("visitors/visitors_20251101_120000_batch_3.json"))

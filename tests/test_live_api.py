@@ -77,7 +77,7 @@ def live_source(spark, tmp_path, calls):
     return lambda run_at: LiveSource(client, tracked, str(tmp_path / "polls"), at(run_at), 2)
 
 
-def test_live_runs_are_fetched_once_and_page_only_to_the_cursor(spark, tmp_path, live_source, calls):
+def test_live_runs_are_fetched_once_and_stop_at_the_cursor(spark, tmp_path, live_source, calls):
     bronze = Bronze(spark, str(tmp_path / "bronze"))
     ingest(live_source("2025-11-01"), bronze, page_size=2)
     first_run = files_below(calls)

@@ -104,7 +104,8 @@ def test_return_scores_ignore_records_from_the_cutoff_on(spark, data_dir):
     outcomes = """
         SELECT visitor_key, max(batch_ts) FILTER (batch_ts < '2025-09-03') AS last_seen,
                bool_or(batch_ts >= '2025-09-03' AND batch_ts < '2025-10-01') AS returned
-        FROM visitor_records WHERE visitor_key IS NOT NULL GROUP BY 1 HAVING last_seen IS NOT NULL"""
+        FROM visitor_records WHERE visitor_key IS NOT NULL
+        GROUP BY 1 HAVING last_seen IS NOT NULL"""
     assert_matches_sql(scored.drop("return_score"), outcomes, data_dir)
 
 

@@ -42,7 +42,8 @@ def test_blocked_look_backs_equal_plain_windows(spark):
     ordering = sequence.Ordering.by_day(["key"], "time")
     window = Window.partitionBy("key").orderBy("time")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    sums = F.zeroifnull(F.sum("value").over(earlier)), F.sum("value").over(Window.partitionBy("key"))
+    whole = Window.partitionBy("key")
+    sums = F.zeroifnull(F.sum("value").over(earlier)), F.sum("value").over(whole)
     for operator, expected in [
         (sequence.with_previous, [F.lag("value").over(window)]),
         (sequence.with_last_known, [F.last("value", True).over(earlier)]),

@@ -8,7 +8,7 @@ from viewlake.analytics import activity, audience, media
 
 def test_media_summary_adds_up_repeated_media_and_drops_the_null_one(spark):
     schema = "media_id string, play_count bigint, hours_watched double, play_rate double"
-    records = [("a", 10, 4.0, 0.1), ("a", 30, 6.0, 0.3), ("b", None, None, None), (None, 1, 1.0, 1.0)]
+    records = [("a", 10, 4.0, 0.1), ("a", 30, 6.0, 0.3), ("b",), (None, 1, 1.0, 1.0)]
     assert_same_rows(
         rows(media.media_summary(frame(spark, schema, records))),
         [("a", 40, 10.0, 0.2, 0.25), ("b", 0, 0.0, None, None)],
@@ -22,8 +22,8 @@ def test_a_distribution_lists_the_largest_value_first(spark):
 
 
 def test_the_catalogue_total_exists_without_any_media(spark):
-    kpis = media.account_kpis(frame(spark, "media_snapshots", []), frame(spark, "tracked_media", []))
-    assert rows(kpis) == [(True, None, 0, 0, 0, 0.0, None, None)]
+    current, tracked = frame(spark, "media_snapshots", []), frame(spark, "tracked_media", [])
+    assert rows(media.account_kpis(current, tracked)) == [(True, None, 0, 0, 0, 0.0, None, None)]
 
 
 def test_equal_measures_get_equal_scores(spark):

@@ -86,7 +86,9 @@ def test_media_performance(spark, run_in_two_parts, odd_data_dir):
         """All curves of one media arrive before any of its statistics."""
         special = [record for record in records if record["media_id"] == "c"]
         first, second = shuffled_halves([record for record in records if record["media_id"] != "c"])
-        return (first + special, second) if "rewatch_data" in records[0] else (first, second + special)
+        if "rewatch_data" in records[0]:
+            return first + special, second
+        return first, second + special
 
     inputs = "media_snapshots", "engagement_snapshots"
     location = run_in_two_parts(current.maintain_media_performance, *inputs, cut=curves_first)

@@ -25,7 +25,10 @@ def _active_periods(records: DataFrame, period: Column) -> DataFrame:
     return (
         known_visits(records)
         .groupBy("visitor_key")
-        .agg(F.to_date(F.min("created_at")).alias("first_day"), F.collect_set(period).alias("periods"))
+        .agg(
+            F.to_date(F.min("created_at")).alias("first_day"),
+            F.collect_set(period).alias("periods"),
+        )
     )
 
 
@@ -81,7 +84,8 @@ def rf_segment_migration(records: DataFrame, start: date, end: date) -> DataFram
         .where(F.col("batch_ts") < midnight(end))
         .groupBy("visitor_key")
         .agg(latest_before(start).alias("old"), latest_before(end).alias("new"))
-        .groupBy(segment("old", start).alias("from_segment"), segment("new", end).alias("to_segment"))
+        .withColumns({"from_segment": segment("old", start), "to_segment": segment("new", end)})
+        .groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("visitors"))
     )
 

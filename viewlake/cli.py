@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.analytics import audience, media
 from viewlake.ingestion.job import adopt_state, ingest
 from viewlake.layers import workflow
-from viewlake.layers.export import export_landed
+from viewlake.layers.export import export_bronze
 from viewlake.layers.gold import read_audience, silver_to_gold
 from viewlake.layers.silver import bronze_to_silver
 from viewlake.plans.catalog import QUERIES
@@ -124,8 +124,8 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write all that has landed as named JSON files."""
-    export_landed(Bronze(spark, args.bronze), args.to)
+    """Write all of bronze as named JSON files."""
+    export_bronze(spark, [*args.archive, args.bronze], args.to)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -162,7 +162,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "refresh": (_refresh, "--bronze --archive --silver --gold --now"),
     "update": (_update, "--bronze --silver --gold --now"),
     "workflow": (_workflow, "--data --bronze --archive --silver --gold --api-url --now"),
-    "export": (_export, "--bronze --to"),
+    "export": (_export, "--bronze --archive --to"),
     "validate": (_validate, "--silver --gold --to --output"),
     "report": (_report, "report --gold --now --output"),
     "stream": (_stream, "job --data --to --checkpoint --every"),

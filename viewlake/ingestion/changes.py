@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.file_names import snapshot_path
 from viewlake.functions.json_text import object_fingerprint
 from viewlake.functions.times import STAMP_ZONE, run_stamp
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import join_payloads, union_all
 from viewlake.operators.sequence import Ordering, with_last_known, with_running_totals
 from viewlake.schemas import RUN
 from viewlake.session import in_parallel, materialize, spread
@@ -28,10 +28,15 @@ STATE_KEY = ["feed", "media_id"]
 POLL = [*STATE_KEY, "run_at"]
 
 
-def _poll_order() -> Ordering:
-    """Each media's polls by day, after one row without a time that stands for its saved state."""
-    day = F.coalesce(F.to_date("run_at"), F.to_date(F.lit("0001-01-01")))
-    return Ordering(STATE_KEY, ["run_at"], day)
+def _timeline(polls: DataFrame, state: DataFrame) -> tuple[DataFrame, Ordering]:
+    """Each media's polls in order, with its saved state as a row at the time of its last change.
+
+    State that was saved without a time comes before all polls.
+    """
+    saved = state.withColumnRenamed("changed_at", "run_at")
+    day = F.expr("coalesce(date(run_at), DATE '0001-01-01')")
+    rows = union_all([polls.withColumn("is_poll", F.lit(True)), saved])
+    return rows, Ordering(STATE_KEY, ["run_at", "is_poll"], day)
 
 
 def fingerprint_polls(responses: DataFrame) -> DataFrame:
@@ -57,14 +62,12 @@ def with_stored_fingerprint(polls: DataFrame, state: DataFrame) -> DataFrame:
 
     Only polls whose column `saved` is true replace the stored payload.
     """
-    timeline = polls.withColumn("stored", F.when(F.col("saved"), F.col("fingerprint"))).unionByName(
-        state.select(*STATE_KEY, F.col("fingerprint").alias("stored")), allowMissingColumns=True
-    )
-    return (
-        with_last_known(timeline, _poll_order(), "stored")
-        .where(F.col("run_at").isNotNull())
-        .select(*polls.columns, F.col("stored_before").alias("stored_fingerprint"))
+    timeline = _timeline(
+        polls.selectExpr("*", "if(saved, fingerprint, NULL) AS stored"),
+        state.selectExpr(*STATE_KEY, "changed_at", "fingerprint AS stored"),
     )
+    compared = with_last_known(*timeline, "stored").where("is_poll")
+    return compared.selectExpr(*polls.columns, "stored_before AS stored_fingerprint")
 
 
 def changed_polls(polls: DataFrame, state: DataFrame) -> DataFrame:
@@ -75,20 +78,17 @@ def changed_polls(polls: DataFrame, state: DataFrame) -> DataFrame:
 
 def with_change_numbers(changed: DataFrame, state: DataFrame) -> DataFrame:
     """Add `change_no`, which counts each media's changes on from its saved count."""
-    timeline = changed.withColumn("changes", F.lit(1)).unionByName(
-        state.select(*STATE_KEY, "changes").where("changes > 0"), allowMissingColumns=True
-    )
-    return (
-        with_running_totals(timeline, _poll_order(), "changes")
-        .where(F.col("run_at").isNotNull())
-        .select(*changed.columns, (F.col("changes_before") + 1).alias("change_no"))
+    timeline = _timeline(
+        changed.withColumn("changes", F.lit(1)), state.select(*STATE_KEY, "changed_at", "changes")
     )
+    counted = with_running_totals(*timeline, "changes").where("is_poll")
+    return counted.selectExpr(*changed.columns, "changes_before + 1 AS change_no")
 
 
 def with_bodies(polls: DataFrame, responses: DataFrame) -> DataFrame:
     """Turn polls into snapshots, with the body as `content` and the run's time as `landed_at`."""
-    bodies = responses.select(*POLL, F.col("body").alias("content")).dropDuplicates(POLL)
-    return bodies.join(polls, POLL).withColumnRenamed("run_at", "landed_at")
+    bodies = responses.select(*POLL, F.col("body").alias("content"))
+    return join_payloads(polls, bodies, POLL).withColumnRenamed("run_at", "landed_at")
 
 
 def land_snapshots(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import is_object, is_record_array
 from viewlake.ingestion.paging import PAGE, page_records, readable_pages, with_page_bodies
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import union_all
 from viewlake.reporting import warn_about
 from viewlake.schemas import PAGE_SIZE, RUN, VISITORS, TableSpec
 from viewlake.session import materialize

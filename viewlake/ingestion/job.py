@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.metrics import total
 from viewlake.functions.times import STAMP_ZONE
 from viewlake.ingestion import changes, paging
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import union_all
 from viewlake.reporting import warn_about
 from viewlake.schemas import FEEDS, PAGE_SIZE, RUN, SNAPSHOT_FEEDS, VISITORS
 from viewlake.session import in_parallel, materialize
@@ -149,13 +149,12 @@ class _VisitorFeed:
 
 def _run_log(runs: DataFrame, landed: DataFrame, feeds: Sequence[str]) -> DataFrame:
     steps = runs.select(*RUN, "failed_at", F.explode(F.lit(list(feeds))).alias("feed"))
-    sizes = landed.selectExpr("account_id", "landed_at AS run_at", "feed", "first_record", "records")
     outcome = f"""CASE WHEN {_STEP} > max(failed_at) THEN 'skipped'
                        WHEN {_STEP} = max(failed_at) THEN 'failed'
                        WHEN sum(records) > 0 THEN 'landed'
                        ELSE 'unchanged' END"""
     return (
-        union_all([steps, sizes])
+        union_all([steps, landed.withColumnRenamed("landed_at", "run_at")])
         .groupBy(*RUN, "feed")
         .agg(
             F.expr(f"{outcome} AS outcome"),

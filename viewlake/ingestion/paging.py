@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.file_names import batch_path
 from viewlake.functions.json_text import decode, is_record_array
 from viewlake.functions.times import STAMP_ZONE, run_stamp
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import join_payloads, union_all
 from viewlake.operators.sequence import Ordering, with_running_totals
 from viewlake.schemas import PAGE_SIZE, RUN, VISITOR_RECORD
 from viewlake.session import ship_with_tasks, spread
@@ -60,7 +60,7 @@ def page_records(pages: DataFrame, body: str = "body") -> DataFrame:
 
 def with_page_bodies(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     """Give pages their `body` back."""
-    return pages.select(*PAGE, "body").dropDuplicates(PAGE).join(wanted, PAGE)
+    return join_payloads(wanted, pages.select(*PAGE, "body"), PAGE)
 
 
 def follow_cursors(runs: DataFrame, readable: DataFrame, cursors: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +12,30 @@ from viewlake.functions.json_text import decode
 from viewlake.functions.metrics import total
 from viewlake.functions.times import STAMP_FORMAT
 from viewlake.layers.silver import BATCH_ORDER
-from viewlake.schemas import SNAPSHOT_FEEDS, VISITOR_RECORD, VISITORS
+from viewlake.schemas import FEEDS, VISITOR_RECORD, VISITORS
 from viewlake.session import materialize
-from viewlake.sources.bronze import Bronze, with_account_folder
+from viewlake.sources.bronze import read_bronze
 from viewlake.sources.filesystem import create_folder
 from viewlake.sources.json_files import write_json_arrays, write_json_files
 
 _BATCH_FOLDER = f"{RAW_FOLDER}/{VISITORS}"
 
 
-def export_landed(bronze: Bronze, target: str) -> None:
-    """Write each snapshot and batch that ingestion has landed as a file in its account's folder."""
-    for feed in SNAPSHOT_FEEDS:
-        write_json_files(with_account_folder(bronze.landed(feed)), target)
-    without_brackets = F.regexp_extract("content", r"(?s)\[(.*)\]", 1)
-    pages = with_account_folder(bronze.landed(VISITORS)).withColumn("content", without_brackets)
-    write_json_arrays(pages, target, ["first_record"])
+def export_bronze(
+    spark: SparkSession, bronze: str | Sequence[str], target: str, feeds: Sequence[str] = FEEDS
+) -> None:
+    """Write every snapshot and batch in bronze, however it is packed, as a file of its own."""
+    create_folder(spark, target)
+    for feed in feeds:
+        files = read_bronze(spark, bronze, feed)
+        if feed == VISITORS:
+            split = files.where("first_record > 0").select("file_path").distinct()
+            split = materialize(split, "batches-of-several-pages")
+            records = F.regexp_extract("content", r"(?s)\[(.*)\]", 1)
+            pages = files.join(split, "file_path", "left_semi").withColumn("content", records)
+            write_json_arrays(pages, target, ["first_record"])
+            files = files.join(split, "file_path", "left_anti")
+        write_json_files(files, target)
 
 
 def export_visitor_batches(records: DataFrame, target: str) -> None:

@@ -16,13 +16,17 @@ from viewlake.functions.times import run_clock
 from viewlake.layers import raw
 from viewlake.layers.gold import audience_insights, media_performance
 from viewlake.layers.silver import rows_from_files, silver_table
-from viewlake.operators.profile import union_all
-from viewlake.schemas import CURVES, FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, VISITORS
-from viewlake.session import in_parallel
-from viewlake.sources.tables import Table, same_key
-
-# Picks one row per media from the curve table: its first second, or its tombstone.
-_CURVE_HEAD = "engagement_idx = 0 OR engagement_idx IS NULL"
+from viewlake.operators.joins import same_key
+from viewlake.schemas import (
+    CURVES,
+    FACT_AUDIENCE_INSIGHTS,
+    FACT_MEDIA_ENGAGEMENT,
+    FACT_MEDIA_PERFORMANCE,
+    MEDIA,
+    VISITORS,
+)
+from viewlake.session import in_parallel, materialize
+from viewlake.sources.tables import Table
 
 
 def newer_rows(incoming: DataFrame, table: Table, time: str) -> DataFrame:
@@ -30,17 +34,23 @@ def newer_rows(incoming: DataFrame, table: Table, time: str) -> DataFrame:
 
     A key that isn't stored is 'inserted'. One that is gets 'updated' unless its stored time is
     later; an unknown time is older than any other.
+
+    `incoming` should be stored or cached. Spark then knows its size and, if it is small, picks
+    the matching keys during the scan of the table instead of shuffling all of them.
     """
-    stored = table.read(missing_ok=True, tombstones=True)
-    if "engagement_idx" in stored.columns:
-        stored = stored.where(_CURVE_HEAD)
-    known = stored.select(*table.spec.key, F.struct(time).alias("version")).alias("stored")
+    key, first_row, incoming = table.spec.key, table.spec.first_row, incoming.alias("incoming")
+    known = (
+        table.read(missing_ok=True, tombstones=True)
+        .where(first_row)
+        .select(*key, F.struct(time).alias("version"))
+        .alias("stored")
+        .join(incoming.where(first_row), same_key("stored", "incoming", key), "left_semi")
+    )
     action = F.when(F.col("version").isNull(), "inserted").when(
         F.struct(f"incoming.{time}") >= F.col("version"), "updated"
     )
     return (
-        incoming.alias("incoming")
-        .join(known, same_key("incoming", "stored", table.spec.key), "left")
+        incoming.join(known, same_key("incoming", "stored", key), "left")
         .select("incoming.*", action.alias("action"))
         .where("action IS NOT NULL")
     )
@@ -53,13 +63,16 @@ def merge_files(files: DataFrame, feed: str, silver: str, now: datetime | None =
     Unusable files are added to the feed's table of rejected files.
     """
     spark = files.sparkSession
-    table = silver_table(spark, silver, feed)
-    time = "last_active_at" if feed == VISITORS else "snapshot_ts"
-    changed, _ = in_parallel(
-        spark,
-        partial(table.upsert, newer_rows(rows_from_files(files, feed, now), table, time)),
-        partial(raw.rejects_table(spark, silver, feed).upsert, raw.rejected_files(files, feed)),
-    )
+    table, rejects = silver_table(spark, silver, feed), raw.rejects_table(spark, silver, feed)
+    incoming, rejected = rows_from_files(files, feed, now)
+
+    def upsert() -> DataFrame:
+        if feed == VISITORS:
+            visitors = materialize(incoming, "incoming-visitors")
+            return table.upsert(newer_rows(visitors, table, "last_active_at"))
+        return table.upsert(newer_rows(incoming, table, "snapshot_ts"))
+
+    changed, _ = in_parallel(spark, upsert, partial(rejects.upsert, rejected))
     return changed
 
 
@@ -73,9 +86,8 @@ def merge_media_performance(
         partial(merge_files, media_files, MEDIA, silver),
         partial(merge_files, curve_files, CURVES, silver),
     )
-    affected = union_all(
-        changed.select("media_id") for changed in (new_media, new_points.where(_CURVE_HEAD))
-    )
+    new_curves = new_points.where(FACT_MEDIA_ENGAGEMENT.first_row)
+    affected = new_media.select("media_id").union(new_curves.select("media_id"))
     media, points = (
         silver_table(spark, silver, feed).read().join(affected, "media_id", "left_semi")
         for feed in (MEDIA, CURVES)

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import file_media_id, file_snapshot_ts
 from viewlake.functions.json_text import decode, is_object, is_record_array, parse_value
+from viewlake.operators.joins import union_all
 from viewlake.operators.latest import latest_per_key
-from viewlake.operators.profile import union_all
-from viewlake.schemas import BRONZE_FILE, SNAPSHOT_PAYLOADS, VISITOR_RECORD, VISITORS, TableSpec
-from viewlake.session import spread
+from viewlake.schemas import (
+    BRONZE_FILE,
+    SNAPSHOT,
+    SNAPSHOT_PAYLOADS,
+    VISITOR_RECORD,
+    VISITORS,
+    TableSpec,
+)
+from viewlake.session import materialize, spread
 from viewlake.sources.tables import Table
 
 QUARANTINE = TableSpec(
@@ -35,14 +42,17 @@ def is_usable(feed: str) -> Column:
 
 def rejected_files(files: DataFrame, feed: str) -> DataFrame:
     """The unusable files with the first `reason` of 'bad_name', 'bad_json' and 'wrong_shape'."""
+    return _with_reason(spread(files, "content").where(~is_usable(feed)), feed)
+
+
+def _with_reason(unusable: DataFrame, feed: str) -> DataFrame:
     bad_name = F.lit(feed != VISITORS) & file_snapshot_ts("file_path", feed).isNull()
     reason = (
         F.when(bad_name, "bad_name")
         .when(parse_value("content").isNull(), "bad_json")
         .otherwise("wrong_shape")
     )
-    rejected = spread(files, "content").where(~is_usable(feed))
-    return rejected.select(
+    return unusable.select(
         F.lit(feed).alias("feed"),
         "file_path",
         "landed_at",
@@ -65,37 +75,39 @@ def quarantine_files(files: Mapping[str, DataFrame], location: str) -> DataFrame
     return table.read()
 
 
-def identified_files(files: DataFrame, feed: str) -> DataFrame:
-    """The usable snapshot files, with the `media_id` and `snapshot_ts` that their names give."""
-    usable = spread(files, "content").where(is_usable(feed))
-    return usable.select(
-        file_media_id("file_path", feed).alias("media_id"),
-        file_snapshot_ts("file_path", feed).alias("snapshot_ts"),
-        "file_path",
-        "content",
+def _identified(files: DataFrame, feed: str) -> DataFrame:
+    return files.withColumns(
+        {
+            "media_id": file_media_id("file_path", feed),
+            "snapshot_ts": file_snapshot_ts("file_path", feed),
+        }
     )
 
 
-def decode_snapshots(identified: DataFrame, feed: str) -> DataFrame:
-    """Replace `content` with the columns of the feed's declared schema."""
-    kept = [name for name in identified.columns if name != "content"]
+def _decoded(identified: DataFrame, feed: str) -> DataFrame:
     payload = decode("content", SNAPSHOT_PAYLOADS[feed])
-    return identified.select(*kept, payload.alias("payload")).select(*kept, "payload.*")
+    return identified.withColumn("payload", payload).select(*SNAPSHOT, "file_path", "payload.*")
 
 
 def scan_snapshots(files: DataFrame, feed: str) -> DataFrame:
-    """Every usable statistics or curve file as a typed row."""
-    return decode_snapshots(identified_files(files, feed), feed)
+    """Every usable statistics or curve file as a typed row, with media and time from its name."""
+    usable = spread(files, "content").where(is_usable(feed))
+    return _decoded(_identified(usable, feed), feed)
 
 
-def latest_snapshot_files(files: DataFrame, feed: str) -> DataFrame:
-    """Each media's latest usable file as a typed row; ties go to the greatest path.
+def latest_and_rejected(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Each media's latest usable snapshot file as a typed row, and the rejected files.
 
-    Files are chosen by name first, so only the winners are decoded.
+    Ties go to the greatest path. One pass over the history finds both, as each unusable file is
+    a group of its own, and only the winners are decoded.
     """
-    identified = identified_files(files, feed)
-    latest = latest_per_key(identified, ["media_id"], ["snapshot_ts", "file_path"])
-    return decode_snapshots(latest.drop("file_path"), feed)
+    checked = _identified(spread(files, "content"), feed).withColumn(
+        "rejected", F.when(~is_usable(feed), F.col("file_path"))
+    )
+    latest = latest_per_key(checked, ["media_id", "rejected"], ["snapshot_ts", "file_path"])
+    kept = materialize(latest, "latest-files")
+    usable, unusable = kept.where("rejected IS NULL"), kept.where("rejected IS NOT NULL")
+    return _decoded(usable, feed), _with_reason(unusable, feed)
 
 
 def scan_visitors(files: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.times import parse_instant, run_clock
 from viewlake.layers import raw
+from viewlake.operators.joins import union_all
 from viewlake.operators.latest import latest_by_time, latest_per_key
-from viewlake.operators.profile import union_all
 from viewlake.reporting import building
 from viewlake.schemas import CURVES, MEDIA, SILVER_TABLES, STATISTICS
 from viewlake.session import in_parallel
@@ -80,11 +80,16 @@ def _table_rows(latest: DataFrame, feed: str) -> DataFrame:
     return explode_curves(latest, tombstones=True)
 
 
-def rows_from_files(files: DataFrame, feed: str, now: datetime | None = None) -> DataFrame:
-    """The rows to store in a feed's silver table, from its bronze files."""
+def rows_from_files(
+    files: DataFrame, feed: str, now: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to store in a feed's silver table, from its bronze files, and the files rejected."""
     if feed in (MEDIA, CURVES):
-        return _table_rows(raw.latest_snapshot_files(files, feed), feed)
-    return current_visitors(raw.scan_visitors(files), now, raw.ARRIVAL_ORDER)
+        latest, rejected = raw.latest_and_rejected(files, feed)
+        return _table_rows(latest, feed), rejected
+    # Most visitors have one record, so checking the files twice is cheaper than staging winners.
+    visitors = current_visitors(raw.scan_visitors(files), now, raw.ARRIVAL_ORDER)
+    return visitors, raw.rejected_files(files, feed)
 
 
 def rows_from_history(history: DataFrame, feed: str, now: datetime | None = None) -> DataFrame:
@@ -102,12 +107,9 @@ def silver_table(spark: SparkSession, silver: str, feed: str) -> Table:
 def rebuild_table(files: DataFrame, feed: str, silver: str, now: datetime | None = None) -> Table:
     """Replace a feed's silver table, and its table of rejected files, from bronze files."""
     spark = files.sparkSession
-    table = silver_table(spark, silver, feed)
-    in_parallel(
-        spark,
-        partial(table.replace, rows_from_files(files, feed, now)),
-        partial(raw.rejects_table(spark, silver, feed).replace, raw.rejected_files(files, feed)),
-    )
+    table, rejects = silver_table(spark, silver, feed), raw.rejects_table(spark, silver, feed)
+    rows, rejected = rows_from_files(files, feed, now)
+    in_parallel(spark, partial(table.replace, rows), partial(rejects.replace, rejected))
     return table
 
 

@@ -39,9 +39,8 @@ def play_forecast(snapshots: DataFrame, cutoff: date, training_weeks: int = 8) -
 def _weekly_gains(snapshots: DataFrame, first: date, last: date) -> DataFrame:
     """Per media and `as_of`: `gain_0` of the week ahead, `gain_1` of the week behind, and so on."""
     counts = snapshots.select("media_id", "snapshot_ts", "play_count").dropna(subset="play_count")
-    weekly = in_force_weekly(
-        counts, ["media_id"], "snapshot_ts", first - timedelta(weeks=_LAGS), last + timedelta(weeks=1)
-    )
+    start, end = first - timedelta(weeks=_LAGS), last + timedelta(weeks=1)
+    weekly = in_force_weekly(counts, ["media_id"], "snapshot_ts", start, end)
     in_order = Window.partitionBy("media_id").orderBy("as_of")
 
     def plays(weeks_ago: int) -> Column:

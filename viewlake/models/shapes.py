@@ -63,7 +63,7 @@ def similar_media(curves: DataFrame, count: int = 5) -> DataFrame:
     distinct = materialize(
         top_per_key(shapes, ["shape"], ["media_id"], count + 1)
         .groupBy("shape")
-        .agg(F.min("media_id").alias("id"), F.sort_array(F.collect_list("media_id")).alias("media")),
+        .agg(F.min("media_id").alias("id"), F.collect_list("media_id").alias("media")),
         "distinct-shapes",
     )
     nearby = nearest_neighbours(distinct.withColumnRenamed("shape", "point"), count).unionByName(

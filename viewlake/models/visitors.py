@@ -12,7 +12,7 @@ from viewlake.analytics.activity import known_visits
 from viewlake.functions.metrics import normalized
 from viewlake.functions.times import midnight
 from viewlake.models.regression import fit_linear_predictor
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import union_all
 from viewlake.session import materialize
 
 # What gives away a robot (the first two) or a shared kiosk (the others).
@@ -29,12 +29,13 @@ def return_scores(records: DataFrame, cutoff: date, horizon_days: int = 28) -> D
     """
     horizon = timedelta(days=horizon_days)
     seen = F.col("visitor_key").isNotNull() & (F.col("batch_ts") < midnight(cutoff + horizon))
+    past, now = _habits(cutoff - horizon, horizon), _habits(cutoff, horizon)
     visitors = materialize(
         records.where(seen)
         .groupBy("visitor_key", F.to_date("batch_ts"))
         .agg(F.max("batch_ts").alias("seen_at"))
         .groupBy("visitor_key")
-        .agg(_habits(cutoff - horizon, horizon).alias("past"), _habits(cutoff, horizon).alias("now")),
+        .agg(past.alias("past"), now.alias("now")),
         "visitor-habits",
     )
     # Visitors with equal habits make one weighted example, so fitting doesn't grow with them.

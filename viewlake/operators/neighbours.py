@@ -95,7 +95,7 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
         .cogroup(at_home.select("id", "point", "cell").groupBy("cell"))
         .applyInArrow(lambda visitors, cell: _search_cell(visitors, cell, count), answer)
     )
-    found = at_home.unionByName(abroad).select("id", F.inline(F.arrays_zip("neighbour", "distance")))
+    found = at_home.union(abroad).select("id", F.inline(F.arrays_zip("neighbour", "distance")))
     return top_per_key(found, ["id"], ["distance", "neighbour"], count).drop("rank")
 
 
@@ -123,7 +123,8 @@ def _route(cells: Boxes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         rows = np.concatenate([rows for _, rows in reached])
         targets = np.concatenate([np.full(len(rows), cell) for cell, rows in reached])
         new = targets != batch["cell"].to_numpy()[rows]
-        yield batch.drop_columns("cell").take(rows[new]).append_column("cell", pa.array(targets[new]))
+        copies = batch.drop_columns("cell").take(rows[new])
+        yield copies.append_column("cell", pa.array(targets[new]))
 
 
 def _search_cell(queries: pa.Table, cell: pa.Table, count: int) -> pa.Table:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.functions.json_text import decode
 from viewlake.ingestion import changes, fetch, paging
 from viewlake.ingestion.job import adopt_state, ingest
-from viewlake.layers import workflow
+from viewlake.layers import raw, workflow
+from viewlake.layers.export import export_bronze
 from viewlake.plans.common import RESPONSES_CLOCK
 from viewlake.schemas import CURVES, FACT_AUDIENCE_INSIGHTS, FEEDS, MEDIA, RUN, VISITORS
 from viewlake.session import work_folder
-from viewlake.sources.bronze import Bronze
+from viewlake.sources.bronze import Bronze, read_bronze
 from viewlake.sources.inputs import read_input
 from viewlake.sources.responses import RecordedSource
 from viewlake.sources.tables import Table
@@ -75,6 +76,25 @@ def visitor_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.batch_stats(_ingested(spark, data_dir, VISITORS).landed(VISITORS))
 
 
+def _exported(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    target = work_folder(spark, "export")
+    export_bronze(spark, _ingested(spark, data_dir, feed).root, target, [feed])
+    return read_bronze(spark, target, feed)
+
+
+def sink_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest statistics, export each snapshot as a named JSON file and read the files back."""
+    return raw.scan_snapshots(_exported(spark, data_dir, MEDIA), MEDIA).select(
+        "file_path", "media_id", "snapshot_ts", "load_count", "play_count"
+    )
+
+
+def sink_visitor_batch_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest visitors, export each batch as a named JSON file and read the files back."""
+    records = raw.scan_visitors(_exported(spark, data_dir, VISITORS))
+    return records.select("file_path", "record_no", "visitor_key", "created_at")
+
+
 def advance_visitor_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the visitor feed and return every account's cursor as it is saved afterwards."""
     cursors = _ingested(spark, data_dir, VISITORS).cursors.read()

@@ -65,7 +65,9 @@ def refresh_tables(spark: SparkSession, data_dir: str, now: datetime = FILES_CLO
     return Table(spark, location, FACT_MEDIA_PERFORMANCE).read()
 
 
-def _merged(spark: SparkSession, data_dir: str, feed: str, now: datetime) -> tuple[Table, DataFrame]:
+def _merged(
+    spark: SparkSession, data_dir: str, feed: str, now: datetime
+) -> tuple[Table, DataFrame]:
     location = common.store_silver(spark, data_dir, [feed])
     changed = merge.merge_files(common.files(spark, data_dir, feed), feed, location, now)
     return silver.silver_table(spark, location, feed), changed

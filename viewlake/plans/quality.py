@@ -11,15 +11,7 @@ from viewlake.layers import raw, silver
 from viewlake.operators import profile
 from viewlake.plans import common
 from viewlake.quality import files, snapshots, structure, tables
-from viewlake.schemas import (
-    CURVES,
-    FACT_AUDIENCE_INSIGHTS,
-    FACT_MEDIA_PERFORMANCE,
-    MEDIA,
-    SILVER_TABLES,
-    VISITORS,
-    TableSpec,
-)
+from viewlake.schemas import CURVES, FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, VISITORS
 from viewlake.session import in_parallel, work_folder
 from viewlake.sources.inputs import read_input
 
@@ -58,29 +50,23 @@ def validate_bronze_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.visitor_file_profiles(common.files(spark, data_dir, VISITORS))
 
 
-def _stored_and_validated(spark: SparkSession, contents: dict[TableSpec, DataFrame]) -> DataFrame:
-    stored = in_parallel(
-        spark, *(partial(common.store, rows, spec) for spec, rows in contents.items())
-    )
-    return tables.validate_tables(stored, work_folder(spark, "quality"))
-
-
 def validate_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three silver tables from the bronze files and profile their columns."""
-    contents = {
-        SILVER_TABLES[feed]: silver.rows_from_files(rows, feed, common.FILES_CLOCK)
+    location = work_folder(spark, "silver")
+    builds = [
+        partial(silver.rebuild_table, rows, feed, location, common.FILES_CLOCK)
         for feed, rows in common.files_by_feed(spark, data_dir).items()
-    }
-    return _stored_and_validated(spark, contents)
+    ]
+    return tables.validate_tables(in_parallel(spark, *builds), work_folder(spark, "quality"))
 
 
 def validate_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both gold tables from the history and profile their columns."""
-    contents = {
-        FACT_MEDIA_PERFORMANCE: common.media_performance(spark, data_dir),
-        FACT_AUDIENCE_INSIGHTS: common.audience(spark, data_dir),
-    }
-    return _stored_and_validated(spark, contents)
+    builds = [
+        partial(common.store, common.media_performance(spark, data_dir), FACT_MEDIA_PERFORMANCE),
+        partial(common.store, common.audience(spark, data_dir), FACT_AUDIENCE_INSIGHTS),
+    ]
+    return tables.validate_tables(in_parallel(spark, *builds), work_folder(spark, "quality"))
 
 
 def profile_visitor_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +92,9 @@ def check_curve_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.curve_alignment(common.history(spark, data_dir, CURVES))
 
 
-def media_feed_coverage(spark: SparkSession, data_dir: str, as_of: date = common.AS_OF) -> DataFrame:
+def media_feed_coverage(
+    spark: SparkSession, data_dir: str, as_of: date = common.AS_OF
+) -> DataFrame:
     """Which media lack statistics or curves, have gone quiet or aren't tracked."""
     statistics, curves = (common.history(spark, data_dir, feed) for feed in (MEDIA, CURVES))
     tracked = read_input(spark, data_dir, "tracked_media")

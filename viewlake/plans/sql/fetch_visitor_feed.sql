@@ -7,5 +7,6 @@ SELECT account_id, run_at, page, (n - 1)::INT AS pos,
        try_cast(regexp_extract(record -> 'load_count', '^-?\d+$') AS BIGINT) AS load_count,
        try_cast(regexp_extract(record -> 'play_count', '^-?\d+$') AS BIGINT) AS play_count
 FROM (
-    SELECT *, generate_subscripts(page_records, 1) AS n, unnest(page_records) AS record FROM complete
+    SELECT *, generate_subscripts(page_records, 1) AS n, unnest(page_records) AS record
+    FROM complete
 )

@@ -1,6 +1,7 @@
 -- Each day of the statistics history after loading the files.
 WITH loaded AS (
-    SELECT * FROM (SELECT * FROM {{scan_media_json}} UNION ALL BY NAME SELECT * FROM media_snapshots)
+    SELECT *
+    FROM (SELECT * FROM {{scan_media_json}} UNION ALL BY NAME SELECT * FROM media_snapshots)
     QUALIFY row_number() OVER (
         PARTITION BY media_id, snapshot_ts ORDER BY file_path DESC NULLS LAST) = 1
 )

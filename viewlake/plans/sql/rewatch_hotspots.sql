@@ -1,6 +1,7 @@
 -- Stretches of seconds with a rewatch for every ten views.
 WITH marked AS (
-    SELECT *, coalesce(engagement_count > 0 AND 10 * rewatch_count >= engagement_count, false) AS hot
+    SELECT *,
+           coalesce(engagement_count > 0 AND 10 * rewatch_count >= engagement_count, false) AS hot
     FROM {{explode_engagement}}
 ), stretches AS (
     SELECT *, count(*) FILTER (NOT hot) OVER (PARTITION BY media_id ORDER BY engagement_idx) AS cold

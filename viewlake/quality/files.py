@@ -19,7 +19,7 @@ from viewlake.functions.json_text import (
     parse_value,
 )
 from viewlake.functions.metrics import total
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import union_all
 from viewlake.reporting import warn_about
 from viewlake.schemas import VISITOR_RECORD, TableSpec
 from viewlake.session import spread

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.curves import alignment, curve_sum
 from viewlake.functions.metrics import recency_days
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import union_all
 from viewlake.operators.sequence import Ordering, as_of_join, with_previous
 from viewlake.schemas import SNAPSHOT, STATISTICS
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.profile import profile_table, union_all
+from viewlake.operators.joins import union_all
+from viewlake.operators.profile import profile_table
 from viewlake.reporting import logger
 from viewlake.schemas import TableSpec
 from viewlake.sources.parquet import list_data_files
@@ -27,7 +28,8 @@ def _named(table: Table, rows: DataFrame) -> DataFrame:
 def table_files(tables: Sequence[Table]) -> DataFrame:
     """The Parquet files that currently make up each table."""
     return union_all(
-        _named(table, list_data_files(table.spark, table.folders(), "*.parquet")) for table in tables
+        _named(table, list_data_files(table.spark, table.folders(), "*.parquet"))
+        for table in tables
     )
 
 

@@ -42,13 +42,15 @@ VISITOR_PAGE = "account_id bigint, run_at timestamp, page int, status int, body
 class TableSpec:
     """Name, columns and key of a stored table.
 
-    An upsert replaces all rows that share a `key`. Rows that match the SQL condition
-    `tombstone` only record that their key has no data, and are hidden from readers.
+    An upsert replaces all rows that share a `key`. If there may be several, the SQL condition
+    `first_row` picks one of them. Rows that match `tombstone` only record that their key has no
+    data, and are hidden from readers.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    first_row: str = "true"
     tombstone: str | None = None
 
 
@@ -62,6 +64,7 @@ FACT_MEDIA_ENGAGEMENT = TableSpec(
     """media_id string, snapshot_ts timestamp_ntz, engagement_idx int,
     engagement_count bigint, rewatch_count bigint, engagement double""",
     key=("media_id",),
+    first_row="engagement_idx = 0 OR engagement_idx IS NULL",
     tombstone="engagement_idx IS NULL",
 )
 FACT_VISITORS = TableSpec(

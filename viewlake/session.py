@@ -32,6 +32,13 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole workflow has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row may hold a whole JSON file, so the default batch of 4096 rows can outgrow a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Streams keep a row for every media and visitor, which is more than executors' heaps hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _BYTES_WORTH_SPREADING = 200 << 10
 _ROW_GROUP_BYTES = 128 << 20

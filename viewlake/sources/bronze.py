@@ -16,13 +16,13 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import same_key, union_all
 from viewlake.schemas import BRONZE_FILE, VISITORS, TableSpec
 from viewlake.session import materialize, write_and_read
 from viewlake.sources.filesystem import exists, list_names, subfolders
 from viewlake.sources.inputs import FILE_TABLES, read_input
 from viewlake.sources.json_files import read_json_files
-from viewlake.sources.tables import CommitLog, Table, empty_table, same_key
+from viewlake.sources.tables import CommitLog, Table, empty_table
 
 LANDED_SNAPSHOT = f"{BRONZE_FILE}, account_id bigint, media_id string, change_no bigint"
 LANDED_PAGE = f"{BRONZE_FILE}, account_id bigint, first_record bigint, records bigint"

@@ -9,9 +9,11 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,49 +50,63 @@ def read_json_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def write_json_files(files: DataFrame, root: str) -> None:
-    """Write each row's `content` to its `file_path` below `root`."""
-    _write(files, root, [], (b"", b"", b""))
+    """Write each row's `content` to its `file_path` below `root`. Paths must be distinct."""
+    _write(files, root, [], _Framing(b"", b"", b""))
 
 
 def write_json_arrays(elements: DataFrame, root: str, order: Sequence[str]) -> None:
     """Write the `content` of all rows with one `file_path` as a JSON array, one row per line.
 
-    A file has a single writer. It streams the sorted rows out and never holds the array.
+    A file can have only one writer. It streams the sorted rows out and never holds the array.
     """
-    _write(elements, root, order, (b"[", b",\n", b"]\n"))
+    _write(elements, root, order, _Framing(b"[", b",\n", b"]\n"))
 
 
-def _write(rows: DataFrame, root: str, order: Sequence[str], framing: tuple[bytes, ...]) -> None:
+class _Framing(NamedTuple):
+    opening: bytes
+    separator: bytes
+    closing: bytes
+
+
+def _write(rows: DataFrame, root: str, order: Sequence[str], framing: _Framing) -> None:
+    # Spark's writers can't name their files, so tasks write through Arrow's file systems.
     uri = re.sub("^s3[an]:", "s3:", full_uri(rows.sparkSession, root))
+    piece = F.concat(F.lit(framing.separator), F.col("content").cast("binary"))
     (
         rows.repartition("file_path")
         .sortWithinPartitions("file_path", *order)
-        .select("file_path", F.col("content").cast("binary"))
-        .mapInArrow(partial(_write_partition, uri, framing), "files bigint")
+        .select("file_path", piece.alias("piece"))
+        .mapInArrow(partial(_write_partition, uri, framing), "file_path string")
         .write.format("noop")
         .mode("append")
         .save()
     )
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The joined pieces of each stretch of rows that belong to one file."""
+    for batch in batches:
+        stretches = pc.run_end_encode(batch["file_path"])
+        offsets = pa.array([0, *stretches.run_ends.to_pylist()], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["piece"]), b"")
+        yield from zip(stretches.values.to_pylist(), joined.to_pylist())
+
+
 def _write_partition(
-    uri: str, framing: tuple[bytes, ...], batches: Iterator[pa.RecordBatch]
+    uri: str, framing: _Framing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so a lost task leaves no half-written file."""
     filesystem, root = FileSystem.from_uri(uri)
-    opening, separator, closing = framing
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    written = 0
-    for file_path, pieces in groupby(rows, itemgetter(0)):
+    for file_path, chunks in groupby(_chunks(batches), itemgetter(0)):
         if ".." in file_path.split("/"):
             raise ValueError(f"{file_path} would lie outside {root}")
         folder, name = posixpath.split(f"{root.rstrip('/')}/{file_path}")
         draft = f"{folder}/.{uuid.uuid4().hex}"
         filesystem.create_dir(folder)
-        with filesystem.open_output_stream(draft, buffer_size=1 << 16) as output:
-            for position, (_, piece) in enumerate(pieces):
-                output.write((separator if position else opening) + piece)
-            output.write(closing)
+        with filesystem.open_output_stream(draft) as output:
+            _, first = next(chunks)
+            output.write(framing.opening + first.removeprefix(framing.separator))
+            output.writelines(chunk for _, chunk in chunks)
+            output.write(framing.closing)
         filesystem.move(draft, f"{folder}/{name}")
-        written += 1
-    yield pa.record_batch({"files": [written]})
+        yield pa.record_batch({"file_path": [file_path]})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import run_clock
+from viewlake.operators.joins import join_payloads
 from viewlake.schemas import CURVES, MEDIA, MEDIA_RESPONSE, RUN, VISITOR_PAGE, TableSpec
 from viewlake.session import materialize, ship_with_tasks
 from viewlake.sources.http import ApiClient
@@ -69,9 +70,9 @@ class RecordedSource:
         """Answer from each account's latest run; a request that it lacks gets nulls."""
         latest = self.media.groupBy("account_id").agg(F.max("run_at").alias("run_at"))
         latest = materialize(latest, "latest-runs")
-        request = ["media_id", "feed", *RUN]
-        responses = self.media.join(latest, RUN, "left_semi").dropDuplicates(request)
-        return requests.join(latest, "account_id", "left").join(responses, request, "left")
+        dated = requests.join(latest, "account_id", "left")
+        responses = self.media.join(latest, RUN, "left_semi")
+        return join_payloads(dated, responses, ["media_id", "feed", *RUN], "left")
 
     def media_responses(self) -> DataFrame:
         """Every recorded run of the media feeds."""

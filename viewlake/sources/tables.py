@@ -13,14 +13,14 @@ Nothing is deleted or overwritten. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import same_key, union_all
 from viewlake.schemas import TableSpec
 from viewlake.session import configure, write_and_read
 from viewlake.sources.filesystem import create_marker, list_names
@@ -68,11 +68,6 @@ class CommitLog:
         create_marker(self._spark, f"{self._folder}/{number:06d}.done")
 
 
-def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
-    """The condition that joins two aliased tables on a key, null matching null."""
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -143,8 +138,8 @@ class Table:
                 .where("_rank = 1")
                 .drop("_age", "_rank")
             )
-        replaced = same_key("base", "changed", self.spec.key)
-        kept = base.alias("base").join(changed.alias("changed"), replaced, "left_anti")
+        keys = changed.where(self.spec.first_row).alias("keys")
+        kept = base.alias("base").join(keys, same_key("base", "keys", self.spec.key), "left_anti")
         return kept.unionByName(changed)
 
     def replace(self, rows: DataFrame) -> None:

@@ -39,29 +39,34 @@ def land_changes(
     location = Bronze(responses.sparkSession, bronze)
 
     def land_batch(batch: DataFrame) -> None:
-        with cached(changes.fingerprint_polls(batch)) as polls:
-            _land_polls(polls, batch, location, zone)
+        with cached(changes.fingerprint_polls(batch)) as polls, location.log.commit():
+            in_parallel(
+                location.spark,
+                partial(_land_changed, polls, batch, location, zone),
+                partial(_set_failures_aside, polls, batch, location),
+            )
 
     return start(responses, land_batch, checkpoint, every)
 
 
-def _land_polls(polls: DataFrame, responses: DataFrame, bronze: Bronze, zone: str) -> None:
-    state = bronze.payloads.read(missing_ok=True)
-    failed = responses.join(polls.where("fingerprint IS NULL"), changes.POLL, "left_semi")
-    # A poll from before its media's last change has been seen already.
-    fresh = (
-        polls.where("fingerprint IS NOT NULL")
-        .join(state.select(*changes.STATE_KEY, "changed_at"), changes.STATE_KEY, "left")
-        .where("changed_at IS NULL OR run_at > changed_at")
-        .select(*polls.columns, F.lit(True).alias("saved"))
-    )
-
-    def land() -> None:
+def _land_changed(polls: DataFrame, responses: DataFrame, bronze: Bronze, zone: str) -> None:
+    polled = polls.select(*changes.STATE_KEY).distinct()
+    saved = bronze.payloads.read(missing_ok=True).join(polled, changes.STATE_KEY, "left_semi")
+    with cached(saved) as state:
+        # A poll that is no later than its media's last change has been seen already.
+        fresh = (
+            polls.where("fingerprint IS NOT NULL")
+            .join(state.select(*changes.STATE_KEY, "changed_at"), changes.STATE_KEY, "left")
+            .where("changed_at IS NULL OR run_at > changed_at")
+            .select(*polls.columns, F.lit(True).alias("saved"))
+        )
         changed = changes.with_change_numbers(changes.changed_polls(fresh, state), state)
         snapshots = changes.with_bodies(changed, responses)
         landed = changes.land_snapshots(snapshots, bronze, SNAPSHOT_FEEDS, zone)
         bronze.payloads.upsert(changes.next_state(landed, state))
 
-    set_aside = bronze.state_table(FAILED_RESPONSES).upsert
-    with bronze.log.commit():
-        in_parallel(bronze.spark, land, partial(set_aside, failed.dropDuplicates(changes.POLL)))
+
+def _set_failures_aside(polls: DataFrame, responses: DataFrame, bronze: Bronze) -> None:
+    failed = polls.where("fingerprint IS NULL")
+    rows = responses.dropDuplicates(changes.POLL).join(failed, changes.POLL, "left_semi")
+    bronze.state_table(FAILED_RESPONSES).upsert(rows)

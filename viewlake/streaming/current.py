@@ -7,6 +7,7 @@ and a micro-batch writes only the keys that it touched.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,17 @@ from viewlake.layers.merge import newer_rows
 from viewlake.layers.silver import BATCH_ORDER, flatten_visitors, silver_table
 from viewlake.schemas import FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, STATISTICS
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import StreamingJob, start
+from viewlake.streaming.runner import StreamingJob, cached, start
+
+
+def _upsert_newer(table: Table, time: str, winners: DataFrame) -> None:
+    """Upsert the stream's winners, except where a batch job has stored a newer row."""
+    if not table.exists():
+        table.replace(winners)
+        return
+    with cached(winners) as rows:
+        if rows.count():
+            table.upsert(newer_rows(rows, table, time))
 
 
 def maintain_fact_media(
@@ -34,10 +45,7 @@ def maintain_fact_media(
         .agg(F.max(F.struct("snapshot_ts", "file_path", *STATISTICS)).alias("latest"))
         .select("media_id", "latest.*")
     )
-
-    def upsert(batch: DataFrame) -> None:
-        table.upsert(newer_rows(batch, table, "snapshot_ts"))
-
+    upsert = partial(_upsert_newer, table, "snapshot_ts")
     rejected = raw.rejected_files(files, MEDIA)
     accepting = start(winners, upsert, f"{checkpoint}/accepted", every)
     return accepting + start(rejected, rejects.upsert, f"{checkpoint}/rejected", every)
@@ -88,6 +96,6 @@ def maintain_audience_insights(
     def upsert(batch: DataFrame) -> None:
         clock = run_clock(now)
         visitors = batch.select("visitor_key", "latest.*", F.lit(clock).alias("ingested_at"))
-        table.upsert(newer_rows(audience_insights(visitors, clock.date()), table, "last_active_at"))
+        _upsert_newer(table, "last_active_at", audience_insights(visitors, clock.date()))
 
     return start(winners, upsert, checkpoint, every)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import is_array, is_object
 from viewlake.functions.times import STAMP_ZONE, parse_instant, wall_clock_instant
-from viewlake.operators.profile import union_all
+from viewlake.operators.joins import union_all
 from viewlake.schemas import RUN, VISITORS, TableSpec
 from viewlake.session import spread
 from viewlake.sources.tables import Table
@@ -36,6 +36,7 @@ POLL_HEALTH = TableSpec(
 
 _FAILURES = ["timeouts", "throttled", "http_errors", "bad_bodies"]
 _MOST_RANGES = 8
+_WEEK = 7 * 24 * 3600
 
 
 def activities(records: DataFrame, late_after_hours: int = 24, zone: str = STAMP_ZONE) -> DataFrame:
@@ -121,16 +122,20 @@ def maintain_poll_health(
 def _recount(table: Table, count: Callable[[DataFrame], DataFrame], events: DataFrame) -> None:
     """Append a batch to the table's ledger and upsert fresh counts for the batch's hours.
 
-    The counts ignore copies, so it does no harm if a crash has a batch appended twice. Ledger
-    files are sorted by hour, which lets the scan skip the row groups of all other hours.
+    The counts ignore copies, so it does no harm if a crash has a batch appended twice. The ledger
+    has a folder per week, whose files are sorted by hour: a recount opens only the weeks that it
+    needs and skips the row groups of other hours.
     """
     ledger = f"{table.path}_events"
-    with cached(events.distinct()) as arrived:
-        arrived.sortWithinPartitions("hour_start").write.mode("append").parquet(ledger)
-        hours = arrived.select(F.unix_seconds("hour_start")).distinct().collect()
+    seconds = F.unix_seconds("hour_start")
+    with cached(events.distinct().withColumn("week", F.floor(seconds / _WEEK))) as arrived:
+        hours = [hour for (hour,) in arrived.select(seconds).distinct().collect()]
+        in_order = arrived.hint("rebalance", "week").sortWithinPartitions("week", "hour_start")
+        in_order.write.mode("append").partitionBy("week").parquet(ledger)
     if hours:
-        known = table.spark.read.schema(events.schema).parquet(ledger)
-        table.upsert(count(known.where(_covering([hour for (hour,) in hours]))))
+        folders = {f"{ledger}/week={hour // _WEEK}" for hour in hours}
+        known = table.spark.read.schema(events.schema).parquet(*folders)
+        table.upsert(count(known.where(_covering(hours))))
 
 
 def _covering(hours: list[int]) -> Column:
