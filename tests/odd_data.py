@@ -65,7 +65,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "media_files": draw.snapshot_files("media", draw.statistics),
         "engagement_files": draw.snapshot_files("media_engagement", draw.curve),
         "visitor_files": draw.visitor_files(),
-        "media_snapshots": draw.with_copies(draw.history(MEDIA_IDS[:-2], 150, draw.statistics)),
+        "media_snapshots": draw.with_copies(draw.history(MEDIA_IDS[:-2], 700, draw.statistics)),
         "engagement_snapshots": draw.with_copies(draw.history(MEDIA_IDS[1:], 12, draw.curve)),
         "visitor_records": draw.with_copies(draw.visitor_records()),
     }
@@ -134,9 +134,9 @@ class _Draw(Random):
         rows = []
         for media in media_ids:
             values = payload()
-            for step in sorted(self.sample(range(200), self.randint(1, most))):
+            for step in sorted(self.sample(range(900), self.randint(1, most))):
                 values = self.choice([values, payload()])
-                time = datetime(2025, 8, 14) + timedelta(hours=6 * step)
+                time = datetime(2025, 8, 14) + timedelta(hours=step // 9 * 12, minutes=step % 9 * 9)
                 rows.append({"media_id": media, "snapshot_ts": time, **values})
         return rows
 

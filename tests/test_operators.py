@@ -19,13 +19,13 @@ from viewlake.operators.neighbours import nearest_neighbours
 EVENT = "key string, time timestamp_ntz, value bigint"
 
 
-def events(seed, sizes=(("hot", 400), ("sparse", 12), ("single", 1), (None, 9))):
-    """Rows in order of time within each key: some days are crowded, some empty."""
+def events(seed, sizes=(("hot", 400), ("sparse", 12), ("single", 1), (None, 9)), minutes=2.5):
+    """Rows in order of time within each key: some hours are crowded, some empty."""
     draw = Random(seed)
     return [
-        (key, at("2025-01-01") + timedelta(hours=hour), draw.choice([None, None, None, hour]))
+        (key, at("2025-01-01") + timedelta(minutes=n * minutes), draw.choice([None] * 3 + [n]))
         for key, size in sizes
-        for hour in sorted(draw.sample(range(1000), size))
+        for n in sorted(draw.sample(range(1000), size))
     ]
 
 
@@ -39,7 +39,7 @@ def test_latest_per_key_takes_whole_rows_however_they_are_split(spark, partition
 
 def test_blocked_look_backs_equal_plain_windows(spark):
     table = frame(spark, EVENT, events(1))
-    ordering = sequence.Ordering.by_day(["key"], "time")
+    ordering = sequence.Ordering.by_hour(["key"], "time")
     window = Window.partitionBy("key").orderBy("time")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("key")
@@ -64,7 +64,8 @@ def test_as_of_join_finds_the_latest_row_at_or_before(spark):
 
 
 def test_rows_in_force_each_week(spark):
-    records = [*events(4), ("edge", at("2025-01-13"), 1), ("edge", at("2025-01-19 23:59:59"), 2)]
+    edges = [("edge", at("2025-01-13"), 1), ("edge", at("2025-01-19 23:59:59"), 2)]
+    records = events(4, minutes=60) + edges
     days = [date(2025, 1, 13) + timedelta(weeks=n) for n in range(3)]
     expected = [
         (day, *list(group)[-1])

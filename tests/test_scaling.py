@@ -84,7 +84,7 @@ def hot_media(spark):
     spark.conf.set(setting, "false")
     yield spark.range(20_000).selectExpr(
         "'hot' AS media_id",
-        "timestampadd(MINUTE, id * 10, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS snapshot_ts",
+        "timestampadd(SECOND, id * 25, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS snapshot_ts",
         *(f"id DIV 2 AS {name}" for name in STATISTICS),
     )
     spark.conf.unset(setting)
@@ -93,14 +93,14 @@ def hot_media(spark):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows, by_day: sequence.with_previous(rows, by_day, "play_count"),
-        lambda rows, by_day: sequence.with_last_known(rows, by_day, "play_count"),
-        lambda rows, by_day: history.media_versions(rows),
-        lambda rows, by_day: with_group_minimum(rows.hint("merge"), "media_id", "play_count"),
+        lambda rows, by_hour: sequence.with_previous(rows, by_hour, "play_count"),
+        lambda rows, by_hour: sequence.with_last_known(rows, by_hour, "play_count"),
+        lambda rows, by_hour: history.media_versions(rows),
+        lambda rows, by_hour: with_group_minimum(rows.hint("merge"), "media_id", "play_count"),
     ],
     ids=["previous", "last known", "versions", "group minimum"],
 )
 def test_no_task_gets_a_whole_hot_key(hot_media, operator):
-    result = operator(hot_media, sequence.Ordering.by_day(["media_id"], "snapshot_ts"))
+    result = operator(hot_media, sequence.Ordering.by_hour(["media_id"], "snapshot_ts"))
     tasks = result.withColumn("task", F.spark_partition_id()).toPandas().task
     assert tasks.value_counts(normalize=True).max() < 0.25

@@ -162,7 +162,7 @@ def class_transitions(snapshots: DataFrame) -> DataFrame:
         for name in CLASS_NAMES
     ]
     return (
-        with_previous(labelled, Ordering.by_day(["media_id"], "snapshot_ts"), "labels")
+        with_previous(labelled, Ordering.by_hour(["media_id"], "snapshot_ts"), "labels")
         .select(*SNAPSHOT, F.inline(F.array(*moves)))
         .where("from_label <> to_label")
     )

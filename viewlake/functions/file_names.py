@@ -30,7 +30,7 @@ def snapshot_path(feed: str, media_id: Column | str, stamp: Column) -> Column:
 
 def batch_path(stamp: Column | str, records: Column | str) -> Column:
     """Where a batch of visitor records belongs within an account's bronze folder."""
-    return F.format_string(f"{RAW_FOLDER}/{VISITORS}/{VISITORS}_%s_batch_%d.json", stamp, records)
+    return F.format_string(f"{RAW_FOLDER}/{VISITORS}/{VISITORS}_%s_batch_%s.json", stamp, records)
 
 
 def _snapshot_part(path: Column | str, feed: str, group: int) -> Column:

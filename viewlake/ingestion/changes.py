@@ -34,9 +34,8 @@ def _timeline(polls: DataFrame, state: DataFrame) -> tuple[DataFrame, Ordering]:
     State that was saved without a time comes before all polls.
     """
     saved = state.withColumnRenamed("changed_at", "run_at")
-    day = F.expr("coalesce(date(run_at), DATE '0001-01-01')")
     rows = union_all([polls.withColumn("is_poll", F.lit(True)), saved])
-    return rows, Ordering(STATE_KEY, ["run_at", "is_poll"], day)
+    return rows, Ordering.by_hour(STATE_KEY, "run_at", "is_poll")
 
 
 def fingerprint_polls(responses: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from viewlake.sources.filesystem import create_folder
 from viewlake.sources.json_files import write_json_arrays, write_json_files
 
 _BATCH_FOLDER = f"{RAW_FOLDER}/{VISITORS}"
+_SIZE_MARKER = "<size>"
 
 
 def export_bronze(
@@ -41,17 +42,14 @@ def export_bronze(
 def export_visitor_batches(records: DataFrame, target: str) -> None:
     """Write visitor history as one JSON array per landing time, named by stamp and size."""
     fields = [name for name in records.columns if name not in (*BATCH_ORDER, "batch_ts")]
-    record_key = ["stamp", *BATCH_ORDER]
-    stamped = records.select(
-        F.date_format("batch_ts", STAMP_FORMAT).alias("stamp"),
+    path = batch_path(F.date_format("batch_ts", STAMP_FORMAT), F.lit(_SIZE_MARKER))
+    elements = records.select(
+        path.alias("file_path"),
         *BATCH_ORDER,
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("content"),
     )
-    sizes = stamped.select(*record_key).distinct().groupBy("stamp").count()
-    paths = sizes.select("stamp", batch_path("stamp", "count").alias("file_path"))
-    named = stamped.dropDuplicates(record_key).join(materialize(paths, "batch-names"), "stamp")
     create_folder(records.sparkSession, f"{target}/{_BATCH_FOLDER}")
-    write_json_arrays(named, target, BATCH_ORDER)
+    write_json_arrays(elements.dropDuplicates(BATCH_ORDER), target, BATCH_ORDER, _SIZE_MARKER)
 
 
 def exported_batches(spark: SparkSession, target: str) -> DataFrame:

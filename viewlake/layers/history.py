@@ -79,31 +79,31 @@ def history_by_day(history: DataFrame, rewritten: list[date]) -> DataFrame:
 def media_versions(snapshots: DataFrame) -> DataFrame:
     """Stretches of equal consecutive snapshots, each valid until the next begins.
 
-    Stretches are first found within each day. Only a day's first and last can go on into another
-    day, so only those meet across days, and a hot media is never sorted as a whole.
+    Stretches are first found within each hour. Only an hour's first and last can go on into
+    another, so only those meet across hours, and a hot media is never sorted as a whole.
     """
     spans = snapshots.distinct().select(
         "media_id",
-        F.to_date("snapshot_ts").alias("day"),
+        F.date_trunc("hour", "snapshot_ts").alias("hour"),
         F.col("snapshot_ts").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         F.lit(1).alias("snapshots"),
         F.struct(*STATISTICS).alias("statistics"),
     )
-    inside_day = F.expr("earlier > 0 AND valid_to IS NOT NULL")
-    edges_together = _join_spans(spans).withColumn("day", F.when(inside_day, F.col("day")))
+    inside = F.expr("earlier > 0 AND valid_to IS NOT NULL")
+    edges_together = _join_spans(spans).withColumn("hour", F.when(inside, F.col("hour")))
     return _join_spans(edges_together).select(
         "media_id", "valid_from", "valid_to", "snapshots", "statistics.*"
     )
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Within a media and `day`, extend each open span over equal successors, and close it.
+    """Within a media and `hour`, extend each open span over equal successors, and close it.
 
     Only the spans that start a stretch are kept. `earlier` counts the snapshots before each, so
     the next start tells how many a stretch has.
     """
-    in_order = Window.partitionBy("media_id", "day").orderBy("valid_from")
+    in_order = Window.partitionBy("media_id", "hour").orderBy("valid_from")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = F.lag("statistics").over(in_order).eqNullSafe(F.col("statistics"))
 

@@ -1,7 +1,7 @@
 """Looking back along a key's ordered rows without giving the whole key to one task.
 
 A plain window sorts all rows of a key in one task. Here each key is cut into blocks, such as
-days. Rows are first compared within their block; then only the rows at the edges of the blocks
+hours. Rows are first compared within their block; then only the rows at the edges of the blocks
 meet, to hand on what the next block needs. A task sees one block, or a row or two per block.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+_NO_HOUR = -(2**40)
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,9 +31,13 @@ class Ordering:
     block: Column
 
     @classmethod
-    def by_day(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> Ordering:
-        """Order by a time column, with one block per calendar day."""
-        return cls(keys, [time, *tie_breakers], F.to_date(time))
+    def by_hour(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> Ordering:
+        """Order by a time column, nulls first, with one block per hour.
+
+        That splits even a burst of one day, and a year has few enough hours for one task.
+        """
+        hour = F.expr(f"coalesce(unix_seconds(timestamp(`{time}`)) DIV 3600, {_NO_HOUR})")
+        return cls(keys, [time, *tie_breakers], hour)
 
     def window(self, part: str) -> WindowSpec:
         """The ordered rows of a key that agree in the column `part`."""
@@ -122,5 +127,5 @@ def as_of_join(
     timeline = side(left, left_time, left_values, "_left").unionByName(
         side(right, right_time, right_values, "_right"), allowMissingColumns=True
     )
-    matched = with_last_known(timeline, Ordering.by_day(keys, "_time", "_is_left"), "_right")
+    matched = with_last_known(timeline, Ordering.by_hour(keys, "_time", "_is_left"), "_right")
     return matched.where("_is_left").select(*keys, "_left.*", "_right_before.*")

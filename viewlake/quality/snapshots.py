@@ -74,7 +74,7 @@ def broken_rules(snapshots: DataFrame) -> DataFrame:
     distinct = snapshots.distinct().withColumn("counters", F.struct(*COUNTERS))
     broken = F.array(*(F.when(test, rule) for rule, test in rules.items()))
     return (
-        with_previous(distinct, Ordering.by_day(["media_id"], "snapshot_ts"), "counters")
+        with_previous(distinct, Ordering.by_hour(["media_id"], "snapshot_ts"), "counters")
         .select(*SNAPSHOT, F.explode(broken).alias("rule"))
         .where(F.col("rule").isNotNull())
     )

@@ -51,49 +51,54 @@ def read_json_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 def write_json_files(files: DataFrame, root: str) -> None:
     """Write each row's `content` to its `file_path` below `root`. Paths must be distinct."""
-    _write(files, root, [], _Framing(b"", b"", b""))
+    _write(files, root, [], _Layout(b"", b"", b""))
 
 
-def write_json_arrays(elements: DataFrame, root: str, order: Sequence[str]) -> None:
+def write_json_arrays(
+    elements: DataFrame, root: str, order: Sequence[str], size_marker: str | None = None
+) -> None:
     """Write the `content` of all rows with one `file_path` as a JSON array, one row per line.
 
-    A file can have only one writer. It streams the sorted rows out and never holds the array.
+    `size_marker` in a file's name is replaced by its number of rows. A file can have only one
+    writer, which streams the sorted rows out and never holds the array.
     """
-    _write(elements, root, order, _Framing(b"[", b",\n", b"]\n"))
+    _write(elements, root, order, _Layout(b"[", b",\n", b"]\n", size_marker))
 
 
-class _Framing(NamedTuple):
+class _Layout(NamedTuple):
     opening: bytes
     separator: bytes
     closing: bytes
+    size_marker: str | None = None
 
 
-def _write(rows: DataFrame, root: str, order: Sequence[str], framing: _Framing) -> None:
+def _write(rows: DataFrame, root: str, order: Sequence[str], layout: _Layout) -> None:
     # Spark's writers can't name their files, so tasks write through Arrow's file systems.
     uri = re.sub("^s3[an]:", "s3:", full_uri(rows.sparkSession, root))
-    piece = F.concat(F.lit(framing.separator), F.col("content").cast("binary"))
+    piece = F.concat(F.lit(layout.separator), F.col("content").cast("binary"))
     (
         rows.repartition("file_path")
         .sortWithinPartitions("file_path", *order)
         .select("file_path", piece.alias("piece"))
-        .mapInArrow(partial(_write_partition, uri, framing), "file_path string")
+        .mapInArrow(partial(_write_partition, uri, layout), "file_path string")
         .write.format("noop")
         .mode("append")
         .save()
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The joined pieces of each stretch of rows that belong to one file."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """Path, number of rows and joined pieces of each stretch of rows that belong to one file."""
     for batch in batches:
         stretches = pc.run_end_encode(batch["file_path"])
         offsets = pa.array([0, *stretches.run_ends.to_pylist()], pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["piece"]), b"")
-        yield from zip(stretches.values.to_pylist(), joined.to_pylist())
+        pieces = pa.ListArray.from_arrays(offsets, batch["piece"])
+        columns = stretches.values, pieces.value_lengths(), pc.binary_join(pieces, b"")
+        yield from zip(*(column.to_pylist() for column in columns))
 
 
 def _write_partition(
-    uri: str, framing: _Framing, batches: Iterator[pa.RecordBatch]
+    uri: str, layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so a lost task leaves no half-written file."""
     filesystem, root = FileSystem.from_uri(uri)
@@ -103,10 +108,13 @@ def _write_partition(
         folder, name = posixpath.split(f"{root.rstrip('/')}/{file_path}")
         draft = f"{folder}/.{uuid.uuid4().hex}"
         filesystem.create_dir(folder)
+        size = 0
         with filesystem.open_output_stream(draft) as output:
-            _, first = next(chunks)
-            output.write(framing.opening + first.removeprefix(framing.separator))
-            output.writelines(chunk for _, chunk in chunks)
-            output.write(framing.closing)
+            for _, rows, chunk in chunks:
+                output.write(chunk if size else layout.opening + chunk[len(layout.separator) :])
+                size += rows
+            output.write(layout.closing)
+        if layout.size_marker:
+            name = name.replace(layout.size_marker, str(size))
         filesystem.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"file_path": [file_path]})
+        yield pa.record_batch({"file_path": [f"{folder}/{name}"]})
