@@ -1,4 +1,4 @@
-"""Learned results, judged by brute force, planted structure and held-out accuracy."""
+"""Learned results, checked by brute force, planted structure and held-out accuracy."""
 
 import math
 from collections import Counter
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, rows
 from viewlake.models import forecast, shapes, visitors
 from viewlake.plans import common, models
+from viewlake.plans.definitions import definition
 from viewlake.sources.inputs import read_input
 
 
@@ -101,12 +102,7 @@ def test_return_scores_ignore_records_from_the_cutoff_on(spark, data_dir):
     scored = visitors.return_scores(records, cutoff)
     unaware = visitors.return_scores(earlier.union(earlier), cutoff)
     assert rows(scored.drop("returned")) == rows(unaware.drop("returned"))
-    outcomes = """
-        SELECT visitor_key, max(batch_ts) FILTER (batch_ts < '2025-09-03') AS last_seen,
-               bool_or(batch_ts >= '2025-09-03' AND batch_ts < '2025-10-01') AS returned
-        FROM visitor_records WHERE visitor_key IS NOT NULL
-        GROUP BY 1 HAVING last_seen IS NOT NULL"""
-    assert_matches_sql(scored.drop("return_score"), outcomes, data_dir)
+    assert_matches_sql(scored.drop("return_score"), definition("return_outcomes"), data_dir)
 
 
 @pytest.mark.parametrize(
@@ -131,17 +127,7 @@ def test_forecast_ignores_snapshots_from_the_cutoff_on(spark, odd_data_dir):
     result = forecast.play_forecast(snapshots, cutoff)
     unaware = forecast.play_forecast(snapshots.where("snapshot_ts < '2025-09-24'"), cutoff)
     assert rows(result.drop("actual_plays")) == rows(unaware.drop("actual_plays"))
-    weeks = """
-        WITH plays AS (
-            SELECT media_id,
-                   arg_max(play_count, snapshot_ts) FILTER (snapshot_ts < '2025-09-17') AS p0,
-                   arg_max(play_count, snapshot_ts) FILTER (snapshot_ts < '2025-09-24') AS p1,
-                   arg_max(play_count, snapshot_ts) FILTER (snapshot_ts < '2025-10-01') AS p2
-            FROM media_snapshots GROUP BY 1)
-        SELECT media_id, greatest(p1 - coalesce(p0, 0), 0) AS last_week_plays,
-               greatest(p2 - p1, 0) AS actual_plays
-        FROM plays WHERE p1 IS NOT NULL"""
-    assert_matches_sql(result.drop("forecast_plays"), weeks, odd_data_dir)
+    assert_matches_sql(result.drop("forecast_plays"), definition("forecast_outcomes"), odd_data_dir)
 
 
 @pytest.mark.parametrize(("day", "expected"), [("09-20", 40.0), ("07-01", 0.0)])

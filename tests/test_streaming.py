@@ -128,6 +128,5 @@ def test_change_detection(spark, run_in_two_parts, odd_data_dir, tmp_path):
         "feed", "media_id", "landed_at AS run_at", "change_no", "content AS body"
     )
     assert_matches_sql(landed, definition("stream_changed_snapshots"), odd_data_dir)
-    failed = f"""SELECT feed, media_id, run_at, account_id, status, body
-        FROM ({definition("decoded_polls")}) WHERE status IS DISTINCT FROM 200 OR decoded IS NULL"""
-    assert_matches_sql(bronze.state_table(changes.FAILED_RESPONSES).read(), failed, odd_data_dir)
+    failed = bronze.state_table(changes.FAILED_RESPONSES).read()
+    assert_matches_sql(failed, definition("failed_responses"), odd_data_dir)

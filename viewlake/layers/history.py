@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -12,10 +13,11 @@ from viewlake.functions.curves import curve_sum, filled_points
 from viewlake.functions.metrics import total
 from viewlake.layers import raw
 from viewlake.layers.gold import with_media_classes
+from viewlake.operators.joins import union_all
 from viewlake.operators.latest import in_force_weekly, latest_per_key
 from viewlake.schemas import MEDIA, MEDIA_PAYLOAD, SNAPSHOT, STATISTICS, TableSpec
 from viewlake.session import in_parallel, materialize
-from viewlake.sources.filesystem import exists
+from viewlake.sources.filesystem import list_names
 from viewlake.sources.parquet import overwrite_partitions
 from viewlake.sources.tables import Table, empty_table
 
@@ -30,12 +32,18 @@ MEDIA_VERSIONS = TableSpec(
 )
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """The statistics history under `location`, partitioned by `snapshot_date`; empty at first."""
+def read_history(
+    spark: SparkSession, location: str, days: Iterable[date] | None = None
+) -> DataFrame:
+    """The statistics history under `location`, empty at first; with `days`, only their folders."""
     path = f"{location}/{HISTORY_TABLE}"
-    if not exists(spark, path):
+    names = {name for name in list_names(spark, path) if name.startswith("snapshot_date=")}
+    if days is not None:
+        names &= {f"snapshot_date={day}" for day in days}
+    if not names:
         return empty_table(spark, HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    folders = [path] if days is None else [f"{path}/{name}" for name in names]
+    return spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(*folders)
 
 
 def store_history(snapshots: DataFrame, location: str) -> None:
@@ -60,8 +68,7 @@ def load_into_history(files: DataFrame, location: str) -> list[date]:
         partial(raw.rejects_table(spark, location, MEDIA).upsert, raw.rejected_files(files, MEDIA)),
     )
     days = sorted(day for (day,) in incoming.select(F.to_date("snapshot_ts")).distinct().collect())
-    stored = read_history(spark, location).where(F.col("snapshot_date").isin(days))
-    candidates = incoming.unionByName(stored, allowMissingColumns=True)
+    candidates = union_all([incoming, read_history(spark, location, days)])
     _replace_days(latest_per_key(candidates, SNAPSHOT, ["file_path"]), location)
     return days
 

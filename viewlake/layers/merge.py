@@ -35,7 +35,7 @@ def newer_rows(incoming: DataFrame, table: Table, time: str) -> DataFrame:
     A key that isn't stored is 'inserted'. One that is gets 'updated' unless its stored time is
     later; an unknown time is older than any other.
 
-    `incoming` should be stored or cached. Spark then knows its size and, if it is small, picks
+    `incoming` should come from stored rows. Spark then knows its size and, if it is small, picks
     the matching keys during the scan of the table instead of shuffling all of them.
     """
     key, first_row, incoming = table.spec.key, table.spec.first_row, incoming.alias("incoming")

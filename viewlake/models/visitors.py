@@ -25,7 +25,7 @@ def return_scores(records: DataFrame, cutoff: date, horizon_days: int = 28) -> D
     """Each known visitor's probability of a new record within the horizon after `cutoff`.
 
     A logistic regression learns from the previous horizon, whose outcome is known by the cutoff.
-    Later records only decide `returned`, against which the score can be judged.
+    Later records only decide `returned`, against which the score can be measured.
     """
     horizon = timedelta(days=horizon_days)
     seen = F.col("visitor_key").isNotNull() & (F.col("batch_ts") < midnight(cutoff + horizon))

@@ -7,12 +7,15 @@ passes. Edges are kept as (node, parent) with the parent smaller than the node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from viewlake.session import materialize
 
-# The neighbours of a hub are spread over this many slices.
+# A node with more edges than this is a hub, whose neighbours are spread over slices.
+_HUB_DEGREE = 1000
 _SLICES = 1024
 
 
@@ -40,35 +43,41 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     forest = materialize(directed.distinct(), "components")
-    while not _is_stars(forest):
-        forest = materialize(_small_star(_large_star(forest)), "components")
+    while (degrees := _degrees(forest)).unsettled:
+        with_minimum = with_group_minimum if degrees.greatest > _HUB_DEGREE else _with_plain_minimum
+        stars = _small_star(_large_star(forest, with_minimum), with_minimum)
+        forest = materialize(stars.distinct(), "components")
     return forest.withColumnRenamed("parent", "root")
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
-    degrees = ends.groupBy("node").agg(
-        F.max("has_parent").alias("has_parent"), F.count("*").alias("degree")
+def _degrees(edges: DataFrame) -> Row:
+    """The `greatest` degree, and the `unsettled` nodes that have other edges beside a parent."""
+    return (
+        edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
+        .groupBy("node")
+        .agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("degree"))
+        .selectExpr("max(degree) greatest", "count_if(has_parent = 1 AND degree > 1) unsettled")
+        .first()
     )
-    return degrees.where("has_parent = 1 AND degree > 1").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_plain_minimum(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """`with_group_minimum` in a single shuffle, for groups that are known to be small."""
+    return rows.withColumn("minimum", F.min(value).over(Window.partitionBy(key)))
+
+
+def _large_star(edges: DataFrame, with_minimum: Callable[..., DataFrame]) -> DataFrame:
     """Point the larger neighbours of each node at the least node in its neighbourhood."""
     ends = edges.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)")
     return (
-        with_group_minimum(ends, "centre", "neighbour")
+        with_minimum(ends, "centre", "neighbour")
         .where("neighbour > centre")
         .selectExpr("neighbour AS node", "least(centre, minimum) AS parent")
-        .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, with_minimum: Callable[..., DataFrame]) -> DataFrame:
     """Point each node and all its parents at the least of those parents."""
-    return (
-        with_group_minimum(edges, "node", "parent")
-        .selectExpr("if(parent = minimum, node, parent) AS node", "minimum AS parent")
-        .distinct()
+    return with_minimum(edges, "node", "parent").selectExpr(
+        "if(parent = minimum, node, parent) AS node", "minimum AS parent"
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import decode
 from viewlake.ingestion import changes, fetch, paging
@@ -106,7 +107,8 @@ def advance_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the media responses to the saved payloads and return the state as saved afterwards."""
     state = _new_bronze(spark, data_dir, [MEDIA, CURVES]).payloads
     changes.advance_snapshot_state(read_input(spark, data_dir, "media_responses"), state)
-    engagement = decode("payload", "engagement double")["engagement"].alias("engagement")
+    readable = F.when(F.col("fingerprint").isNotNull(), F.col("payload"))
+    engagement = decode(readable, "engagement double")["engagement"].alias("engagement")
     return state.read().select("feed", "media_id", "changes", "changed_at", engagement, "payload")
 
 

@@ -104,6 +104,18 @@ def merge_media_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("refreshed", rows.action != "kept").drop("action")
 
 
+def merge_audience_insights(
+    spark: SparkSession, data_dir: str, now: datetime = FILES_CLOCK
+) -> DataFrame:
+    """The history's gold audience table after merging the visitor files, as it reads at `now`."""
+    location = common.store_silver(spark, data_dir, [VISITORS])
+    visitors = silver.silver_table(spark, location, VISITORS).read()
+    table = common.store(gold.audience_insights(visitors, common.AS_OF), FACT_AUDIENCE_INSIGHTS)
+    new_files = common.files(spark, data_dir, VISITORS)
+    merge.merge_audience_insights(new_files, location, table.location, now)
+    return gold.read_audience(spark, table.location, now)
+
+
 def overwrite_snapshot_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the statistics history by day, load the files into it and summarise each day."""
     location = work_folder(spark, "history")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from viewlake.functions.times import STAMP_ZONE
 from viewlake.ingestion import changes
 from viewlake.schemas import SNAPSHOT_FEEDS, TableSpec
-from viewlake.session import in_parallel
+from viewlake.session import in_parallel, materialize
 from viewlake.sources.bronze import Bronze
-from viewlake.streaming.runner import StreamingJob, cached, start
+from viewlake.streaming.runner import StreamingJob, start
 
 FAILED_RESPONSES = TableSpec(
     "failed_responses",
@@ -39,7 +39,8 @@ def land_changes(
     location = Bronze(responses.sparkSession, bronze)
 
     def land_batch(batch: DataFrame) -> None:
-        with cached(changes.fingerprint_polls(batch)) as polls, location.log.commit():
+        polls = materialize(changes.fingerprint_polls(batch), "polls")
+        with location.log.commit():
             in_parallel(
                 location.spark,
                 partial(_land_changed, polls, batch, location, zone),
@@ -52,18 +53,18 @@ def land_changes(
 def _land_changed(polls: DataFrame, responses: DataFrame, bronze: Bronze, zone: str) -> None:
     polled = polls.select(*changes.STATE_KEY).distinct()
     saved = bronze.payloads.read(missing_ok=True).join(polled, changes.STATE_KEY, "left_semi")
-    with cached(saved) as state:
-        # A poll that is no later than its media's last change has been seen already.
-        fresh = (
-            polls.where("fingerprint IS NOT NULL")
-            .join(state.select(*changes.STATE_KEY, "changed_at"), changes.STATE_KEY, "left")
-            .where("changed_at IS NULL OR run_at > changed_at")
-            .select(*polls.columns, F.lit(True).alias("saved"))
-        )
-        changed = changes.with_change_numbers(changes.changed_polls(fresh, state), state)
-        snapshots = changes.with_bodies(changed, responses)
-        landed = changes.land_snapshots(snapshots, bronze, SNAPSHOT_FEEDS, zone)
-        bronze.payloads.upsert(changes.next_state(landed, state))
+    # Only polls after a media's last change get through, so its stored payload is never needed.
+    state = materialize(saved.drop("payload"), "state")
+    fresh = (
+        polls.where("fingerprint IS NOT NULL")
+        .join(state.select(*changes.STATE_KEY, "changed_at"), changes.STATE_KEY, "left")
+        .where("changed_at IS NULL OR run_at > changed_at")
+        .select(*polls.columns, F.lit(True).alias("saved"))
+    )
+    changed = changes.with_change_numbers(changes.changed_polls(fresh, state), state)
+    snapshots = changes.with_bodies(changed, responses)
+    landed = changes.land_snapshots(snapshots, bronze, SNAPSHOT_FEEDS, zone)
+    bronze.payloads.upsert(changes.next_state(landed, state))
 
 
 def _set_failures_aside(polls: DataFrame, responses: DataFrame, bronze: Bronze) -> None:

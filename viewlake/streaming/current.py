@@ -19,18 +19,16 @@ from viewlake.layers.gold import audience_insights, with_media_classes
 from viewlake.layers.merge import newer_rows
 from viewlake.layers.silver import BATCH_ORDER, flatten_visitors, silver_table
 from viewlake.schemas import FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, STATISTICS
+from viewlake.session import materialize
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import StreamingJob, cached, start
+from viewlake.streaming.runner import StreamingJob, start
 
 
 def _upsert_newer(table: Table, time: str, winners: DataFrame) -> None:
     """Upsert the stream's winners, except where a batch job has stored a newer row."""
-    if not table.exists():
-        table.replace(winners)
-        return
-    with cached(winners) as rows:
-        if rows.count():
-            table.upsert(newer_rows(rows, table, time))
+    if table.exists():
+        winners = newer_rows(materialize(winners, "winners"), table, time)
+    table.upsert(winners)
 
 
 def maintain_fact_media(

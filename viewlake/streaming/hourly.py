@@ -18,9 +18,9 @@ from viewlake.functions.json_text import is_array, is_object
 from viewlake.functions.times import STAMP_ZONE, parse_instant, wall_clock_instant
 from viewlake.operators.joins import union_all
 from viewlake.schemas import RUN, VISITORS, TableSpec
-from viewlake.session import spread
+from viewlake.session import materialize, spread
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import StreamingJob, cached, start
+from viewlake.streaming.runner import StreamingJob, start
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
@@ -128,10 +128,10 @@ def _recount(table: Table, count: Callable[[DataFrame], DataFrame], events: Data
     """
     ledger = f"{table.path}_events"
     seconds = F.unix_seconds("hour_start")
-    with cached(events.distinct().withColumn("week", F.floor(seconds / _WEEK))) as arrived:
-        hours = [hour for (hour,) in arrived.select(seconds).distinct().collect()]
-        in_order = arrived.hint("rebalance", "week").sortWithinPartitions("week", "hour_start")
-        in_order.write.mode("append").partitionBy("week").parquet(ledger)
+    arrived = materialize(events.distinct(), "events").withColumn("week", F.floor(seconds / _WEEK))
+    in_order = arrived.hint("rebalance", "week").sortWithinPartitions("week", "hour_start")
+    in_order.write.mode("append").partitionBy("week").parquet(ledger)
+    hours = [hour for (hour,) in arrived.select(seconds).distinct().collect()]
     if hours:
         folders = {f"{ledger}/week={hour // _WEEK}" for hour in hours}
         known = table.spark.read.schema(events.schema).parquet(*folders)
