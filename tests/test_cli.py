@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, at
+from tests.odd_data import write_tables
 from viewlake import cli
 from viewlake.plans.definitions import definition
 from viewlake.quality.tables import TABLE_FILES
@@ -45,3 +46,14 @@ def test_live_polling_needs_a_token(spark, tmp_path, monkeypatch):
     where = ["--data", str(tmp_path), "--bronze", str(tmp_path)]
     with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):
         cli.main(["ingest", *where, "--api-url", "https://stats.invalid"])
+
+
+def test_strict_ingestion_fails_only_for_accounts_that_have_not_recovered(spark, tmp_path):
+    statuses = {(1, 1): 500, (1, 2): 200, (2, 1): 200, (2, 2): 500}
+    pages = [
+        (account, at(f"2025-11-0{day}"), 1, status, "[]")
+        for (account, day), status in statuses.items()
+    ]
+    data = write_tables(tmp_path, {"visitor_pages": pages})
+    with pytest.raises(SystemExit, match="of 1 account"):
+        cli.main(["ingest", "--data", data, "--bronze", str(tmp_path / "bronze"), "--strict"])

@@ -3,7 +3,9 @@
 import json
 import logging
 from collections import defaultdict
+from datetime import timedelta
 from itertools import count
+from random import Random
 
 import pytest
 
@@ -38,7 +40,8 @@ def decoded(status, body, kind):
 class SequentialIngestion:
     """The rules of ingestion in their plainest form."""
 
-    def __init__(self, tables):
+    def __init__(self, tables, page_size=100):
+        self.page_size = page_size
         self.payloads = {(r["feed"], r["media_id"]): r["payload"] for r in tables["ingest_state"]}
         self.cursors = {r["account_id"]: r["latest_visitor_key"] for r in tables["visitor_cursors"]}
         self.log, self.landed = [], defaultdict(list)
@@ -87,7 +90,7 @@ class SequentialIngestion:
                 if cursor and record["visitor_key"] == cursor:
                     return
                 yield record
-            if len(records) < 100:
+            if len(records) < self.page_size:
                 return
 
 
@@ -214,6 +217,32 @@ def test_paging_stops_at_the_cursor_or_a_short_page(spark, tmp_path):
         assert (landed, cursor) == cases[account][2:]
 
 
+def test_long_chains_of_runs_that_depend_on_each_other(spark, tmp_path):
+    """With few keys and tiny pages, cursors keep vanishing, returning and being null or empty."""
+    draw, tables = Random(11), defaultdict(list)
+    keys = [None, "", *"abcde"]
+    for account in range(150):
+        cursor = {"account_id": account, "latest_visitor_key": draw.choice(keys)}
+        tables["visitor_cursors"].append(cursor)
+        for turn in range(draw.randrange(25)):
+            run_at = at("2025-11-01") + timedelta(minutes=20 * turn)
+            run = {"account_id": account, "run_at": run_at, "status": 200}
+            for feed in draw.sample(SNAPSHOT_FEEDS, draw.randrange(3)):
+                body = draw.choice(['{"n": 1}', '{"n": 1.0}', '{"n": 2}'] * 4 + ["{"])
+                response = {**run, "feed": feed, "media_id": f"m{account}", "body": body}
+                tables["media_responses"].append(response)
+            for page in range(draw.choice([0, 1, 1, 1, 1, 2]), draw.randint(1, 4)):
+                size = draw.choice([0, 1, 2, 2, 2, 3])
+                records = [{"visitor_key": key} for key in draw.choices(keys, k=size)]
+                tables["visitor_pages"].append({**run, "page": page, "body": json.dumps(records)})
+
+    bronze = Bronze(spark, str(tmp_path))
+    adopt_state(bronze, cursors=frame(spark, "visitor_cursors", tables["visitor_cursors"]))
+    recorded = (frame(spark, name, tables[name]) for name in ("media_responses", "visitor_pages"))
+    ingest(RecordedSource(*recorded), bronze, page_size=2)
+    assert_bronze_equals(bronze, SequentialIngestion(tables, page_size=2))
+
+
 def test_a_first_run_lands_everything_and_exports_as_named_files(spark, tmp_path):
     run_at, payload = at("2025-11-01 19:00"), '{ "load_count": 1.0, "unknown": [] }'
     source = RecordedSource(

@@ -1,8 +1,10 @@
 """Stored tables, plain Parquet folders and the shared work folder."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import files_below, frame, rows
 from viewlake.schemas import TableSpec
 from viewlake.session import CHECKPOINT_SETTING, in_parallel, work_folder
-from viewlake.sources import parquet, tables
+from viewlake.sources import json_files, parquet, tables
 from viewlake.sources.tables import CommitLog, MissingTableError, Table
 
 SPEC = TableSpec("things", "key string, part int", key=("key",), tombstone="part IS NULL")
@@ -118,6 +120,31 @@ def test_part_files_are_united_by_column_name(spark, tmp_path, things):
     assert rows(sizes) == [(sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")),)]
 
 
+def test_a_task_lost_while_writing_a_named_file_leaves_the_old_one(tmp_path):
+    def lost_midway():
+        yield pa.record_batch({"file_path": ["a.json"], "piece": [b",2"]})
+        raise InterruptedError
+
+    (tmp_path / "a.json").write_text("[1]")
+    layout = json_files._Layout(b"[", b",", b"]")
+    with pytest.raises(InterruptedError):
+        list(json_files._write_partition(tmp_path.as_uri(), layout, lost_midway()))
+    assert files_below(tmp_path) == {"a.json": b"[1]"}
+
+
+def test_a_large_array_is_written_in_order_and_named_by_its_size(spark, tmp_path):
+    elements = spark.range(25_000).selectExpr("id", "'a/#.json' AS file_path", "string(id) content")
+    json_files.write_json_arrays(elements.repartition(3), str(tmp_path), ["id"], size_marker="#")
+    assert json.loads((tmp_path / "a/25000.json").read_text()) == list(range(25_000))
+
+
+def test_named_files_cannot_leave_their_root(spark, tmp_path):
+    files = frame(spark, "file_path string, content string", [("../outside.json", "{}")])
+    with pytest.raises(PySparkException, match="outside"):
+        json_files.write_json_files(files, str(tmp_path / "root"))
+    assert files_below(tmp_path) == {}
+
+
 def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={CHECKPOINT_SETTING: "hdfs:///shared/"}, sparkContext=cluster)

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.analytics import audience, media
-from viewlake.ingestion.job import adopt_state, ingest
+from viewlake.ingestion.job import adopt_state, failing_accounts, ingest
 from viewlake.layers import workflow
 from viewlake.layers.export import export_bronze
 from viewlake.layers.gold import read_audience, silver_to_gold
@@ -70,6 +70,7 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--archive": {"action": "append", "default": [], "help": "an older bronze location to read"},
     "--api-url": {"help": f"poll this API, with the token in ${TOKEN_VARIABLE}"},
+    "--strict": {"action": "store_true", "help": "fail if any account's latest run has failed"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock (default: the present)"},
     "--output": {"help": "write the result to this new Parquet folder, instead of showing it"},
@@ -94,7 +95,10 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land what is new in recorded or live responses."""
-    return ingest(_source(spark, args), Bronze(spark, args.bronze)).sort("run_at", ascending=False)
+    log = ingest(_source(spark, args), Bronze(spark, args.bronze))
+    if args.strict and (failing := failing_accounts(log).count()):
+        raise SystemExit(f"the latest run of {failing} account(s) failed")
+    return log.sort("run_at", ascending=False)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,7 +160,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "adopt": (_adopt, "--data --bronze"),
-    "ingest": (_ingest, "--data --bronze --api-url --now --output"),
+    "ingest": (_ingest, "--data --bronze --api-url --strict --now --output"),
     "silver": (_silver, "--bronze --archive --silver --now --output"),
     "gold": (_gold, "--silver --gold --now --output"),
     "refresh": (_refresh, "--bronze --archive --silver --gold --now"),

@@ -63,6 +63,16 @@ def ingest(
     return bronze.runs.read()
 
 
+def failing_accounts(log: DataFrame) -> DataFrame:
+    """The accounts whose latest run in the log has failed, with the time of that run."""
+    last_failure = F.max(F.when(F.col("outcome") == "failed", F.col("run_at")))
+    return (
+        log.groupBy("account_id")
+        .agg(F.when(last_failure == F.max("run_at"), last_failure).alias("run_at"))
+        .dropna()
+    )
+
+
 def adopt_state(
     bronze: Bronze, payloads: DataFrame | None = None, cursors: DataFrame | None = None
 ) -> None:

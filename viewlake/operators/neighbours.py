@@ -20,7 +20,7 @@ from viewlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_POINTS_PER_CELL = 50_000
+_POINTS_PER_CELL = 10_000
 _FEWEST_POINTS_PER_CELL = 64
 # These two bound the sample that places the cuts, and the cuts that are sent to every task.
 _MOST_CELLS = 16_384
@@ -154,12 +154,12 @@ def _nearest(
         members = boxes.members[box]
         for start in range(0, len(asking), _QUERIES_PER_BLOCK):
             block = asking[start : start + _QUERIES_PER_BLOCK]
-            gaps = queries[block, None, :] - points[None, members, :]
-            distances = np.sqrt(np.einsum("qpd,qpd->qp", gaps, gaps))
-            # Points are distinct, so only the query itself is at distance 0.
+            # One more than needed, as the query itself may be among them.
+            shortlist = members[_closest(queries[block], points[members], count + 1)]
+            distances = np.linalg.norm(queries[block, None] - points[shortlist], axis=2)
             distances[distances == 0] = np.inf
             distances = np.hstack([best[block], distances])
-            rows = np.hstack([best_rows[block], np.tile(members, (len(block), 1))])
+            rows = np.hstack([best_rows[block], shortlist])
             order = np.argsort(distances, axis=1, kind="stable")[:, :count]
             best[block] = np.take_along_axis(distances, order, axis=1)
             best_rows[block] = np.take_along_axis(rows, order, axis=1)
@@ -172,3 +172,12 @@ def _nearest(
     for box, asking in boxes.within(queries, best[:, -1]):
         compare(box, asking[home[asking] != box])
     return best_rows, best
+
+
+def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """For each query the rows of its closest points, unordered, by one matrix product."""
+    # Measuring from one of the points keeps the product precise for points close together.
+    queries, points = queries - points[0], points - points[0]
+    ranking = (points**2).sum(axis=1) - 2 * queries @ points.T
+    count = min(count, len(points))
+    return np.argpartition(ranking, count - 1, axis=1)[:, :count]
