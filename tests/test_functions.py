@@ -51,7 +51,7 @@ def json_kinds(text):
     return (True, type(value) is dict, is_list, is_list and all(type(v) is dict for v in value))
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(damaged=st.lists(damaged_json(), min_size=20, max_size=60))
 def test_json_checks_agree_with_a_strict_parser(spark, damaged):
     texts = TRICKY_JSON + damaged

@@ -69,7 +69,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_writes_no_others(spark, table, th
 
 
 def test_changes_are_folded_before_they_pile_up(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     table.upsert(things(("gone", None)))
     for part in range(4):
         table.upsert(things(("a", part), (f"k{part}", part)))
@@ -78,6 +78,21 @@ def test_changes_are_folded_before_they_pile_up(table, things, monkeypatch):
     assert ("gone", None) in rows(table.read(tombstones=True))
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, table, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS part"))
+    (base,) = table.folders()
+    for change in [("1", None), ("2", 1), ("2", 2), ("3", 3)]:
+        table.upsert(things(change))
+    assert table.folders()[0] == base and len(table.folders()) == 3
+    assert len(table.superseded()) == 4
+
+    expected = rows(table.read())
+    assert len(expected) == 19_999 and [row for row in expected if row[1]] == [("2", 2), ("3", 3)]
+    table.compact()
+    assert len(table.folders()) == 1 and rows(table.read()) == expected
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.upsert])
 def test_a_failed_write_leaves_the_previous_table(spark, table, things, write):
     table.replace(things(("a", 1)))

@@ -51,6 +51,12 @@ def subfolders(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entry.getPath().getName()
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def create_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, path = _resolve(spark, location)

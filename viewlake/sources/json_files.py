@@ -15,11 +15,11 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import RAW_FOLDER
-from viewlake.session import ship_with_tasks
+from viewlake.session import input_file_count, ship_with_tasks
 from viewlake.sources.filesystem import full_uri
 
 ship_with_tasks(__name__)
@@ -28,25 +28,22 @@ ship_with_tasks(__name__)
 def read_json_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """One row per file of a feed at any depth below `root`, with its path relative to `root`."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    in_feed = f"/{RAW_FOLDER}/{feed}/"
-    found = scan.where(F.col("_metadata.file_path").contains(in_feed)).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-
     depth = urlsplit(full_uri(spark, root)).path.rstrip("/").count("/")
-    below_root = F.regexp_replace("uri", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")
-    files = found.select(file_path, "landed_at", "content")
+
+    def of_feed(rows: DataFrame, uri: str, *columns: Column) -> DataFrame:
+        below_root = F.regexp_replace(uri, f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+        file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        wanted = rows.where(F.col(uri).contains(f"/{RAW_FOLDER}/{feed}/"))
+        return wanted.select(file_path.alias("file_path"), *columns)
+
+    landed_at = F.col("modificationTime").alias("landed_at")
+    files = of_feed(scan, "_metadata.file_path", landed_at, F.col("content").cast("string"))
+    if scan.count() == input_file_count(scan):
+        return files
     # Spark lists files of zero bytes but doesn't scan them. They must be rejected, not overlooked.
-    empty_files = (
-        listed.where(F.col("uri").contains(in_feed))
-        .select(file_path, F.lit("").alias("content"))
-        .join(files, "file_path", "left_anti")
-    )
-    return files.unionByName(empty_files, allowMissingColumns=True)
+    listed = spark.createDataFrame(pa.table({"uri": scan.inputFiles()}))
+    empty = of_feed(listed, "uri", F.lit("").alias("content")).join(files, "file_path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def write_json_files(files: DataFrame, root: str) -> None:

@@ -6,6 +6,7 @@ exists. So each write goes to a new numbered folder, which counts once its marke
     fact_media/_commits/000001.done
     fact_media/000001-full/       the whole table, as ordinary Parquet
     fact_media/000002-changes/    only the keys that an upsert replaced
+    fact_media/000018-folded-1/   all folders after the first one, merged
 
 Nothing is deleted or overwritten. A table has one writer at a time.
 """
@@ -23,10 +24,11 @@ from pyspark.sql.types import StructType
 from viewlake.operators.joins import same_key, union_all
 from viewlake.schemas import TableSpec
 from viewlake.session import configure, write_and_read
-from viewlake.sources.filesystem import create_marker, list_names
+from viewlake.sources.filesystem import create_marker, folder_bytes, list_names
 
-# After this many upserts the changes are folded into a new full copy, to keep reads cheap.
-MAX_CHANGE_SETS = 16
+# When a table has more folders than this, the newer ones are merged to keep reads cheap.
+MAX_FOLDERS = 16
+_FOLDER_NAME = re.compile(r"(?P<commit>\d+)-(full|(?P<changes>changes)|folded-(?P<kept>\d+))")
 
 
 class MissingTableError(LookupError):
@@ -85,11 +87,10 @@ class Table:
         self.path = f"{location}/{spec.name}"
         self._log = log or CommitLog(spark, self.path)
 
-    def _written(self) -> list[tuple[int, bool, str]]:
-        """Commit number, whether it holds changes, and path of every data folder, oldest first."""
-        names = list_names(self.spark, self.path)
-        found = filter(None, (re.fullmatch(r"(\d+)-(full|changes)", name) for name in names))
-        return sorted((int(m[1]), m[2] == "changes", f"{self.path}/{m[0]}") for m in found)
+    def _written(self) -> list[re.Match]:
+        """The names of all data folders, oldest first; a commit folds before it adds changes."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
+        return sorted(names, key=lambda name: (int(name["commit"]), bool(name["changes"])))
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first.
@@ -97,15 +98,17 @@ class Table:
         After `replace` or `compact` there is just one, which any Parquet reader can open.
         """
         finished, current = self._log.finished(), []
-        for number, holds_changes, folder in self._written():
-            if number in finished:
-                current = [*current, folder] if holds_changes else [folder]
+        for name in self._written():
+            if int(name["commit"]) in finished:
+                kept = current if name["changes"] else current[: int(name["kept"] or 0)]
+                current = [*kept, f"{self.path}/{name[0]}"]
         return current
 
     def superseded(self) -> list[str]:
-        """The folders older than the current ones, which a retention policy may remove."""
-        current, written = self.folders(), [folder for *_, folder in self._written()]
-        return written[: written.index(current[0])] if current else []
+        """The folders of replaced versions and failed writes, for a retention policy to remove."""
+        latest, current = max(self._log.finished(), default=0), self.folders()
+        older = (f"{self.path}/{n[0]}" for n in self._written() if int(n["commit"]) < latest)
+        return [folder for folder in older if folder not in current]
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
@@ -121,14 +124,16 @@ class Table:
             if missing_ok:
                 return empty_table(self.spark, self.spec.schema)
             raise MissingTableError(f"table {self.spec.name} not found at {self.path}")
-        rows, *changes = (self.spark.read.schema(self.spec.schema).parquet(f) for f in folders)
-        if changes:
-            rows = self._overlay(rows, changes)
+        rows = self._combined(folders)
         if self.spec.tombstone and not tombstones:
             rows = rows.where(f"NOT ({self.spec.tombstone})")
         return rows
 
-    def _overlay(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+    def _combined(self, folders: list[str]) -> DataFrame:
+        """Each key's rows from the last of the folders that has it."""
+        base, *change_sets = (self.spark.read.schema(self.spec.schema).parquet(f) for f in folders)
+        if not change_sets:
+            return base
         changed = change_sets[0]
         if len(change_sets) > 1:
             newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("_age"))
@@ -158,10 +163,19 @@ class Table:
         reason for a change; `read` leaves those out.
         """
         with self._log.commit() as number:
-            if len(self.folders()) > MAX_CHANGE_SETS:
-                self.compact()
+            if len(folders := self.folders()) > MAX_FOLDERS:
+                kept = self._too_large_to_fold(folders)
+                self._write(self._combined(folders[kept:]), f"{number:06d}-folded-{kept}")
             return self._write(rows, f"{number:06d}-changes")
 
+    def _too_large_to_fold(self, folders: list[str]) -> int:
+        """How many of the oldest folders dwarf all later ones, and so aren't worth rewriting."""
+        sizes = [folder_bytes(self.spark, folder) for folder in folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
+
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
         declared = StructType.fromDDL(self.spec.schema)
         if lacking := {(f.name, f.dataType.simpleString()) for f in declared} - set(rows.dtypes):
