@@ -154,7 +154,7 @@ def test_written_names_can_be_read_back(spark):
 def test_curve_totals(spark):
     cases = [([10, 8, 3], [2, 1, 0]), ([4, 2], [1]), ([5], [7, 8]), ([6, None], None), ([], [1])]
     totals = curves.curve_totals("views", "again")
-    assert evaluate(spark, "views array<bigint>, again array<bigint>", cases, totals) == [
+    assert evaluate(spark, "views array<bigint>, again array<bigint>", cases, *totals) == [
         (3, 21, 3, 7.0),
         (2, 6, 1, 3.0),
         (1, 5, 7, 5.0),

@@ -17,19 +17,19 @@ def filled_points(curve: Column | str) -> Column:
     return F.array_size(F.array_compact(curve))
 
 
-def curve_totals(views: str, rewatches: str) -> Column:
-    """A struct of the four gold curve measures, all null for a missing or empty curve.
+def curve_totals(views: str, rewatches: str) -> list[Column]:
+    """The four gold curve measures, all null for a missing or empty curve.
 
     It equals the rollup of the curve's long form, for jobs that would rather shuffle four
     numbers than two arrays.
     """
     seconds = F.nullif(F.array_size(views), F.lit(0))
-    return F.struct(
+    return [
         seconds.cast("bigint").alias("engagement_points"),
         curve_sum(views).alias("total_engagement_count"),
         curve_sum(F.slice(rewatches, 1, seconds)).alias("total_rewatch_count"),
         F.try_divide(curve_sum(views), filled_points(views)).alias("avg_engagement_per_second"),
-    )
+    ]
 
 
 def retention_at(curve: str, step: int, steps: int) -> Column:

@@ -88,9 +88,9 @@ def object_fingerprint(text: Column | str) -> Column:
 
     def comparable(compact: Column) -> Column:
         # An object too large for a variant is compared as it is spelled.
-        return F.when(compact.startswith("{"), _without_exponents(compact)).when(
-            compact.isNull() & is_object(text), F.concat(text)
-        )
+        oversized = compact.isNull() & is_object(text)
+        spelling = F.coalesce(_without_exponents(compact), text)
+        return F.when(compact.startswith("{") | oversized, spelling)
 
     return F.unhex(F.sha2(once(F.to_json(parse_value(text)), comparable), 256))
 
@@ -104,5 +104,5 @@ def _without_exponents(compact: Column) -> Column:
         return F.when(exact, F.to_json(decimal.cast("variant"))).otherwise(token)
 
     tokens = F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
-    may_have_any = compact.contains("E") | compact.contains(".0") & compact.rlike(r"\.0[,\]}]")
+    may_have_any = compact.contains("E") | (compact.contains(".0") & compact.rlike(r"\.0[,\]}]"))
     return F.when(may_have_any, F.array_join(F.transform(tokens, respell), "")).otherwise(compact)

@@ -70,7 +70,7 @@ def with_stored_fingerprint(polls: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def changed_polls(polls: DataFrame, state: DataFrame) -> DataFrame:
-    """The readable polls that differ from the payload stored at their time."""
+    """Of polls with a fingerprint, those that differ from what was stored at their time."""
     compared = with_stored_fingerprint(polls, state)
     return compared.where("NOT (fingerprint <=> stored_fingerprint)").drop("stored_fingerprint")
 

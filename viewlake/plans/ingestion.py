@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import decode
@@ -14,7 +14,16 @@ from viewlake.ingestion.job import adopt_state, ingest
 from viewlake.layers import raw, workflow
 from viewlake.layers.export import export_bronze
 from viewlake.plans.common import RESPONSES_CLOCK
-from viewlake.schemas import CURVES, FACT_AUDIENCE_INSIGHTS, FEEDS, MEDIA, RUN, VISITORS
+from viewlake.schemas import (
+    CURVES,
+    FACT_AUDIENCE_INSIGHTS,
+    FEEDS,
+    MEDIA,
+    MEDIA_PAYLOAD,
+    RUN,
+    SNAPSHOT_FEEDS,
+    VISITORS,
+)
 from viewlake.session import work_folder
 from viewlake.sources.bronze import Bronze, read_bronze
 from viewlake.sources.inputs import read_input
@@ -25,12 +34,12 @@ from viewlake.sources.tables import Table
 def _new_bronze(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Bronze:
     """An empty bronze location that starts from the folder's saved state of the feeds."""
     bronze = Bronze(spark, work_folder(spark, "bronze"))
-    payloads = read_input(spark, data_dir, "ingest_state")
-    adopt_state(
-        bronze,
-        payloads=payloads.where(payloads.feed.isin(*feeds)) if set(feeds) != {VISITORS} else None,
-        cursors=read_input(spark, data_dir, "visitor_cursors") if VISITORS in feeds else None,
-    )
+    payloads = cursors = None
+    if set(feeds) & set(SNAPSHOT_FEEDS):
+        payloads = read_input(spark, data_dir, "ingest_state").where(F.col("feed").isin(*feeds))
+    if VISITORS in feeds:
+        cursors = read_input(spark, data_dir, "visitor_cursors")
+    adopt_state(bronze, payloads, cursors)
     return bronze
 
 
@@ -40,13 +49,9 @@ def _ingested(spark: SparkSession, data_dir: str, *feeds: str) -> Bronze:
     return bronze
 
 
-def _landed_snapshots(
-    spark: SparkSession, data_dir: str, feed: str, fields: str, *measures: str
-) -> DataFrame:
+def _landed_snapshots(spark: SparkSession, data_dir: str, feed: str, **facts: Column) -> DataFrame:
     landed = _ingested(spark, data_dir, feed).landed(feed).withColumnRenamed("landed_at", "run_at")
-    return landed.withColumn("payload", decode("content", fields)).selectExpr(
-        "media_id", "run_at", "account_id", "file_path", "payload.*", *measures
-    )
+    return landed.withColumns(facts).select("media_id", "run_at", "account_id", "file_path", *facts)
 
 
 def api_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +61,19 @@ def api_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the statistics feed alone and list the snapshots that landed."""
-    return _landed_snapshots(spark, data_dir, MEDIA, "load_count bigint, play_count bigint")
+    payload = decode("content", MEDIA_PAYLOAD)
+    return _landed_snapshots(
+        spark, data_dir, MEDIA, load_count=payload["load_count"], play_count=payload["play_count"]
+    )
 
 
 def ingest_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the curve feed alone and list the snapshots that landed, with their lengths."""
-    views = "try_variant_get(try_parse_json(content), '$.engagement_data', 'array<variant>')"
-    fields = "engagement double"
-    return _landed_snapshots(spark, data_dir, CURVES, fields, f"array_size({views}) AS points")
+    engagement = decode("content", "engagement double")["engagement"]
+    views = F.try_variant_get(F.try_parse_json("content"), "$.engagement_data", "array<variant>")
+    return _landed_snapshots(
+        spark, data_dir, CURVES, engagement=engagement, points=F.array_size(views)
+    )
 
 
 def ingest_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +115,7 @@ def advance_visitor_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advance_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the media responses to the saved payloads and return the state as saved afterwards."""
-    state = _new_bronze(spark, data_dir, [MEDIA, CURVES]).payloads
+    state = _new_bronze(spark, data_dir, SNAPSHOT_FEEDS).payloads
     changes.advance_snapshot_state(read_input(spark, data_dir, "media_responses"), state)
     readable = F.when(F.col("fingerprint").isNotNull(), F.col("payload"))
     engagement = decode(readable, "engagement double")["engagement"].alias("engagement")

@@ -18,6 +18,7 @@ from viewlake.layers import raw
 from viewlake.layers.gold import audience_insights, with_media_classes
 from viewlake.layers.merge import newer_rows
 from viewlake.layers.silver import BATCH_ORDER, flatten_visitors, silver_table
+from viewlake.operators.joins import union_all
 from viewlake.schemas import FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, STATISTICS
 from viewlake.session import materialize
 from viewlake.sources.tables import Table
@@ -57,17 +58,19 @@ def maintain_media_performance(
     The streams must deliver the whole history, as a row is built from their state alone. A curve
     waits there, reduced to its four totals, until its media has statistics.
     """
-    totals = curve_totals("engagement_data", "rewatch_data").alias("totals")
-    updates = snapshots.select("media_id", F.struct("snapshot_ts", *STATISTICS).alias("statistics"))
+    totals = curves.select(
+        "media_id",
+        F.col("snapshot_ts").alias("curve_ts"),
+        *curve_totals("engagement_data", "rewatch_data"),
+    )
     performance = (
-        updates.unionByName(
-            curves.select("media_id", F.struct("snapshot_ts", totals).alias("curve")),
-            allowMissingColumns=True,
-        )
+        union_all([snapshots, totals])
         .groupBy("media_id")
-        .agg(F.max("statistics").alias("statistics"), F.max("curve").alias("curve"))
-        .where(F.col("statistics").isNotNull())
-        .select("media_id", "statistics.*", "curve.totals.*")
+        .agg(
+            *(F.max_by(name, "snapshot_ts").alias(name) for name in (*STATISTICS, "snapshot_ts")),
+            *(F.max_by(name, "curve_ts").alias(name) for name in totals.columns[2:]),
+        )
+        .where(F.col("snapshot_ts").isNotNull())
     )
     table = Table(snapshots.sparkSession, gold, FACT_MEDIA_PERFORMANCE)
     return start(with_media_classes(performance), table.upsert, checkpoint, every)
