@@ -3,7 +3,7 @@
 A run reads pages 1, 2, ... until it meets the account's cursor or a short page, and fails at a
 page that is missing or broken. Whether it succeeds thus depends on the cursor, which depends on
 the runs before. The records are searched in parallel; what remains sequential is a walk over one
-small row per run.
+small row per run. Its length depends on how often an account is polled, not on how large it is.
 """
 
 from __future__ import annotations

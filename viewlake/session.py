@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A name repeated in a JSON object keeps its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM's own Unicode lower case spares each executor seconds of loading ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the default INT96, this type has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # An oversized join partition is split, even if that costs a shuffle further on.
@@ -45,7 +47,7 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. They stay set, as DataFrames run lazily."""
+    """Apply the settings that the jobs rely on. They stay set, as DataFrames run lazily."""
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
     return spark
