@@ -26,6 +26,7 @@ from viewlake.schemas import (
 )
 from viewlake.sources.bronze import Bronze, read_bronze
 from viewlake.sources.inputs import FILE_TABLES, read_input
+from viewlake.sources.parquet import overwrite_partitions
 from viewlake.sources.responses import RecordedSource
 from viewlake.sources.tables import MissingTableError, Table
 
@@ -195,6 +196,20 @@ def test_loading_history_rewrites_only_the_days_of_the_files(spark, tmp_path):
     assert files_below(other_day) == untouched != {}
 
 
+def test_a_load_that_stops_while_replacing_a_day_loses_nothing(spark, tmp_path, monkeypatch):
+    def replace_partly(days, path, column):
+        overwrite_partitions(days.where("media_id = 'new'"), path, column)
+        raise InterruptedError
+
+    location, files = str(tmp_path), media_files(spark, ("new", 2, 1))
+    history.store_history(frame(spark, "media_snapshots", [("old", at("2025-10-02"))]), location)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(history, "overwrite_partitions", replace_partly)
+        history.load_into_history(files, location)
+    history.load_into_history(files, location)
+    assert rows(history.read_history(spark, location), "media_id") == [("new",), ("old",)]
+
+
 def test_rerunning_one_backfill_date_replaces_only_its_partition(spark, tmp_path):
     def backfill(plays, *days):
         snapshots = frame(spark, "media_snapshots", [("a", at("2025-06-01"), 0, plays)])

@@ -17,12 +17,13 @@ from viewlake.operators.joins import union_all
 from viewlake.operators.latest import in_force_weekly, latest_per_key
 from viewlake.schemas import MEDIA, MEDIA_PAYLOAD, SNAPSHOT, STATISTICS, TableSpec
 from viewlake.session import in_parallel, materialize
-from viewlake.sources.filesystem import list_names
+from viewlake.sources.filesystem import create_marker, exists, list_names
 from viewlake.sources.parquet import overwrite_partitions
 from viewlake.sources.tables import Table, empty_table
 
 HISTORY_TABLE = "media_history"
 HISTORY_SCHEMA = f"media_id string, snapshot_ts timestamp_ntz, {MEDIA_PAYLOAD}, snapshot_date date"
+STAGED_DAYS = TableSpec("media_history_staged", HISTORY_SCHEMA, key=tuple(SNAPSHOT))
 WEEKLY_TABLE = "weekly_media_performance"
 MEDIA_VERSIONS = TableSpec(
     "media_versions",
@@ -48,20 +49,24 @@ def read_history(
 
 def store_history(snapshots: DataFrame, location: str) -> None:
     """Replace the days of the history that `snapshots` covers. Copies are stored once."""
-    _replace_days(snapshots.dropDuplicates(SNAPSHOT), location)
+    dated = _dated(snapshots.dropDuplicates(SNAPSHOT))
+    overwrite_partitions(dated, f"{location}/{HISTORY_TABLE}", "snapshot_date")
 
 
-def _replace_days(snapshots: DataFrame, location: str) -> None:
-    dated = snapshots.selectExpr(*SNAPSHOT, *STATISTICS, "date(snapshot_ts) AS snapshot_date")
-    overwrite_partitions(dated, f"{location}/{HISTORY_TABLE}", "snapshot_date")
+def _dated(snapshots: DataFrame) -> DataFrame:
+    return snapshots.selectExpr(*SNAPSHOT, *STATISTICS, "date(snapshot_ts) AS snapshot_date")
 
 
 def load_into_history(files: DataFrame, location: str) -> list[date]:
     """Add statistics files to the history, rewriting only their days, and return those days.
 
     A file replaces the stored row of its media and time; among files the greatest path wins.
+    Replacing a partition isn't atomic, so the new days are staged first. If a load stops while
+    replacing them, the next one finishes that before anything else.
     """
     spark = files.sparkSession
+    staged = Table(spark, location, STAGED_DAYS)
+    _publish(staged)
     incoming, _ = in_parallel(
         spark,
         partial(materialize, raw.scan_snapshots(files, MEDIA), "incoming-snapshots"),
@@ -69,10 +74,18 @@ def load_into_history(files: DataFrame, location: str) -> list[date]:
     )
     days = sorted(day for (day,) in incoming.select(F.to_date("snapshot_ts")).distinct().collect())
     candidates = union_all([incoming, read_history(spark, location, days)])
-    _replace_days(latest_per_key(candidates, SNAPSHOT, ["file_path"]), location)
+    staged.replace(_dated(latest_per_key(candidates, SNAPSHOT, ["file_path"])))
+    _publish(staged)
     return days
 
 
+def _publish(staged: Table) -> None:
+    """Replace the history's partitions with the staged days, unless that has been done."""
+    if staged.exists() and not exists(staged.spark, marker := f"{staged.folders()[0]}/_published"):
+        overwrite_partitions(staged.read(), f"{staged.location}/{HISTORY_TABLE}", "snapshot_date")
+        create_marker(staged.spark, marker)
+
+
 def history_by_day(history: DataFrame, rewritten: list[date]) -> DataFrame:
     """Snapshots, media and plays of each stored day, and whether it is among `rewritten`."""
     return history.groupBy("snapshot_date").agg(

@@ -104,8 +104,8 @@ def latest_and_rejected(files: DataFrame, feed: str) -> tuple[DataFrame, DataFra
     checked = _identified(spread(files, "content"), feed).withColumn(
         "rejected", F.when(~is_usable(feed), F.col("file_path"))
     )
-    latest = latest_per_key(checked, ["media_id", "rejected"], ["snapshot_ts", "file_path"])
-    kept = materialize(latest, "latest-files")
+    order = ["snapshot_ts", "file_path", "landed_at"]
+    kept = materialize(latest_per_key(checked, ["media_id", "rejected"], order), "latest-files")
     usable, unusable = kept.where("rejected IS NULL"), kept.where("rejected IS NOT NULL")
     return _decoded(usable, feed), _with_reason(unusable, feed)
 
