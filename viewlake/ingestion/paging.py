@@ -70,12 +70,14 @@ def follow_cursors(runs: DataFrame, readable: DataFrame, cursors: DataFrame) ->
     feed and reads no pages; the least such number is passed on.
     """
     pages = readable.join(runs.dropna(subset="failed_at").select(*RUN).distinct(), RUN, "left_anti")
-    facts = ["failed_at", "feed_size", "met_in", "met_at"]
+    facts = ["failed_at", "page", "feed_size", "met_in", "met_at"]
+    # A run without a readable page fails whatever the cursor is, so it needn't join its account.
+    on_its_own = F.when(F.col("page").isNull(), F.col("run"))
     return (
         union_all([runs, _feed_ends(pages), _cursor_links(pages, cursors)])
         .groupBy("account_id", F.expr("unix_micros(run_at) AS run"))
         .agg(*(F.min(name).alias(name) for name in facts))
-        .repartition("account_id")
+        .repartition("account_id", on_its_own)
         .sortWithinPartitions("account_id", "run")
         .mapInArrow(_walk_runs, "account_id bigint, run bigint, failed_at int, new_records bigint")
         .where("run IS NOT NULL")
@@ -84,8 +86,8 @@ def follow_cursors(runs: DataFrame, readable: DataFrame, cursors: DataFrame) ->
 
 
 def _feed_ends(pages: DataFrame) -> DataFrame:
-    """The `feed_size` of the runs that can read their feed to its end."""
-    return pages.where("last").selectExpr(*RUN, "first_record + records AS feed_size")
+    """Each page's number and, if the feed ends with it, the `feed_size` of its run."""
+    return pages.selectExpr(*RUN, "page", "if(last, first_record + records, NULL) AS feed_size")
 
 
 def _cursor_links(pages: DataFrame, cursors: DataFrame) -> DataFrame:
