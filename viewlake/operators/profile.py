@@ -33,6 +33,7 @@ def preview_tail(table: DataFrame, order: Sequence[str], rows: int = 5) -> DataF
 
 
 def _numbered(few_rows: DataFrame, order: Sequence[str], side: str) -> DataFrame:
+    # Spark warns about this window without partitions, but it only sees the rows of the limit.
     position = F.row_number().over(Window.orderBy(*order))
     return few_rows.select(F.lit(side).alias("side"), position.alias("position"), "*")
 
