@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +89,16 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow column of lists; a null list is empty."""
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by an integer `key`, so that no key lies in two of them."""
+    waiting = []
+    for batch in batches:
+        last_group = int(run_bounds(batch[key].to_numpy())[:-1].max(initial=0))
+        if last_group:
+            yield pa.concat_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.concat_batches(waiting)

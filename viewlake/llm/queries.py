@@ -10,12 +10,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.llm import bpe, quality_rules, secret_scan, sharding, token_store
+from viewlake.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language,
+    quality_rules,
+    secret_scan,
+    sharding,
+    suffix_dedup,
+    token_store,
+    toxicity,
+)
 from viewlake.llm.arrays import from_lists
+from viewlake.llm.shingles import Similarity
 from viewlake.llm.tables import read_table
 from viewlake.session import materialize, work_folder
 
 END_ID = 2
+TOXIC_FROM_SCORE = 0.7
 
 
 def orc_token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,6 +49,12 @@ def orc_token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links with a similarity of 0.9 on three-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard_join.similar_groups(docs, Similarity(words=3, percent=90))
+
+
 def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets. A source stands for an owner and a document for a repository."""
 
@@ -59,6 +78,13 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def kernel_language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by a model from which a quarter of them is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, folds=4)
+    predicted = language.fit_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def extendible_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as shards, and report each one's shard from the files."""
     location = work_folder(spark, "shards")
@@ -71,6 +97,21 @@ def extendible_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def lexicon_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity by a model from which a third of the labels is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, folds=3)
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        "n_hits",
+        "n_misspelled",
+        "n_quoted",
+    )
+
+
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality figures, the lines that it loses and whether it is kept."""
     return quality_rules.assess_quality(read_table(spark, sf_dir, "documents")).drop("clean_text")
@@ -85,3 +126,24 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and its most similar copy of one."""
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, items)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when repeats of 100 bytes are removed, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

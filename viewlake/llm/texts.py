@@ -31,11 +31,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches down to `limit` bytes of `text`. A longer text is a batch of its own."""
+    """Cut batches down to `limit` bytes of a column. A longer value is a batch of its own."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in slices_within(bounds_of(sizes), limit):
             yield batch[rows]
 
@@ -60,6 +60,13 @@ class Texts:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
+    def code_points_before(self, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Byte positions in UTF-8 data as offsets in code points from the start of their rows."""
+        continuing = np.flatnonzero(self.data & 0xC0 == 0x80)
+        starts = self.bounds[rows]
+        skipped = np.searchsorted(continuing, positions) - np.searchsorted(continuing, starts)
+        return positions - starts - skipped
+
 
 @dataclass(frozen=True)
 class Words:
@@ -115,6 +122,12 @@ class Words:
         return hashes + self.lengths.view(np.uint64) * GOLDEN
 
 
+def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all strings end to end, and each string's bounds."""
+    wide = Texts.of(column).data.tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(column).to_numpy())
+
+
 def eight_byte_lanes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as a little-endian integer; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
