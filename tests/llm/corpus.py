@@ -44,7 +44,9 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, records: Iterable[tuple], clashing: Iterable[str] = ()) -> DataFrame:
+def documents(
+    spark: SparkSession, records: Iterable[tuple], clashing: Iterable[str] = ()
+) -> DataFrame:
     """Rows of id and text in several partitions, with junk in columns of the `clashing` names."""
     docs = frame(spark, "doc_id long, text string", records).repartition(3)
     return docs.select("*", *(F.lit("junk").alias(name) for name in clashing))

@@ -61,7 +61,8 @@ def test_linked_sets_share_a_signature(similarity):
     for size in [*range(1, 120), 400, 1000]:
         words = prose(size, size).split()
         extra = size * (100 - similarity.percent) // similarity.percent
-        texts += [" ".join(words + [f"w{n}" for n in range(extra - less)]) for less in (0, 1, extra)]
+        for added in (0, extra - 1, extra):
+            texts.append(" ".join(words + [f"w{size}-{n}" for n in range(added)]))
     draw.shuffle(texts)
     shingles, bounds = similarity.sets_of(pa.array(texts))
     links = all_links(list(enumerate(texts)), similarity)

@@ -108,7 +108,8 @@ def contamination(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRule
     """
     leak = F.struct("item_id", "score", "similarity", "start", "end")
     worst = F.min_by(leak, F.struct(-F.col("similarity"), "item_id")).alias("leak")
-    found = find_leaks(docs, items, rules).groupBy("doc_id").agg(F.count("*").alias("n_items"), worst)
+    leaks = find_leaks(docs, items, rules)
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), worst)
     return (
         docs.select("doc_id")
         .join(found, "doc_id", "left")

@@ -88,7 +88,7 @@ class FuzzyLexicon:
         self._edits, self._entries = np.array(matches).T
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the nearest entry it matches, the first if tied, or `NO_ENTRY`; and edits."""
+        """Each word's nearest entry, the first if tied, or `NO_ENTRY`; and the edits to it."""
         characters, bounds = code_points(words)
         state = np.full(len(words), _START)
         going, place = np.flatnonzero(np.diff(bounds)), 0

@@ -57,7 +57,7 @@ def similar_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), max_load: int = MAX_REGION_LOAD
 ) -> DataFrame:
-    """The rows, with all their columns, that have the smallest id of a group of `similar_groups`."""
+    """The whole rows that have the smallest id of their group in `similar_groups`."""
     later = _later_members(docs, similarity, max_load)
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 

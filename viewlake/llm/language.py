@@ -79,7 +79,9 @@ class LanguageModel:
         return texts.mapInArrow(classify, "doc_id long, lang_pred string, score double")
 
 
-def fit_languages(labelled: DataFrame, settings: KernelSettings = KernelSettings()) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, settings: KernelSettings = KernelSettings()
+) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter are skipped.
 
     The sample is drawn by hash within the bounds of `settings`, and languages take turns in it and

@@ -46,8 +46,8 @@ class Directory:
             level = slots.select("slot", F.col("shard.name").alias(f"shard_{bits}"))
             routed = routed.withColumn("slot", _slot(bits)).join(level, "slot", "left")
         shard = F.coalesce(*(f"shard_{bits}" for bits in self.levels))
-        others = [name for name in docs.columns if name.lower() != "shard"]
-        return routed.select(*(routed.row[name].alias(name) for name in others), shard.alias("shard"))
+        others = [routed.row[name].alias(name) for name in docs.columns if name.lower() != "shard"]
+        return routed.select(*others, shard.alias("shard"))
 
 
 def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
@@ -101,7 +101,7 @@ def _slot(bits: int) -> Column:
 
 
 def _split(sizes: DataFrame, depths: range, max_bytes: int) -> DataFrame:
-    """Give each slot the first bucket on its path that needn't split, trying all `depths` at once."""
+    """Give each slot the first bucket on its path that needn't split, among `depths`."""
     bits = depths[-1]
     paths = (
         sizes.groupBy(_slot(bits).alias("slot"))

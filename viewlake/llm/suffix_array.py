@@ -61,7 +61,7 @@ def _refine(
 def _split_buckets(
     suffixes: np.ndarray, pointers: np.ndarray, places: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
-    """Make each run of equal keys a bucket, and return the places of those with several suffixes."""
+    """Make each run of equal keys a bucket, and return the places in those of several."""
     bounds = run_bounds(keys)
     sizes = np.diff(bounds)
     pointers[suffixes[places]] = np.repeat(places[bounds[1:] - 1], sizes)

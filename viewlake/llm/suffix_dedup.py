@@ -182,13 +182,13 @@ def _bucket_of(data: np.ndarray, positions: np.ndarray, size: int) -> np.ndarray
 
 
 def _crowded_buckets(texts: DataFrame, length: int, max_bucket: int) -> HashFilter:
-    """The buckets to spread out. The estimate only chooses a route; every window is still sorted."""
+    """The buckets to spread out. The estimate chooses a route and drops no window."""
     stride = max(max_bucket // _SIGHTINGS_AT_LIMIT, 1)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            fragments = _Fragments.of(batch, length)
-            yield pa.record_batch({"bucket": fragments.bucket[fragments.place_hash() % stride == 0]})
+            found = _Fragments.of(batch, length)
+            yield pa.record_batch({"bucket": found.bucket[found.place_hash() % stride == 0]})
 
     sightings = texts.mapInArrow(sight, "bucket long").groupBy("bucket").count()
     crowded = sightings.where(F.col("count") * stride > max_bucket)
@@ -226,7 +226,8 @@ def _fragments_to_sort(
         for rows in arrays.slices_within(bounds_of(some.windows + length), 4 * BATCH_BYTES):
             part = some[rows]
             content = part.content(texts.data, length)
-            copy = _has_earlier(content.dictionary_encode().indices.to_numpy(), part.doc_id, part.start)
+            equal = content.dictionary_encode().indices.to_numpy()
+            copy = _has_earlier(equal, part.doc_id, part.start)
             yield part[copy].rows(None)
             if spread:
                 yield from send(part[~copy].single_windows(texts.data, length), spread=False)
@@ -293,13 +294,14 @@ def _without_repeats(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = Texts(texts.data[stays], bounds_of(n_bytes - n_removed))
-    spans = [starts - texts.bounds[row], ends - texts.bounds[row]]
+    edges = [starts - texts.bounds[row], ends - texts.bounds[row]]
+    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_bytes": n_bytes,
             "n_removed": n_removed,
-            "spans": arrays.to_lists(pa.StructArray.from_arrays(spans, ["start", "end"]), span_bounds),
+            "spans": arrays.to_lists(spans, span_bounds),
             "kept": kept.to_arrow().cast(pa.binary()),
         }
     )

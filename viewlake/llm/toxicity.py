@@ -17,25 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import row_at, row_of_each
-from viewlake.llm.fuzzy_lexicon import NO_ENTRY, FuzzyLexicon
+from viewlake.llm.fuzzy_lexicon import FuzzyLexicon
 from viewlake.llm.shingles import Similarity
 from viewlake.llm.texts import Texts, Words, id_and_text, small_batches
 from viewlake.session import materialize
 
 # Common English insults, which the lexicon holds before it has seen a label.
-SEED_TERMS = (
-    "asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "loser", "moron",
-    "scum", "scumbag", "stupid",
-)
+SEED_TERMS = "asshole bastard bitch cretin dumbass idiot imbecile loser moron scum stupid".split()
+# Ordinary English words that are one edit away from one of them.
+SEED_HARMLESS = """batch birch botch butch closer ditch hitch idiom itch laser loner looser lose
+    loses lover lower pitch poser witch""".split()
 # Words that report or mention speech, and words that address a person, in English, German, French
 # and Spanish.
-REPORTING_CUES = (
-    "said", "says", "wrote", "called", "quoted", "word", "term", "insult", "slur",
-    "sagte", "schrieb", "nannte", "wort", "dit", "écrit", "mot", "dijo", "llamó", "palabra",
-)
-ADDRESS_CUES = (
-    "you", "your", "yourself", "dich", "dein", "bist", "toi", "vous", "eres", "usted",
-)
+REPORTING_CUES = """said says wrote called quoted word term insult slur
+    sagte schrieb nannte wort dit écrit mot dijo llamó palabra""".split()
+ADDRESS_CUES = "you your yourself dich dein bist toi vous eres usted".split()
 QUOTATION_MARKS = '"“”„«»'
 
 _CONTEXT_WORDS = 4
@@ -58,9 +54,15 @@ class Term(NamedTuple):
     misspelled_weight: float
 
 
+_SEED_LEXICON = (
+    *(Term(word, 0.9, 0.7) for word in SEED_TERMS),
+    *(Term(word, 0.0, 0.0) for word in SEED_HARMLESS),
+)
+
+
 @dataclass(frozen=True)
 class LearningSettings:
-    """Bounds of the labelled sample and the lexicon, and a new term's least log-likelihood ratio."""
+    """Bounds of the sample and of the lexicon, and a new term's least log-likelihood ratio."""
 
     max_texts: int = 40_000
     max_terms: int = 1000
@@ -71,16 +73,17 @@ class ToxicityModel:
     """A lexicon and a logistic curve. Without arguments it knows only `SEED_TERMS`."""
 
     def __init__(
-        self, terms: Sequence[Term] | None = None, curve: Sequence[float] = _PRIOR_CURVE
+        self, terms: Sequence[Term] = _SEED_LEXICON, curve: Sequence[float] = _PRIOR_CURVE
     ) -> None:
-        self.terms = [Term(word, 0.9, 0.7) for word in SEED_TERMS] if terms is None else list(terms)
+        self.terms = list(terms)
         self.curve = np.array(curve)
         entries = [*self.terms, *(Term(cue, 0, 0) for cue in REPORTING_CUES + ADDRESS_CUES)]
         self._lexicon = FuzzyLexicon([(term.word, _edits_allowed(term)) for term in entries])
         # The last row is that of a word without an entry.
         words, exact, misspelled = zip(*entries, Term("", 0, 0))
         self._weights = np.column_stack([exact, misspelled]).astype(float)
-        self._reports, self._addresses = np.isin(words, REPORTING_CUES), np.isin(words, ADDRESS_CUES)
+        self._reports = np.isin(words, REPORTING_CUES)
+        self._addresses = np.isin(words, ADDRESS_CUES)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, a `score` from 0 to 1, and `n_hits`, `n_misspelled` and `n_quoted`.
@@ -116,9 +119,8 @@ class ToxicityModel:
             return np.bincount(row, values, minlength=len(texts))
 
         quoted = _in_quotation(words.texts, words.starts[hits])
-        context = np.select(
-            [quoted, near(self._reports), near(self._addresses)], [_QUOTED, _REPORTED, _ADDRESSED], 1
-        )
+        cues = [quoted, near(self._reports), near(self._addresses)]
+        context = np.select(cues, [_QUOTED, _REPORTED, _ADDRESSED], 1)
         amount = per_text(self._weights[entry[hits], edits[hits]] * context)
         density = 100 * amount / (np.diff(words.bounds) + 20)
         flags = {"n_hits": hits >= 0, "n_misspelled": edits[hits] > 0, "n_quoted": quoted}
@@ -142,7 +144,8 @@ def fit_toxicity(
     if not toxic or not clean:
         return ToxicityModel()
     base_rate = toxic / (toxic + clean)
-    model = ToxicityModel(_with_near_misses(_telling_words(votes, base_rate, settings), votes, base_rate, settings))
+    terms = _telling_words(votes, base_rate, settings)
+    model = ToxicityModel(_with_near_misses(terms, votes, base_rate, settings))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -251,10 +254,10 @@ def _telling_words(votes: DataFrame, base_rate: float, settings: LearningSetting
     )
     leaning = votes.where((share >= (1 + base_rate) / 2) & (support >= settings.min_support))
     best = leaning.orderBy(support.desc(), "word").limit(settings.max_terms)
-    priors = {term.word: term.weight for term in ToxicityModel().terms}
+    priors = {term.word: term.weight for term in _SEED_LEXICON}
     weights = priors | {
         word: _weight(toxic, clean, base_rate, priors.get(word, 0.0))
-        for word, toxic, clean in best.union(votes.where(votes.word.isin(*priors))).collect()
+        for word, toxic, clean in best.union(votes.where(votes.word.isin(SEED_TERMS))).collect()
     }
     return [Term(word, weight, weight) for word, weight in sorted(weights.items())]
 
@@ -268,7 +271,7 @@ def _with_near_misses(
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entry, edits = lexicon.look_up(batch["word"])
-            yield batch.append_column("term", pa.array(entry)).filter((entry != NO_ENTRY) & (edits > 0))
+            yield batch.append_column("term", pa.array(entry)).filter(edits > 0)
 
     near = votes.mapInArrow(match, "word string, toxic double, clean double, term long")
     ordinary = F.col("clean") > 1 + F.col("toxic")
