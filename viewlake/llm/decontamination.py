@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import ranges, row_at, row_of_each
 from viewlake.llm.hash_filter import HashFilter
+from viewlake.llm.selection import split_by_ids, without_ids
 from viewlake.llm.texts import (
     Words,
     id_and_text,
@@ -83,7 +84,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
         .distinct()
         .join(items, "item_id")
     )
-    pairs = texts.join(materialize(passages, "passages"), "doc_id").withColumn(
+    passages = materialize(passages, "passages")
+    suspects, _ = split_by_ids(texts, passages)
+    pairs = suspects.join(passages, "doc_id").withColumn(
         "text", F.substr("text", F.col("offset") + 1, 4 * F.length("item"))
     )
     aligned = pairs.mapInArrow(
@@ -121,7 +124,7 @@ def contamination(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRule
 def decontaminate(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, whose id `find_leaks` doesn't list. Null ids stay."""
     leaks = materialize(find_leaks(docs, items, rules).select("doc_id"), "leaks")
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+    return without_ids(docs, leaks)
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:

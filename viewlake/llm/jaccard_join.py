@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from viewlake.llm import neighbourhoods
 from viewlake.llm.arrays import bounds_of, from_lists, run_bounds, to_lists, whole_groups
 from viewlake.llm.metric_space import PIVOTS, WORTHWHILE_SHARE, SetSpace, voronoi_windows
+from viewlake.llm.selection import without_ids
 from viewlake.llm.shingles import Similarity
 from viewlake.llm.texts import id_and_text
 from viewlake.operators.components import connected_components
@@ -58,8 +59,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), max_load: int = MAX_REGION_LOAD
 ) -> DataFrame:
     """The whole rows that have the smallest id of their group in `similar_groups`."""
-    later = _later_members(docs, similarity, max_load)
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return without_ids(docs, _later_members(docs, similarity, max_load))
 
 
 def spanning_links(

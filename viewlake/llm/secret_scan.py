@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.llm.selection import split_by_ids
 from viewlake.llm.texts import whole_text
 from viewlake.session import materialize
 
@@ -122,7 +123,9 @@ def redact_secrets(
     Secrets that overlap become one placeholder. A null text stays null.
     """
     secrets = find_secrets(docs, repository, owner, rules).where("verdict != 'example'")
-    scanned = _with_secrets(docs, "*", secrets).withColumn(
+    secrets = materialize(secrets, "secrets")
+    touched, untouched = split_by_ids(docs, secrets)
+    scanned = _with_secrets(touched, "*", secrets).withColumn(
         "spans", F.expr("array_sort(transform(secrets, s -> struct(s.value_start, s.end)))")
     )
     text = F.col("row")["text"]
@@ -142,7 +145,8 @@ def redact_secrets(
         lambda done: F.concat(done.text, F.substr(text, done.end + 1)),
     )
     new_text = F.when(F.size("spans") > 0, redacted).otherwise(text)
-    return scanned.select(F.col("row").withField("text", new_text).alias("row")).select("row.*")
+    rows = scanned.select(F.col("row").withField("text", new_text).alias("row"))
+    return untouched.union(rows.select("row.*"))
 
 
 def _matches(detector: Detector) -> Column:
