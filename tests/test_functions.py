@@ -83,6 +83,34 @@ def test_fingerprints_compare_decoded_values(spark, left, right, same):
     assert None not in digests and (digests[0] == digests[1]) == same
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        """'{"a":[' || repeat('"' || repeat('x', 1000000) || '",', 135 + id) || '0]}'""",
+        """repeat('{"a":', 1500 + id) || '0' || repeat('}', 1500)""",
+    ],
+    ids=["too large", "too deep"],
+)
+def test_json_beyond_a_variant_is_an_error_that_names_it(spark, text):
+    payload = spark.range(1).selectExpr(f"{text} AS text")
+    with pytest.raises(Exception, match="too large or too deep to decode: media m1"):
+        payload.select(json_text.object_fingerprint("text", F.lit("media m1"))).collect()
+
+
+def test_records_keep_their_own_spelling(spark):
+    records = ['{"a": 1e400, "b": [{}, {"c": "}\\"{"}]}', "{ }", '{"é": 0.1234567890123456789012}']
+    texts = [" [\n" + " ,\t".join(records) + " ] ", "[]"]
+    assert evaluate(spark, "text string", texts, json_text.record_texts("text")) == [records, []]
+
+
+def test_instants_do_not_depend_on_the_session_zone(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    texts = [f"2025-07-04T{time}" for time in ("12:00:00Z ", "12:00:00", "14:00:00+02:00")]
+    seconds = evaluate(other, "text string", texts, F.unix_seconds(times.parse_instant("text")))
+    assert seconds == [at("2025-07-04T12:00:00Z").timestamp()] * 3
+
+
 def test_only_objects_have_a_fingerprint(spark):
     found = evaluate(spark, "text string", TRICKY_JSON, json_text.object_fingerprint("text"))
     assert [digest is not None for digest in found] == [json_kinds(t)[1] for t in TRICKY_JSON]

@@ -3,6 +3,9 @@
 Spark's JSON functions read the first value of a text and ignore what follows it. To prove that
 a text is exactly one value, the checks here parse `[<text>,<seal>]` and look for the seal in
 second place. The seal holds the hash of the text, so a text cannot bring its own.
+
+The checks and `decode` work at any size. Comparing values and exploring unknown fields need a
+variant, which Spark limits to 128 MiB and 1000 levels; beyond that they stop and name the input.
 """
 
 from __future__ import annotations
@@ -15,11 +18,16 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "struct<_seal bigint>"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Cuts compact JSON into strings, numbers and whatever lies between them.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
+_TOKEN = rf'{_STRING}|-?\d[\d.E-]*+|[^"\d-]++'
 # A number as Spark prints it when it was written with an exponent.
 _FLOATING = r"^-?\d+\.(0|\d+E-?\d+)$"
 
+# Cuts JSON after each brace that stands outside a string.
+_UP_TO_BRACE = rf'\G(?:{_STRING}|[^"{{}}]++)*+[{{}}]'
+_DEEPEST_NESTING = 1000
+
 
 def decode(text: Column | str, schema: str) -> Column:
     """Read JSON by a declared schema: unknown fields are dropped, mistyped ones become null."""
@@ -56,8 +64,21 @@ def is_record_array(text: Column | str) -> Column:
     return once(decode(_sealed(text, '[{"_seal":', "}]"), f"array<array<{_SEAL}>>"), holds_records)
 
 
-def parse_value(text: Column | str) -> Column:
-    """The text as a variant, or null unless it is one complete JSON value of any kind."""
+def is_value(text: Column | str) -> Column:
+    """Whether the text is one complete JSON value of any kind. Never null."""
+    seal = F.get(decode(_sealed(text), "array<string>"), 1)
+    return seal.eqNullSafe(F.xxhash64(text).cast("string"))
+
+
+def is_array(text: Column | str) -> Column:
+    """Whether the text is one complete JSON array, whatever it holds. Never null."""
+    any_array = F.rlike(text, F.lit(r"^\s*\[")) & is_value(text)
+    # The usual kind of array is checked first, as that check builds no values.
+    return is_record_array(text) | any_array
+
+
+def try_parse_value(text: Column | str) -> Column:
+    """The text as a variant; null if it isn't one complete JSON value, or is beyond a variant."""
 
     def unsealed(pair: Column) -> Column:
         sealed = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
@@ -66,11 +87,56 @@ def parse_value(text: Column | str) -> Column:
     return once(F.try_parse_json(_sealed(text)), unsealed)
 
 
-def is_array(text: Column | str) -> Column:
-    """Whether the text is one complete JSON array, whatever it holds. Never null."""
-    any_array = F.rlike(text, F.lit(r"^\s*\[")) & parse_value(text).isNotNull()
-    # The usual kind of array is checked first, as that check builds no values.
-    return is_record_array(text) | any_array
+def parse_value(text: Column | str, name: Column | None = None) -> Column:
+    """The text as a variant, or null unless it is one complete JSON value of any kind.
+
+    A value too large or too deep for a variant is an error, which gives `name` or else its start.
+    """
+    name = F.substring(text, 1, 80) if name is None else name
+    error = F.raise_error(F.concat(F.lit("JSON too large or too deep to decode: "), name))
+    return F.coalesce(try_parse_value(text), F.when(is_value(text) | _too_deep(text), error))
+
+
+def _too_deep(text: Column | str) -> Column:
+    """Whether the text's brackets all close, but nest deeper than Spark's parser follows."""
+
+    def follow(state: Column, bracket: Column) -> Column:
+        depth = state.depth + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, state.deepest).alias("deepest"))
+
+    return F.aggregate(
+        F.split(F.regexp_replace(text, rf'{_STRING}|[^"\[\]{{}}]++|"(?s).*', ""), ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")),
+        follow,
+        lambda state: (state.depth == 0) & (state.deepest >= _DEEPEST_NESTING),
+    )
+
+
+def record_texts(text: Column | str) -> Column:
+    """The records of a JSON array of objects, each exactly as it is spelled there."""
+
+    def follow(state: Column, piece: Column) -> Column:
+        depth, seen = state.depth + F.when(piece.endswith("{"), 1).otherwise(-1), state.seen + 1
+        ends = F.when(depth == 0, F.array_append(state.ends, seen)).otherwise(state.ends)
+        return F.struct(depth.alias("depth"), seen.alias("seen"), ends.alias("ends"))
+
+    def records(pieces: Column) -> Column:
+        def between(ends: Column) -> Column:
+            def record(end: Column, number: Column) -> Column:
+                own = F.slice(pieces, ends[number] + 1, end - ends[number])
+                return F.ltrim(F.array_join(own, ""), F.lit("[, \t\r\n"))
+
+            return F.transform(F.slice(ends, 2, F.size(ends)), record)
+
+        start = F.expr("struct(0 AS depth, 0 AS seen, CAST(array(0) AS array<int>) AS ends)")
+        return F.aggregate(pieces, start, follow, lambda state: between(state.ends))
+
+    return once(F.regexp_extract_all(text, F.lit(_UP_TO_BRACE), 0), records)
+
+
+def as_array(texts: Column) -> Column:
+    """JSON texts as one JSON array."""
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
 
 def as_number(value: Column | str) -> Column:
@@ -79,20 +145,17 @@ def as_number(value: Column | str) -> Column:
     return F.when(is_number, F.try_variant_get(value, "$", "double"))
 
 
-def object_fingerprint(text: Column | str) -> Column:
+def object_fingerprint(text: Column | str, name: Column | None = None) -> Column:
     """A SHA-256 digest of a JSON object's decoded value, or null for any other text.
 
     Key order, spacing, escapes and the spelling of numbers don't change it. Array order,
-    unknown fields and null versus absent do.
+    unknown fields and null versus absent do. `name` is for the error of `parse_value`.
     """
 
     def comparable(compact: Column) -> Column:
-        # An object too large for a variant is compared as it is spelled.
-        oversized = compact.isNull() & is_object(text)
-        spelling = F.coalesce(_without_exponents(compact), text)
-        return F.when(compact.startswith("{") | oversized, spelling)
+        return F.when(compact.startswith("{"), _without_exponents(compact))
 
-    return F.unhex(F.sha2(once(F.to_json(parse_value(text)), comparable), 256))
+    return F.unhex(F.sha2(once(F.to_json(parse_value(text, name)), comparable), 256))
 
 
 def _without_exponents(compact: Column) -> Column:

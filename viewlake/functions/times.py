@@ -19,9 +19,10 @@ def parse_instant(text: Column | str) -> Column:
 
     A plain cast would also accept bare dates, bare times and zone names.
     """
-    # The session zone is UTC, so dropping the Z saves a zone lookup for each row.
-    local = F.substring_index(text, "Z", 1)
-    return F.when(F.rlike(text, F.lit(_ISO_TIME)), local.try_cast("timestamp"))
+    trimmed = F.rtrim(text)
+    has_zone = trimmed.endswith("Z") | trimmed.rlike("T.*[+-]")
+    zoned = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(F.rlike(text, F.lit(_ISO_TIME)), zoned.try_cast("timestamp"))
 
 
 def run_stamp(instant: Column | str, zone: str = STAMP_ZONE) -> Column:

@@ -35,9 +35,7 @@ def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_bronze_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statistics file as metric and value rows; the unreadable ones are reported."""
-    media_files = common.files(spark, data_dir, MEDIA)
-    files.report_unreadable(media_files, work_folder(spark, "quality"))
-    return files.media_metrics(media_files)
+    return files.media_metrics(common.files(spark, data_dir, MEDIA), work_folder(spark, "quality"))
 
 
 def validate_bronze_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,16 @@ from viewlake.functions.json_text import (
     is_object,
     is_record_array,
     once,
-    parse_value,
+    try_parse_value,
 )
 from viewlake.functions.metrics import total
 from viewlake.operators.joins import union_all
 from viewlake.reporting import warn_about
 from viewlake.schemas import VISITOR_RECORD, TableSpec
-from viewlake.session import spread
+from viewlake.session import materialize, spread
 from viewlake.sources.tables import Table
 
-UNREADABLE_FILES = TableSpec("unreadable_files", "file_path string", key=("file_path",))
+UNREADABLE_FILES = TableSpec("unreadable_files", "file_path string, reason string", ("file_path",))
 
 
 def with_feed(files: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,23 +59,24 @@ def file_inventory(files: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def media_metrics(files: DataFrame) -> DataFrame:
-    """Every top-level field of every readable statistics file, with its `value` if a number."""
-    fields = F.try_variant_get(parse_value("content"), "$", "map<string, variant>")
-    return (
+def media_metrics(files: DataFrame, location: str) -> DataFrame:
+    """Every top-level field of every readable statistics file, with its `value` if a number.
+
+    All other files are logged and listed in `unreadable_files` at `location`. Their `reason` is
+    'no_object', or 'too_large' for an object beyond the 128 MiB of a variant.
+    """
+    fields = F.try_variant_get(try_parse_value("content"), "$", "map<string, variant>")
+    reason = F.when(is_object("content"), "too_large").otherwise("no_object")
+    parsed = (
         spread(files, "content")
-        .select("file_path", F.explode(fields).alias("metric", "value"))
-        .withColumn("value", as_number("value"))
+        .withColumn("metrics", F.transform_values(fields, lambda _, value: as_number(value)))
+        .select("file_path", "metrics", F.when(F.isnull("metrics"), reason).alias("reason"))
     )
-
-
-def report_unreadable(files: DataFrame, location: str) -> DataFrame:
-    """Store, log and return the paths of the snapshot files that aren't one JSON object."""
+    parsed = materialize(parsed, "metrics")
     table = Table(files.sparkSession, location, UNREADABLE_FILES)
-    table.replace(spread(files, "content").where(~is_object("content")).select("file_path"))
-    unreadable = table.read()
-    warn_about(unreadable, "unreadable files", table.path)
-    return unreadable
+    table.replace(parsed.where("reason IS NOT NULL"))
+    warn_about(table.read(), "unreadable files", table.path)
+    return parsed.select("file_path", F.explode("metrics").alias("metric", "value"))
 
 
 def curve_file_checks(files: DataFrame) -> DataFrame:

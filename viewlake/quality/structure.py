@@ -2,93 +2,70 @@
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from viewlake.functions.json_text import parse_value
+from viewlake.operators.joins import union_all
 from viewlake.quality.files import with_feed
-from viewlake.session import ship_with_tasks, spread
+from viewlake.session import materialize, spread
 
-ship_with_tasks(__name__)
+_LEVELS_PER_PASS = 6
+_FILE = ["feed", "file_path", "landed_at"]
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_TALLY = pa.schema(
-    dict.fromkeys(["feed", "path", "json_type"], pa.string())
-    | dict.fromkeys(["occurrences", "files", "landed_at"], pa.int64())
-)
+_JSON_TYPE = """
+    CASE WHEN json_type IS NOT NULL THEN json_type
+         WHEN fields IS NOT NULL THEN 'object'
+         WHEN elements IS NOT NULL THEN 'array'
+         ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean',
+                     'VOID', 'null', NULL, 'null', 'number') END"""
+_CHILDREN = """
+    coalesce(
+        transform(map_entries(fields), f -> (path || '.' || f.key, string(NULL), f.value)),
+        transform(elements, value -> (path || '[]', string(NULL), value)),
+        array())"""
 
 
 def payload_structure(files: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, path and JSON type: how many values and files have it, and since when.
 
-    Paths look like `$[].visitor_identity.org.name`. Spark has no expression that descends to any
-    depth, so each task tallies the paths of its files in Python, and Spark adds the tallies up.
+    Paths look like `$[].visitor_identity.org.name`. Files that aren't one JSON value are skipped.
+    Each pass opens a few levels, and passes go on until no container is left.
     """
-    return (
+    content = parse_value("content", F.col("file_path"))
+    values = (
         spread(with_feed(files), "content")
-        .selectExpr("feed", "unix_micros(landed_at) AS landed_at", "binary(content) AS content")
-        .mapInArrow(_tally_paths, from_arrow_schema(_TALLY))
+        .select(*_FILE, F.lit("$").alias("path"), F.explode(F.array(content)).alias("value"))
+        .where("value IS NOT NULL")
+        .withColumn("json_type", F.lit(None).cast("string"))
+    )
+    tallies = []
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            values = _open_level(values)
+        tally = materialize(values.groupBy(*_FILE, "path", "json_type").count(), "paths")
+        tallies.append(tally.where("json_type IS NOT NULL"))
+        if tally.where("json_type IS NULL").isEmpty():
+            break
+        values = materialize(values.where("json_type IS NULL"), "deeper-values")
+    return (
+        union_all(tallies)
         .groupBy("feed", "path", "json_type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("files").alias("files"),
-            F.timestamp_micros(F.min("landed_at")).alias("first_landed_at"),
+            F.sum("count").alias("occurrences"),
+            F.count_distinct("file_path").alias("files"),
+            F.min("landed_at").alias("first_landed_at"),
         )
     )
 
 
-def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tally: dict[tuple, tuple] = {}
-        for feed, landed_at, content in zip(*batch.to_pydict().values()):
-            for place, count in _count_paths(content).items():
-                values, files, first = tally.get((feed, *place), (0, 0, landed_at))
-                tally[feed, *place] = (values + count, files + 1, min(first, landed_at))
-        rows = [dict(zip(_TALLY.names, key + figures)) for key, figures in tally.items()]
-        yield pa.RecordBatch.from_pylist(rows, _TALLY)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _count_paths(content: bytes) -> dict[tuple[str, str], int]:
-    """Count one file's values by path and type, taking all values of a path at a time."""
-    try:
-        pending = [("$", [json.loads(content.decode(), parse_constant=_refuse_constant)])]
-    except (ValueError, RecursionError):
-        return {}
-    counts = defaultdict(int)
-    while pending:
-        path, values = pending.pop()
-        kinds = list(map(type, values))
-        distinct = set(kinds)
-        for kind in distinct:
-            counts[path, _JSON_TYPES[kind]] += kinds.count(kind)
-        if dict in distinct or list in distinct:
-            pending.extend(_children(path, values).items())
-    return counts
-
-
-def _children(path: str, values: list) -> dict[str, list]:
-    children = defaultdict(list)
-    for value in values:
-        if isinstance(value, list):
-            children[f"{path}[]"].extend(value)
-        elif isinstance(value, dict):
-            for name, child in value.items():
-                children[f"{path}.{name}"].append(child)
-    return children
+def _open_level(values: DataFrame) -> DataFrame:
+    """Give each value that has no `json_type` its type, and add a row for each value inside it."""
+    own = f"named_struct('col1', path, 'col2', {_JSON_TYPE}, 'value', CAST(NULL AS variant))"
+    return values.selectExpr(
+        "*",
+        "try_cast(value AS map<string, variant>) AS fields",
+        "try_cast(value AS array<variant>) AS elements",
+    ).selectExpr(*_FILE, f"inline(array({own}) || {_CHILDREN}) AS (path, json_type, value)")
