@@ -28,7 +28,8 @@ from viewlake.sources.bronze import Bronze, read_bronze
 from viewlake.sources.inputs import FILE_TABLES, read_input
 from viewlake.sources.parquet import overwrite_partitions
 from viewlake.sources.responses import RecordedSource
-from viewlake.sources.tables import MissingTableError, Table
+from viewlake.sources.tables import Table
+from viewlake.sources.versions import MissingTableError
 
 
 def snapshot_file(feed, media, day, payload):
@@ -242,3 +243,16 @@ def test_exported_batches_hold_every_record_unchanged(spark, tmp_path, odd_data_
 
     export.export_visitor_batches(records.repartition(5), str(tmp_path))
     assert files_below(tmp_path) == written
+
+
+@pytest.mark.parametrize("content", ['[{},\n{"play_count": 1', "[{},\n{},\n", "[\n  {},\n  {}\n]"])
+def test_reading_back_an_incomplete_export_fails(spark, tmp_path, content):
+    write_loose(tmp_path, [("raw-data/visitors/cut.json", None, content)])
+    with pytest.raises(Exception, match="cut.json is not a complete"):
+        export.exported_batches(spark, str(tmp_path)).count()
+
+
+def test_only_a_feeds_own_folders_are_listed(spark, tmp_path):
+    write_loose(tmp_path / "a[1]", [snapshot_file(feed, "a", 1, {}) for feed in (MEDIA, CURVES)])
+    (listed,) = read_bronze(spark, str(tmp_path), MEDIA).inputFiles()
+    assert "/raw-data/media/" in listed

@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import files_below, frame, rows
+from tests.helpers import arrow_table, files_below, frame, rows
 from viewlake.schemas import TableSpec
 from viewlake.session import CHECKPOINT_SETTING, in_parallel, work_folder
-from viewlake.sources import json_files, parquet, tables
-from viewlake.sources.tables import CommitLog, MissingTableError, Table
+from viewlake.sources import json_files, parquet, versions
+from viewlake.sources.tables import Table
+from viewlake.sources.versions import CommitLog, MissingTableError, VersionedTable
 
 SPEC = TableSpec("things", "key string, part int", key=("key",), tombstone="part IS NULL")
 
@@ -49,7 +51,37 @@ def test_rows_without_the_declared_columns_are_refused(table, things):
     assert not table.exists()
 
 
-def test_replace_leaves_nothing_of_the_old_rows_but_spares_their_readers(spark, table, things):
+def test_a_replaced_table_holds_its_rows_and_nothing_else(tmp_path, table, things):
+    table.replace(things(("a", 1), ("b", 1)))
+    table.upsert(things(("b", 2), ("c", None)))
+    table.replace(table.read(tombstones=True).where("key != 'a'").withColumn("note", F.lit(1)))
+    assert pq.read_table(table.path).to_pylist() == [{"key": "b", "part": 2}]
+    assert all(path.startswith("things/part-") for path in files_below(tmp_path))
+
+
+def test_a_table_written_by_another_tool_is_read_and_updated(table, things):
+    pq.write_to_dataset(arrow_table(SPEC.schema, [("a", 1), ("b", 1)]), table.path)
+    table.upsert(things(("b", 2)))
+    assert rows(table.read()) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.upsert])
+def test_a_stop_while_the_folder_is_overwritten_loses_nothing(table, things, monkeypatch, write):
+    def overwrite_partly(self, staged):
+        things(("half", 1)).write.mode("overwrite").parquet(self.path)
+        raise InterruptedError
+
+    table.replace(things(("old", 1)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_publish", overwrite_partly)
+        table.replace(things(("a", 1), ("b", 1)))
+    write(table, table.read().withColumn("part", F.lit(2)))
+    table.compact()
+    assert rows(table.spark.read.parquet(table.path)) == rows(table.read()) == [("a", 2), ("b", 2)]
+
+
+def test_a_new_version_leaves_nothing_of_the_old_but_spares_its_readers(spark, tmp_path, things):
+    table = VersionedTable(spark, str(tmp_path), SPEC)
     table.replace(things(("a", 1)))
     table.upsert(things(("b", 1)))
     before, old_folders = table.read(), table.folders()
@@ -69,7 +101,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_writes_no_others(spark, table, th
 
 
 def test_changes_are_folded_before_they_pile_up(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
     table.upsert(things(("gone", None)))
     for part in range(4):
         table.upsert(things(("a", part), (f"k{part}", part)))
@@ -78,8 +110,9 @@ def test_changes_are_folded_before_they_pile_up(table, things, monkeypatch):
     assert ("gone", None) in rows(table.read(tombstones=True))
 
 
-def test_small_changes_never_rewrite_a_large_table(spark, table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, things, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), SPEC)
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
     table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS part"))
     (base,) = table.folders()
     for change in [("1", None), ("2", 1), ("2", 2), ("3", 3)]:
@@ -88,7 +121,7 @@ def test_small_changes_never_rewrite_a_large_table(spark, table, things, monkeyp
     assert len(table.superseded()) == 4
 
     expected = rows(table.read())
-    assert len(expected) == 19_999 and [row for row in expected if row[1]] == [("2", 2), ("3", 3)]
+    assert len(expected) == 20_000 and [row for row in expected if row[1]] == [("2", 2), ("3", 3)]
     table.compact()
     assert len(table.folders()) == 1 and rows(table.read()) == expected
 
@@ -105,7 +138,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, table, things, write):
 
 def test_tables_that_share_a_log_change_together(spark, tmp_path, things):
     log = CommitLog(spark, str(tmp_path))
-    pair = [Table(spark, str(tmp_path / name), SPEC, log) for name in "ab"]
+    pair = [VersionedTable(spark, str(tmp_path / name), SPEC, log) for name in "ab"]
     with pytest.raises(InterruptedError), log.commit():
         pair[0].upsert(things(("lost", 1)))
         raise InterruptedError

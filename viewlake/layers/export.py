@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import RAW_FOLDER, batch_path
-from viewlake.functions.json_text import decode
+from viewlake.functions.json_text import decode, is_object
 from viewlake.functions.metrics import total
 from viewlake.functions.times import STAMP_FORMAT
 from viewlake.layers.silver import BATCH_ORDER
@@ -30,11 +30,13 @@ def export_bronze(
     for feed in feeds:
         files = read_bronze(spark, bronze, feed)
         if feed == VISITORS:
+            # Erasure may have left a page without records.
+            files = files.where("first_record = 0 OR content != '[]'")
             split = files.where("first_record > 0").select("file_path").distinct()
             split = materialize(split, "batches-of-several-pages")
             records = F.regexp_extract("content", r"(?s)\[(.*)\]", 1)
             pages = files.join(split, "file_path", "left_semi").withColumn("content", records)
-            write_json_arrays(pages, target, ["first_record"])
+            write_json_arrays(pages.where("content != ''"), target, ["first_record"])
             files = files.join(split, "file_path", "left_anti")
         write_json_files(files, target)
 
@@ -55,17 +57,29 @@ def export_visitor_batches(records: DataFrame, target: str) -> None:
 def exported_batches(spark: SparkSession, target: str) -> DataFrame:
     """Read back the files of `export_visitor_batches`: size, first key, emails and plays of each.
 
-    Those files have a record on each line. Reading them by line lets Spark split a large one.
+    Those files have a record on each line. Reading them by line lets Spark split a large one. A
+    file that isn't a complete array in that layout is an error.
     """
     lines = spark.read.option("pathGlobFilter", "*.json").text(f"{target}/{_BATCH_FOLDER}")
+    text = F.regexp_extract("value", r"(?s)^\[?(.*)[,\]]\z", 1)
     records = lines.select(
         F.col("_metadata.file_name"),
         F.col("value").startswith("[").alias("first"),
-        decode(F.btrim("value", F.lit("[],")), VISITOR_RECORD).alias("record"),
+        F.col("value").endswith("]").alias("last"),
+        is_object(text).alias("whole"),
+        decode(text, VISITOR_RECORD).alias("record"),
     )
-    return records.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.max(F.when(F.col("first"), F.col("record.visitor_key"))).alias("first_visitor_key"),
-        F.count("record.visitor_identity.email").alias("emails"),
-        total("record.play_count").alias("plays"),
+    complete = F.every("whole") & (F.count_if("first") == 1) & (F.count_if("last") == 1)
+    error = F.raise_error(F.concat("file_name", F.lit(" is not a complete exported batch")))
+    return (
+        records.groupBy("file_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.max(F.when(F.col("first"), F.col("record.visitor_key"))).alias("first_visitor_key"),
+            F.count("record.visitor_identity.email").alias("emails"),
+            total("record.play_count").alias("plays"),
+            F.when(complete, True).otherwise(error).alias("complete"),
+        )
+        .where("complete")
+        .drop("complete")
     )

@@ -19,7 +19,8 @@ from viewlake.schemas import MEDIA, MEDIA_PAYLOAD, SNAPSHOT, STATISTICS, TableSp
 from viewlake.session import in_parallel, materialize
 from viewlake.sources.filesystem import create_marker, exists, list_names
 from viewlake.sources.parquet import overwrite_partitions
-from viewlake.sources.tables import Table, empty_table
+from viewlake.sources.tables import Table
+from viewlake.sources.versions import empty_table
 
 HISTORY_TABLE = "media_history"
 HISTORY_SCHEMA = f"media_id string, snapshot_ts timestamp_ntz, {MEDIA_PAYLOAD}, snapshot_date date"

@@ -11,11 +11,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlake.functions.times import run_clock
 from viewlake.layers import raw
 from viewlake.layers.gold import audience_insights, media_performance
-from viewlake.layers.silver import rows_from_files, silver_table
+from viewlake.layers.silver import origins_table, silver_table, table_rows, winners_and_rejected
 from viewlake.operators.joins import same_key
 from viewlake.schemas import (
     CURVES,
@@ -29,11 +30,11 @@ from viewlake.session import in_parallel, materialize
 from viewlake.sources.tables import Table
 
 
-def newer_rows(incoming: DataFrame, table: Table, time: str) -> DataFrame:
+def newer_rows(incoming: DataFrame, table: Table, *order: str) -> DataFrame:
     """The incoming rows that are at least as new as the stored ones, with their `action`.
 
-    A key that isn't stored is 'inserted'. One that is gets 'updated' unless its stored time is
-    later; an unknown time is older than any other.
+    A key that isn't stored is 'inserted'. One that is gets 'updated' unless its stored row is
+    later in `order`; an unknown value comes before any other.
 
     `incoming` should come from stored rows. Spark then knows its size and, if it is small, picks
     the matching keys during the scan of the table instead of shuffling all of them.
@@ -42,12 +43,12 @@ def newer_rows(incoming: DataFrame, table: Table, time: str) -> DataFrame:
     known = (
         table.read(missing_ok=True, tombstones=True)
         .where(first_row)
-        .select(*key, F.struct(time).alias("version"))
+        .select(*key, F.struct(*order).alias("version"))
         .alias("stored")
         .join(incoming.where(first_row), same_key("stored", "incoming", key), "left_semi")
     )
     action = F.when(F.col("version").isNull(), "inserted").when(
-        F.struct(f"incoming.{time}") >= F.col("version"), "updated"
+        F.struct(*(f"incoming.{name}" for name in order)) >= F.col("version"), "updated"
     )
     return (
         incoming.join(known, same_key("incoming", "stored", key), "left")
@@ -60,18 +61,23 @@ def merge_files(files: DataFrame, feed: str, silver: str, now: datetime | None =
     """Upsert new bronze files into a feed's silver table and return the rows that changed.
 
     A curve is replaced as a whole, so a shorter or empty one leaves no old seconds behind.
-    Unusable files are added to the feed's table of rejected files.
+    Ties with a stored row are decided as in a rebuild. Unusable files are added to the feed's
+    table of rejected files.
     """
     spark = files.sparkSession
-    table, rejects = silver_table(spark, silver, feed), raw.rejects_table(spark, silver, feed)
-    incoming, rejected = rows_from_files(files, feed, now)
+    table, origins = silver_table(spark, silver, feed), origins_table(spark, silver, feed)
+    winners, rejected = winners_and_rejected(files, feed)
+    _, time, *ties = StructType.fromDDL(origins.spec.schema).fieldNames()
 
     def upsert() -> DataFrame:
-        if feed == VISITORS:
-            visitors = materialize(incoming, "incoming-visitors")
-            return table.upsert(newer_rows(visitors, table, "last_active_at"))
-        return table.upsert(newer_rows(incoming, table, "snapshot_ts"))
-
+        unbeaten = newer_rows(winners, origins, time, *ties).drop("action")
+        incoming = table_rows(materialize(unbeaten, "incoming"), feed, now)
+        # Streams and other tools write no origins, so the table's own times count too.
+        changed = table.upsert(newer_rows(incoming, table, time))
+        origins.upsert(changed.where(table.spec.first_row).select(*origins.spec.key, time, *ties))
+        return changed.drop(*ties)
+
+    rejects = raw.rejects_table(spark, silver, feed)
     changed, _ = in_parallel(spark, upsert, partial(rejects.upsert, rejected))
     return changed
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import file_media_id, file_snapshot_ts
-from viewlake.functions.json_text import decode, is_object, is_record_array, parse_value
+from viewlake.functions.json_text import decode, is_object, is_record_array, is_value
 from viewlake.operators.joins import union_all
 from viewlake.operators.latest import latest_per_key
 from viewlake.schemas import (
@@ -42,14 +42,15 @@ def is_usable(feed: str) -> Column:
 
 def rejected_files(files: DataFrame, feed: str) -> DataFrame:
     """The unusable files with the first `reason` of 'bad_name', 'bad_json' and 'wrong_shape'."""
-    return _with_reason(spread(files, "content").where(~is_usable(feed)), feed)
+    return with_reason(spread(files, "content").where(~is_usable(feed)), feed)
 
 
-def _with_reason(unusable: DataFrame, feed: str) -> DataFrame:
+def with_reason(unusable: DataFrame, feed: str) -> DataFrame:
+    """Files that are known to be unusable, as the rows of `rejected_files`."""
     bad_name = F.lit(feed != VISITORS) & file_snapshot_ts("file_path", feed).isNull()
     reason = (
         F.when(bad_name, "bad_name")
-        .when(parse_value("content").isNull(), "bad_json")
+        .when(~is_value("content"), "bad_json")
         .otherwise("wrong_shape")
     )
     return unusable.select(
@@ -107,16 +108,22 @@ def latest_and_rejected(files: DataFrame, feed: str) -> tuple[DataFrame, DataFra
     order = ["snapshot_ts", "file_path", "landed_at"]
     kept = materialize(latest_per_key(checked, ["media_id", "rejected"], order), "latest-files")
     usable, unusable = kept.where("rejected IS NULL"), kept.where("rejected IS NOT NULL")
-    return _decoded(usable, feed), _with_reason(unusable, feed)
+    return _decoded(usable, feed), with_reason(unusable, feed)
 
 
-def scan_visitors(files: DataFrame) -> DataFrame:
-    """Every record of every usable visitor file, still nested, with its place in that file."""
+def scan_visitors(files: DataFrame, with_rejected: bool = False) -> DataFrame:
+    """Every record of every usable visitor file, still nested, with its place in that file.
+
+    `with_rejected` adds a row for each other file. Only those rows have a `content`.
+    """
     offset = F.col("first_record") if "first_record" in files.columns else F.lit(0)
-    records = F.posexplode(decode("content", f"array<struct<{VISITOR_RECORD}>>"))
-    return (
-        spread(files, "content")
-        .where(is_usable(VISITORS))
-        .select("*", records.alias("pos", "record"))
-        .select("landed_at", "file_path", (offset + F.col("pos")).alias("record_no"), "record.*")
-    )
+    records = F.when(is_usable(VISITORS), decode("content", f"array<struct<{VISITOR_RECORD}>>"))
+    columns = ["landed_at", "file_path", (offset + F.col("pos")).alias("record_no"), "record.*"]
+    checked = spread(files, "content")
+    if with_rejected:
+        # The content is dropped before the records multiply the row.
+        checked = checked.withColumn("records", records)
+        checked = checked.withColumn("content", F.when(F.isnull("records"), F.col("content")))
+        records = F.coalesce("records", F.array(F.lit(None)))
+        columns.append("content")
+    return checked.select("*", F.posexplode(records).alias("pos", "record")).select(columns)

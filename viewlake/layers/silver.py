@@ -14,8 +14,8 @@ from viewlake.layers import raw
 from viewlake.operators.joins import union_all
 from viewlake.operators.latest import latest_by_time, latest_per_key
 from viewlake.reporting import building
-from viewlake.schemas import CURVES, MEDIA, SILVER_TABLES, STATISTICS
-from viewlake.session import in_parallel
+from viewlake.schemas import CURVES, MEDIA, ORIGINS, SILVER_TABLES, VISITORS
+from viewlake.session import in_parallel, materialize
 from viewlake.sources.bronze import read_bronze
 from viewlake.sources.tables import Table
 
@@ -28,11 +28,13 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest_by_time(snapshots, ["media_id"], "snapshot_ts")
 
 
-def explode_curves(curves: DataFrame, tombstones: bool = False) -> DataFrame:
+def explode_curves(
+    curves: DataFrame, tombstones: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per second of each curve. `engagement_data` sets the length.
 
-    With `tombstones`, an empty curve gives one row without a position, which lets a stored
-    table remember that the media's latest curve is empty.
+    With `tombstones`, an empty curve gives one row without a position, by which a merge
+    removes the media's older curve. The columns `keep` are passed on.
     """
     explode = F.posexplode_outer if tombstones else F.posexplode
     points = explode("engagement_data").alias("engagement_idx", "engagement_count")
@@ -43,6 +45,7 @@ def explode_curves(curves: DataFrame, tombstones: bool = False) -> DataFrame:
         "engagement_count",
         F.get("rewatch_data", "engagement_idx").alias("rewatch_count"),
         "engagement",
+        *keep,
     )
 
 
@@ -74,29 +77,31 @@ def current_visitors(
     return latest.drop(*ties).withColumn("ingested_at", F.lit(run_clock(now)))
 
 
-def _table_rows(latest: DataFrame, feed: str) -> DataFrame:
-    if feed == MEDIA:
-        return latest.select(*STATISTICS, "media_id", "snapshot_ts")
-    return explode_curves(latest, tombstones=True)
-
+def winners_and_rejected(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """The snapshot or flat record that counts for each key, with its origin; and unusable files.
 
-def rows_from_files(
-    files: DataFrame, feed: str, now: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows to store in a feed's silver table, from its bronze files, and the files rejected."""
-    if feed in (MEDIA, CURVES):
-        latest, rejected = raw.latest_and_rejected(files, feed)
-        return _table_rows(latest, feed), rejected
-    # Most visitors have one record, so checking the files twice is cheaper than staging winners.
-    visitors = current_visitors(raw.scan_visitors(files), now, raw.ARRIVAL_ORDER)
-    return visitors, raw.rejected_files(files, feed)
+    Each file is read and checked once.
+    """
+    if feed != VISITORS:
+        return raw.latest_and_rejected(files, feed)
+    records = raw.scan_visitors(files, with_rejected=True)
+    flat = flatten_visitors(records, [*raw.ARRIVAL_ORDER, "content"]).withColumns(
+        {
+            "record_no": F.col("record_no").cast("bigint"),
+            "rejected": F.when(F.isnotnull("content"), F.col("file_path")),
+        }
+    )
+    order = ["last_active_at", *raw.ARRIVAL_ORDER]
+    kept = materialize(latest_per_key(flat, ["visitor_key", "rejected"], order), "latest-records")
+    winners = kept.where("rejected IS NULL").drop("rejected", "content")
+    return winners, raw.with_reason(kept.where("rejected IS NOT NULL"), feed)
 
 
-def rows_from_history(history: DataFrame, feed: str, now: datetime | None = None) -> DataFrame:
-    """The rows to store in a feed's silver table, from history that is already in columns."""
-    if feed in (MEDIA, CURVES):
-        return _table_rows(latest_snapshots(history), feed)
-    return current_visitors(history, now)
+def table_rows(winners: DataFrame, feed: str, now: datetime | None = None) -> DataFrame:
+    """Winners as rows for a feed's silver table, still with their origins."""
+    if feed == CURVES:
+        return explode_curves(winners, tombstones=True, keep=["file_path"])
+    return winners if feed == MEDIA else winners.withColumn("ingested_at", F.lit(run_clock(now)))
 
 
 def silver_table(spark: SparkSession, silver: str, feed: str) -> Table:
@@ -104,27 +109,62 @@ def silver_table(spark: SparkSession, silver: str, feed: str) -> Table:
     return Table(spark, silver, SILVER_TABLES[feed])
 
 
+def origins_table(spark: SparkSession, silver: str, feed: str) -> Table:
+    """Where each key's row in a silver table came from. It also has the times of empty curves."""
+    return Table(spark, f"{silver}/_origins", ORIGINS[feed])
+
+
 def rebuild_table(files: DataFrame, feed: str, silver: str, now: datetime | None = None) -> Table:
     """Replace a feed's silver table, and its table of rejected files, from bronze files."""
     spark = files.sparkSession
-    table, rejects = silver_table(spark, silver, feed), raw.rejects_table(spark, silver, feed)
-    rows, rejected = rows_from_files(files, feed, now)
-    in_parallel(spark, partial(table.replace, rows), partial(rejects.replace, rejected))
+    table = silver_table(spark, silver, feed)
+    winners, rejected = winners_and_rejected(files, feed)
+    in_parallel(
+        spark,
+        partial(table.replace, table_rows(winners, feed, now)),
+        partial(origins_table(spark, silver, feed).replace, winners),
+        partial(raw.rejects_table(spark, silver, feed).replace, rejected),
+    )
     return table
 
 
+def rebuild_from_history(
+    history: DataFrame, feed: str, silver: str, now: datetime | None = None
+) -> None:
+    """Replace a feed's silver table from history that is already in columns, and has no files."""
+    spark = history.sparkSession
+    origins = origins_table(spark, silver, feed)
+    if feed == VISITORS:
+        rows = current_visitors(history, now)
+    else:
+        latest = latest_snapshots(history).withColumn("file_path", F.lit(None).cast("string"))
+        rows = table_rows(latest, feed)
+    steps = [partial(silver_table(spark, silver, feed).replace, rows)]
+    if feed == CURVES:
+        times = history.groupBy("media_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+        steps.append(partial(origins.replace, times.selectExpr("*", "string(NULL) AS file_path")))
+    elif origins.exists():
+        steps.append(partial(origins.replace, origins.read().limit(0)))
+    in_parallel(spark, *steps)
+
+
 def bronze_to_silver(
-    spark: SparkSession, bronze: str | Sequence[str], silver: str, now: datetime | None = None
+    spark: SparkSession,
+    bronze: str | Sequence[str],
+    silver: str,
+    now: datetime | None = None,
+    released_only: bool = False,
 ) -> DataFrame:
     """Replace the three silver tables from all of bronze, and return a row of counts for each.
 
     The first table that fails ends the job with a `TableBuildError`; it keeps its old contents.
+    `released_only` holds back what failed runs have landed since their account's last good one.
     """
     now = run_clock(now)
     counts = []
     for feed, spec in SILVER_TABLES.items():
         with building(spec.name):
-            files = read_bronze(spark, bronze, feed)
+            files = read_bronze(spark, bronze, feed, released_only)
             table = rebuild_table(files, feed, silver, now)
         counts.append(_load_counts(files, raw.rejects_table(spark, silver, feed), table))
     return union_all(counts)

@@ -7,12 +7,16 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlake.functions.times import run_clock
+from viewlake.ingestion.job import adopt_state, ingest
 from viewlake.layers import gold, silver
-from viewlake.schemas import CURVES, FEEDS, MEDIA, VISITORS, TableSpec
+from viewlake.schemas import CURVES, FEEDS, MEDIA, SNAPSHOT_FEEDS, VISITORS, TableSpec
 from viewlake.session import in_parallel, work_folder
+from viewlake.sources.bronze import Bronze
 from viewlake.sources.inputs import FILE_TABLES, HISTORY_TABLES, read_input
+from viewlake.sources.responses import RecordedSource
 from viewlake.sources.tables import Table
 
 # A data folder holds three periods: decoded history, bronze files and API responses. These are
@@ -65,8 +69,7 @@ def store_silver(spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEED
     location = work_folder(spark, "silver")
 
     def store(feed: str) -> None:
-        rows = silver.rows_from_history(history(spark, data_dir, feed), feed, HISTORY_CLOCK)
-        silver.silver_table(spark, location, feed).replace(rows)
+        silver.rebuild_from_history(history(spark, data_dir, feed), feed, location, HISTORY_CLOCK)
 
     in_parallel(spark, *(partial(store, feed) for feed in feeds))
     return location
@@ -77,3 +80,22 @@ def store(rows: DataFrame, spec: TableSpec) -> Table:
     table = Table(rows.sparkSession, work_folder(rows.sparkSession, "tables"), spec)
     table.replace(rows)
     return table
+
+
+def new_bronze(spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEEDS) -> Bronze:
+    """An empty bronze location that starts from the folder's saved state of the feeds."""
+    bronze = Bronze(spark, work_folder(spark, "bronze"))
+    payloads = cursors = None
+    if set(feeds) & set(SNAPSHOT_FEEDS):
+        payloads = read_input(spark, data_dir, "ingest_state").where(F.col("feed").isin(*feeds))
+    if VISITORS in feeds:
+        cursors = read_input(spark, data_dir, "visitor_cursors")
+    adopt_state(bronze, payloads, cursors)
+    return bronze
+
+
+def ingested(spark: SparkSession, data_dir: str, *feeds: str) -> Bronze:
+    """A new bronze location after ingesting the folder's recorded responses of the feeds."""
+    bronze = new_bronze(spark, data_dir, feeds)
+    ingest(RecordedSource.from_folder(spark, data_dir), bronze, feeds)
+    return bronze

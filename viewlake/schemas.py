@@ -43,8 +43,8 @@ class TableSpec:
     """Name, columns and key of a stored table.
 
     An upsert replaces all rows that share a `key`. If there may be several, the SQL condition
-    `first_row` picks one of them. Rows that match `tombstone` only record that their key has no
-    data, and are hidden from readers.
+    `first_row` picks one of them. Rows that match `tombstone` say that their key has no data: an
+    upsert removes the key by them, and they are never part of the table.
     """
 
     name: str
@@ -52,6 +52,12 @@ class TableSpec:
     key: tuple[str, ...]
     first_row: str = "true"
     tombstone: str | None = None
+    position: str | None = None
+
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """The columns that identify one row: the key and, among its rows, the `position`."""
+        return (*self.key, self.position) if self.position else self.key
 
 
 FACT_MEDIA = TableSpec(
@@ -66,6 +72,7 @@ FACT_MEDIA_ENGAGEMENT = TableSpec(
     key=("media_id",),
     first_row="engagement_idx = 0 OR engagement_idx IS NULL",
     tombstone="engagement_idx IS NULL",
+    position="engagement_idx",
 )
 FACT_VISITORS = TableSpec(
     "fact_visitors",
@@ -91,3 +98,13 @@ FACT_AUDIENCE_INSIGHTS = TableSpec(
 
 SILVER_TABLES = {MEDIA: FACT_MEDIA, CURVES: FACT_MEDIA_ENGAGEMENT, VISITORS: FACT_VISITORS}
 GOLD_TABLES = (FACT_MEDIA_PERFORMANCE, FACT_AUDIENCE_INSIGHTS)
+
+# The key of each silver table, then the columns that decide between its candidates, in order.
+_SNAPSHOT_ORIGIN = "media_id string, snapshot_ts timestamp_ntz, file_path string"
+_VISITOR_ORIGIN = """visitor_key string, last_active_at timestamp,
+    landed_at timestamp, file_path string, record_no bigint"""
+ORIGINS = {
+    MEDIA: TableSpec(MEDIA, _SNAPSHOT_ORIGIN, key=("media_id",)),
+    CURVES: TableSpec(CURVES, _SNAPSHOT_ORIGIN, key=("media_id",)),
+    VISITORS: TableSpec(VISITORS, _VISITOR_ORIGIN, key=("visitor_key",)),
+}

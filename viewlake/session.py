@@ -89,11 +89,6 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def input_file_count(rows: DataFrame) -> int:
-    """The number of files behind a DataFrame, without fetching their names."""
-    return len(rows._jdf.inputFiles())
-
-
 def spread(rows: DataFrame, text: str) -> DataFrame:
     """Share out a few files' rows among all cores before their column `text` is parsed.
 
@@ -101,7 +96,7 @@ def spread(rows: DataFrame, text: str) -> DataFrame:
     of parsing. An input that fills the cluster by itself is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_file_count(rows) >= cores:
+    if rows.isStreaming:
         return rows
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if not _BYTES_WORTH_SPREADING <= size < cores * _ROW_GROUP_BYTES:

@@ -11,21 +11,24 @@ Packing keeps each payload's JSON text whole, without a storage object for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlake.operators.joins import same_key, union_all
-from viewlake.schemas import BRONZE_FILE, VISITORS, TableSpec
+from viewlake.schemas import BRONZE_FILE, RUN, VISITORS, TableSpec
 from viewlake.session import materialize, write_and_read
 from viewlake.sources.filesystem import exists, list_names, subfolders
-from viewlake.sources.inputs import FILE_TABLES, read_input
-from viewlake.sources.json_files import read_json_files
-from viewlake.sources.tables import CommitLog, Table, empty_table
+from viewlake.sources.inputs import FILE_TABLES
+from viewlake.sources.json_files import feed_folders, read_json_files
+from viewlake.sources.tables import Table
+from viewlake.sources.versions import CommitLog, VersionedTable, empty_table
 
 LANDED_SNAPSHOT = f"{BRONZE_FILE}, account_id bigint, media_id string, change_no bigint"
 LANDED_PAGE = f"{BRONZE_FILE}, account_id bigint, first_record bigint, records bigint"
+# The columns that identify a stored file, or one page of a landed batch.
+FILE_PART = ("file_path", "landed_at", "first_record")
 
 PAYLOADS = TableSpec(
     "payloads",
@@ -45,8 +48,18 @@ RUNS = TableSpec(
     files bigint, records bigint""",
     key=("account_id", "run_at", "feed"),
 )
+# Loose files that an archive holds. They no longer count, and the store's tools may remove them.
+ARCHIVED_LOOSE = TableSpec(
+    "archived_loose_files", "file_path string, landed_at timestamp", key=("file_path", "landed_at")
+)
 
-_OWN_FOLDERS = ("landed", "state", "_commits")
+# Beside the feeds, each load lands a list of the requests whose responses it has seen.
+RECEIPTS = "receipts"
+_LANDED_SCHEMAS = {
+    VISITORS: LANDED_PAGE,
+    RECEIPTS: "account_id bigint, run_at timestamp, feed string, media_id string, page int",
+}
+_OWN_FOLDERS = ("landed", "state")
 
 
 class Bronze:
@@ -59,14 +72,15 @@ class Bronze:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.responses = f"{root}/state/responses"
         self.log = CommitLog(spark, root)
         self.payloads = self.state_table(PAYLOADS)
         self.cursors = self.state_table(CURSORS)
         self.runs = self.state_table(RUNS)
 
-    def state_table(self, spec: TableSpec) -> Table:
+    def state_table(self, spec: TableSpec) -> VersionedTable:
         """A table that is committed together with the landed data."""
-        return Table(self.spark, f"{self.root}/state", spec, self.log)
+        return VersionedTable(self.spark, f"{self.root}/state", spec, self.log)
 
     def land(self, feed: str, rows: DataFrame) -> DataFrame:
         """Add rows to a feed's folder and return them as written."""
@@ -78,13 +92,68 @@ class Bronze:
 
         `file_path` is relative to the account's folder, and `landed_at` is the time of the run.
         """
-        schema = LANDED_PAGE if feed == VISITORS else LANDED_SNAPSHOT
+        schema = _LANDED_SCHEMAS.get(feed, LANDED_SNAPSHOT)
         parent = f"{self.root}/landed/{feed}"
         wanted = {f"{number:06d}" for number in self.log.finished() if number > after}
-        folders = [f"{parent}/{name}" for name in list_names(self.spark, parent) if name in wanted]
-        if not folders:
+        folders = {name: f"{parent}/{name}" for name in list_names(self.spark, parent)}
+        for name in list_names(self.spark, f"{parent}/_staging"):
+            (folders[name],) = self._load(feed, name).folders()
+        if not (names := sorted(wanted & folders.keys())):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(folders[name] for name in names))
+
+    def released(self, feed: str) -> DataFrame:
+        """What has landed up to each account's latest run without a failure."""
+        runs = self.runs.read(missing_ok=True).groupBy(*RUN)
+        good = runs.agg(F.expr("every(outcome != 'failed') AS good")).where("good")
+        latest = good.groupBy("account_id").agg(F.max("run_at").alias("as_of"))
+        landed, latest = self.landed(feed), materialize(latest, "latest-good-runs")
+        covered = (landed.account_id == latest.account_id) & (landed.landed_at <= latest.as_of)
+        return landed.join(latest, covered, "left_semi")
+
+    def loads_with(self, feed: str, pick: Callable[[DataFrame], DataFrame]) -> list[Table]:
+        """The loads, each as a table to rewrite, of which `pick` keeps any landed row."""
+        for name in list_names(self.spark, f"{self.root}/landed/{feed}/_staging"):
+            self._load(feed, name).recover()
+        landed = self.landed(feed)
+        if landed.isEmpty():
+            return []
+        load = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+$", 1)
+        names = pick(landed.withColumn("load", load)).select("load").distinct()
+        return [self._load(feed, name) for (name,) in sorted(names.collect())]
+
+    def file_table(self, feed: str) -> Table:
+        """The table that holds files of a feed, one per row."""
+        name, schema = f"{FILE_TABLES[feed]}.parquet", f"{BRONZE_FILE}, first_record bigint"
+        return Table(self.spark, self.root, TableSpec(name, schema, key=FILE_PART))
+
+    def loose_files(self, feed: str) -> DataFrame | None:
+        """A feed's loose files that aren't archived, or None if it has no folder of such files."""
+        starts = [
+            f"{self.root}/{name}"
+            for name in subfolders(self.spark, self.root)
+            if name[0] not in "_." and name not in _OWN_FOLDERS and not name.endswith(".parquet")
+        ]
+        if not (folders := feed_folders(self.spark, starts, feed)):
+            return None
+        files = read_json_files(self.spark, self.root, folders).alias("loose")
+        archived = self.state_table(ARCHIVED_LOOSE).read(missing_ok=True).alias("archived")
+        return files.join(archived, same_key("loose", "archived", ARCHIVED_LOOSE.key), "left_anti")
+
+    def stored_forms(self, feed: str, released_only: bool = False) -> Iterator[DataFrame]:
+        """A feed's files in each form that is there, those that later ones replace included."""
+        if (table := self.file_table(feed)).exists():
+            yield table.read().fillna(0, ["first_record"])
+        if (loose := self.loose_files(feed)) is not None:
+            yield _whole(loose)
+        if exists(self.spark, f"{self.root}/landed/{feed}"):
+            landed = self.released(feed) if released_only else self.landed(feed)
+            yield with_account_folder(landed if feed == VISITORS else _whole(landed))
+
+    def _load(self, feed: str, name: str) -> Table:
+        key = ("account_id", *(FILE_PART if feed == VISITORS else FILE_PART[:2]))
+        spec = TableSpec(name, _LANDED_SCHEMAS.get(feed, LANDED_SNAPSHOT), key)
+        return Table(self.spark, f"{self.root}/landed/{feed}", spec)
 
 
 def with_account_folder(landed: DataFrame) -> DataFrame:
@@ -93,18 +162,23 @@ def with_account_folder(landed: DataFrame) -> DataFrame:
     return landed.withColumn("file_path", path)
 
 
-def read_bronze(spark: SparkSession, locations: str | Sequence[str], feed: str) -> DataFrame:
+def read_bronze(
+    spark: SparkSession, locations: str | Sequence[str], feed: str, released_only: bool = False
+) -> DataFrame:
     """A feed's files in one or more bronze locations: `file_path`, `landed_at` and `content`.
 
     A landed visitor batch comes as several rows, each a JSON array that starts at the batch's
     record `first_record`; for whole files that is 0. Of two files with one path, the one in the
-    later location, or else the one landed later, replaces the other.
+    later location, or else the one landed later, replaces the other. `released_only` leaves out
+    what failed runs have landed since their account's last good run.
     """
     roots = [locations] if isinstance(locations, str) else locations
     for root in roots:
         if not exists(spark, root):
             raise FileNotFoundError(f"no bronze location at {root}")
-    parts = [part for root in roots for part in _stored_forms(spark, root, feed)]
+    parts = [
+        part for root in roots for part in Bronze(spark, root).stored_forms(feed, released_only)
+    ]
     if not parts:
         return _whole(empty_table(spark, BRONZE_FILE))
     if len(parts) == 1 and "account_id" not in parts[0].columns:
@@ -116,17 +190,6 @@ def _whole(files: DataFrame) -> DataFrame:
     return files.withColumn("first_record", F.lit(0).cast("bigint"))
 
 
-def _stored_forms(spark: SparkSession, root: str, feed: str) -> Iterator[DataFrame]:
-    if exists(spark, f"{root}/{FILE_TABLES[feed]}.parquet"):
-        yield _whole(read_input(spark, root, FILE_TABLES[feed]))
-    folders = subfolders(spark, root)
-    if any(name not in _OWN_FOLDERS and not name.endswith(".parquet") for name in folders):
-        yield _whole(read_json_files(spark, root, feed))
-    if exists(spark, f"{root}/landed/{feed}"):
-        landed = with_account_folder(Bronze(spark, root).landed(feed))
-        yield landed if feed == VISITORS else _whole(landed)
-
-
 def _without_replaced(parts: list[DataFrame]) -> DataFrame:
     """Find the few replaced files from their paths alone, so that no content is shuffled."""
     files = union_all(

@@ -6,6 +6,7 @@ They go through the session's Hadoop configuration, so they reach every store th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, and fail if it is already there."""
     filesystem, path = _resolve(spark, location)
     filesystem.create(path, False).close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """A folder that the block itself makes, and that is removed again if the block succeeds."""
+    filesystem, path = _resolve(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    yield location
+    filesystem.delete(path, True)

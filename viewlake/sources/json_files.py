@@ -6,8 +6,9 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -19,31 +20,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import RAW_FOLDER
-from viewlake.session import input_file_count, ship_with_tasks
-from viewlake.sources.filesystem import full_uri
+from viewlake.session import ship_with_tasks
+from viewlake.sources.filesystem import exists, full_uri, subfolders
 
 ship_with_tasks(__name__)
 
+_LISTING_THREADS = 16
 
-def read_json_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """One row per file of a feed at any depth below `root`, with its path relative to `root`."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+
+def feed_folders(spark: SparkSession, starts: Sequence[str], feed: str) -> list[str]:
+    """The folders `raw-data/<feed>` at any depth from the folders `starts`. None is listed here."""
+
+    def step(folder: str) -> list[str]:
+        if posixpath.basename(folder) == RAW_FOLDER:
+            return [f"{folder}/{feed}"] if exists(spark, f"{folder}/{feed}") else []
+        return [f"{folder}/{name}" for name in subfolders(spark, folder) if name[0] not in "_."]
+
+    found, pending, wanted = [], list(starts), f"/{RAW_FOLDER}/{feed}"
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while pending:
+            reached = list(chain.from_iterable(pool.map(step, pending)))
+            found += [folder for folder in reached if folder.endswith(wanted)]
+            pending = [folder for folder in reached if not folder.endswith(wanted)]
+    return found
+
+
+def read_json_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """One row per file below some folders of `root`, with its path relative to `root`."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) for folder in folders]
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal)
     depth = urlsplit(full_uri(spark, root)).path.rstrip("/").count("/")
 
-    def of_feed(rows: DataFrame, uri: str, *columns: Column) -> DataFrame:
+    def relative(uri: str) -> Column:
         below_root = F.regexp_replace(uri, f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-        file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-        wanted = rows.where(F.col(uri).contains(f"/{RAW_FOLDER}/{feed}/"))
-        return wanted.select(file_path.alias("file_path"), *columns)
+        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
     landed_at = F.col("modificationTime").alias("landed_at")
-    files = of_feed(scan, "_metadata.file_path", landed_at, F.col("content").cast("string"))
-    if scan.count() == input_file_count(scan):
-        return files
+    files = scan.select(relative("_metadata.file_path"), landed_at, F.col("content").cast("string"))
     # Spark lists files of zero bytes but doesn't scan them. They must be rejected, not overlooked.
-    listed = spark.createDataFrame(pa.table({"uri": scan.inputFiles()}))
-    empty = of_feed(listed, "uri", F.lit("").alias("content")).join(files, "file_path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+    listed = _listed_files(scan).select(relative("value"), F.lit("").alias("content"))
+    return files.unionByName(listed.join(files, "file_path", "left_anti"), allowMissingColumns=True)
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The listing that Spark made for a scan, handed to executors without leaving the JVM."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_list = jvm.scala.jdk.javaapi.CollectionConverters.asJava(names)
+    shared = spark.sparkContext._jsc.parallelize(as_list)
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(shared.rdd(), strings).toDF(), spark)
 
 
 def write_json_files(files: DataFrame, root: str) -> None:

@@ -1,183 +1,115 @@
-"""Parquet tables that can be replaced or updated while they are being read.
+"""Tables as plain Parquet folders at fixed paths, which any Parquet reader can open.
 
-Plain Parquet has no MERGE, and overwriting a folder destroys the old table before the new one
-exists. So each write goes to a new numbered folder, which counts once its marker is there:
+    fact_media/part-*.parquet    the rows as last rebuilt or published
+    fact_media/_changes/         what merges have replaced since; other readers skip it
+    _staging/fact_media/1/       a replacement, only while it is being put in place
 
-    fact_media/_commits/000001.done
-    fact_media/000001-full/       the whole table, as ordinary Parquet
-    fact_media/000002-changes/    only the keys that an upsert replaced
-    fact_media/000018-folded-1/   all folders after the first one, merged
-
-Nothing is deleted or overwritten. A table has one writer at a time.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.operators.joins import same_key, union_all
 from viewlake.schemas import TableSpec
-from viewlake.session import configure, write_and_read
-from viewlake.sources.filesystem import create_marker, folder_bytes, list_names
-
-# When a table has more folders than this, the newer ones are merged to keep reads cheap.
-MAX_FOLDERS = 16
-_FOLDER_NAME = re.compile(r"(?P<commit>\d+)-(full|(?P<changes>changes)|folded-(?P<kept>\d+))")
-
-
-class MissingTableError(LookupError):
-    """A table that a job needs has never been written."""
-
-
-class CommitLog:
-    """Numbers the writes to a location and records which of them finished."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = f"{location}/_commits"
-        self._open: int | None = None
-
-    def _numbers(self, suffix: str) -> set[int]:
-        names = list_names(self._spark, self._folder)
-        return {int(name.removesuffix(suffix)) for name in names if name.endswith(suffix)}
-
-    def finished(self) -> set[int]:
-        """The numbers of the commits that readers may see."""
-        return self._numbers(".done")
-
-    @contextmanager
-    def commit(self) -> Iterator[int]:
-        """Take an unused number, and mark it finished if the block succeeds.
-
-        A nested block joins the open commit, so that several writes become visible together.
-        """
-        if self._open is not None:
-            yield self._open
-            return
-        number = max(self._numbers(".begun"), default=0) + 1
-        create_marker(self._spark, f"{self._folder}/{number:06d}.begun")
-        self._open = number
-        try:
-            yield number
-        finally:
-            self._open = None
-        create_marker(self._spark, f"{self._folder}/{number:06d}.done")
-
+from viewlake.session import configure
+from viewlake.sources.filesystem import create_marker, exists, list_names, scratch_folder
+from viewlake.sources.versions import (
+    MissingTableError,
+    VersionedTable,
+    declared_columns,
+    empty_table,
+    with_changes,
+)
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+_READY, _PUBLISHED = "_ready", "_published"
 
 
 class Table:
     """The table that `spec` describes, stored in a folder of its name under `location`."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec, log: CommitLog | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = configure(spark)
         self.spec = spec
         self.location = location
         self.path = f"{location}/{spec.name}"
-        self._log = log or CommitLog(spark, self.path)
-
-    def _written(self) -> list[re.Match]:
-        """The names of all data folders, oldest first; a commit folds before it adds changes."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        return sorted(names, key=lambda name: (int(name["commit"]), bool(name["changes"])))
+        self._staging = f"{location}/_staging/{spec.name}"
+        self._changes = VersionedTable(spark, self.path, replace(spec, name="_changes"))
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, oldest first.
-
-        After `replace` or `compact` there is just one, which any Parquet reader can open.
-        """
-        finished, current = self._log.finished(), []
-        for name in self._written():
-            if int(name["commit"]) in finished:
-                kept = current if name["changes"] else current[: int(name["kept"] or 0)]
-                current = [*kept, f"{self.path}/{name[0]}"]
-        return current
-
-    def superseded(self) -> list[str]:
-        """The folders of replaced versions and failed writes, for a retention policy to remove."""
-        latest, current = max(self._log.finished(), default=0), self.folders()
-        older = (f"{self.path}/{n[0]}" for n in self._written() if int(n["commit"]) < latest)
-        return [folder for folder in older if folder not in current]
+        """The Parquet folders that make up the table now: its own, then those of merges."""
+        if staged := self._unpublished():
+            return [staged]
+        names = list_names(self.spark, self.path)
+        own = [self.path] if any(name[0] not in "_." for name in names) else []
+        return own + (self._changes.folders() if self._changes.spec.name in names else [])
 
     def exists(self) -> bool:
-        """Whether any write to the table has finished."""
+        """Whether the table has been written, by this library or by any other tool."""
         return bool(self.folders())
 
     def read(self, missing_ok: bool = False, tombstones: bool = False) -> DataFrame:
-        """The table as it is now; later writes don't change the result.
+        """The current rows, merged changes included. They can be read until the next `replace`.
 
         With `missing_ok`, a table that was never written is empty. Read errors always fail.
         """
-        folders = self.folders()
-        if not folders:
-            if missing_ok:
-                return empty_table(self.spark, self.spec.schema)
-            raise MissingTableError(f"table {self.spec.name} not found at {self.path}")
-        rows = self._combined(folders)
-        if self.spec.tombstone and not tombstones:
-            rows = rows.where(f"NOT ({self.spec.tombstone})")
-        return rows
-
-    def _combined(self, folders: list[str]) -> DataFrame:
-        """Each key's rows from the last of the folders that has it."""
-        base, *change_sets = (self.spark.read.schema(self.spec.schema).parquet(f) for f in folders)
-        if not change_sets:
-            return base
-        changed = change_sets[0]
-        if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("_age"))
-            changed = (
-                union_all(rows.withColumn("_age", F.lit(n)) for n, rows in enumerate(change_sets))
-                .withColumn("_rank", F.rank().over(newest_first))
-                .where("_rank = 1")
-                .drop("_age", "_rank")
-            )
-        keys = changed.where(self.spec.first_row).alias("keys")
-        kept = base.alias("base").join(keys, same_key("base", "keys", self.spec.key), "left_anti")
-        return kept.unionByName(changed)
+        if folders := self.folders():
+            rows = with_changes(self.spark, self.spec, folders)
+            return rows if tombstones else self._without_tombstones(rows)
+        if missing_ok:
+            return empty_table(self.spark, self.spec.schema)
+        raise MissingTableError(f"table {self.spec.name} not found at {self.path}")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        with self._log.commit() as number:
-            self._write(rows, f"{number:06d}-full")
+        """Make `rows` all that the folder holds. They may be computed from the table itself.
 
-    def compact(self) -> None:
-        """Fold all upserts into one full copy."""
-        self.replace(self.read(tombstones=True))
+        Overwriting destroys the old rows before the new ones exist, so these are staged first.
+        After a stop, `read` gives the old table or the staged one, and the next write finishes.
+        """
+        rows = self._without_tombstones(rows.select(declared_columns(rows, self.spec)))
+        if not self.exists():
+            rows.write.mode("overwrite").parquet(self.path)
+            return
+        overtaken = self._unpublished()
+        number = max(map(int, list_names(self.spark, self._staging)), default=0) + 1
+        with scratch_folder(self.spark, f"{self._staging}/{number}") as staged:
+            rows.write.parquet(staged)
+            create_marker(self.spark, f"{staged}/{_READY}")
+            if overtaken:
+                create_marker(self.spark, f"{overtaken}/{_PUBLISHED}")
+            self._publish(staged)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace the stored rows of every key in `rows`, writing only those.
+        """Replace the stored rows of every key in `rows`, writing only those, and return them.
 
-        Returns the rows as written. They may carry more columns than the table, such as the
-        reason for a change; `read` leaves those out.
+        Other Parquet readers see them once the table is compacted or published elsewhere.
         """
-        with self._log.commit() as number:
-            if len(folders := self.folders()) > MAX_FOLDERS:
-                kept = self._too_large_to_fold(folders)
-                self._write(self._combined(folders[kept:]), f"{number:06d}-folded-{kept}")
-            return self._write(rows, f"{number:06d}-changes")
-
-    def _too_large_to_fold(self, folders: list[str]) -> int:
-        """How many of the oldest folders dwarf all later ones, and so aren't worth rewriting."""
-        sizes = [folder_bytes(self.spark, folder) for folder in folders]
-        kept = 0
-        while kept < len(sizes) - 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
-            kept += 1
-        return kept
-
-    def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        declared = StructType.fromDDL(self.spec.schema)
-        if lacking := {(f.name, f.dataType.simpleString()) for f in declared} - set(rows.dtypes):
-            raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(lacking)}")
-        return write_and_read(rows, f"{self.path}/{name}")
+        self.recover()
+        return self._changes.upsert(rows)
+
+    def compact(self) -> None:
+        """Fold all merged changes into the plain folder."""
+        if self.folders() != [self.path]:
+            self.replace(self.read())
+
+    def recover(self) -> None:
+        """Finish a replacement that was stopped while it overwrote the folder."""
+        if staged := self._unpublished():
+            self._publish(staged)
+
+    def _without_tombstones(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT ({self.spec.tombstone})") if self.spec.tombstone else rows
+
+    def _unpublished(self) -> str | None:
+        for number in sorted(map(int, list_names(self.spark, self._staging)), reverse=True):
+            staged = f"{self._staging}/{number}"
+            if exists(self.spark, f"{staged}/{_READY}"):
+                return None if exists(self.spark, f"{staged}/{_PUBLISHED}") else staged
+        return None
+
+    def _publish(self, staged: str) -> None:
+        rows = self.spark.read.schema(self.spec.schema).parquet(staged)
+        rows.write.mode("overwrite").parquet(self.path)
+        create_marker(self.spark, f"{staged}/{_PUBLISHED}")
