@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows, at, files_below, frame, rows
 from tests.odd_data import odd_tables
 from viewlake.ingestion import paging
 from viewlake.ingestion.fetch import FAILED_PULLS, fetch_visitor_feed
-from viewlake.ingestion.job import adopt_state, ingest
+from viewlake.ingestion.job import LATE_RESPONSES, adopt_state, ingest
 from viewlake.layers.export import export_bronze
 from viewlake.schemas import FEEDS, MEDIA, RUN, SNAPSHOT_FEEDS, VISITORS
 from viewlake.sources.bronze import Bronze
@@ -175,6 +175,15 @@ def test_a_run_that_comes_late_lands_without_hiding_later_changes(spark, tmp_pat
     assert rows(bronze.payloads.read(), "changes", "changed_at") == [(3, at("2025-11-03"))]
 
 
+def test_a_response_after_its_run_is_reported_but_a_repeat_is_not(spark, tmp_path, caplog):
+    bronze = Bronze(spark, str(tmp_path))
+    for load in (["a"], ["a", "late"]):
+        responses = [(media, MEDIA, 1, at("2025-11-01"), 200, "{}") for media in load]
+        ingest(RecordedSource(frame(spark, "media_responses", responses), None), bronze, [MEDIA])
+    assert rows(bronze.state_table(LATE_RESPONSES).read(), "media_id", "body") == [("late", "{}")]
+    assert "responses later than their run" in caplog.text
+
+
 def pages_of(account, run_at, *pages):
     """Pages whose records are keyed by the letters of a text; None is a page that times out."""
     return [

@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from viewlake.ingestion import changes
 from viewlake.layers import history, raw
 from viewlake.operators import sequence
 from viewlake.operators.components import with_group_minimum
 from viewlake.plans import common, quality, reports
 from viewlake.schemas import FEEDS, MEDIA, STATISTICS, VISITORS
-from viewlake.session import spread
+from viewlake.session import materialize, spread
+from viewlake.sources.inputs import read_input
 
 
 def plan_of(table, capsys):
@@ -58,6 +60,15 @@ def test_files_are_checked_once_and_decoded_once(spark, data_dir, capsys, feed):
     assert operators.count("from_json(") == 2
 
 
+def test_only_changed_bodies_and_their_state_are_shuffled(spark, small_data_dir, capsys):
+    responses = read_input(spark, small_data_dir, "media_responses")
+    state = changes.initial_state(read_input(spark, small_data_dir, "ingest_state"))
+    bodies = changes.with_bodies(changes.fingerprint_polls(responses).limit(1), responses)
+    for result in (bodies, changes.next_state(materialize(bodies, "landed"), state)):
+        above, below = plan_of(result, capsys).split("LeftSemi")
+        assert "Aggregate" in above and not re.search("Aggregate| Exchange", below)
+
+
 def test_a_backfill_does_not_read_later_snapshots(spark, data_dir, capsys):
     inputs = (common.history(spark, data_dir, feed) for feed in FEEDS[:2])
     day = date(2025, 6, 9)

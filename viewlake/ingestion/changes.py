@@ -40,7 +40,8 @@ def _timeline(polls: DataFrame, state: DataFrame) -> tuple[DataFrame, Ordering]:
 
 def fingerprint_polls(responses: DataFrame) -> DataFrame:
     """One row per response with its payload's `fingerprint`, null if the request failed."""
-    fingerprint = F.when(F.col("status") == 200, object_fingerprint("body"))
+    request = F.concat_ws(" ", *POLL)
+    fingerprint = F.when(F.col("status") == 200, object_fingerprint("body", request))
     polls = spread(responses, "body").select(*POLL, "account_id", fingerprint.alias("fingerprint"))
     return polls.distinct()
 
@@ -51,7 +52,7 @@ def initial_state(payloads: DataFrame) -> DataFrame:
         *STATE_KEY,
         F.lit(0).cast("bigint").alias("changes"),
         F.lit(None).cast("timestamp").alias("changed_at"),
-        object_fingerprint("payload").alias("fingerprint"),
+        object_fingerprint("payload", F.concat_ws(" ", *STATE_KEY)).alias("fingerprint"),
         "payload",
     )
 
@@ -87,7 +88,8 @@ def with_change_numbers(changed: DataFrame, state: DataFrame) -> DataFrame:
 def with_bodies(polls: DataFrame, responses: DataFrame) -> DataFrame:
     """Turn polls into snapshots, with the body as `content` and the run's time as `landed_at`."""
     bodies = responses.select(*POLL, F.col("body").alias("content"))
-    return join_payloads(polls, bodies, POLL).withColumnRenamed("run_at", "landed_at")
+    wanted = materialize(polls, "changed-polls")
+    return join_payloads(wanted, bodies, POLL).withColumnRenamed("run_at", "landed_at")
 
 
 def land_snapshots(
@@ -114,18 +116,13 @@ def next_state(landed: DataFrame, state: DataFrame) -> DataFrame:
         "landed_at AS changed_at",
         "fingerprint",
         "content AS payload",
-        "true AS arrived",
     )
+    touched = state.join(landed.select(*STATE_KEY), STATE_KEY, "left_semi")
     newest = F.max_by(F.struct("changed_at", "fingerprint", "payload"), F.struct("changed_at"))
     return (
-        arrived.unionByName(state, allowMissingColumns=True)
+        arrived.unionByName(touched, allowMissingColumns=True)
         .groupBy(*STATE_KEY)
-        .agg(
-            F.sum("changes").alias("changes"),
-            F.max("arrived").alias("arrived"),
-            newest.alias("newest"),
-        )
-        .where("arrived")
+        .agg(F.sum("changes").alias("changes"), newest.alias("newest"))
         .select(*STATE_KEY, "changes", "newest.*")
     )
 

@@ -13,10 +13,18 @@ from viewlake.functions.times import STAMP_ZONE
 from viewlake.ingestion import changes, paging
 from viewlake.operators.joins import union_all
 from viewlake.reporting import warn_about
-from viewlake.schemas import FEEDS, PAGE_SIZE, RUN, SNAPSHOT_FEEDS, VISITORS
+from viewlake.schemas import FEEDS, PAGE_SIZE, RUN, SNAPSHOT_FEEDS, VISITORS, TableSpec
 from viewlake.session import in_parallel, materialize
-from viewlake.sources.bronze import Bronze
+from viewlake.sources.bronze import RECEIPTS, Bronze
 from viewlake.sources.responses import ResponseSource
+from viewlake.sources.versions import empty_table
+
+LATE_RESPONSES = TableSpec(
+    "late_responses",
+    """account_id bigint, run_at timestamp, feed string, media_id string, page int,
+    status int, body string""",
+    key=(*RUN, "feed", "media_id", "page"),
+)
 
 # A feed's place in a run, from 1. A run's `failed_at` is that of its first failing feed, or null.
 _STEP = f"find_in_set(feed, '{','.join(FEEDS)}')"
@@ -34,7 +42,8 @@ def ingest(
     A run takes the feeds in order and ends at the first that fails. What it has landed by then
     stays, but stored payloads and the cursor only move after a run without failure. One run's
     failure doesn't stop others. The log has a row per run and feed, whose `outcome` is 'landed',
-    'unchanged', 'failed' or 'skipped'.
+    'unchanged', 'failed' or 'skipped'. A response that turns up after its run was logged can't
+    change that run; it is reported and kept in the state table `late_responses`.
 
     Data, state and log are one commit: if the job stops anywhere, just start it again.
     """
@@ -56,6 +65,7 @@ def ingest(
         log, *_ = in_parallel(
             spark,
             partial(bronze.runs.upsert, _run_log(runs, union_all(landed), feeds)),
+            partial(_note_arrivals, [part.arrivals for part in parts], bronze),
             *(partial(part.save_state, rows) for part, rows in zip(parts, landed)),
         )
     failed = log.where("outcome = 'failed'").select(*RUN, "feed")
@@ -88,10 +98,33 @@ def adopt_state(
             in_parallel(bronze.spark, *steps)
 
 
-def _unseen(responses: DataFrame, bronze: Bronze) -> DataFrame:
-    if not bronze.runs.exists():
-        return responses
-    return responses.join(bronze.runs.read(), [*RUN, "feed"], "left_anti")
+class _Arrivals:
+    """Responses, divided into those of `unseen` runs and those of runs that are in the log."""
+
+    def __init__(self, responses: DataFrame, bronze: Bronze):
+        self.unseen, self.late = responses, None
+        if bronze.runs.exists():
+            # Scans skip the files of all loads outside the time that the responses span.
+            times = F.unix_micros("run_at")
+            span = responses.agg(F.min(times), F.max(times)).first()
+            first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+            in_span = F.col("run_at").between(first, last)
+            logged, seen = bronze.runs.read().where(in_span), bronze.landed(RECEIPTS).where(in_span)
+            request = [name for name in LATE_RESPONSES.key if name in responses.columns]
+            self.unseen = responses.join(logged, [*RUN, "feed"], "left_anti")
+            replayed = responses.join(logged, [*RUN, "feed"], "left_semi")
+            self.late = replayed.join(seen, request, "left_anti")
+
+
+def _note_arrivals(arrivals: Sequence[_Arrivals], bronze: Bronze) -> None:
+    """List the responses that a load has taken, and set aside those too late for their run."""
+    none = empty_table(bronze.spark, LATE_RESPONSES.schema)
+    taken = union_all([none, *(part.unseen for part in arrivals)])
+    bronze.land(RECEIPTS, taken.select(*LATE_RESPONSES.key))
+    if late := [part.late for part in arrivals if part.late is not None]:
+        table = bronze.state_table(LATE_RESPONSES)
+        kept = table.upsert(union_all([none, *late]).dropDuplicates(list(table.spec.key)))
+        warn_about(kept.select(*table.spec.key), "responses later than their run", table.path)
 
 
 class _SnapshotFeeds:
@@ -100,7 +133,8 @@ class _SnapshotFeeds:
     def __init__(self, source: ResponseSource, bronze: Bronze, feeds: Sequence[str]):
         self.bronze, self.feeds = bronze, feeds
         self.state = bronze.payloads.read(missing_ok=True)
-        self.responses = _unseen(source.media_responses().where(F.col("feed").isin(*feeds)), bronze)
+        self.arrivals = _Arrivals(source.media_responses().where(F.col("feed").isin(feeds)), bronze)
+        self.responses = self.arrivals.unseen
         self.polls = materialize(changes.fingerprint_polls(self.responses), "polls")
 
     def runs(self) -> DataFrame:
@@ -134,7 +168,8 @@ class _VisitorFeed:
         self.bronze = bronze
         self.cursors = bronze.cursors.read(missing_ok=True)
         pages = source.visitor_pages(self.cursors, page_size)
-        self.pages = _unseen(pages.withColumn("feed", F.lit(VISITORS)), bronze)
+        self.arrivals = _Arrivals(pages.withColumn("feed", F.lit(VISITORS)), bronze)
+        self.pages = self.arrivals.unseen
         self.readable = materialize(paging.readable_pages(self.pages, page_size), "pages")
 
     def runs(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import batch_path
-from viewlake.functions.json_text import decode, is_record_array
+from viewlake.functions.json_text import as_array, decode, is_record_array, record_texts
 from viewlake.functions.times import STAMP_ZONE, run_stamp
 from viewlake.operators.joins import join_payloads, union_all
 from viewlake.operators.sequence import Ordering, with_running_totals
@@ -28,6 +28,11 @@ PAGE = [*RUN, "page"]
 _PAGES_PER_BLOCK = 1000
 
 
+def feed_order() -> Ordering:
+    """The order of each run's pages."""
+    return Ordering(RUN, ["page"], F.floor(F.col("page") / _PAGES_PER_BLOCK))
+
+
 def readable_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The pages that a run without a cursor would read, up to the end of the feed or a failure.
 
@@ -43,9 +48,8 @@ def readable_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         .dropDuplicates(PAGE)
         .withColumns({"records": records, "full": (records >= page_size).cast("int")})
     )
-    in_feed = Ordering(RUN, ["page"], F.floor(F.col("page") / _PAGES_PER_BLOCK))
     return (
-        with_running_totals(parsed, in_feed, "records", "full")
+        with_running_totals(parsed, feed_order(), "records", "full")
         .where("records IS NOT NULL AND full_before = page - 1")
         .selectExpr(*PAGE, "keys", "records", "records_before AS first_record", "full = 0 AS last")
     )
@@ -139,8 +143,7 @@ def as_batch_files(
         .where("first_record < new_records")
         .withColumn("wanted", F.expr("least(records, new_records - first_record)"))
     )
-    head = F.slice(decode("body", "array<string>"), 1, F.col("wanted").cast("int"))
-    cut_page = F.concat(F.lit("["), F.array_join(head, ","), F.lit("]"))
+    cut_page = as_array(F.slice(record_texts("body"), 1, F.col("wanted").cast("int")))
     return with_page_bodies(wanted, pages).select(
         batch_path(run_stamp("run_at", zone), "new_records").alias("file_path"),
         F.col("run_at").alias("landed_at"),

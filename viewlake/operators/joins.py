@@ -24,7 +24,9 @@ def join_payloads(
 ) -> DataFrame:
     """Join rows to a table of JSON texts, in which rows of one `key` are copies.
 
-    JSON can be thirty times its size on disk, which is the size that Spark goes by. The hint
-    keeps it from broadcasting the texts, and the join reuses the shuffle that drops the copies.
+    Only the wanted texts go on to the shuffle that drops the copies. `rows` should be stored, so
+    that Spark knows their size and picks the texts during the scan if they are few. JSON can be
+    thirty times its size on disk, so the hint keeps Spark from broadcasting the texts.
     """
-    return rows.join(payloads.dropDuplicates(key).hint("merge"), key, how)
+    wanted = payloads.join(rows.select(*key), key, "left_semi")
+    return rows.join(wanted.dropDuplicates(key).hint("merge"), key, how)
