@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_matches_sql, rows
+from tests.helpers import arrow_table, assert_matches_sql, at, frame, rows
 from tests.odd_data import odd_tables
 from viewlake.ingestion.job import adopt_state
 from viewlake.layers import raw
@@ -104,13 +104,13 @@ def test_audience(spark, run_in_two_parts, odd_data_dir):
 
 def test_hourly_activity(spark, run_in_two_parts, odd_data_dir):
     location = run_in_two_parts(hourly.maintain_hourly_activity, "visitor_records")
-    activity = Table(spark, location, hourly.HOURLY_ACTIVITY).read()
+    activity = Table(spark, location, hourly.HOURLY_ACTIVITY).read().drop("counted_at")
     assert_matches_sql(activity, definition("stream_hourly_activity"), odd_data_dir)
 
 
 def test_poll_health(spark, run_in_two_parts, odd_data_dir):
     location = run_in_two_parts(hourly.maintain_poll_health, "media_responses", "visitor_pages")
-    health = Table(spark, location, hourly.POLL_HEALTH).read()
+    health = Table(spark, location, hourly.POLL_HEALTH).read().drop("counted_at")
     assert_matches_sql(health, definition("stream_poll_health"), odd_data_dir)
 
 
@@ -130,3 +130,29 @@ def test_change_detection(spark, run_in_two_parts, odd_data_dir, tmp_path):
     assert_matches_sql(landed, definition("stream_changed_snapshots"), odd_data_dir)
     failed = bronze.state_table(changes.FAILED_RESPONSES).read()
     assert_matches_sql(failed, definition("failed_responses"), odd_data_dir)
+
+
+def test_a_stream_refuses_a_gold_table_that_it_did_not_build(spark, tmp_path, odd_data_dir):
+    table = Table(spark, str(tmp_path), FACT_MEDIA_PERFORMANCE)
+    table.replace(frame(spark, table.spec.schema, [{"media_id": "newer"}]))
+    inputs = "media_snapshots", "engagement_snapshots"
+    streams = [stream_input(spark, odd_data_dir, name) for name in inputs]
+    with pytest.raises(ValueError, match="not built by the stream"):
+        current.maintain_media_performance(*streams, table.location, str(tmp_path / "checkpoint"))
+    assert rows(table.read(), "media_id") == [("newer",)]
+
+
+def test_a_small_late_batch_touches_only_its_own_hours(spark, run_in_two_parts):
+    def two_days_then_every_fourth_hour(_):
+        records = [
+            {"last_active_at": f"2025-09-0{day}T{hour:02d}:00:00Z", "batch_ts": at("2025-09-01")}
+            for day in (1, 2)
+            for hour in range(24)
+        ]
+        keyed = [[{**record, "visitor_key": key} for record in records] for key in "ab"]
+        return keyed[0], keyed[1][::4]
+
+    job, cut = hourly.maintain_hourly_activity, two_days_then_every_fourth_hour
+    table = Table(spark, run_in_two_parts(job, "visitor_records", cut=cut), hourly.HOURLY_ACTIVITY)
+    assert [spark.read.parquet(folder).count() for folder in table.folders()] == [48, 12, 0]
+    assert rows(table.read().groupBy("visitors").count()) == [(1, 36), (2, 12)]

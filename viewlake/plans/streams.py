@@ -74,7 +74,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     location, checkpoint = _location_and_checkpoint(spark)
     records = stream_input(spark, data_dir, "visitor_records")
     hourly.maintain_hourly_activity(records, location, checkpoint).wait()
-    return Table(spark, location, hourly.HOURLY_ACTIVITY).read(missing_ok=True)
+    return Table(spark, location, hourly.HOURLY_ACTIVITY).read(missing_ok=True).drop("counted_at")
 
 
 def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = stream_input(spark, data_dir, "media_responses")
     pages = stream_input(spark, data_dir, "visitor_pages")
     hourly.maintain_poll_health(responses, pages, location, checkpoint).wait()
-    return Table(spark, location, hourly.POLL_HEALTH).read(missing_ok=True)
+    return Table(spark, location, hourly.POLL_HEALTH).read(missing_ok=True).drop("counted_at")

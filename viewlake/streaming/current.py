@@ -22,7 +22,7 @@ from viewlake.operators.joins import union_all
 from viewlake.schemas import FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, MEDIA, STATISTICS
 from viewlake.session import materialize
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import StreamingJob, start
+from viewlake.streaming.runner import StreamingJob, claim, start
 
 
 def _upsert_newer(table: Table, time: str, winners: DataFrame) -> None:
@@ -56,7 +56,8 @@ def maintain_media_performance(
     """Upsert a media's gold row whenever its statistics or its curve change.
 
     The streams must deliver the whole history, as a row is built from their state alone. A curve
-    waits there, reduced to its four totals, until its media has statistics.
+    waits there, reduced to its four totals, until its media has statistics. Gold doesn't hold the
+    times of curves, so a table that another job has built or rebuilt is refused with ValueError.
     """
     totals = curves.select(
         "media_id",
@@ -73,7 +74,13 @@ def maintain_media_performance(
         .where(F.col("snapshot_ts").isNotNull())
     )
     table = Table(snapshots.sparkSession, gold, FACT_MEDIA_PERFORMANCE)
-    return start(with_media_classes(performance), table.upsert, checkpoint, every)
+
+    def upsert(batch: DataFrame) -> None:
+        claim(table, checkpoint)
+        _upsert_newer(table, "snapshot_ts", batch)
+
+    claim(table, checkpoint)
+    return start(with_media_classes(performance), upsert, checkpoint, every)
 
 
 def maintain_audience_insights(

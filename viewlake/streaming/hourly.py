@@ -1,15 +1,13 @@
 """Hourly figures from streams that repeat rows and deliver some of them days late.
 
-Distinct counts can't be added up, and a watermark would drop late rows. So each job keeps a
-stored ledger of its events, and a micro-batch recounts just the hours that it touches.
+Distinct counts can't be added up, and a watermark would drop late rows. So each row is turned
+into the things that it counts towards, Spark's state store remembers when each was first seen, and
+a micro-batch adds only the new ones to their hours. Its work doesn't depend on the history.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from functools import partial, reduce
-from itertools import chain, pairwise
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +16,24 @@ from viewlake.functions.json_text import is_array, is_object
 from viewlake.functions.times import STAMP_ZONE, parse_instant, wall_clock_instant
 from viewlake.operators.joins import union_all
 from viewlake.schemas import RUN, VISITORS, TableSpec
-from viewlake.session import materialize, spread
+from viewlake.session import materialize
 from viewlake.sources.tables import Table
-from viewlake.streaming.runner import StreamingJob, start
+from viewlake.streaming.runner import StreamingJob, claim, start
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
-    "hour_start timestamp, activities bigint, visitors bigint, late_activities bigint",
+    """hour_start timestamp, activities bigint, visitors bigint, late_activities bigint,
+    counted_at timestamp""",
     key=("hour_start",),
 )
 POLL_HEALTH = TableSpec(
     "poll_health",
     """feed string, hour_start timestamp, requests bigint, timeouts bigint, throttled bigint,
-    http_errors bigint, bad_bodies bigint, failing_accounts bigint""",
+    http_errors bigint, bad_bodies bigint, failing_accounts bigint, counted_at timestamp""",
     key=("feed", "hour_start"),
 )
 
 _FAILURES = ["timeouts", "throttled", "http_errors", "bad_bodies"]
-_MOST_RANGES = 8
-_WEEK = 7 * 24 * 3600
 
 
 def activities(records: DataFrame, late_after_hours: int = 24, zone: str = STAMP_ZONE) -> DataFrame:
@@ -54,20 +51,6 @@ def activities(records: DataFrame, late_after_hours: int = 24, zone: str = STAMP
     )
 
 
-def count_activities(events: DataFrame) -> DataFrame:
-    """Distinct activities and visitors per hour. An activity is late if all its copies are."""
-    return (
-        events.groupBy("hour_start", "visitor_key", "active_at")
-        .agg(F.bool_and("late").alias("late"))
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("activities"),
-            F.count_distinct("visitor_key").alias("visitors"),
-            F.count_if("late").alias("late_activities"),
-        )
-    )
-
-
 def requests(responses: DataFrame) -> DataFrame:
     """Each response of any feed with its kind of `failure`, null if it succeeded."""
     status = F.col("status")
@@ -80,30 +63,29 @@ def requests(responses: DataFrame) -> DataFrame:
     )
     request = ["feed", *RUN, "media_id", "page"]
     hour = F.date_trunc("hour", "run_at").alias("hour_start")
-    return spread(responses, "body").select(hour, *request, failure.alias("failure"))
-
-
-def count_requests(events: DataFrame) -> DataFrame:
-    """Distinct requests, failures of each kind and failing accounts per feed and hour."""
-    failure = F.col("failure")
-    failing_account = F.when(failure.isNotNull(), F.col("account_id"))
-    return (
-        events.distinct()
-        .groupBy("feed", "hour_start")
-        .agg(
-            F.count("*").alias("requests"),
-            *(F.count_if(failure == kind).alias(kind) for kind in _FAILURES),
-            F.count_distinct(failing_account).alias("failing_accounts"),
-        )
-    )
+    return responses.select(hour, *request, failure.alias("failure"))
 
 
 def maintain_hourly_activity(
     records: DataFrame, location: str, checkpoint: str, every: str | None = None
 ) -> StreamingJob:
-    """Keep the table `hourly_activity` current from a stream of visitor records."""
+    """Keep the table `hourly_activity` current from a stream of visitor records.
+
+    An activity counts as late until a copy of it turns up that landed in time.
+    """
     table = Table(records.sparkSession, location, HOURLY_ACTIVITY)
-    return start(activities(records), partial(_recount, table, count_activities), checkpoint, every)
+    things = activities(records).selectExpr(
+        "hour_start",
+        "visitor_key",
+        """stack(3, 'activity', active_at, 'visitor', NULL, if(late, NULL, 'in_time'), active_at)
+           AS (kind, active_at)""",
+    )
+    gains = {
+        "activities": _new("activity"),
+        "visitors": _new("visitor"),
+        "late_activities": _new("activity") - _new("in_time"),
+    }
+    return _count_first_sightings(things, gains, table, checkpoint, every)
 
 
 def maintain_poll_health(
@@ -111,37 +93,53 @@ def maintain_poll_health(
 ) -> StreamingJob:
     """Keep the table `poll_health` current from streams of media responses and visitor pages."""
     table = Table(responses.sparkSession, location, POLL_HEALTH)
-    stream = union_all([responses, pages.withColumn("feed", F.lit(VISITORS))])
+    things = requests(union_all([responses, pages.withColumn("feed", F.lit(VISITORS))])).selectExpr(
+        *table.spec.key,
+        "account_id",
+        """stack(2, coalesce(failure, 'answered'), run_at, media_id, page,
+                    if(failure IS NULL, NULL, 'account'), NULL, NULL, NULL)
+           AS (kind, run_at, media_id, page)""",
+    )
+    gains = {
+        "requests": _new("answered", *_FAILURES),
+        **{kind: _new(kind) for kind in _FAILURES},
+        "failing_accounts": _new("account"),
+    }
+    return _count_first_sightings(things, gains, table, checkpoint, every)
 
-    def recount(batch: DataFrame) -> None:
-        _recount(table, count_requests, requests(batch))
 
-    return start(stream, recount, checkpoint, every)
+def _new(*kinds: str) -> Column:
+    return F.count_if(F.col("kind").isin(*kinds))
 
 
-def _recount(table: Table, count: Callable[[DataFrame], DataFrame], events: DataFrame) -> None:
-    """Append a batch to the table's ledger and upsert fresh counts for the batch's hours.
+def _count_first_sightings(
+    things: DataFrame, gains: Mapping[str, Column], table: Table, checkpoint: str, every: str | None
+) -> StreamingJob:
+    """Add to a table's counts the `gains` from the rows of `things` that no earlier batch had.
 
-    The counts ignore copies, so it does no harm if a crash has a batch appended twice. The ledger
-    has a folder per week, whose files are sorted by hour: a recount opens only the weeks that it
-    needs and skips the row groups of other hours.
+    A batch has one clock, which stays the same when it is repeated after a crash. Rows carry it
+    as `counted_at`, so no batch is added twice.
     """
-    ledger = f"{table.path}_events"
-    seconds = F.unix_seconds("hour_start")
-    arrived = materialize(events.distinct(), "events").withColumn("week", F.floor(seconds / _WEEK))
-    in_order = arrived.hint("rebalance", "week").sortWithinPartitions("week", "hour_start")
-    in_order.write.mode("append").partitionBy("week").parquet(ledger)
-    hours = [hour for (hour,) in arrived.select(seconds).distinct().collect()]
-    if hours:
-        folders = {f"{ledger}/week={hour // _WEEK}" for hour in hours}
-        known = table.spark.read.schema(events.schema).parquet(*folders)
-        table.upsert(count(known.where(_covering(hours))))
-
-
-def _covering(hours: list[int]) -> Column:
-    """A few ranges of `hour_start` that hold all the hours and leave out the widest gaps."""
-    hours = sorted(hours)
-    gaps = sorted(pairwise(hours), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
-    bounds = sorted([hours[0], *chain(*gaps), hours[-1]])
-    times = [F.timestamp_seconds(F.lit(bound)) for bound in bounds]
-    return reduce(operator.or_, map(F.col("hour_start").between, times[::2], times[1::2]))
+    key = list(table.spec.key)
+    sightings = (
+        things.where("kind IS NOT NULL")
+        .withColumn("clock", F.current_timestamp())
+        .groupBy(*things.columns)
+        .agg(F.min("clock").alias("first_seen"))
+        .select(*key, "kind", "first_seen", F.current_timestamp().alias("counted_at"))
+    )
+
+    def add(batch: DataFrame) -> None:
+        claim(table, checkpoint)
+        new = batch.where("first_seen = counted_at").groupBy(*key, "counted_at")
+        gained = materialize(new.agg(*(gain.alias(name) for name, gain in gains.items())), "gains")
+        stored = table.read(missing_ok=True).alias("stored")
+        totals = [(gained[name] + F.zeroifnull(f"stored.{name}")).alias(name) for name in gains]
+        table.upsert(
+            gained.join(stored, key, "left")
+            .where(~gained.counted_at.eqNullSafe(F.col("stored.counted_at")))
+            .select(*key, *totals, gained.counted_at)
+        )
+
+    claim(table, checkpoint)
+    return start(sightings, add, checkpoint, every)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from viewlake.sources.filesystem import create_marker, exists, full_uri
+from viewlake.sources.tables import Table
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -54,3 +58,17 @@ def start(
         .start()
     )
     return StreamingJob((query,))
+
+
+def claim(table: Table, checkpoint: str) -> None:
+    """Mark a table as built by the stream with this checkpoint, or raise if another job built it.
+
+    A stream whose rows follow from its own state alone would undo what others have stored.
+    """
+    spark = table.spark
+    stream = hashlib.sha256(full_uri(spark, checkpoint).encode()).hexdigest()
+    claimed = exists(spark, marker := f"{table.path}/_stream-{stream}")
+    if table.exists() and not (claimed and exists(spark, checkpoint)):
+        raise ValueError(f"{table.path} was not built by the stream at {checkpoint}")
+    if not claimed:
+        create_marker(spark, marker)
