@@ -76,6 +76,11 @@ def test_clusters_are_settled_and_beat_grading_by_retention(curves):
     assert (distances**2).sum() <= baseline + 1e-9
 
 
+def test_clusters_that_have_not_settled_are_an_error(curves):
+    with pytest.raises(RuntimeError, match="still moved"):
+        shapes.shape_clusters(curves, max_passes=1)
+
+
 def test_decay_fit_recovers_a_planted_rate(spark):
     halving = [1024, 512, None, 128, 0, 32]
     fits = rows(shapes.decay_fit(curves_of(spark, [halving, [7, 7, 7], [9, 3], None])))

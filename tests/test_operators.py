@@ -118,8 +118,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows(connected_components(table, "a", "b")) == sorted(expected)
 
 
-@pytest.mark.parametrize("size", [0, 1, 4, 6000])
-def test_nearest_neighbours_are_exact(spark, size):
+@pytest.mark.parametrize(("size", "slice_size"), [(0, 9), (1, 9), (4, 9), (6000, 9000), (900, 40)])
+def test_nearest_neighbours_are_exact(spark, size, slice_size):
     draw = np.random.default_rng(7)
     points = draw.random((size, 6)) ** draw.integers(1, 9, (size, 1))
     # Half of the points lie on a coarse grid, where distances tie; one lies far from all others.
@@ -128,7 +128,7 @@ def test_nearest_neighbours_are_exact(spark, size):
     table = frame(spark, "id bigint, point array<double>", enumerate(points.tolist()))
 
     found = [[] for _ in points]
-    for own, other, distance in nearest_neighbours(table, 5).collect():
+    for own, other, distance in nearest_neighbours(table, 5, slice_size).collect():
         assert distance == pytest.approx(np.linalg.norm(points[own] - points[other]))
         found[own].append((distance, other))
     for point, neighbours in zip(points, found):

@@ -92,7 +92,8 @@ def shape_clusters(
 
     It starts from equal groups of weak to strong overall retention, so the result is repeatable
     and never worse than that simple grading; MLlib's KMeans takes no starting point. It stops
-    when at most `tolerance` of the media would still move. Each pass is one aggregation.
+    when at most `tolerance` of the media would still move, and raises RuntimeError if that takes
+    over `max_passes`. Each pass is one aggregation.
     """
     shapes = materialize(curve_shapes(curves), "shapes")
     level = F.aggregate("shape", F.lit(0.0), lambda sum_, retention: sum_ + retention)
@@ -112,6 +113,8 @@ def shape_clusters(
         centres, means = [means[g.cluster] for g in groups], [g.mean for g in groups]
         if len(groups) < clusters and (stray := _farthest_shape(shapes, means)):
             centres, means = None, [*means, stray]
+    else:
+        raise RuntimeError(f"the shape clusters still moved after {max_passes} passes")
     return shapes.withColumn("cluster", _nearest_centre(centres or means)).withColumn(
         "distance", F.sqrt(F.get(_squared_distances(means), "cluster"))
     )

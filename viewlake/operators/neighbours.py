@@ -2,6 +2,7 @@
 
 Space is cut into cells of about equal population. Each point is first searched in its own cell,
 which bounds how far away its neighbours can be, and then only in the cells within that distance.
+A crowded cell, and the crowd of points that visit a cell, are cut into slices that fit a task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.latest import top_per_key
@@ -28,6 +29,7 @@ _SAMPLE_PER_CELL = 32
 # Inside a task, a cell is cut further into boxes, which are compared a block at a time.
 _POINTS_PER_BOX = 256
 _QUERIES_PER_BLOCK = 1024
+_PLACE = ["cell", "slice"]
 
 
 class Boxes:
@@ -67,38 +69,68 @@ class Boxes:
                     pending.append((side, rows[reached], side_gaps[reached]))
 
 
-def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, slice_size: int = 4 * _POINTS_PER_CELL
+) -> DataFrame:
     """For each `id` and `point`, its `count` nearest others as `neighbour` and `distance`.
 
     Points are arrays of doubles of one length and must be distinct, as no cut separates copies.
+    A task holds about `slice_size` points of a cell at most, and as many that search among them.
     """
     points = materialize(points.select("id", "point"), "points")
     cells = _cut_into_cells(points)
     id_type = points.schema["id"].dataType.simpleString()
-    query = f"id {id_type}, point array<double>, radius double, cell bigint"
+    query = f"id {id_type}, point array<double>, radius double, cell bigint, slice bigint"
     answer = f"{query}, neighbour array<{id_type}>, distance array<double>"
 
     def send_to_cells(queries: DataFrame) -> DataFrame:
-        return queries.mapInArrow(lambda batches: _route(cells, batches), query)
+        routed = f"{queries.schema.toDDL()}, cell bigint"
+        return queries.mapInArrow(lambda batches: _route(cells, batches), routed)
 
+    def parts(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        counted = rows.groupBy(*key).agg(F.ceil(F.count("*") / slice_size).alias(name))
+        return materialize(counted, name)
+
+    def search(queries: pa.Table, cell: pa.Table) -> pa.Table:
+        return _search_cell(queries.select(["id", "point", "radius", *_PLACE]), cell, count)
+
+    homes = send_to_cells(points.withColumn("radius", F.lit(0.0)))
+    slices = parts(homes, ["cell"], "slices")
     at_home = materialize(
-        send_to_cells(points.selectExpr("id", "point", "0D AS radius", "-1L AS cell"))
-        .withColumn("radius", F.lit(math.inf))
-        .groupBy("cell")
-        .applyInArrow(lambda cell: _search_cell(cell, cell, count), answer),
+        homes.join(slices, "cell")
+        .withColumns({"slice": _one_of("slices"), "radius": F.lit(math.inf)})
+        .groupBy(*_PLACE)
+        .applyInArrow(lambda cell: search(cell, cell), answer),
         "neighbours",
     )
     radius = F.coalesce(F.get("distance", count - 1), F.lit(math.inf)).alias("radius")
+    visitors = (
+        send_to_cells(at_home.select("id", "point", radius, F.struct(*_PLACE).alias("home")))
+        .join(slices, "cell")
+        .withColumn("slice", _each_of("slices"))
+        .where(F.struct(*_PLACE) != F.col("home"))
+    )
+    turns = parts(visitors, _PLACE, "turns")
+    hosts = at_home.select("id", "point", *_PLACE).join(turns, _PLACE)
     abroad = (
-        send_to_cells(at_home.select("id", "point", radius, "cell"))
-        .groupBy("cell")
-        .cogroup(at_home.select("id", "point", "cell").groupBy("cell"))
-        .applyInArrow(lambda visitors, cell: _search_cell(visitors, cell, count), answer)
+        visitors.join(turns, _PLACE)
+        .select("id", "point", "radius", *_PLACE, _one_of("turns").alias("turn"))
+        .groupBy(*_PLACE, "turn")
+        .cogroup(hosts.withColumn("turn", _each_of("turns")).groupBy(*_PLACE, "turn"))
+        .applyInArrow(search, answer)
     )
     found = at_home.union(abroad).select("id", F.inline(F.arrays_zip("neighbour", "distance")))
     return top_per_key(found, ["id"], ["distance", "neighbour"], count).drop("rank")
 
 
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), parts)
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
 def _cut_into_cells(points: DataFrame) -> Boxes:
     """Place the cuts by a sample. It only balances the cells; the result doesn't depend on it."""
     size = points.count()
@@ -117,14 +149,12 @@ def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _route(cells: Boxes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each query to the cells within its radius, except the one it has been to."""
+    """Copy each query to the cells within its radius."""
     for batch in filter(len, batches):
         reached = list(cells.within(_coordinates(batch), batch["radius"].to_numpy()))
         rows = np.concatenate([rows for _, rows in reached])
         targets = np.concatenate([np.full(len(rows), cell) for cell, rows in reached])
-        new = targets != batch["cell"].to_numpy()[rows]
-        copies = batch.drop_columns("cell").take(rows[new])
-        yield copies.append_column("cell", pa.array(targets[new]))
+        yield batch.take(rows).append_column("cell", pa.array(targets))
 
 
 def _search_cell(queries: pa.Table, cell: pa.Table, count: int) -> pa.Table:
