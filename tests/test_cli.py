@@ -48,7 +48,19 @@ def test_live_polling_needs_a_token(spark, tmp_path, monkeypatch):
         cli.main(["ingest", *where, "--api-url", "https://stats.invalid"])
 
 
-def test_strict_ingestion_fails_only_for_accounts_that_have_not_recovered(spark, tmp_path):
+def test_a_query_counts_recency_from_the_given_clock(spark, tmp_path):
+    data = write_tables(tmp_path, {"visitor_records": [{"last_active_at": "2030-01-01T00:00:00Z"}]})
+    output = str(tmp_path / "output")
+    cli.main(["query", "top_visitors", "--data", data, "--now", "2030-01-04", "--output", output])
+    assert spark.read.parquet(output).first().recency_days == 3
+
+
+@pytest.mark.parametrize(
+    ("command", "layers"), [("ingest", ["bronze"]), ("workflow", ["bronze", "silver", "gold"])]
+)
+def test_strict_runs_fail_only_for_accounts_that_have_not_recovered(
+    spark, tmp_path, command, layers
+):
     statuses = {(1, 1): 500, (1, 2): 200, (2, 1): 200, (2, 2): 500}
     pages = [
         (account, at(f"2025-11-0{day}"), 1, status, "[]")
@@ -56,4 +68,4 @@ def test_strict_ingestion_fails_only_for_accounts_that_have_not_recovered(spark,
     ]
     data = write_tables(tmp_path, {"visitor_pages": pages})
     with pytest.raises(SystemExit, match="of 1 account"):
-        cli.main(["ingest", "--data", data, "--bronze", str(tmp_path / "bronze"), "--strict"])
+        cli.main([command, "--data", data, "--strict", *(f"--{n}={tmp_path / n}" for n in layers)])

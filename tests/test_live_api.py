@@ -8,8 +8,10 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from tests.helpers import at, files_below, frame, rows
+from tests.odd_data import write_tables
 from viewlake.ingestion.fetch import fetch_media_responses
 from viewlake.ingestion.job import ingest
+from viewlake.plans.ingestion import poll_live_api
 from viewlake.sources import http
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.http import ApiClient
@@ -104,3 +106,29 @@ def test_fetched_responses_are_stored_and_failures_reported(tmp_path, live_sourc
         assert rows(fetched.where("NOT ok"), "media_id", "status") == [("down", 503)] * 2
     assert len(files_below(calls)) == fetched.count() == 6
     assert "/stats/medias/down.json" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("variables", "problem"),
+    [({"": "a"}, "share a token"), ({"_1": "a", "_2": "a"}, "share"), ({"_1": "a"}, "2 has no")],
+)
+def test_no_visitor_feed_can_land_under_two_accounts(spark, tmp_path, variables, problem):
+    environment = {http.TOKEN_VARIABLE + suffix: token for suffix, token in variables.items()}
+    tracked = frame(spark, "tracked_media", [("a", 1), ("b", 2)])
+    with pytest.raises(ValueError, match=problem):
+        LiveSource(ApiClient.from_environment(URL, environment), tracked, str(tmp_path))
+
+
+def test_polling_uses_the_callers_client_and_is_a_dry_run_without(spark, tmp_path, monkeypatch):
+    def transport(url, token, timeout):
+        return 200, json.dumps([{"visitor_key": token}] if "page=" in url else {})
+
+    data = write_tables(tmp_path, {"tracked_media": [("a", 1), ("b", 2)]})
+    polled = poll_live_api(spark, data, ApiClient(URL, {1: "one", 2: "two"}, transport=transport))
+    assert rows(polled, "ok", "sent") == [(True, True)] * 6
+    assert rows(polled.where("page = 1"), "account_id", "body") == [
+        (1, '[{"visitor_key": "one"}]'),
+        (2, '[{"visitor_key": "two"}]'),
+    ]
+    monkeypatch.delenv(http.URL_VARIABLE, raising=False)
+    assert rows(poll_live_api(spark, data), "status", "sent") == [(None, False)] * 6

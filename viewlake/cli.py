@@ -3,34 +3,43 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.analytics import audience, media
+from viewlake.functions.times import run_clock
+from viewlake.ingestion.gate import failed_requests
 from viewlake.ingestion.job import adopt_state, failing_accounts, ingest
+from viewlake.ingestion.resync import resync_visitors
 from viewlake.layers import workflow
+from viewlake.layers.archive import archive_files
+from viewlake.layers.erasure import erase_visitors
 from viewlake.layers.export import export_bronze
-from viewlake.layers.gold import read_audience, silver_to_gold
+from viewlake.layers.gold import lake_tables, read_audience, silver_to_gold
+from viewlake.layers.publish import publish_tables
 from viewlake.layers.silver import bronze_to_silver
 from viewlake.plans.catalog import QUERIES
+from viewlake.quality.lake import inspect_lake
 from viewlake.quality.tables import validate_tables
+from viewlake.quality.versions import diff_versions
 from viewlake.reporting import logger
-from viewlake.schemas import FACT_MEDIA_PERFORMANCE, GOLD_TABLES, SILVER_TABLES
+from viewlake.schemas import FACT_MEDIA_PERFORMANCE
 from viewlake.session import get_session
 from viewlake.sources.bronze import Bronze
-from viewlake.sources.http import ApiClient
+from viewlake.sources.http import TOKEN_VARIABLE, ApiClient
 from viewlake.sources.inputs import read_input, stream_input
 from viewlake.sources.responses import LiveSource, RecordedSource, ResponseSource
 from viewlake.sources.tables import Table
 from viewlake.streaming import changes, current, hourly
 
-TOKEN_VARIABLE = "VIEWLAKE_API_TOKEN"
+_NAMED_FAILURES = 20
 
 MEDIA_REPORTS = {
     "media": lambda performance: performance,
@@ -69,7 +78,17 @@ _ARGUMENTS = {
     "--to": {"required": True, "help": "location to write to"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--archive": {"action": "append", "default": [], "help": "an older bronze location to read"},
-    "--api-url": {"help": f"poll this API, with the token in ${TOKEN_VARIABLE}"},
+    "--api-url": {"help": f"poll this API, with tokens in ${TOKEN_VARIABLE}_<account>"},
+    "--connections": {"type": int, "help": "most requests in flight (default: 4 per core)"},
+    "--gate": {"action": "store_true", "help": "hold back failed runs' files, and fail if any"},
+    "--target": {"help": "location to publish to (default: the tables' own folders)"},
+    "--before": {"type": datetime.fromisoformat, "required": True, "help": "archive older files"},
+    "--keys": {"required": True, "help": "Parquet table with a column visitor_key"},
+    "--new-silver": {"required": True, "help": "silver location of the new version"},
+    "--new-gold": {"required": True, "help": "gold location of the new version"},
+    "--details": {"help": "write the lists and previews here, instead of showing them"},
+    "--start": {"type": date.fromisoformat, "help": "first day of a query's period"},
+    "--cutoff": {"type": date.fromisoformat, "help": "day from which a model predicts"},
     "--strict": {"action": "store_true", "help": "fail if any account's latest run has failed"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock (default: the present)"},
@@ -80,11 +99,19 @@ _ARGUMENTS = {
 def _source(spark: SparkSession, args: Namespace) -> ResponseSource:
     if not args.api_url:
         return RecordedSource.from_folder(spark, args.data)
-    if TOKEN_VARIABLE not in os.environ:
-        raise SystemExit(f"--api-url needs a token in ${TOKEN_VARIABLE}")
-    client = ApiClient(args.api_url, os.environ[TOKEN_VARIABLE])
-    tracked = read_input(spark, args.data, "tracked_media")
-    return LiveSource(client, tracked, f"{args.bronze}/state/responses", args.now)
+    try:
+        client = ApiClient.from_environment(args.api_url, os.environ)
+        tracked = read_input(spark, args.data, "tracked_media")
+        responses = Bronze(spark, args.bronze).responses
+        return LiveSource(client, tracked, responses, args.now, args.connections)
+    except (LookupError, ValueError) as error:
+        raise SystemExit(str(error)) from error
+
+
+def _fail_if_strict(spark: SparkSession, args: Namespace) -> None:
+    log = Bronze(spark, args.bronze).runs
+    if args.strict and (failing := failing_accounts(log.read()).count()):
+        raise SystemExit(f"the latest run of {failing} account(s) failed")
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -96,8 +123,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land what is new in recorded or live responses."""
     log = ingest(_source(spark, args), Bronze(spark, args.bronze))
-    if args.strict and (failing := failing_accounts(log).count()):
-        raise SystemExit(f"the latest run of {failing} account(s) failed")
+    _fail_if_strict(spark, args)
     return log.sort("run_at", ascending=False)
 
 
@@ -118,13 +144,66 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Merge what has landed since the last update into silver and gold."""
-    workflow.update_tables(Bronze(spark, args.bronze), args.silver, args.gold, args.now)
+    bronze = Bronze(spark, args.bronze)
+    workflow.update_tables(bronze, args.silver, args.gold, args.now, args.archive)
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, then merge only what is new into silver and gold."""
+    source, bronze = _source(spark, args), Bronze(spark, args.bronze)
+    workflow.ingest_and_update(source, bronze, args.silver, args.gold, args.now, args.archive)
+    _fail_if_strict(spark, args)
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Ingest, rebuild silver and rebuild gold."""
     source, bronze = _source(spark, args), Bronze(spark, args.bronze)
-    workflow.api_to_gold(source, bronze, args.silver, args.gold, args.now, args.archive)
+    run = workflow.gated_api_to_gold if args.gate else workflow.api_to_gold
+    run(source, bronze, args.silver, args.gold, args.now, args.archive)
+    if args.gate:
+        failures = failed_requests(source, bronze).selectExpr("to_json(struct(*))")
+        if lines := "".join(f"\n  {text}" for (text,) in failures.head(_NAMED_FAILURES)):
+            raise SystemExit(f"runs failed, all listed at {args.gold}/run_log, at requests:{lines}")
+    _fail_if_strict(spark, args)
+
+
+def _resync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pull whole visitor feeds and land the records that bronze lacks or has stale."""
+    return resync_visitors(_source(spark, args), Bronze(spark, args.bronze))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the five tables, merged changes included, as plain Parquet."""
+    publish_tables(spark, args.silver, args.gold, args.target)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pack old bronze files that silver no longer needs into an archive."""
+    return archive_files(spark, args.bronze, args.to, args.before)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase listed visitors from bronze, its archives, silver and gold."""
+    keys = spark.read.parquet(args.keys)
+    return erase_visitors(spark, [*args.archive, args.bronze], args.silver, args.gold, keys)
+
+
+def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows in which two versions of the five tables differ."""
+    old = lake_tables(spark, args.silver, args.gold)
+    return diff_versions(old, lake_tables(spark, args.new_silver, args.new_gold))
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check loose and landed bronze files, and profile and preview the five tables."""
+    report = inspect_lake(spark, [*args.archive, args.bronze], args.silver, args.gold)
+    for name, rows in report.details().items():
+        if args.details:
+            rows.write.parquet(f"{args.details}/{name}")
+        else:
+            print(name)
+            rows.show(100, truncate=60)
+    return report.summary
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -134,9 +213,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile the five stored tables and list their files."""
-    tables = [Table(spark, args.silver, spec) for spec in SILVER_TABLES.values()]
-    tables += [Table(spark, args.gold, spec) for spec in GOLD_TABLES]
-    return validate_tables(tables, args.to)
+    return validate_tables(lake_tables(spark, args.silver, args.gold), args.to)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -155,22 +232,35 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    return QUERIES[args.query](spark, args.data)
+    query = QUERIES[args.query]
+    today = args.now and run_clock(args.now).date()
+    given = {**vars(args), "as_of": today, "end": today}
+    accepted = inspect.signature(query).parameters
+    return query(spark, args.data, **{name: given[name] for name in accepted if given.get(name)})
 
 
+_LAKE = "--bronze --archive --silver --gold"
+_SOURCE = "--data --api-url --connections --now"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "adopt": (_adopt, "--data --bronze"),
-    "ingest": (_ingest, "--data --bronze --api-url --strict --now --output"),
+    "ingest": (_ingest, f"{_SOURCE} --bronze --strict --output"),
+    "resync": (_resync, f"{_SOURCE} --bronze --output"),
     "silver": (_silver, "--bronze --archive --silver --now --output"),
     "gold": (_gold, "--silver --gold --now --output"),
-    "refresh": (_refresh, "--bronze --archive --silver --gold --now"),
-    "update": (_update, "--bronze --silver --gold --now"),
-    "workflow": (_workflow, "--data --bronze --archive --silver --gold --api-url --now"),
+    "refresh": (_refresh, f"{_LAKE} --now"),
+    "update": (_update, f"{_LAKE} --now"),
+    "daily": (_daily, f"{_SOURCE} {_LAKE} --strict"),
+    "workflow": (_workflow, f"{_SOURCE} {_LAKE} --strict --gate"),
+    "publish": (_publish, "--silver --gold --target"),
+    "archive": (_archive, "--bronze --to --before --output"),
+    "erase": (_erase, f"{_LAKE} --keys --output"),
+    "diff": (_diff, "--silver --gold --new-silver --new-gold --output"),
+    "inspect": (_inspect, f"{_LAKE} --details --output"),
     "export": (_export, "--bronze --archive --to"),
     "validate": (_validate, "--silver --gold --to --output"),
     "report": (_report, "report --gold --now --output"),
     "stream": (_stream, "job --data --to --checkpoint --every"),
-    "query": (_query, "query --data --output"),
+    "query": (_query, "query --data --now --start --cutoff --output"),
 }
 
 

@@ -3,21 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.functions.times import run_clock
+from viewlake.ingestion import gate
 from viewlake.ingestion.job import ingest
-from viewlake.layers.gold import silver_to_gold
-from viewlake.layers.merge import merge_audience_insights, merge_media_performance
-from viewlake.layers.silver import bronze_to_silver
-from viewlake.schemas import FEEDS
+from viewlake.layers.gold import audience_insights, silver_to_gold
+from viewlake.layers.merge import merge_audience_insights, merge_files, merge_media_performance
+from viewlake.layers.silver import bronze_to_silver, origins_table, rebuild_table, silver_table
+from viewlake.schemas import FACT_AUDIENCE_INSIGHTS, FACT_MEDIA_PERFORMANCE, FEEDS, VISITORS
 from viewlake.session import in_parallel
-from viewlake.sources.bronze import Bronze, with_account_folder
+from viewlake.sources.bronze import Bronze, read_bronze, with_account_folder
 from viewlake.sources.filesystem import create_marker, list_names
 from viewlake.sources.responses import ResponseSource
+from viewlake.sources.tables import Table
+
+
+class _Progress(NamedTuple):
+    """The last bronze load that gold covers, and the day from which its recency is counted."""
+
+    step: int = 0
+    load: int = 0
+    day: date = date.min
+
+    @classmethod
+    def of(cls, spark: SparkSession, gold: str) -> _Progress:
+        notes = (name.split("_") for name in list_names(spark, f"{gold}/_progress"))
+        noted = (cls(int(step), int(load), date.fromisoformat(day)) for step, load, day in notes)
+        return max(noted, default=cls())
+
+
+def _note_progress(spark: SparkSession, gold: str, load: int, day: date) -> None:
+    last = _Progress.of(spark, gold)
+    if (last.load, last.day) != (load, day):
+        create_marker(spark, f"{gold}/_progress/{last.step + 1}_{load}_{day}")
 
 
 def refresh_tables(
@@ -26,31 +48,70 @@ def refresh_tables(
     silver: str,
     gold: str,
     now: datetime | None = None,
+    released_only: bool = False,
 ) -> None:
-    """Rebuild the three silver tables from bronze, then both gold tables, on one clock."""
+    """Rebuild the three silver tables from bronze, then both gold tables, on one clock.
+
+    Of several bronze locations, the last is the one that `update_tables` goes on from.
+    """
     now = run_clock(now)
-    bronze_to_silver(spark, bronze, silver, now)
+    live = Bronze(spark, bronze if isinstance(bronze, str) else bronze[-1])
+    # Held files may lie in any load, so an update must then look at all of them.
+    covered = 0 if released_only else max(live.log.finished(), default=0)
+    bronze_to_silver(spark, bronze, silver, now, released_only)
     silver_to_gold(spark, silver, gold, now)
+    _note_progress(spark, gold, covered, now.date())
+
+
+def update_tables(
+    bronze: Bronze,
+    silver: str,
+    gold: str,
+    now: datetime | None = None,
+    archives: Sequence[str] = (),
+) -> None:
+    """Merge into silver and gold only the loads of `bronze` that they don't cover yet.
+
+    The tables end as after `refresh_tables`, but for `ingested_at`. On a new day the gold audience
+    is rewritten, as everyone's recency moves; with no new data or day, no table is written.
+    Progress is noted last, and merges can be repeated, so after a stop just call it again.
+    """
+    spark, now = bronze.spark, run_clock(now)
+    progress, latest = _Progress.of(spark, gold), max(bronze.log.finished(), default=0)
+    media, curves, visitors = (with_account_folder(bronze.landed(f, progress.load)) for f in FEEDS)
+
+    def update_media() -> None:
+        if not (media.isEmpty() and curves.isEmpty()):
+            merge_media_performance(media, curves, silver, gold)
+
+    def update_audience() -> None:
+        has_news = not visitors.isEmpty()
+        if has_news and _replaces_a_source(visitors, silver):
+            # Until gold is rewritten, a restart must not take its audience for current.
+            _note_progress(spark, gold, progress.load, date.min)
+            files = read_bronze(spark, [*archives, bronze.root], VISITORS)
+            rebuild_table(files, VISITORS, silver, now)
+        elif progress.day == now.date():
+            if has_news:
+                merge_audience_insights(visitors, silver, gold, now)
+            return
+        elif has_news:
+            merge_files(visitors, VISITORS, silver, now)
+        current = silver_table(spark, silver, VISITORS).read(missing_ok=True)
+        Table(spark, gold, FACT_AUDIENCE_INSIGHTS).replace(audience_insights(current, now.date()))
+
+    in_parallel(spark, update_media, update_audience)
+    _note_progress(spark, gold, latest, now.date())
 
 
-def update_tables(bronze: Bronze, silver: str, gold: str, now: datetime | None = None) -> None:
-    """Merge into silver and gold only what has landed in `bronze` since the last update.
+def _replaces_a_source(visitor_files: DataFrame, silver: str) -> bool:
+    """Whether a new file takes the path of one that stored visitors came from.
 
-    It is the cheap daily alternative to `refresh_tables`. Progress is noted last, and merges can
-    be repeated, so after a stop it is enough to call it again.
+    Their records then vanish, and only the whole history can tell which ones take over.
     """
-    progress = f"{gold}/_merged_loads"
-    merged = max(map(int, list_names(bronze.spark, progress)), default=0)
-    latest = max(bronze.log.finished(), default=0)
-    if latest <= merged:
-        return
-    media, curves, visitors = (with_account_folder(bronze.landed(feed, merged)) for feed in FEEDS)
-    in_parallel(
-        bronze.spark,
-        partial(merge_media_performance, media, curves, silver, gold),
-        partial(merge_audience_insights, visitors, silver, gold, now),
-    )
-    create_marker(bronze.spark, f"{progress}/{latest:06d}")
+    origins = origins_table(visitor_files.sparkSession, silver, VISITORS).read(missing_ok=True)
+    paths = visitor_files.where("first_record = 0").select("file_path")
+    return not origins.join(paths, "file_path", "left_semi").isEmpty()
 
 
 def api_to_gold(
@@ -67,3 +128,36 @@ def api_to_gold(
     """
     ingest(source, bronze)
     refresh_tables(bronze.spark, [*archives, bronze.root], silver, gold, now)
+
+
+def ingest_and_update(
+    source: ResponseSource,
+    bronze: Bronze,
+    silver: str,
+    gold: str,
+    now: datetime | None = None,
+    archives: Sequence[str] = (),
+) -> None:
+    """The daily job: as `api_to_gold`, but merging only what is new."""
+    ingest(source, bronze)
+    update_tables(bronze, silver, gold, now, archives)
+
+
+def gated_api_to_gold(
+    source: ResponseSource,
+    bronze: Bronze,
+    silver: str,
+    gold: str,
+    now: datetime | None = None,
+    archives: Sequence[str] = (),
+) -> DataFrame:
+    """As `api_to_gold`, but what a failed run landed waits for its account's next good run.
+
+    Stores and returns the log of `gate.release_log`, as `run_log` beside the gold tables.
+    """
+    ingest(source, bronze)
+    gate.record_failed_requests(source, bronze)
+    refresh_tables(bronze.spark, [*archives, bronze.root], silver, gold, now, released_only=True)
+    log = Table(bronze.spark, gold, gate.RELEASE_LOG)
+    log.replace(gate.release_log(bronze, Table(bronze.spark, gold, FACT_MEDIA_PERFORMANCE).read()))
+    return log.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import decode
 from viewlake.ingestion import changes, fetch, paging
-from viewlake.ingestion.job import adopt_state, ingest
 from viewlake.layers import raw, workflow
 from viewlake.layers.export import export_bronze
-from viewlake.plans.common import RESPONSES_CLOCK
+from viewlake.plans.common import RESPONSES_CLOCK, ingested, new_bronze
+from viewlake.reporting import logger
 from viewlake.schemas import (
     CURVES,
     FACT_AUDIENCE_INSIGHTS,
@@ -25,38 +25,21 @@ from viewlake.schemas import (
     VISITORS,
 )
 from viewlake.session import work_folder
-from viewlake.sources.bronze import Bronze, read_bronze
+from viewlake.sources.bronze import read_bronze
+from viewlake.sources.http import URL_VARIABLE, ApiClient
 from viewlake.sources.inputs import read_input
-from viewlake.sources.responses import RecordedSource
+from viewlake.sources.responses import LiveSource, RecordedSource
 from viewlake.sources.tables import Table
 
 
-def _new_bronze(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Bronze:
-    """An empty bronze location that starts from the folder's saved state of the feeds."""
-    bronze = Bronze(spark, work_folder(spark, "bronze"))
-    payloads = cursors = None
-    if set(feeds) & set(SNAPSHOT_FEEDS):
-        payloads = read_input(spark, data_dir, "ingest_state").where(F.col("feed").isin(*feeds))
-    if VISITORS in feeds:
-        cursors = read_input(spark, data_dir, "visitor_cursors")
-    adopt_state(bronze, payloads, cursors)
-    return bronze
-
-
-def _ingested(spark: SparkSession, data_dir: str, *feeds: str) -> Bronze:
-    bronze = _new_bronze(spark, data_dir, feeds)
-    ingest(RecordedSource.from_folder(spark, data_dir), bronze, feeds)
-    return bronze
-
-
 def _landed_snapshots(spark: SparkSession, data_dir: str, feed: str, **facts: Column) -> DataFrame:
-    landed = _ingested(spark, data_dir, feed).landed(feed).withColumnRenamed("landed_at", "run_at")
+    landed = ingested(spark, data_dir, feed).landed(feed).withColumnRenamed("landed_at", "run_at")
     return landed.withColumns(facts).select("media_id", "run_at", "account_id", "file_path", *facts)
 
 
 def api_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all three feeds and return the outcome of each run and feed."""
-    return _ingested(spark, data_dir, *FEEDS).runs.read()
+    return ingested(spark, data_dir, *FEEDS).runs.read()
 
 
 def ingest_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +53,7 @@ def ingest_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the curve feed alone and list the snapshots that landed, with their lengths."""
     engagement = decode("content", "engagement double")["engagement"]
-    views = F.try_variant_get(F.try_parse_json("content"), "$.engagement_data", "array<variant>")
+    views = decode("content", "engagement_data array<string>")["engagement_data"]
     return _landed_snapshots(
         spark, data_dir, CURVES, engagement=engagement, points=F.array_size(views)
     )
@@ -78,18 +61,18 @@ def ingest_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the visitor feed alone and list the records that landed."""
-    records = paging.batch_records(_ingested(spark, data_dir, VISITORS).landed(VISITORS))
+    records = paging.batch_records(ingested(spark, data_dir, VISITORS).landed(VISITORS))
     return records.select(*RUN, "record_no", "visitor_key", "created_at", "file_path")
 
 
 def visitor_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the visitor feed and give each batch's size, first key and greatest creation time."""
-    return paging.batch_stats(_ingested(spark, data_dir, VISITORS).landed(VISITORS))
+    return paging.batch_stats(ingested(spark, data_dir, VISITORS).landed(VISITORS))
 
 
 def _exported(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     target = work_folder(spark, "export")
-    export_bronze(spark, _ingested(spark, data_dir, feed).root, target, [feed])
+    export_bronze(spark, ingested(spark, data_dir, feed).root, target, [feed])
     return read_bronze(spark, target, feed)
 
 
@@ -108,14 +91,14 @@ def sink_visitor_batch_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advance_visitor_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the visitor feed and return every account's cursor as it is saved afterwards."""
-    cursors = _ingested(spark, data_dir, VISITORS).cursors.read()
+    cursors = ingested(spark, data_dir, VISITORS).cursors.read()
     polled = read_input(spark, data_dir, "visitor_pages").select("account_id").distinct()
     return cursors.join(polled, "account_id", "full").fillna(0, ["batches"])
 
 
 def advance_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the media responses to the saved payloads and return the state as saved afterwards."""
-    state = _new_bronze(spark, data_dir, SNAPSHOT_FEEDS).payloads
+    state = new_bronze(spark, data_dir, SNAPSHOT_FEEDS).payloads
     changes.advance_snapshot_state(read_input(spark, data_dir, "media_responses"), state)
     readable = F.when(F.col("fingerprint").isNotNull(), F.col("payload"))
     engagement = decode(readable, "engagement double")["engagement"].alias("engagement")
@@ -139,11 +122,30 @@ def fetch_visitor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poll_live_api(
+    spark: SparkSession, data_dir: str, client: ApiClient | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Poll all feeds of the tracked media with the caller's client; a row per request.
+
+    Without a client, `$VIEWLAKE_API_URL` and the tokens in the environment are used. If no API is
+    named there, this is a dry run: it lists the first requests, with `sent` false and no answers.
+    """
+    tracked = read_input(spark, data_dir, "tracked_media")
+    if client is None and URL_VARIABLE in os.environ:
+        client = ApiClient.from_environment(os.environ[URL_VARIABLE], os.environ)
+    if client is None:
+        logger.warning("no API is named in $%s, so no request is sent", URL_VARIABLE)
+        source = RecordedSource.unanswered(tracked)
+    else:
+        source = LiveSource(client, tracked, work_folder(spark, "polls"), now)
+    return fetch.poll_all_feeds(source).withColumn("sent", F.lit(client is not None))
+
+
 def api_to_gold_workflow(
     spark: SparkSession, data_dir: str, now: datetime = RESPONSES_CLOCK
 ) -> DataFrame:
     """Ingest on top of the folder's bronze files, rebuild all tables and return the audience."""
-    bronze = _new_bronze(spark, data_dir, FEEDS)
+    bronze = new_bronze(spark, data_dir, FEEDS)
     silver, gold = work_folder(spark, "silver"), work_folder(spark, "gold")
     source = RecordedSource.from_folder(spark, data_dir)
     workflow.api_to_gold(source, bronze, silver, gold, now, archives=[data_dir])

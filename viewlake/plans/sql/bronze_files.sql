@@ -8,7 +8,7 @@ WITH every_file AS (
            '(?:^|/)' || feed || '_([^/]+)_(\d{8}_\d{6})\.json$' AS name_pattern
     FROM every_file
 )
-SELECT feed, file_path, landed_at, strlen(content) AS size_bytes, doc,
+SELECT feed, file_path, landed_at, content, strlen(content) AS size_bytes, doc,
        regexp_extract(file_path, name_pattern, 1) AS media_id,
        try_strptime(regexp_extract(file_path, name_pattern, 2), '%Y%m%d_%H%M%S') AS snapshot_ts,
        CASE WHEN feed <> 'visitors' AND snapshot_ts IS NULL THEN 'bad_name'

@@ -33,9 +33,14 @@ def table_files(tables: Sequence[Table]) -> DataFrame:
     )
 
 
+def profile_tables(tables: Sequence[Table]) -> DataFrame:
+    """The type, the table's size and the filled values of every column of each table."""
+    return union_all(_named(table, profile_table(table.read())) for table in tables)
+
+
 def validate_tables(tables: Sequence[Table], location: str) -> DataFrame:
     """Profile every column of the tables, and list their files in `table_files` at `location`."""
-    profiles = union_all(_named(table, profile_table(table.read())) for table in tables)
+    profiles = profile_tables(tables)
     listing = Table(profiles.sparkSession, location, TABLE_FILES)
     listing.replace(table_files(tables))
     logger.info("data files are listed at %s", listing.path)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -17,6 +18,8 @@ from viewlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 VISITORS_ENDPOINT = "/stats/visitors"
+URL_VARIABLE = "VIEWLAKE_API_URL"
+TOKEN_VARIABLE = "VIEWLAKE_API_TOKEN"
 
 # HTTP status and body; both are None if no answer came in time.
 Response = tuple[int | None, str | None]
@@ -43,20 +46,38 @@ def http_get(url: str, token: str, timeout: float) -> Response:
 class ApiClient:
     """Where the API is and how to call it.
 
-    `token` is one token, or a function that gives an account's token. It travels only inside
-    task closures: it is in no plan, log line or stored row.
+    `token` is the token of a single account, or a mapping or function from accounts to theirs.
+    Tokens travel only inside task closures: they are in no plan, log line or stored row.
     """
 
     base_url: str
-    token: str | Callable[[int], str] = field(repr=False)
+    token: str | Mapping[int, str] | Callable[[int], str] = field(repr=False)
     timeout: float = 30.0
     page_pause: float = 0.2
     transport: Transport = http_get
 
+    @classmethod
+    def from_environment(cls, base_url: str, environment: Mapping[str, str]) -> ApiClient:
+        """A client with the tokens `VIEWLAKE_API_TOKEN_<account>`, or `VIEWLAKE_API_TOKEN`."""
+        tokens = {
+            int(named[1]): token
+            for name, token in environment.items()
+            if (named := re.fullmatch(rf"{TOKEN_VARIABLE}_(\d+)", name))
+        }
+        if not tokens and TOKEN_VARIABLE not in environment:
+            raise LookupError(f"polling needs ${TOKEN_VARIABLE} or ${TOKEN_VARIABLE}_<account>")
+        return cls(base_url, tokens or environment[TOKEN_VARIABLE])
+
+    def token_of(self, account_id: int) -> str | None:
+        """An account's token, if there is one."""
+        if isinstance(self.token, Mapping):
+            return self.token.get(account_id)
+        return self.token(account_id) if callable(self.token) else self.token
+
     def get(self, account_id: int, endpoint: str, **query: int) -> Response:
         """Request an endpoint on behalf of an account."""
         url = self.base_url.rstrip("/") + quote(endpoint)
-        token = self.token(account_id) if callable(self.token) else self.token
+        token = self.token_of(account_id)
         return self.transport(f"{url}?{urlencode(query)}" if query else url, token, self.timeout)
 
     def visitor_pages(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -28,6 +32,9 @@ MEDIA_ENDPOINTS = {MEDIA: "/stats/medias/%s.json", CURVES: "/stats/medias/%s/eng
 POLLED_MEDIA = TableSpec("media_responses", MEDIA_RESPONSE, key=("feed", "media_id", "run_at"))
 POLLED_PAGES = TableSpec("visitor_pages", VISITOR_PAGE, key=(*RUN, "page"))
 
+_CONNECTIONS_PER_CORE = 4
+_RESPONSES_PER_BATCH = 128
+
 
 def media_requests(tracked: DataFrame) -> DataFrame:
     """The two requests of each tracked media: `media_id`, `account_id`, `feed` and `endpoint`."""
@@ -66,6 +73,13 @@ class RecordedSource:
             read_input(spark, data_dir, "visitor_pages"),
         )
 
+    @classmethod
+    def unanswered(cls, tracked: DataFrame) -> RecordedSource:
+        """The requests with which a run would begin, without a time or any answer."""
+        nothing = ["timestamp(NULL) AS run_at", "int(NULL) AS status", "string(NULL) AS body"]
+        first_pages = tracked.selectExpr("account_id", "1 AS page", *nothing).distinct()
+        return cls(media_requests(tracked).selectExpr("*", *nothing), first_pages)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """Answer from each account's latest run; a request that it lacks gets nulls."""
         latest = self.media.groupBy("account_id").agg(F.max("run_at").alias("run_at"))
@@ -86,6 +100,9 @@ class RecordedSource:
 class LiveSource:
     """One run against the live API, with at most `connections` requests in flight.
 
+    By default that number grows with the cluster. A token has one visitor feed, so every tracked
+    account needs a token of its own; otherwise ValueError is raised before any request is sent.
+
     Responses are stored under `location` as they are fetched, and a replay of the same `run_at`
     reads them from there. A retried task asks again, but only one attempt's answers are kept.
     """
@@ -96,20 +113,24 @@ class LiveSource:
         tracked: DataFrame,
         location: str,
         run_at: datetime | None = None,
-        connections: int = 8,
+        connections: int | None = None,
     ):
         self.client = client
         self.tracked = tracked
         self.run_at = run_clock(run_at).replace(microsecond=0)
         self.folder = f"{location}/{self.run_at:%Y%m%dT%H%M%SZ}"
-        self.connections = connections
+        cores = tracked.sparkSession.sparkContext.defaultParallelism
+        connections = connections or cores * _CONNECTIONS_PER_CORE
+        self.threads = math.ceil(connections / cores)
+        self.tasks = connections // self.threads
+        _check_tokens(client, tracked)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Send the requests from executors. They are spread by media, whoever owns it."""
         schema = f"{requests.schema.toDDL()}, status int, body string"
         return (
-            requests.repartition(self.connections, "media_id")
-            .mapInArrow(partial(_send_requests, self.client), schema)
+            requests.repartition(self.tasks, "media_id")
+            .mapInArrow(partial(_send_requests, self.client, self.threads), schema)
             .withColumn("run_at", F.lit(self.run_at))
         )
 
@@ -123,7 +144,7 @@ class LiveSource:
         if cursors is not None:
             saved = cursors.select("account_id", "latest_visitor_key")
             accounts = accounts.join(saved, "account_id", "left")
-        pages = accounts.repartition(self.connections).mapInArrow(
+        pages = accounts.repartition(self.tasks).mapInArrow(
             partial(_turn_pages, self.client, page_size),
             "account_id bigint, page int, status int, body string",
         )
@@ -136,26 +157,55 @@ class LiveSource:
         return table.read()
 
 
-def _with_response(request: pa.RecordBatch, status: int | None, body: str | None) -> pa.RecordBatch:
-    answered = request.append_column("status", pa.array([status], pa.int32()))
-    return answered.append_column("body", pa.array([body], pa.string()))
+def _check_tokens(client: ApiClient, tracked: DataFrame) -> None:
+    """Refuse accounts that have no token or share one. Only digests leave the tasks."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = map(client.token_of, batch["account_id"].to_pylist())
+            hashed = [sha256(token.encode()).digest() if token else None for token in tokens]
+            yield batch.append_column("digest", pa.array(hashed, pa.binary()))
+
+    faults = (
+        tracked.select("account_id")
+        .distinct()
+        .mapInArrow(digests, "account_id bigint, digest binary")
+        .groupBy("digest")
+        .agg(F.min("account_id").alias("first"), F.max("account_id").alias("last"))
+        .where("digest IS NULL OR first != last")
+    )
+    for digest, first, last in faults.head(1):
+        if digest is None:
+            raise ValueError(f"account {first} has no token")
+        raise ValueError(f"accounts {first} and {last} share a token, and so one visitor feed")
 
 
 def _send_requests(
-    client: ApiClient, batches: Iterator[pa.RecordBatch]
+    client: ApiClient, threads: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, request in enumerate(batch.to_pylist()):
-            status, body = client.get(request["account_id"], request["endpoint"])
-            yield _with_response(batch.slice(row, 1), status, body)
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            for start in range(0, len(batch), _RESPONSES_PER_BATCH):
+                requests = batch.slice(start, _RESPONSES_PER_BATCH)
+                targets = (requests[name].to_pylist() for name in ("account_id", "endpoint"))
+                statuses, bodies = zip(*pool.map(client.get, *targets))
+                answered = requests.append_column("status", pa.array(statuses, pa.int32()))
+                yield answered.append_column("body", pa.array(bodies, pa.string()))
 
 
 def _turn_pages(
     client: ApiClient, page_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    request_schema = pa.schema({"account_id": pa.int64(), "page": pa.int32()})
-    for account in (account for batch in batches for account in batch.to_pylist()):
-        account_id, cursor = account["account_id"], account.get("latest_visitor_key")
-        for page, status, body in client.visitor_pages(account_id, cursor, page_size):
-            request = pa.record_batch([[account_id], [page]], schema=request_schema)
-            yield _with_response(request, status, body)
+    schema = pa.schema(
+        {"account_id": pa.int64(), "page": pa.int32(), "status": pa.int32(), "body": pa.string()}
+    )
+    pages = (
+        (account["account_id"], *page)
+        for batch in batches
+        for account in batch.to_pylist()
+        for page in client.visitor_pages(
+            account["account_id"], account.get("latest_visitor_key"), page_size
+        )
+    )
+    while some := list(islice(pages, _RESPONSES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
