@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_of_each, run_bounds, to_lists
 from viewlake.llm.hash_filter import HashFilter
+from viewlake.llm.selection import split_by_ids
 from viewlake.llm.shingles import Similarity
 from viewlake.operators.components import connected_components
 from viewlake.session import materialize
@@ -48,12 +49,10 @@ def separate(rows: DataFrame, similarity: Similarity, seed: int) -> DataFrame:
     edges = rows.mapInArrow(sign, "signature long, doc_id long").select(
         "doc_id", F.min("doc_id").over(Window.partitionBy("signature")).alias("first")
     )
-    regions = (
-        connected_components(edges, "doc_id", "first")
-        .select(F.col("root").alias("region"), F.explode(F.array("node", "root")).alias("doc_id"))
-        .distinct()
+    regions = connected_components(edges, "doc_id", "first").select(
+        F.col("root").alias("region"), F.explode(F.array("node", "root")).alias("doc_id")
     )
-    members = rows.join(regions, "doc_id")
+    members = split_by_ids(rows, regions)[0].join(regions.distinct(), "doc_id")
     schema = "region long, doc_id long, shingles array<long>"
     return members.mapInArrow(with_sets, schema)
 
