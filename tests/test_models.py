@@ -76,7 +76,8 @@ def test_clusters_are_settled_and_beat_grading_by_retention(curves):
     assert (distances**2).sum() <= baseline + 1e-9
 
 
-def test_clusters_that_have_not_settled_are_an_error(curves):
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    curves = curves_of(spark, [[10, n] for n in range(9)])
     with pytest.raises(RuntimeError, match="still moved"):
         shapes.shape_clusters(curves, max_passes=1)
 
