@@ -70,6 +70,13 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_a_text_full_of_secrets_is_redacted_in_linear_time(spark):
+    lines = [f"🙂 token=v{number:07d};" for number in range(30_000)]
+    docs = frame(spark, OWNED, [(1, "\n".join(lines), "ann", "dump")])
+    expected = "\n".join(["🙂 token=<SECRET>;"] * len(lines))
+    assert rows(redact_secrets(docs, "repository", "owner"), "text") == [(expected,)]
+
+
 def test_query_matches_brute_force(spark, data_dir):
     expected = []
     for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):

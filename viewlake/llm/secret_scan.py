@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.functions.json_text import once
 from viewlake.llm.selection import split_by_ids
 from viewlake.llm.texts import whole_text
 from viewlake.session import materialize
@@ -125,30 +126,33 @@ def redact_secrets(
     secrets = find_secrets(docs, repository, owner, rules).where("verdict != 'example'")
     secrets = materialize(secrets, "secrets")
     touched, untouched = split_by_ids(docs, secrets)
-    scanned = _with_secrets(touched, "*", secrets).withColumn(
-        "spans", F.expr("array_sort(transform(secrets, s -> struct(s.value_start, s.end)))")
-    )
-    text = F.col("row")["text"]
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = span.value_start - done.end
-        more = F.concat(done.text, F.substr(text, done.end + 1, gap), F.lit(PLACEHOLDER))
-        return F.struct(
-            F.when(gap >= 0, more).otherwise(done.text).alias("text"),
-            F.greatest(done.end, span.end).alias("end"),
-        )
-
-    redacted = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        cover,
-        lambda done: F.concat(done.text, F.substr(text, done.end + 1)),
-    )
-    new_text = F.when(F.size("spans") > 0, redacted).otherwise(text)
+    scanned, redacted = _with_secrets(touched, "*", secrets), _redacted(whole_text("row.text"))
+    new_text = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("row.text"))
     rows = scanned.select(F.col("row").withField("text", new_text).alias("row"))
     return untouched.union(rows.select("row.*"))
 
 
+def _redacted(text: Column) -> Column:
+    """The stretches of a text between its `secrets`, with a placeholder between each two.
+
+    With starts and ends sorted apart, a stretch lies wherever a start follows the end before it.
+    """
+
+    def stretches(parts: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            characters = F.slice(parts.characters, end + 1, start - end)
+            return F.when(start >= end, F.array_join(characters, ""))
+
+        return F.zip_with(parts.ends, parts.starts, between)
+
+    parts = F.struct(
+        F.split(text, "").alias("characters"),
+        F.array_prepend(F.sort_array("secrets.end"), 0).alias("ends"),
+        F.array_append(F.sort_array("secrets.value_start"), F.length(text)).alias("starts"),
+    )
+    return F.array_join(once(parts, stretches), PLACEHOLDER)
+
+
 def _matches(detector: Detector) -> Column:
     """A detector's matches in `text`: each `match`, its `value` and the `gap` that precedes it."""
     pattern = F.lit(detector.pattern)
