@@ -46,7 +46,9 @@ def separate(rows: DataFrame, similarity: Similarity, seed: int) -> DataFrame:
             sets = to_lists(shingles.view(np.int64), bounds)
             yield batch.select(["region", "doc_id"]).append_column("shingles", sets)
 
-    edges = rows.mapInArrow(sign, "signature long, doc_id long").select(
+    # What a task sends depends on its batches, so a task that is run again must form the same ones.
+    signed = rows.sortWithinPartitions("doc_id").mapInArrow(sign, "signature long, doc_id long")
+    edges = signed.select(
         "doc_id", F.min("doc_id").over(Window.partitionBy("signature")).alias("first")
     )
     regions = connected_components(edges, "doc_id", "first").select(
