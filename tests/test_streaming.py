@@ -142,7 +142,7 @@ def test_a_stream_refuses_a_gold_table_that_it_did_not_build(spark, tmp_path, od
     assert rows(table.read(), "media_id") == [("newer",)]
 
 
-def test_a_small_late_batch_touches_only_its_own_hours(spark, run_in_two_parts):
+def test_a_small_late_batch_touches_only_its_own_hours(spark, run_in_two_parts, tmp_path):
     def two_days_then_every_fourth_hour(_):
         records = [
             {"last_active_at": f"2025-09-0{day}T{hour:02d}:00:00Z", "batch_ts": at("2025-09-01")}
@@ -156,3 +156,5 @@ def test_a_small_late_batch_touches_only_its_own_hours(spark, run_in_two_parts):
     table = Table(spark, run_in_two_parts(job, "visitor_records", cut=cut), hourly.HOURLY_ACTIVITY)
     assert [spark.read.parquet(folder).count() for folder in table.folders()] == [48, 12, 0]
     assert rows(table.read().groupBy("visitors").count()) == [(1, 36), (2, 12)]
+    table.compact()
+    runner.claim(table, str(tmp_path / "checkpoint"))

@@ -24,7 +24,7 @@ from viewlake.sources.versions import (
     with_changes,
 )
 
-_READY, _PUBLISHED = "_ready", "_published"
+_READY, _PUBLISHED, _OWNER = "_ready", "_published", "_owner-"
 
 
 class Table:
@@ -62,7 +62,7 @@ class Table:
             return empty_table(self.spark, self.spec.schema)
         raise MissingTableError(f"table {self.spec.name} not found at {self.path}")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, keep_owner: bool = False) -> None:
         """Make `rows` all that the folder holds. They may be computed from the table itself.
 
         Overwriting destroys the old rows before the new ones exist, so these are staged first.
@@ -76,6 +76,8 @@ class Table:
         number = max(map(int, list_names(self.spark, self._staging)), default=0) + 1
         with scratch_folder(self.spark, f"{self._staging}/{number}") as staged:
             rows.write.parquet(staged)
+            if keep_owner:
+                self._copy_owner(overtaken or self.path, staged)
             create_marker(self.spark, f"{staged}/{_READY}")
             if overtaken:
                 create_marker(self.spark, f"{overtaken}/{_PUBLISHED}")
@@ -92,13 +94,26 @@ class Table:
     def compact(self) -> None:
         """Fold all merged changes into the plain folder."""
         if self.folders() != [self.path]:
-            self.replace(self.read())
+            self.replace(self.read(), keep_owner=True)
 
     def recover(self) -> None:
         """Finish a replacement that was stopped while it overwrote the folder."""
         if staged := self._unpublished():
             self._publish(staged)
 
+    def is_owned_by(self, job: str) -> bool:
+        """Whether `mark_owner` has named the job, and no other has replaced the table since."""
+        return exists(self.spark, f"{self._unpublished() or self.path}/{_OWNER}{job}")
+
+    def mark_owner(self, job: str) -> None:
+        """Note which job builds the table."""
+        create_marker(self.spark, f"{self.path}/{_OWNER}{job}")
+
+    def _copy_owner(self, source: str, target: str) -> None:
+        for name in list_names(self.spark, source):
+            if name.startswith(_OWNER):
+                create_marker(self.spark, f"{target}/{name}")
+
     def _without_tombstones(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT ({self.spec.tombstone})") if self.spec.tombstone else rows
 
@@ -112,4 +127,5 @@ class Table:
     def _publish(self, staged: str) -> None:
         rows = self.spark.read.schema(self.spec.schema).parquet(staged)
         rows.write.mode("overwrite").parquet(self.path)
+        self._copy_owner(staged, self.path)
         create_marker(self.spark, f"{staged}/{_PUBLISHED}")

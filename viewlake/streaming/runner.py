@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.sources.filesystem import create_marker, exists, full_uri
+from viewlake.sources.filesystem import exists, full_uri
 from viewlake.sources.tables import Table
 
 
@@ -67,8 +67,8 @@ def claim(table: Table, checkpoint: str) -> None:
     """
     spark = table.spark
     stream = hashlib.sha256(full_uri(spark, checkpoint).encode()).hexdigest()
-    claimed = exists(spark, marker := f"{table.path}/_stream-{stream}")
+    claimed = table.is_owned_by(stream)
     if table.exists() and not (claimed and exists(spark, checkpoint)):
         raise ValueError(f"{table.path} was not built by the stream at {checkpoint}")
     if not claimed:
-        create_marker(spark, marker)
+        table.mark_owner(stream)
