@@ -19,14 +19,13 @@ def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
 
 
-def join_payloads(
-    rows: DataFrame, payloads: DataFrame, key: list[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table of JSON texts, in which rows of one `key` are copies.
-
-    Only the wanted texts go on to the shuffle that drops the copies. `rows` should be stored, so
-    that Spark knows their size and picks the texts during the scan if they are few. JSON can be
-    thirty times its size on disk, so the hint keeps Spark from broadcasting the texts.
+def join_payloads(rows: DataFrame, payloads: DataFrame, key: list[str]) -> DataFrame:
+    """Give rows of distinct keys their JSON texts, or nulls. Texts of one `key` are copies.
+
+    Only the wanted texts go on to the one shuffle, which drops the copies too. `rows` should be
+    stored, so that Spark knows their size and picks the texts during the scan if they are few.
+    JSON can be thirty times its size on disk, so it takes no side that Spark could broadcast.
     """
-    wanted = payloads.join(rows.select(*key), key, "left_semi")
-    return rows.join(wanted.dropDuplicates(key).hint("merge"), key, how)
+    both = union_all([rows, payloads.join(rows.select(*key), key, "left_semi")])
+    values = [F.any_value(name, True).alias(name) for name in both.columns if name not in key]
+    return both.groupBy(*key).agg(*values)

@@ -86,7 +86,7 @@ class RecordedSource:
         latest = materialize(latest, "latest-runs")
         dated = requests.join(latest, "account_id", "left")
         responses = self.media.join(latest, RUN, "left_semi")
-        return join_payloads(dated, responses, ["media_id", "feed", *RUN], "left")
+        return join_payloads(dated, responses, ["media_id", "feed", *RUN])
 
     def media_responses(self) -> DataFrame:
         """Every recorded run of the media feeds."""
