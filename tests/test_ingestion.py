@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from tests.helpers import assert_same_rows, at, files_below, frame, rows
+from tests.lakes import pages_of, visitor_source
 from tests.odd_data import odd_tables
 from viewlake.ingestion import paging
 from viewlake.ingestion.fetch import FAILED_PULLS, fetch_visitor_feed
@@ -184,20 +185,6 @@ def test_a_response_after_its_run_is_reported_but_a_repeat_is_not(spark, tmp_pat
     assert "responses later than their run" in caplog.text
 
 
-def pages_of(account, run_at, *pages):
-    """Pages whose records are keyed by the letters of a text; None is a page that times out."""
-    return [
-        (account, run_at, number, None, None)
-        if keys is None
-        else (account, run_at, number, 200, json.dumps([{"visitor_key": key} for key in keys]))
-        for number, keys in enumerate(pages, 1)
-    ]
-
-
-def visitor_source(spark, pages):
-    return RecordedSource(frame(spark, "media_responses", []), frame(spark, "visitor_pages", pages))
-
-
 def test_paging_stops_at_the_cursor_or_a_short_page(spark, tmp_path):
     cases = [
         # Pages, saved cursor, records landed and the next cursor.

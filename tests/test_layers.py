@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import assert_matches_sql, at, files_below, frame, rows
+from tests.lakes import all_tables, curve_files, media_files, snapshot_file, write_loose
 from tests.odd_data import odd_tables, write_tables
 from viewlake.ingestion.job import ingest
 from viewlake.layers import export, history, merge, raw, workflow
@@ -15,15 +16,7 @@ from viewlake.layers.silver import bronze_to_silver, rebuild_table, silver_table
 from viewlake.plans.common import FILES_CLOCK
 from viewlake.plans.definitions import definition
 from viewlake.reporting import TableBuildError
-from viewlake.schemas import (
-    BRONZE_FILE,
-    CURVES,
-    FEEDS,
-    GOLD_TABLES,
-    MEDIA,
-    VISITOR_RECORD,
-    VISITORS,
-)
+from viewlake.schemas import CURVES, GOLD_TABLES, MEDIA, VISITOR_RECORD, VISITORS
 from viewlake.sources.bronze import Bronze, read_bronze
 from viewlake.sources.inputs import FILE_TABLES, read_input
 from viewlake.sources.parquet import overwrite_partitions
@@ -32,33 +25,6 @@ from viewlake.sources.tables import Table
 from viewlake.sources.versions import MissingTableError
 
 
-def snapshot_file(feed, media, day, payload):
-    path = f"raw-data/{feed}/{feed}_{media}_202510{day:02d}_000000.json"
-    return (path, at("2025-10-16"), payload if isinstance(payload, str) else json.dumps(payload))
-
-
-def curve_files(spark, *curves):
-    files = [snapshot_file(CURVES, m, day, {"engagement_data": views}) for m, day, views in curves]
-    return frame(spark, BRONZE_FILE, files)
-
-
-def media_files(spark, *snapshots):
-    files = [snapshot_file(MEDIA, m, day, {"play_count": plays}) for m, day, plays in snapshots]
-    return frame(spark, BRONZE_FILE, files)
-
-
-def write_loose(root, files):
-    for file_path, _, content in files:
-        (root / file_path).parent.mkdir(parents=True, exist_ok=True)
-        (root / file_path).write_text(content, encoding="utf-8")
-
-
-def all_tables(spark, location):
-    silver = [silver_table(spark, location, feed) for feed in FEEDS]
-    gold = [Table(spark, location, spec) for spec in GOLD_TABLES]
-    return {table.spec.name: rows(table.read()) for table in silver + gold}
-
-
 def test_silver_from_real_folders_of_json_files(spark, tmp_path):
     visitors = json.dumps([{"visitor_key": "é", "visitor_identity": {"org": None}}], indent=2)
     root = tmp_path / "bronze + more"

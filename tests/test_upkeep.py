@@ -8,9 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import at, files_below, frame, rows
+from tests.lakes import (
+    all_tables,
+    curve_files,
+    media_files,
+    pages_of,
+    snapshot_file,
+    visitor_source,
+    write_loose,
+)
 from tests.odd_data import write_tables
-from tests.test_ingestion import pages_of, visitor_source
-from tests.test_layers import all_tables, curve_files, media_files, snapshot_file, write_loose
 from viewlake import cli
 from viewlake.ingestion.job import adopt_state, ingest
 from viewlake.ingestion.resync import UNSYNCED_ACCOUNTS, resync_visitors
@@ -185,6 +192,8 @@ def test_an_erased_visitor_is_left_nowhere(spark, tmp_path):
     write_tables(root, {"visitor_files": [("p", NOW, f"[{gone}]")], "visitor_records": [record]})
     source = visitor_source(spark, [(1, NOW, 1, 200, f"[{stays}, {gone}]")])
     workflow.ingest_and_update(source, Bronze(spark, str(root)), lake, lake, NOW)
+    late = visitor_source(spark, [(1, NOW, 2, 200, f"[{gone}]")])
+    ingest(late, Bronze(spark, str(root)), [VISITORS])
 
     keys = frame(spark, "visitor_key string", [("gone",), ("gone",), (None,), ("GONE",)])
     for erased in (6, 0):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import as_array, decode, is_record_array, record_texts
+from viewlake.ingestion.job import LATE_RESPONSES
 from viewlake.layers.silver import BATCH_ORDER, origins_table, silver_table
 from viewlake.operators.joins import same_key, union_all
 from viewlake.reporting import building, warn_about
@@ -44,7 +46,8 @@ def erase_visitors(
 
     Bronze is cleaned first: files in all their forms, the record history and stored responses.
     Other records keep their text and order, and files their paths. Tables are replaced, which also
-    ends their older versions. After a stop, run the same list again.
+    ends their older versions. After a stop, run the same list again. Cursors keep their key, and
+    what crashed jobs left behind or lies in the shared work folder is for its expiry policy.
 
     Stores and returns `erasure_report` beside silver: the number `erased` from each `store` and
     file. It is null for files that aren't arrays of records; they are logged and left as they are.
@@ -105,14 +108,23 @@ def _erase_from_bronze(bronze: Bronze, keys: DataFrame) -> Iterator[DataFrame]:
         store = partial(replace_load, load)
         found = _erase_from_arrays(load.read(), load.spec.key, "content", keys, store)
         yield counts(with_account_folder(found))
-    for run in list_names(spark, bronze.responses):
-        if (pages := Table(spark, f"{bronze.responses}/{run}", POLLED_PAGES)).exists():
-            pages.recover()
-            _erase_from_arrays(pages.read(), pages.spec.key, "body", keys, pages.replace)
+    for responses in _stored_responses(bronze):
+        responses.recover()
+        _erase_from_arrays(responses.read(), responses.spec.key, "body", keys, responses.replace)
     if (history := Table(spark, bronze.root, HISTORY)).exists():
         yield _erase_rows(history, keys)
 
 
+def _stored_responses(bronze: Bronze) -> list[Table]:
+    """The visitor pages kept from live runs, and every stored version of the late responses."""
+    spark, late = bronze.spark, bronze.state_table(LATE_RESPONSES)
+    runs = (f"{bronze.responses}/{run}" for run in list_names(spark, bronze.responses))
+    versions = (name for name in list_names(spark, late.path) if name[0].isdigit())
+    tables = [Table(spark, run, POLLED_PAGES) for run in runs]
+    tables += [Table(spark, late.path, replace(late.spec, name=name)) for name in versions]
+    return [table for table in tables if table.exists()]
+
+
 def _records(rows: DataFrame, row_key: Sequence[str], column: str) -> DataFrame:
     """Each record's `place` and key, or one row without them; `readable` if there is an array."""
     found = F.when(is_record_array(column), decode(column, "array<struct<visitor_key string>>"))
