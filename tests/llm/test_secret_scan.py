@@ -22,7 +22,7 @@ OWNED = "doc_id long, text string, owner string, repository string"
 
 def base_spans(text):
     found = [
-        (match.start(), order, kind, match.end())
+        (match.start(1), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
