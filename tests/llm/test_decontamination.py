@@ -36,7 +36,7 @@ def test_verbatim_and_edited_copies_are_found_and_others_are_not(spark):
         f"“{item.upper().replace(' ', ', ')}”",
         f"{prose(5, 30)} {edited(item, 0, 8)}",
         " ".join(words[:10] + ["so", "to", "speak"] + words[10:25] + words[29:]),
-        " ".join(long_item.split()[100:130]),
+        " ".join(long_item.split()[100:113]),
         f"{prose(6, 30)} {' '.join(words[:6])} {prose(7, 30)}",
         " ".join(reversed(words)),
         *ODD_TEXTS,

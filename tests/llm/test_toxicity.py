@@ -43,7 +43,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
         "You stupid idiot, go away.",
         "You stup1d idiiot, go away.",
         "The sign read “stupid idiot”, which upset the whole town.",
-        "A passer-by called the driver an idiot and left.",
+        "A passer-by called the cyclist an idiot and left.",
         "What a pleasant day.",
     ]
     scored = rows(ToxicityModel().score(documents(spark, enumerate(texts))))

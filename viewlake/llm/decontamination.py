@@ -49,7 +49,7 @@ class LeakRules:
     seed_words: int = 3
     seed_bits: float = 30.0
     min_similarity: float = 0.5
-    sure_words: int = 20
+    sure_words: int = 13
     least_words: int = 7
 
 
