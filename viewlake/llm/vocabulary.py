@@ -23,6 +23,7 @@ from viewlake.llm.texts import Texts
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_PIECES = 600_000
+_LONGEST_REMEMBERED_BYTES = 32
 _PIECES_PER_CALL = 2000
 _ID_BYTES = 4
 
@@ -100,7 +101,9 @@ class Vocabulary:
             places = unknown[start : start + _PIECES_PER_CALL]
             new = pieces[places]
             for place, piece, ids in zip(places, new, self._encode_pieces(new)):
-                packed[place] = self._pieces[piece] = ids
+                packed[place] = ids
+                if len(piece) <= _LONGEST_REMEMBERED_BYTES:
+                    self._pieces[piece] = ids
         return pa.array(packed, pa.large_binary())
 
     def _encode_pieces(self, pieces: np.ndarray) -> np.ndarray:
