@@ -10,7 +10,8 @@ travel together as one fragment of text.
 3. The repeated windows return to their documents and are cut out.
 
 Hashes only route windows, so the result is exact. A bucket too large for a task, as that of a
-line in a third of all documents, is spread out by the hash of each whole window.
+line in a third of all documents, is spread out by the hash of each whole window. Equal texts, told
+by SHA-256, need only one place in the array; every window of their later copies is a repeat.
 """
 
 from __future__ import annotations
@@ -61,8 +62,10 @@ def remove_repeats(
         raise ValueError("length must be at least 8 bytes")
     rows = id_and_text(docs).where(F.col("doc_id").isNotNull())
     crowded = _crowded_buckets(rows, length, max_bucket)
-    # All three uses of the texts read this one shuffle.
+    # Every use of the texts reads this one shuffle.
     texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+    copies = _later_copies(texts, length)
+    distinct = texts.join(copies, "doc_id", "left_anti")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4 * BATCH_BYTES):
@@ -77,11 +80,12 @@ def remove_repeats(
             yield _without_repeats(batch, length)
 
     repeats = (
-        texts.join(_shared_fragments(texts, length, crowded), "doc_id", "left")
+        distinct.join(_shared_fragments(distinct, length, crowded), "doc_id", "left")
         .mapInArrow(send, _FRAGMENT_SCHEMA)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(find_repeats, "doc_id long, start int, windows int")
+        .unionByName(copies.where("windows > 0"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
     )
@@ -181,6 +185,19 @@ def _bucket_of(data: np.ndarray, positions: np.ndarray, size: int) -> np.ndarray
     return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """The documents whose text an earlier one has, each as one run of all its windows."""
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = texts.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.max(F.octet_length("text") - length + 1).alias("windows"),
+    )
+    repeated = firsts.where("first < last")
+    later = digests.digest.eqNullSafe(repeated.digest) & (digests.doc_id > repeated["first"])
+    return digests.join(repeated, later).select("doc_id", F.lit(0).alias("start"), "windows")
+
+
 def _crowded_buckets(texts: DataFrame, length: int, max_bucket: int) -> HashFilter:
     """The buckets to spread out. The estimate chooses a route and drops no window."""
     stride = max(max_bucket // _SIGHTINGS_AT_LIMIT, 1)
