@@ -68,8 +68,8 @@ def test_linked_sets_share_a_signature(similarity):
     links = all_links(list(enumerate(texts)), similarity)
     for seed in range(10):
         row, signature = signatures(shingles, bounds, shingles % 3 == 0, similarity, seed)
-        sent = [set(signature[row == number]) for number in range(len(texts))]
-        assert all(sent[left] & sent[right] for left, right in links)
+        sent = [set(signature[row == number].tolist()) for number in range(len(texts))]
+        assert not any(sent[left].isdisjoint(sent[right]) for left, right in links)
 
 
 def test_close_points_meet_in_a_voronoi_window():
@@ -80,7 +80,7 @@ def test_close_points_meet_in_a_voronoi_window():
     links = all_links(list(enumerate(texts)), similarity)
     assert all((windows[:, left] & windows[:, right]).any() for left, right in links)
     assert windows.sum(axis=1).max() < len(texts) / 2
-    found = {tuple(sorted(link)) for link in space.spanning_links().tolist()}
+    found = {tuple(sorted(link)) for link in space.join()[0].tolist()}
     assert found <= links
     assert components(range(len(texts)), found) == components(range(len(texts)), links)
 
@@ -109,7 +109,7 @@ def test_a_similarity_exactly_at_the_limit_links(spark):
 
 def test_a_large_group_of_copies_is_not_expanded_into_pairs(spark):
     docs = documents(spark, [(number, prose(1, 30)) for number in range(1500)])
-    links = rows(spanning_links(docs, max_load=20_000))
+    links = rows(spanning_links(docs, max_load=20_000), "doc_id", "other_id")
     assert len(links) < 20 * 1500
     assert set(components(range(1500), links).values()) == {0}
 

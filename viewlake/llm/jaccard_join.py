@@ -32,6 +32,8 @@ MAX_REGION_LOAD = 1_000_000
 
 # A document's load on a task is its number of shingles and this much more.
 _LOAD_PER_DOCUMENT = 100
+_HUGE_FROM_BLOCKS = 8
+_COPIES_AT_ONCE = 64
 _MEMBER = ["region", "doc_id", "shingles"]
 
 
@@ -68,26 +70,25 @@ def spanning_links(
     """Links, as `doc_id` and `other_id`, that connect all documents that any links connect.
 
     Links between documents already known to be connected are left out, so a group of copies
-    doesn't grow into all its pairs. A task holds about `max_load` shingles at a time.
+    doesn't grow into all its pairs. `root` is a document that both ends are connected to, the same
+    for all such links of one region. A task holds about `max_load` shingles at a time.
     """
 
     def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "region"):
-            doc_id, links = batch["doc_id"].to_numpy(), []
-            for start, end in pairwise(run_bounds(batch["region"].to_numpy())):
-                space = SetSpace(*from_lists(batch["shingles"][start:end]), similarity)
-                links.append(doc_id[start + space.spanning_links()])
-            yield pa.record_batch(list(np.concatenate(links).T), names=["doc_id", "other_id"])
+            regions = pairwise(run_bounds(batch["region"].to_numpy()))
+            links = [_join_region(batch[start:end], similarity) for start, end in regions]
+            yield pa.record_batch(list(np.hstack(links)), names=["doc_id", "other_id", "root"])
 
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     fitting, large = _first_regions(texts, similarity, max_load)
     links = []
     while not large.isEmpty():
         placed = materialize(_place_among_pivots(large, similarity), "voronoi")
-        links.append(placed.select("doc_id", F.explode("linked_pivots").alias("other_id")))
+        links.append(placed.selectExpr("doc_id", "explode(linked_pivots) AS other_id", "root"))
         divided = _well_divided(placed)
         undivided = placed.join(divided, "region", "left_anti").where("NOT is_pivot")
-        fitting.append(_pairs_of_blocks(undivided, links[-1], max_load))
+        fitting.append(_pairs_of_blocks(undivided, max_load))
         inner = (
             placed.join(divided, "region", "left_semi")
             .withColumn("cell", F.explode("cells"))
@@ -97,13 +98,24 @@ def spanning_links(
         fitting.append(small)
 
     regions = reduce(DataFrame.union, fitting).repartition("region").sortWithinPartitions("region")
-    links.append(regions.mapInArrow(join_regions, "doc_id long, other_id long"))
+    links.append(regions.mapInArrow(join_regions, "doc_id long, other_id long, root long"))
     return reduce(DataFrame.union, links).where("doc_id != other_id")
 
 
 def _later_members(docs: DataFrame, similarity: Similarity, max_load: int) -> DataFrame:
     links = spanning_links(docs, similarity, max_load)
-    return connected_components(links, "doc_id", "other_id").withColumnRenamed("node", "doc_id")
+    # Most components lie in one region, and are finished stars from the start.
+    stars = links.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"), "root")
+    return connected_components(stars, "doc_id", "root").withColumnRenamed("node", "doc_id")
+
+
+def _join_region(members: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    """The two ends of a region's links, and the smallest id in each one's component."""
+    doc_id = members["doc_id"].to_numpy()
+    pairs, component = SetSpace(*from_lists(members["shingles"]), similarity).join()
+    smallest = np.full(len(doc_id), doc_id.max())
+    np.minimum.at(smallest, component, doc_id)
+    return np.vstack([doc_id[pairs.T], smallest[component[pairs[:, 0]]]])
 
 
 def _first_regions(
@@ -111,19 +123,21 @@ def _first_regions(
 ) -> tuple[list[DataFrame], DataFrame]:
     """The members of small and of large neighbourhoods.
 
-    Large ones may hang together by chance or by their own boilerplate, so they are separated
-    again for as long as that halves them.
+    Huge ones may hang together by chance or by their own boilerplate, so they are separated again
+    for as long as that halves them.
     """
-    fitting, rows, before = [], texts, None
+    fitting, larger, rows, before = [], [], texts, None
     for seed in count():
         members = neighbourhoods.separate(rows, similarity, seed)
         members = members.withColumn("load", F.size("shingles") + _LOAD_PER_DOCUMENT)
         small, large = _by_load(materialize(members, "neighbourhoods"), max_load)
         fitting.append(small)
-        left = large.count()
+        is_huge = F.col("blocks") >= _HUGE_FROM_BLOCKS
+        left = large.where(is_huge).count()
         if left == 0 or (before is not None and 2 * left > before):
-            return fitting, large
-        rows, before = large.select("doc_id", "shingles"), left
+            return fitting, reduce(DataFrame.union, [*larger, large])
+        larger.append(large.where(~is_huge))
+        rows, before = large.where(is_huge).select("doc_id", "shingles"), left
 
 
 def _by_load(members: DataFrame, max_load: int) -> tuple[DataFrame, DataFrame]:
@@ -137,13 +151,19 @@ def _own_block() -> Column:
     return F.pmod(F.xxhash64("doc_id"), "blocks")
 
 
-def _every_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+def _for_every_block(rows: DataFrame, blocks: str, number: str) -> DataFrame:
+    """Repeat each row with every `number` below `blocks`, sharing that work out among tasks."""
+    last, start = F.col(blocks) - 1, F.col("start")
+    starts = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    shared = starts.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    numbers = F.sequence(start, F.least(start + _COPIES_AT_ONCE - 1, last))
+    return shared.withColumn(number, F.explode(numbers)).drop("start")
 
 
 def _place_among_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each member's `cells`, the Voronoi regions that get it, and its `linked_pivots`.
 
+    `root` is the smallest pivot that a member is connected to through the others of its block.
     Each block of a region is compared with its own copy of the pivots, which get no cells.
     """
 
@@ -155,6 +175,7 @@ def _place_among_pivots(members: DataFrame, similarity: Similarity) -> DataFrame
         distances, linked = space.compare(pivots, points)
         is_pivot = ((doc_id[pivots, None] == doc_id[points]) & (distances == 0)).any(axis=0)
         windows = voronoi_windows(distances, similarity.radius) & ~is_pivot
+        root = _smallest_pivots(doc_id[pivots], linked)
 
         def per_point(flags: np.ndarray, values: np.ndarray) -> pa.Array:
             return to_lists(values[np.nonzero(flags.T)[1]], bounds_of(flags.sum(axis=0)))
@@ -164,20 +185,29 @@ def _place_among_pivots(members: DataFrame, similarity: Similarity) -> DataFrame
             .append_column("is_pivot", pa.array(is_pivot))
             .append_column("cells", per_point(windows, pivots))
             .append_column("linked_pivots", per_point(linked, doc_id))
+            .append_column("root", pa.array(root, mask=~linked.any(axis=0)))
         )
 
     by_lot = Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id", "shingles"))
     pivots = members.withColumn("pivot", F.row_number().over(by_lot)).where(f"pivot <= {PIVOTS}")
     schema = """region long, doc_id long, shingles array<long>, load int, is_pivot boolean,
-        cells array<long>, linked_pivots array<long>"""
+        cells array<long>, linked_pivots array<long>, root long"""
     return (
         members.withColumn("block", _own_block())
-        .unionByName(pivots.withColumn("block", _every_block()), allowMissingColumns=True)
+        .unionByName(_for_every_block(pivots, "blocks", "block"), allowMissingColumns=True)
         .groupBy("region", "block")
         .applyInArrow(place, schema)
     )
 
 
+def _smallest_pivots(pivot_ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each point that links to a pivot, the smallest pivot id that such links lead to."""
+    reach = linked @ linked.T
+    for _ in range(PIVOTS.bit_length()):
+        reach = reach @ reach
+    return np.where(reach, pivot_ids, pivot_ids.max()).min(axis=1)[linked.argmax(axis=0)]
+
+
 def _well_divided(placed: DataFrame) -> DataFrame:
     """The regions whose cells together hold clearly fewer pairs than they do."""
     pairs = F.pow(F.count("*"), 2)
@@ -188,29 +218,29 @@ def _well_divided(placed: DataFrame) -> DataFrame:
     return materialize(totals.where("pairs < allowed").select("region"), "divided-regions")
 
 
-def _pairs_of_blocks(members: DataFrame, links: DataFrame, max_load: int) -> DataFrame:
-    """Make a region of each two blocks of a region, unless `links` connect both of them whole."""
-    connected = connected_components(links, "doc_id", "other_id").toDF("doc_id", "root")
-    grouped = members.join(connected, "doc_id", "left").withColumn("group", F.struct("root"))
+def _pairs_of_blocks(members: DataFrame, max_load: int) -> DataFrame:
+    """Make a region of each two blocks of a region, unless both have the same `root`."""
+    grouped = members.withColumn("group", F.struct("root"))
     groups = grouped.groupBy("region", "group").agg(
         F.ceil(2 * F.sum("load") / max_load).alias("blocks")
     )
     groups = materialize(groups, "region-groups")
-    blocks = groups.withColumn("number", _every_block()).select(
-        "region", F.struct("group", "number").alias("block")
+    # A region has a group for each pivot at most, and one for the members that link to none.
+    others = groups.toDF("region", "other", "other_blocks")
+    open_pairs = groups.join(others, "region").where(
+        "group < other OR (group.root IS NULL AND other.root IS NULL)"
     )
+    numbered = _for_every_block(open_pairs, "blocks", "number")
+    sides = F.expr("array((group, number), (other AS group, other_number AS number))")
     pairs = (
-        blocks.join(blocks.withColumnRenamed("block", "other"), "region")
-        .where("block <= other AND NOT coalesce(block.group.root = other.group.root, false)")
-        .select(
-            "region",
-            F.xxhash64("region", F.to_json(F.array("block", "other"))).alias("pair"),
-            F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
-        )
+        _for_every_block(numbered, "other_blocks", "other_number")
+        .where(sides[0] <= sides[1])
+        .withColumn("pair", F.xxhash64("region", F.to_json(sides)))
+        .select("region", "pair", F.inline(F.array_distinct(sides)))
     )
     return (
         grouped.join(groups, ["region", "group"])
-        .withColumn("block", F.struct("group", _own_block().alias("number")))
-        .join(pairs, ["region", "block"])
+        .withColumn("number", _own_block())
+        .join(pairs, ["region", "group", "number"])
         .select(F.col("pair").alias("region"), "doc_id", "shingles")
     )

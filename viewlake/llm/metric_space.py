@@ -56,8 +56,8 @@ class SetSpace:
         union = self._sizes[pivots, None] + self._sizes[points] - common
         return 1 - common / union, self._similarity.links(common, union)
 
-    def spanning_links(self) -> np.ndarray:
-        """Pairs of linked sets, just enough of them to connect all that links connect.
+    def join(self) -> tuple[np.ndarray, np.ndarray]:
+        """Just enough linked pairs to connect all that links connect, and each set's component.
 
         Pivots are compared with their whole region and are then done. The other sets are divided
         among them, and each region is joined in the same way until its sets are all connected.
@@ -83,7 +83,7 @@ class SetSpace:
             windows = voronoi_windows(distances, self._similarity.radius) & others
             divides = (windows.sum(axis=1) ** 2).sum() < WORTHWHILE_SHARE * others.sum() ** 2
             regions += [points[window] for window in (windows if divides else [others])]
-        return np.concatenate(links)
+        return np.concatenate(links), component
 
     def _codes_of(self, sets: np.ndarray) -> np.ndarray:
         return self._codes[ranges(self._bounds[sets], self._shared[sets])]
