@@ -5,7 +5,7 @@ import pyarrow as pa
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, stored
 from viewlake.llm import queries
-from viewlake.llm.language import fit_languages, presence
+from viewlake.llm.language import KernelSettings, fit_languages, presence
 
 LABELLED = "text string, lang string"
 
@@ -34,6 +34,12 @@ def test_odd_rows_and_whole_texts(spark):
     assert model.predict(documents(spark, [])).isEmpty()
 
 
+def test_a_small_sample_still_has_every_language(spark):
+    examples = [(f"text number {n}", "en") for n in range(500)] + [("кошка", "ru")]
+    settings = KernelSettings(texts_per_language=20, max_texts=10, landmarks=4)
+    assert fit_languages(frame(spark, LABELLED, examples), settings).languages == ["en", "ru"]
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_languages(frame(spark, LABELLED, []))
     assert rows(model.predict(documents(spark, [(1, "text")]))) == [(1, "und", 0.0)]

@@ -28,6 +28,7 @@ _LONGEST_NGRAM = 4
 _FEATURE_BITS = 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_PRODUCT = 64
+_SPARE_LOTS = 32
 
 
 @dataclass(frozen=True)
@@ -161,9 +162,13 @@ def _sample(labelled: DataFrame, settings: KernelSettings) -> DataFrame:
         .withColumn("lot", F.xxhash64("text"))
     )
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    lots = texts.select("lang", "lot").distinct()
+    sizes = lots.groupBy("lang").count().orderBy("lang").limit(settings.max_texts)
+    # About twice the wanted number of a language's lots reach its ranking, however many it has.
+    likely = F.pmod("lot", "count") < 2 * settings.texts_per_language + _SPARE_LOTS
     drawn = (
-        texts.select("lang", "lot")
-        .distinct()
+        lots.join(F.broadcast(sizes), "lang")
+        .where(likely)
         .withColumn("turn", turn)
         .where(F.col("turn") <= settings.texts_per_language)
         .orderBy("turn", "lang")
