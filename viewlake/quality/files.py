@@ -69,14 +69,16 @@ def media_metrics(files: DataFrame, location: str) -> DataFrame:
     reason = F.when(is_object("content"), "too_large").otherwise("no_object")
     parsed = (
         spread(files, "content")
-        .withColumn("metrics", F.transform_values(fields, lambda _, value: as_number(value)))
-        .select("file_path", "metrics", F.when(F.isnull("metrics"), reason).alias("reason"))
+        .withColumn("fields", fields)
+        .withColumn("reason", F.when(F.isnull("fields"), reason))
+        .select("file_path", "reason", F.explode_outer("fields").alias("metric", "value"))
+        .withColumn("value", as_number("value"))
     )
     parsed = materialize(parsed, "metrics")
     table = Table(files.sparkSession, location, UNREADABLE_FILES)
     table.replace(parsed.where("reason IS NOT NULL"))
     warn_about(table.read(), "unreadable files", table.path)
-    return parsed.select("file_path", F.explode("metrics").alias("metric", "value"))
+    return parsed.where("metric IS NOT NULL").drop("reason")
 
 
 def curve_file_checks(files: DataFrame) -> DataFrame:
