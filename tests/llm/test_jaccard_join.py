@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored
 from viewlake.llm import queries
 from viewlake.llm.jaccard_join import drop_near_duplicates, similar_groups, spanning_links
+from viewlake.llm.jaccard_pairs import similarity_join
 from viewlake.llm.metric_space import SetSpace, voronoi_windows
 from viewlake.llm.neighbourhoods import signatures
 from viewlake.llm.shingles import Similarity
@@ -125,6 +127,39 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     assert similar_groups(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "similarity, max_load", [(Similarity(3, 90), 8000), (Similarity(5, 80), 1_000_000)]
+)
+def test_classes_and_their_pairs_state_every_link(spark, similarity, max_load):
+    texts = [*awkward_texts(), *ODD_TEXTS * 2, "ONE", *[prose(2, 150)] * 5]
+    random.Random(6).shuffle(texts)
+    records = list(enumerate(texts))
+    docs = documents(spark, records, clashing=["class_id", "fingerprint", "jaccard"])
+    joined = similarity_join(docs, similarity, max_load)
+
+    sets = [shingle_set(text, similarity.words) for text in texts]
+    classes = [sets.index(found) if found else number for number, found in enumerate(sets)]
+    links = all_links(records, similarity)
+    assert rows(joined.pairs) == [
+        (a, b, pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b])))
+        for a, b in sorted(links)
+        if (classes[a], classes[b]) == (a, b)
+    ]
+    degrees = Counter(end for link in links for end in link)
+    assert rows(joined.link_counts()) == [(n, classes[n], degrees[n]) for n in range(len(texts))]
+
+
+def test_pairs_of_null_ids_shared_ids_and_empty_tables(spark):
+    first, second = prose(1, 30), prose(2, 30)
+    records = [(None, first), (1, first), (1, first), (1, second), (2, first), (3, second)]
+    joined = similarity_join(documents(spark, [*records, (4, first), (5, None), (6, "")]))
+    assert rows(joined.pairs) == [(1, 2, 1.0), (1, 3, 1.0)]
+    assert rows(joined.link_counts()) == [
+        (1, 1, 3), (2, 2, 2), (3, 3, 1), (4, 2, 2), (5, 5, 0), (6, 6, 0),
+    ]
+    assert similarity_join(documents(spark, [])).link_counts().isEmpty()
+
+
 def test_query_matches_brute_force(spark, data_dir):
     expected = brute_force(stored(data_dir, "documents", "doc_id", "text"), Similarity(3, 90))
     assert rows(queries.jaccard_components(spark, data_dir)) == expected

@@ -80,14 +80,65 @@ def spanning_links(
             links = [_join_region(batch[start:end], similarity) for start, end in regions]
             yield pa.record_batch(list(np.hstack(links)), names=["doc_id", "other_id", "root"])
 
+    regions, levels = _divide(docs, similarity, max_load, skip_connected=True)
+    links = [
+        regions.mapInArrow(join_regions, "doc_id long, other_id long, root long"),
+        *(level.select("doc_id", F.explode("linked_pivots"), "root") for level in levels),
+    ]
+    return reduce(DataFrame.union, links).where("doc_id != other_id")
+
+
+def every_link(
+    docs: DataFrame, similarity: Similarity = Similarity(), max_load: int = MAX_REGION_LOAD
+) -> DataFrame:
+    """Each link once: the smaller `doc_id`, the greater `other_id` and their `jaccard` similarity.
+
+    Copies all link with each other; `jaccard_pairs.similarity_join` sets them aside first. Rows
+    that share an id link by their most similar texts, and rows without an id link with nothing.
+    """
+
+    def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "region"):
+            for start, end in pairwise(run_bounds(batch["region"].to_numpy())):
+                doc_id = batch["doc_id"][start:end].to_numpy()
+                space = SetSpace(*from_lists(batch["shingles"][start:end]), similarity)
+                for left, right, distance in space.pairs():
+                    ends = {"doc_id": doc_id[left], "other_id": doc_id[right]}
+                    yield pa.record_batch({**ends, "distance": distance})
+
+    regions, levels = _divide(docs, similarity, max_load, skip_connected=False)
+    to_pivots = F.inline(F.arrays_zip("linked_pivots", "link_distances"))
+    links = [
+        regions.mapInArrow(join_regions, "doc_id long, other_id long, distance double"),
+        *(level.select("doc_id", to_pivots) for level in levels),
+    ]
+    ends = ["doc_id", "other_id"]
+    return (
+        reduce(DataFrame.union, links)
+        .where("doc_id != other_id")
+        .groupBy(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+        .agg((1 - F.min("distance")).alias("jaccard"))
+    )
+
+
+def _divide(
+    docs: DataFrame, similarity: Similarity, max_load: int, skip_connected: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The sorted members of regions that fit a task, and each level's members among its pivots.
+
+    Every link has a pivot at one end or lies in such a region. With `skip_connected`, that holds
+    only for the links between documents that the pivots don't connect.
+    """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     fitting, large = _first_regions(texts, similarity, max_load)
-    links = []
+    levels = []
     while not large.isEmpty():
         placed = materialize(_place_among_pivots(large, similarity), "voronoi")
-        links.append(placed.selectExpr("doc_id", "explode(linked_pivots) AS other_id", "root"))
+        levels.append(placed)
         divided = _well_divided(placed)
         undivided = placed.join(divided, "region", "left_anti").where("NOT is_pivot")
+        if not skip_connected:
+            undivided = undivided.withColumn("root", F.lit(None).cast("long"))
         fitting.append(_pairs_of_blocks(undivided, max_load))
         inner = (
             placed.join(divided, "region", "left_semi")
@@ -96,10 +147,8 @@ def spanning_links(
         )
         small, large = _by_load(inner.select(*_MEMBER, "load"), max_load)
         fitting.append(small)
-
     regions = reduce(DataFrame.union, fitting).repartition("region").sortWithinPartitions("region")
-    links.append(regions.mapInArrow(join_regions, "doc_id long, other_id long, root long"))
-    return reduce(DataFrame.union, links).where("doc_id != other_id")
+    return regions, levels
 
 
 def _later_members(docs: DataFrame, similarity: Similarity, max_load: int) -> DataFrame:
@@ -175,7 +224,7 @@ def _place_among_pivots(members: DataFrame, similarity: Similarity) -> DataFrame
         distances, linked = space.compare(pivots, points)
         is_pivot = ((doc_id[pivots, None] == doc_id[points]) & (distances == 0)).any(axis=0)
         windows = voronoi_windows(distances, similarity.radius) & ~is_pivot
-        root = _smallest_pivots(doc_id[pivots], linked)
+        root, link_bounds = _smallest_pivots(doc_id[pivots], linked), bounds_of(linked.sum(axis=0))
 
         def per_point(flags: np.ndarray, values: np.ndarray) -> pa.Array:
             return to_lists(values[np.nonzero(flags.T)[1]], bounds_of(flags.sum(axis=0)))
@@ -185,13 +234,14 @@ def _place_among_pivots(members: DataFrame, similarity: Similarity) -> DataFrame
             .append_column("is_pivot", pa.array(is_pivot))
             .append_column("cells", per_point(windows, pivots))
             .append_column("linked_pivots", per_point(linked, doc_id))
+            .append_column("link_distances", to_lists(distances.T[linked.T], link_bounds))
             .append_column("root", pa.array(root, mask=~linked.any(axis=0)))
         )
 
     by_lot = Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id", "shingles"))
     pivots = members.withColumn("pivot", F.row_number().over(by_lot)).where(f"pivot <= {PIVOTS}")
     schema = """region long, doc_id long, shingles array<long>, load int, is_pivot boolean,
-        cells array<long>, linked_pivots array<long>, root long"""
+        cells array<long>, linked_pivots array<long>, link_distances array<double>, root long"""
     return (
         members.withColumn("block", _own_block())
         .unionByName(_for_every_block(pivots, "blocks", "block"), allowMissingColumns=True)

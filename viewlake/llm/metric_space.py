@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from viewlake.llm.arrays import bounds_of, ranges, row_counts
@@ -65,7 +67,7 @@ class SetSpace:
         component = np.arange(len(self._sizes))
         random = np.random.default_rng(0)
         links = [np.zeros((0, 2), np.int64)]
-        regions = [np.flatnonzero(self._similarity.links(self._shared, self._sizes))]
+        regions = [self._linkable()]
         while regions:
             points = regions.pop()
             names, counts = np.unique(component[points], return_counts=True)
@@ -79,11 +81,38 @@ class SetSpace:
                 joining, firsts = np.unique(component[partners], return_index=True)
                 component[np.isin(component, joining)] = component[pivot]
                 links.append(np.column_stack([np.full(len(firsts), pivot), partners[firsts]]))
-            others = ~np.isin(points, pivots)
-            windows = voronoi_windows(distances, self._similarity.radius) & others
-            divides = (windows.sum(axis=1) ** 2).sum() < WORTHWHILE_SHARE * others.sum() ** 2
-            regions += [points[window] for window in (windows if divides else [others])]
+            regions += self._inner_regions(pivots, points, distances)
         return np.concatenate(links), component
 
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Both ends and the distance of every link, those of a few pivots at a time.
+
+        A link may come more than once, and in either direction.
+        """
+        random = np.random.default_rng(0)
+        regions = [self._linkable()]
+        while regions:
+            points = regions.pop()
+            if len(points) < 2:
+                continue
+            pivots = random.permutation(points)[:PIVOTS]
+            distances, linked = self.compare(pivots, points)
+            pivot, point = np.nonzero(linked & (pivots[:, None] != points))
+            yield pivots[pivot], points[point], distances[pivot, point]
+            regions += self._inner_regions(pivots, points, distances)
+
+    def _linkable(self) -> np.ndarray:
+        """The sets that share enough with all others together to have a link."""
+        return np.flatnonzero(self._similarity.links(self._shared, self._sizes))
+
+    def _inner_regions(
+        self, pivots: np.ndarray, points: np.ndarray, distances: np.ndarray
+    ) -> list[np.ndarray]:
+        """A region without its pivots, divided among them if that is worthwhile."""
+        others = ~np.isin(points, pivots)
+        windows = voronoi_windows(distances, self._similarity.radius) & others
+        divides = (windows.sum(axis=1) ** 2).sum() < WORTHWHILE_SHARE * others.sum() ** 2
+        return [points[window] for window in (windows if divides else [others])]
+
     def _codes_of(self, sets: np.ndarray) -> np.ndarray:
         return self._codes[ranges(self._bounds[sets], self._shared[sets])]
