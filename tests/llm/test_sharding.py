@@ -38,6 +38,19 @@ def test_files_hold_every_row_within_the_limit(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "empty")).isEmpty()
 
 
+def test_rows_of_one_id_overflow_into_shards_that_fit(spark, tmp_path):
+    records = [(n, "x" * n) for n in range(60)] + [(None, "y" * n) for n in range(0, 1000, 37)]
+    records += [(7, "z" * 90)] * 100 + [(7, None), (8, "w" * 401), (8, "w" * 401)]
+    docs = documents(spark, records, clashing=["row", "bytes", "block", "shard_bytes"])
+    written = write_shards(docs, str(tmp_path), max_bytes=801)
+    assert rows(written, *docs.columns) == rows(docs)
+    size = F.sum(F.zeroifnull(F.octet_length("text")))
+    shards = rows(written.groupBy("shard").agg(size, F.count("*")))
+    listed = read_shard_list(spark, str(tmp_path))
+    assert shards == rows(listed, "shard", "shard_bytes", "shard_rows")
+    assert all(n_bytes <= 801 or n_rows == 1 for _, n_bytes, n_rows in shards)
+
+
 def test_query_places_every_document(spark, small_data_dir):
     placed = queries.extendible_shards(spark, small_data_dir)
     assert rows(placed, "doc_id") == sorted(stored(small_data_dir, "documents", "doc_id"))

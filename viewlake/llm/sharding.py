@@ -6,6 +6,9 @@ shards that still fit keep their names and their documents.
 
 The directory maps a fixed number of leading bits, a slot, to the shard. Slots that are still too
 large point to a further level with longer slots, so one deep bucket doesn't double all of it.
+
+No bit tells apart the rows of one id. If they are too large together, their bucket becomes a chain
+of overflow shards, each named by the bucket's bits and a suffix.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlake.session import materialize
@@ -53,14 +56,14 @@ class Directory:
 def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
     """Split buckets until the UTF-8 bytes of each one's texts are at most `max_bytes`.
 
-    Rows with one `doc_id`, null included, stay together and each count. A bucket that is down to
-    one id can't split, so a text over the limit gets an oversized shard to itself. A null text
-    has no bytes. Empty buckets aren't shards. Only ids and sizes are shuffled.
+    Rows with one `doc_id`, null included, share a bucket and each count. A bucket that is down to
+    one id can't split, whatever its size. A null text has no bytes. Empty buckets aren't shards.
+    Only ids and sizes are shuffled.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    size = F.zeroifnull(F.octet_length("text")).cast("long")
-    pending = materialize(docs.select(_hashed_id().alias("hash"), size.alias("bytes")), "sizes")
+    sizes = docs.select(_hashed_id().alias("hash"), _text_bytes().alias("bytes"))
+    pending = materialize(sizes, "sizes")
     total = pending.agg(F.sum("bytes")).first()[0] or 0
     bits, levels = (total // max_bytes).bit_length() + 2, {}
     while True:
@@ -77,13 +80,14 @@ def write_shards(docs: DataFrame, location: str, max_bytes: int = MAX_SHARD_BYTE
     """Write one Parquet file per shard and the list of shards, and return a scan of the files.
 
     The files go to `<location>/documents/shard=<name>/` and the list to `<location>/directory/`;
-    neither may exist yet. All columns are kept, but one called `shard` is replaced.
+    neither may exist yet. All columns are kept, but one called `shard` is replaced. Every shard
+    fits `max_bytes`, however many rows share an id, except that a longer text is a shard by itself.
     """
     directory = build_directory(docs, max_bytes)
-    assigned = directory.assign(docs)
+    assigned, shards = _with_overflow(directory.assign(docs), directory.shards(), max_bytes)
     in_order = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
     in_order.write.parquet(f"{location}/documents", partitionBy="shard", compression="zstd")
-    directory.shards().write.parquet(f"{location}/directory")
+    shards.write.parquet(f"{location}/directory")
     return docs.sparkSession.read.schema(assigned.schema).parquet(f"{location}/documents")
 
 
@@ -92,6 +96,46 @@ def read_shard_list(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/directory")
 
 
+def _with_overflow(
+    assigned: DataFrame, shards: DataFrame, max_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents and the list of shards, once the oversized buckets of one id are chains."""
+    shards = materialize(shards, "buckets")
+    is_crowded = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
+    crowded = shards.where(is_crowded)
+    if crowded.isEmpty():
+        return assigned, shards
+    rows = assigned.select(F.struct("*").alias("row"), "shard", _text_bytes().alias("bytes"))
+    chained = materialize(_chain(rows.join(crowded, "shard"), max_bytes), "overflow")
+    moved = chained.select(F.col("row").withField("shard", F.col("shard")).alias("row"))
+    staying = rows.join(crowded, "shard", "left_anti").select("row")
+    chains = chained.groupBy("shard", "local_depth").agg(F.sum("bytes"), F.count("*"))
+    return staying.union(moved).select("row.*"), shards.where(~is_crowded).union(chains)
+
+
+def _chain(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Deal each bucket's rows into blocks of about a shard's size, and cut those into pages.
+
+    The rows that begin within half a shard of each other fit one page, unless they are larger than
+    that half; those get a page each. Equal texts are dealt by the partition that they come from.
+    """
+    half = (max_bytes + 1) // 2
+    lot = F.xxhash64("row.text", F.spark_partition_id())
+    in_block = Window.partitionBy("shard", "block", "large").orderBy(F.xxhash64("row.text"))
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    name = F.concat_ws("-", "shard", "block", F.expr(f"2 * (before DIV {half}) + int(large)"))
+    return (
+        rows.withColumn("block", F.pmod(lot, F.ceil(F.col("shard_bytes") / max_bytes)))
+        .withColumn("large", F.col("bytes") > half)
+        .withColumn("before", F.zeroifnull(F.sum(F.least("bytes", F.lit(half))).over(earlier)))
+        .select("row", name.alias("shard"), "local_depth", "bytes")
+    )
+
+
+def _text_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long")
+
+
 def _hashed_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - _HASH_BITS)
 
