@@ -12,6 +12,7 @@ to either side. So each pair of the spliced sequence is vouched for by a half or
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -62,21 +63,18 @@ def encode_documents(
         vocabulary = Vocabulary.shared_by(tokenizer)
         for batch in batches:
             for row, tree in enumerate(batch["leaves"]):
-                # Each repeat of a row has sent its own leaves.
-                copies = int((tree.values.field("leaf").to_numpy() == 0).sum())
-                leaves = [leaf.values.to_numpy() for leaf in tree.values.field("ids")][::copies]
+                leaves = [leaf.values.to_numpy() for leaf in tree.values.field("ids")]
                 ids = concatenate(vocabulary, leaves)
-                doc_id = batch["doc_id"].slice(row, 1)
-                yield from [result(vocabulary, doc_id, ids, bounds_of([len(ids)]))] * copies
+                doc_id, copies = batch["doc_id"].slice(row, 1), batch["copies"][row].as_py()
+                yield from repeat(result(vocabulary, doc_id, ids, bounds_of([len(ids)])), copies)
 
     texts = id_and_text(docs)
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
     trees = (
         _leaves(texts.where(is_long), leaf_chars)
-        .hint("rebalance", "doc_id", "leaf")
-        .mapInArrow(encode_leaves, "doc_id long, text_hash long, leaf int, ids array<int>")
-        .repartition("doc_id", "text_hash")
-        .groupBy("doc_id", "text_hash")
+        .mapInArrow(encode_leaves, "doc_id long, tree long, leaf int, copies long, ids array<int>")
+        .repartition("doc_id", "tree")
+        .groupBy("doc_id", "tree", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids"))).alias("leaves"))
     )
     short = texts.where(~is_long).mapInArrow(encode_short, schema)
@@ -126,11 +124,16 @@ def concatenate(vocabulary: Vocabulary, leaves: Sequence[np.ndarray]) -> np.ndar
 
 
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
-    """Halve each text until its parts have at most `leaf_chars` characters, and number them."""
+    """Halve each text until its parts have at most `leaf_chars` characters, and number them.
+
+    The repeats of a row in one input partition are one `tree` with a count of `copies`. So a tree
+    never holds more than one text, and the repeats come out as widely spread as they came in.
+    """
     parts = F.pow(F.lit(2), F.ceil(F.log2(F.length("text") / leaf_chars)))
     one_leaf = F.format_string("(?s).{1,%d}", F.ceil(F.length("text") / parts))
-    return texts.withColumn("text_hash", F.xxhash64("text")).select(
+    leaves = texts.withColumn("tree", F.xxhash64("text", F.spark_partition_id())).select(
         "doc_id",
-        "text_hash",
+        "tree",
         F.posexplode(F.regexp_extract_all("text", one_leaf, 0)).alias("leaf", "text"),
     )
+    return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
