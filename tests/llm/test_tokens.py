@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, in_order, rows
 from tests.llm.corpus import ODD_TEXTS, documents, library_tokenizer, prose, stored
@@ -61,6 +62,16 @@ def test_round_trip_of_odd_rows_through_small_leaves(spark, encode):
     assert bpe.encode_documents(documents(spark, [])).isEmpty()
 
 
+def test_repeats_of_a_long_row_are_counted_and_not_gathered(spark, encode):
+    text = prose(1, 300)
+    docs = documents(spark, [(None, text)] * 100)
+    leaves = bpe._leaves(docs, leaf_chars=500)
+    assert sorted(row.copies for row in leaves.where("leaf = 0").collect()) == sorted(
+        row["count"] for row in docs.groupBy(F.spark_partition_id()).count().collect()
+    )
+    assert rows(bpe.encode_documents(docs, leaf_chars=500)) == [(None, encode(text))] * 100
+
+
 def test_any_ids_decode_as_the_library_does(spark, tokenizer):
     draw = random.Random(0)
     records = [(n, draw.choices([*range(300), 50_256], k=20)) for n in range(50)]
@@ -88,6 +99,22 @@ def test_store_keeps_odd_rows_in_order(spark, tmp_path, encode):
         assert rows(placed, "start", "doc_id", "ids") == expected
 
 
+def test_rows_of_one_id_are_spread_over_files_and_keep_their_places(spark, tmp_path):
+    records = [(None, prose(n, 1 + n % 9)) for n in range(200)] + [(5, "again")] * 300
+    records += [(n, "other") for n in range(100)]
+    location = str(tmp_path / "store")
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    token_store.write_token_store(documents(unmerged, records), location, end_id=7)
+    files = [orc.read_table(path) for path in sorted((tmp_path / "store").glob("*.orc"))]
+    assert max(map(len, files)) < 200
+    written = pa.concat_tables(files).to_pydict()
+    starts = accumulate(written["n_tokens"], initial=0)
+    placed = token_store.with_start(token_store.read_token_store(spark, location))
+    assert rows(placed, "start", "ids") == list(zip(starts, written["ids"]))
+    assert written["doc_id"] == [n for n, _ in in_order(records)]
+
+
 def test_store_has_stripes_row_indexes_and_bloom_filters(spark, tmp_path):
     location = str(tmp_path / "store")
     docs = spark.range(0, 80_000, 2).selectExpr("id AS doc_id", "sha1(string(id)) AS text")

@@ -43,7 +43,7 @@ def orc_token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     location = work_folder(spark, "token-store")
     token_store.write_token_store(read_table(spark, sf_dir, "documents"), location, END_ID)
     checked = token_store.read_token_store(spark, location).mapInArrow(
-        checksums, "doc_id long, n_tokens long, file string, ids_crc32 long"
+        checksums, "doc_id long, text_hash long, n_tokens long, file string, ids_crc32 long"
     )
     placed = token_store.with_start(materialize(checked, "token-checksums"))
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -1,7 +1,7 @@
 """Token ids in ORC files, in ascending order of document id.
 
 ORC stores the ids and their counts with integer run-length encoding. Spark reads the stripes of a
-file in separate tasks. As files hold sorted, disjoint ranges of documents, a filter on `doc_id`
+file in separate tasks. As files hold consecutive ranges of sorted documents, a filter on `doc_id`
 skips files and stripes by their statistics, and row groups by the row index and its Bloom filters.
 """
 
@@ -19,7 +19,9 @@ from viewlake.llm.arrays import to_lists
 from viewlake.llm.texts import BATCH_BYTES, id_and_text, small_batches
 from viewlake.llm.vocabulary import Vocabulary, broadcast_tokenizer
 
-STORE_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
+STORE_SCHEMA = "doc_id long, text_hash long, n_tokens long, ids array<int>"
+
+_ORDER = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,9 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, append `end_id`, and write a store to a folder that is new.
 
-    A null or empty text is stored as `end_id` alone. Repeated rows are all stored, next to each
-    other, and null ids come first; other columns are ignored. An empty table gives an empty store.
+    A null or empty text is stored as `end_id` alone. Null ids come first. Rows that share an id are
+    all stored, ordered by the hash of their texts, and may fill several files. Other columns are
+    ignored. An empty table gives an empty store.
     """
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -64,16 +67,18 @@ def write_token_store(
         for batch in small_batches(batches, 4 * BATCH_BYTES):
             ids, bounds = Vocabulary.shared_by(tokenizer).encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            columns = [batch["doc_id"], np.diff(bounds), to_lists(ids, bounds)]
-            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids"])
+            columns = [*batch.select(_ORDER).columns, np.diff(bounds), to_lists(ids, bounds)]
+            yield pa.record_batch(columns, names=[*_ORDER, "n_tokens", "ids"])
 
     # Texts are sorted before they are encoded, as the sort reads its input twice to find ranges.
-    ordered = id_and_text(docs).orderBy("doc_id")
+    # The partition that a row comes from lets a range end among the repeats of one row.
+    tie_breakers = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ordered = id_and_text(docs).withColumns(tie_breakers).orderBy(*_ORDER, "origin")
     ordered.mapInArrow(encode, STORE_SCHEMA).write.options(**layout.options()).orc(location)
 
 
 def read_token_store(spark: SparkSession, location: str) -> DataFrame:
-    """`doc_id`, `n_tokens`, `ids` and `file` of each stored document."""
+    """`doc_id`, `text_hash`, `n_tokens`, `ids` and `file` of each stored document."""
     stored = spark.read.schema(STORE_SCHEMA).orc(location)
     return stored.withColumn("file", F.col("_metadata.file_name"))
 
@@ -88,12 +93,12 @@ def with_start(stored: DataFrame) -> DataFrame:
 
     Sums run within each `file`; only one total per file meets the others.
     """
-    before = (Window.unboundedPreceding, -1)
-    earlier_files = Window.orderBy("first", "file").rowsBetween(*before)
-    earlier_rows = Window.partitionBy("file").orderBy("doc_id", "n_tokens").rowsBetween(*before)
+    before, place = (Window.unboundedPreceding, -1), F.struct(*_ORDER)
+    earlier_files = Window.orderBy("range", "file").rowsBetween(*before)
+    earlier_rows = Window.partitionBy("file").orderBy(*_ORDER).rowsBetween(*before)
     file_starts = (
         stored.groupBy("file")
-        .agg(F.min(F.struct("doc_id")).alias("first"), F.sum("n_tokens").alias("total"))
+        .agg(F.array(F.min(place), F.max(place)).alias("range"), F.sum("n_tokens").alias("total"))
         .select("file", F.zeroifnull(F.sum("total").over(earlier_files)).alias("start"))
     )
     in_file = F.zeroifnull(F.sum("n_tokens").over(earlier_rows))
