@@ -22,7 +22,7 @@ OWNED = "doc_id long, text string, owner string, repository string"
 
 def base_spans(text):
     found = [
-        (match.start(1), order, kind, match.end())
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -44,6 +44,19 @@ def test_base_spans_of_odd_rows(spark):
     assert scan_documents(docs.limit(0), "doc_id", "owner").isEmpty()
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    text = f"🙂 Token = '{'0f' * 12}' secret=short db://me:Hx72kQp9z@host"
+    docs = frame(spark, "doc_id long, text string, source string", [(1, text, "ann")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_ownership(spark, str(tmp_path))
+    base = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    assert rows(result, *result.columns[:6]) == [(1, 1, 0, 1, digest, f"{base},url:58:67")]
+    assert rows(redact_secrets(docs, "doc_id", "source"), "text") == [
+        ("🙂 Token = '<SECRET>' secret=short db://me:<SECRET>@host",)
+    ]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own = "ghp_" + "Qw3rTy7uIo" * 3, "ghp_" + "Zx9cVb4nMk" * 3
     records = [(n, f"use {copied} or token=Manual2Key", f"owner{n}", "docs") for n in range(3)]

@@ -76,10 +76,11 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret, given the columns that name each document's repository and owner.
 
-    `doc_id` and `text_hash` identify the document. `start` and `end` bound the secret's value,
-    without the name it is assigned to, in code points from 0 with the end excluded. `kind`, `base`,
-    `value_sha256`, `n_repositories`, `n_owners` and `verdict` describe it. Matches of one kind
-    are leftmost and don't overlap.
+    `doc_id` and `text_hash` identify the document. `start` and `end` bound a base detector's whole
+    match, with the name of an assignment, and any other detector's value, in code points from 0
+    with the end excluded. The value begins at `value_start`. `kind`, `base`, `value_sha256`,
+    `n_repositories`, `n_owners` and `verdict` describe it. Matches of one kind are leftmost and
+    don't overlap.
 
     Null and empty texts have no secrets. Repeated rows count once. All null owners are one owner,
     so unknown ownership never makes an example; likewise an owner's null repositories.
@@ -148,7 +149,7 @@ def _redacted(text: Column) -> Column:
     parts = F.struct(
         F.split(text, "").alias("characters"),
         F.array_prepend(F.sort_array("secrets.end"), 0).alias("ends"),
-        F.array_append(F.sort_array("secrets.start"), F.length(text)).alias("starts"),
+        F.array_append(F.sort_array("secrets.value_start"), F.length(text)).alias("starts"),
     )
     return F.array_join(once(parts, stretches), PLACEHOLDER)
 
@@ -208,7 +209,8 @@ def _candidates(docs: DataFrame, repository: str, owner: str, rules: OwnershipRu
         .where("value_length >= min_length")
         .select(
             *place,
-            (F.col("end") - F.col("value_length")).alias("start"),
+            (F.col("end") - F.expr("if(base, length, value_length)")).alias("start"),
+            (F.col("end") - F.col("value_length")).alias("value_start"),
             "end",
             "value_sha256",
             "looks_live",
@@ -218,7 +220,7 @@ def _candidates(docs: DataFrame, repository: str, owner: str, rules: OwnershipRu
 
 def _with_secrets(docs: DataFrame, columns: str, secrets: DataFrame) -> DataFrame:
     """The `columns` of each input row as the struct `row`, and its `secrets` in order."""
-    secret = F.struct("start", "kind_order", "kind", "end", "base", "verdict")
+    secret = F.struct("start", "kind_order", "kind", "value_start", "end", "base", "verdict")
     lists = secrets.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(secret)).alias("secrets")
     )
