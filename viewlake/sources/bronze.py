@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from viewlake.operators.joins import same_key, union_all
 from viewlake.schemas import BRONZE_FILE, RUN, VISITORS, TableSpec
 from viewlake.session import materialize, write_and_read
-from viewlake.sources.filesystem import exists, list_names, subfolders
+from viewlake.sources.filesystem import exists, list_names
 from viewlake.sources.inputs import FILE_TABLES
-from viewlake.sources.json_files import feed_folders, read_json_files
+from viewlake.sources.json_files import read_feed_files
 from viewlake.sources.tables import Table
 from viewlake.sources.versions import CommitLog, VersionedTable, empty_table
 
@@ -59,7 +59,7 @@ _LANDED_SCHEMAS = {
     VISITORS: LANDED_PAGE,
     RECEIPTS: "account_id bigint, run_at timestamp, feed string, media_id string, page int",
 }
-_OWN_FOLDERS = ("landed", "state")
+_OWN_FOLDERS = r"(?s)landed|state|.*\.parquet"
 
 
 class Bronze:
@@ -128,15 +128,10 @@ class Bronze:
         return Table(self.spark, self.root, TableSpec(name, schema, key=FILE_PART))
 
     def loose_files(self, feed: str) -> DataFrame | None:
-        """A feed's loose files that aren't archived, or None if it has no folder of such files."""
-        starts = [
-            f"{self.root}/{name}"
-            for name in subfolders(self.spark, self.root)
-            if name[0] not in "_." and name not in _OWN_FOLDERS and not name.endswith(".parquet")
-        ]
-        if not (folders := feed_folders(self.spark, starts, feed)):
+        """A feed's loose files that aren't archived. May be None if it has no folder of them."""
+        if (found := read_feed_files(self.spark, self.root, feed, _OWN_FOLDERS)) is None:
             return None
-        files = read_json_files(self.spark, self.root, folders).alias("loose")
+        files = found.alias("loose")
         archived = self.state_table(ARCHIVED_LOOSE).read(missing_ok=True).alias("archived")
         return files.join(archived, same_key("loose", "archived", ARCHIVED_LOOSE.key), "left_anti")
 

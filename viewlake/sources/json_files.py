@@ -21,11 +21,38 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.file_names import RAW_FOLDER
 from viewlake.session import ship_with_tasks
+from viewlake.sources.file_tree import FeedTree, is_large, read_tree
 from viewlake.sources.filesystem import exists, full_uri, subfolders
 
 ship_with_tasks(__name__)
 
 _LISTING_THREADS = 16
+# The most folders and files for which Spark's own reader is used.
+_FEW_ENTRIES = 1000
+
+
+def read_feed_files(spark: SparkSession, root: str, feed: str, skipped: str) -> DataFrame | None:
+    """A feed's files below `root`, outside the top folders that match the pattern `skipped`.
+
+    Tasks list and read them, unless they are few or only Hadoop reaches their store. An empty
+    file has no `landed_at`. The result may be None if there is no folder of such files.
+    """
+    starts = (
+        f"{root}/{name}"
+        for name in subfolders(spark, root)
+        if name[0] not in "_." and not re.fullmatch(skipped, name)
+    )
+    if (first := next(starts, None)) is None:
+        return None
+    tree = FeedTree(_arrow_uri(spark, root), feed, skipped)
+    if is_large(spark, tree, _FEW_ENTRIES):
+        return read_tree(spark, tree)
+    folders = feed_folders(spark, [first, *starts], feed)
+    return read_json_files(spark, root, folders) if folders else None
+
+
+def _arrow_uri(spark: SparkSession, location: str) -> str:
+    return re.sub("^s3[an]:", "s3:", full_uri(spark, location))
 
 
 def feed_folders(spark: SparkSession, starts: Sequence[str], feed: str) -> list[str]:
@@ -98,7 +125,7 @@ class _Layout(NamedTuple):
 
 def _write(rows: DataFrame, root: str, order: Sequence[str], layout: _Layout) -> None:
     # Spark's writers can't name their files, so tasks write through Arrow's file systems.
-    uri = re.sub("^s3[an]:", "s3:", full_uri(rows.sparkSession, root))
+    uri = _arrow_uri(rows.sparkSession, root)
     piece = F.concat(F.lit(layout.separator), F.col("content").cast("binary"))
     (
         rows.repartition("file_path")
