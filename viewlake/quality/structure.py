infer_payload_schema: walk and sum up JSON in generated code

Symptom: Inferring the feeds' structure took 6,960 CPU seconds a GB.
Evidence: One stage used 113 s of JVM CPU. Lambdas kept its six level expansions out of generated code, so every value was copied at every level, and a number's type was looked up four times. Its 1,018,410 per-file counts were then stored, read back and shuffled again.
Fix: Open each level with plain array functions, look the type up once, and feed the values straight into the final sums. Per-file counts are stored only for levels below the sixth; input that deep is parsed once more than before.
Effect: at 1 GB of input CPU 1326 -> 374 s, shuffle 1.46 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.18 GB, longest task 104 -> 23 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6462 -> 1298 s, shuffle 8.30 -> 4.57 GB, spill 1.22 -> 1.83 GB, read 3.02 -> 1.10 GB, longest task 539 -> 91 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1393 -> 305 s, shuffle 1.46 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.18 GB, longest task 115 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -15,17 +15,18 @@ from viewlake.session import materialize, spread
 _LEVELS_PER_PASS = 6
 _FILE = ["feed", "file_path", "landed_at"]
 
-_JSON_TYPE = """
+_SCALAR_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
+_JSON_TYPE = f"""
     CASE WHEN json_type IS NOT NULL THEN json_type
          WHEN fields IS NOT NULL THEN 'object'
          WHEN elements IS NOT NULL THEN 'array'
-         ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean',
-                     'VOID', 'null', NULL, 'null', 'number') END"""
+         WHEN value IS NULL THEN 'null'
+         ELSE coalesce(try_element_at({_SCALAR_TYPES}, schema_of_variant(value)), 'number') END"""
+# Pairs of a name and a value. An array's elements have no name.
 _CHILDREN = """
     coalesce(
-        transform(map_entries(fields), f -> (path || '.' || f.key, string(NULL), f.value)),
-        transform(elements, value -> (path || '[]', string(NULL), value)),
-        array())"""
+        map_entries(fields),
+        CAST(arrays_zip(array(), elements) AS array<struct<key string, value variant>>))"""
 
 
 def payload_structure(files: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,37 +36,56 @@ def payload_structure(files: Mapping[str, DataFrame]) -> DataFrame:
     Each pass opens a few levels, and passes go on until no container is left.
     """
     content = parse_value("content", F.col("file_path"))
-    values = (
+    values = _open_levels(
         spread(with_feed(files), "content")
         .select(*_FILE, F.lit("$").alias("path"), F.explode(F.array(content)).alias("value"))
         .where("value IS NOT NULL")
         .withColumn("json_type", F.lit(None).cast("string"))
     )
-    tallies = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            values = _open_level(values)
-        tally = materialize(values.groupBy(*_FILE, "path", "json_type").count(), "paths")
-        tallies.append(tally.where("json_type IS NOT NULL"))
-        if tally.where("json_type IS NULL").isEmpty():
-            break
-        values = materialize(values.where("json_type IS NULL"), "deeper-values")
-    return (
-        union_all(tallies)
-        .groupBy("feed", "path", "json_type")
-        .agg(
-            F.sum("count").alias("occurrences"),
-            F.count_distinct("file_path").alias("files"),
-            F.min("landed_at").alias("first_landed_at"),
-        )
+    tallies = [values.drop("value").withColumn("count", F.lit(1))]
+    structure = materialize(_sum_up(tallies[0]), "structure")
+    if structure.where("json_type IS NULL").isEmpty():
+        return structure
+    # A file can have one path at two depths, so the sums of several passes can't just be added.
+    while not (deeper := materialize(values.where("json_type IS NULL"), "deeper-values")).isEmpty():
+        values = _open_levels(deeper)
+        tallies.append(materialize(values.groupBy(*_FILE, "path", "json_type").count(), "paths"))
+    return _sum_up(union_all(tallies).where("json_type IS NOT NULL"))
+
+
+def _sum_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("feed", "path", "json_type").agg(
+        F.sum("count").alias("occurrences"),
+        F.count_distinct("file_path").alias("files"),
+        F.min("landed_at").alias("first_landed_at"),
     )
 
 
+def _open_levels(values: DataFrame) -> DataFrame:
+    for _ in range(_LEVELS_PER_PASS):
+        values = _open_level(values)
+    return values
+
+
 def _open_level(values: DataFrame) -> DataFrame:
-    """Give each value that has no `json_type` its type, and add a row for each value inside it."""
-    own = f"named_struct('col1', path, 'col2', {_JSON_TYPE}, 'value', CAST(NULL AS variant))"
-    return values.selectExpr(
-        "*",
-        "try_cast(value AS map<string, variant>) AS fields",
-        "try_cast(value AS array<variant>) AS elements",
-    ).selectExpr(*_FILE, f"inline(array({own}) || {_CHILDREN}) AS (path, json_type, value)")
+    """Give each value that has no `json_type` its type, and add a row for each value inside it.
+
+    A lambda such as `transform` would take this out of Spark's generated code, and every row would
+    then be copied at every level.
+    """
+    return (
+        values.selectExpr(
+            "*",
+            "try_cast(value AS map<string, variant>) AS fields",
+            "try_cast(value AS array<variant>) AS elements",
+        )
+        .selectExpr(*_FILE, "path", f"{_JSON_TYPE} AS json_type", f"{_CHILDREN} AS children")
+        # The row without a child stands for the value itself.
+        .withColumn("child", F.expr("explode_outer(array(NULL) || children)"))
+        .selectExpr(
+            *_FILE,
+            "if(child IS NULL, path, path || coalesce('.' || child.key, '[]')) AS path",
+            "if(child IS NULL, json_type, NULL) AS json_type",
+            "child.value",
+        )
+    )
