@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_matches_sql, at, files_below, frame, rows
+from tests.helpers import assert_matches_sql, at, files_below, frame, rows, rows_read
 from tests.lakes import all_tables, curve_files, media_files, snapshot_file, write_loose
 from tests.odd_data import odd_tables, write_tables
 from viewlake.ingestion.job import ingest
@@ -100,6 +100,33 @@ def test_curves_are_merged_whole_and_empty_ones_are_remembered(spark, tmp_path):
         assert rows(table.read(), "media_id", "engagement_count") == [("newer", 8), ("trimmed", 9)]
 
 
+def test_merged_curves_are_read_once(spark, tmp_path):
+    table = rebuild_table(curve_files(spark, ("a", 1, [1])), CURVES, str(tmp_path))
+    curves = curve_files(spark, *((media, 2, [1] * 1000) for media in "abc"))
+    assert rows_read(spark, lambda: merge.merge_files(curves, CURVES, str(tmp_path))) < 100
+    assert 3000 <= rows_read(spark, table.read().collect) < 3100
+
+
+def test_merging_odd_curves_into_a_table_from_another_tool(spark, tmp_path):
+    table, day = silver_table(spark, str(tmp_path), CURVES), at("2025-10-02")
+    stored = [(media, day, 0, 7) for media in (None, "twice", "twice", "newer", "emptied")]
+    table.replace(frame(spark, table.spec.schema, stored))
+    curves = [("twice", 2, [1, 2]), ("newer", 1, [1]), ("emptied", 3, None), ("new", 3, [None])]
+    changed = merge.merge_files(curve_files(spark, *curves, *curves), CURVES, str(tmp_path))
+    assert changed.columns == [*table.read().columns, "action"]
+    assert rows(changed, "media_id", "engagement_idx", "action") == [
+        ("emptied", None, "updated"),
+        ("new", 0, "inserted"),
+        *(("twice", second, "updated") for second in (0, 0, 1, 1)),
+    ]
+    assert rows(table.read(), "media_id", "engagement_count") == [
+        (None, 7),
+        ("new", None),
+        ("newer", 7),
+        *(("twice", views) for views in (1, 1, 2, 2)),
+    ]
+
+
 def test_merging_visitors_twice_leaves_table_and_rejects_as_they_are(spark, tmp_path, odd_data_dir):
     silver, files = str(tmp_path), read_input(spark, odd_data_dir, "visitor_files")
     for action in ("inserted", "updated"):

@@ -25,6 +25,7 @@ from viewlake.schemas import (
     FACT_MEDIA_PERFORMANCE,
     MEDIA,
     VISITORS,
+    TableSpec,
 )
 from viewlake.session import in_parallel, materialize
 from viewlake.sources.tables import Table
@@ -37,15 +38,17 @@ def newer_rows(incoming: DataFrame, table: Table, *order: str) -> DataFrame:
     later in `order`; an unknown value comes before any other.
 
     `incoming` should come from stored rows. Spark then knows its size and, if it is small, picks
-    the matching keys during the scan of the table instead of shuffling all of them.
+    the matching keys during the scan of the table instead of shuffling all of them. Curves may
+    come as a row per second or, without the table's position column, as one row each.
     """
     key, first_row, incoming = table.spec.key, table.spec.first_row, incoming.alias("incoming")
+    keys = incoming.where(first_row) if table.spec.position in incoming.columns else incoming
     known = (
         table.read(missing_ok=True, tombstones=True)
         .where(first_row)
         .select(*key, F.struct(*order).alias("version"))
         .alias("stored")
-        .join(incoming.where(first_row), same_key("stored", "incoming", key), "left_semi")
+        .join(keys, same_key("stored", "incoming", key), "left_semi")
     )
     action = F.when(F.col("version").isNull(), "inserted").when(
         F.struct(*(f"incoming.{name}" for name in order)) >= F.col("version"), "updated"
@@ -71,9 +74,10 @@ def merge_files(files: DataFrame, feed: str, silver: str, now: datetime | None =
 
     def upsert() -> DataFrame:
         unbeaten = newer_rows(winners, origins, time, *ties).drop("action")
-        incoming = table_rows(materialize(unbeaten, "incoming"), feed, now)
+        incoming = materialize(unbeaten, "incoming")
         # Streams and other tools write no origins, so the table's own times count too.
-        changed = table.upsert(newer_rows(incoming, table, time))
+        rows = table_rows(newer_rows(incoming, table, time), feed, now, keep=["action"])
+        changed = table.upsert(_first_rows_apart(rows, table.spec))
         origins.upsert(changed.where(table.spec.first_row).select(*origins.spec.key, time, *ties))
         return changed.drop(*ties)
 
@@ -82,6 +86,18 @@ def merge_files(files: DataFrame, feed: str, silver: str, now: datetime | None =
     return changed
 
 
+def _first_rows_apart(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The same rows, partitioned so that the first rows of all keys get files of their own.
+
+    Each read of a table looks up the keys that merges have replaced by their first rows. Parquet's
+    statistics then let that lookup skip the files with the other seconds of every curve.
+    """
+    if not spec.position:
+        return rows
+    first_rows = rows.where(spec.first_row).hint("rebalance", *spec.key)
+    return first_rows.union(rows.where(f"NOT ({spec.first_row})"))
+
+
 def merge_media_performance(
     media_files: DataFrame, curve_files: DataFrame, silver: str, gold: str
 ) -> DataFrame:

@@ -97,11 +97,16 @@ def winners_and_rejected(files: DataFrame, feed: str) -> tuple[DataFrame, DataFr
     return winners, raw.with_reason(kept.where("rejected IS NOT NULL"), feed)
 
 
-def table_rows(winners: DataFrame, feed: str, now: datetime | None = None) -> DataFrame:
-    """Winners as rows for a feed's silver table, still with their origins."""
+def table_rows(
+    winners: DataFrame, feed: str, now: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Winners as rows for a feed's silver table, with their origins and the columns `keep`."""
     if feed == CURVES:
-        return explode_curves(winners, tombstones=True, keep=["file_path"])
-    return winners if feed == MEDIA else winners.withColumn("ingested_at", F.lit(run_clock(now)))
+        return explode_curves(winners, tombstones=True, keep=["file_path", *keep])
+    if feed == MEDIA:
+        return winners
+    own = (name for name in winners.columns if name not in keep)
+    return winners.select(*own, F.lit(run_clock(now)).alias("ingested_at"), *keep)
 
 
 def silver_table(spark: SparkSession, silver: str, feed: str) -> Table:
