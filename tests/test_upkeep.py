@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import at, files_below, frame, rows
+from tests.helpers import arrow_table, at, files_below, frame, rows, rows_read
 from tests.lakes import (
     all_tables,
     curve_files,
@@ -82,6 +82,43 @@ def test_rebuilt_and_published_tables_are_plain_parquet(spark, tmp_path):
         publish_tables(spark, lake, bronze, target)
 
 
+def inspected(spark, lake, points, lengths):
+    """The report on a lake of curve points, whose gold table claims curves of these lengths."""
+    contents = {
+        "fact_media_engagement": [(media, None, second) for media, second in points],
+        "fact_media_performance": [{"media_id": m, "engagement_points": n} for m, n in lengths],
+    }
+    for table in lake_tables(spark, lake, lake):
+        records = arrow_table(table.spec.schema, contents.get(table.spec.name, []))
+        Path(table.path).mkdir()
+        pq.write_table(records, f"{table.path}/rows.parquet", row_group_size=100)
+    return inspect_lake(spark, lake, lake, lake)
+
+
+def test_a_summary_rereads_neither_the_curves_nor_the_file_checks(spark, tmp_path, capsys):
+    lengths = [(f"{number:02d}", 100) for number in range(30)]
+    points = [(media, second) for media, length in lengths for second in range(length)]
+    report = inspected(spark, str(tmp_path), points, lengths)
+    assert rows_read(spark, report.summary.collect) < 300
+    report.summary.select("*").explain("formatted")
+    assert capsys.readouterr().out.count("/checks-") == 1
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [[("b", 5), ("c", 2)], [("c", 5)], [("gone", 9)], [(None, 9)], []],
+    ids=["current", "shortened", "removed", "null key", "empty"],
+)
+def test_the_last_rows_are_previewed_whatever_gold_holds(spark, tmp_path, lengths):
+    points = [(media, second) for media in (None, "", "b") for second in range(5)]
+    points += [("c", 0), ("c", 0), ("d", 0)]
+    report = inspected(spark, str(tmp_path), [*points, ("empty", None)], lengths)
+    preview = report.previews["fact_media_engagement"]
+    assert rows(preview, "media_id", "engagement_idx") == points[-5:]
+    counts = report.summary.where(report.summary.dataset == VISITORS)
+    assert rows(counts, "item", "value") == [("files", 0), ("records", 0), ("unreadable", 0)]
+
+
 def test_a_diff_refuses_repeated_keys(spark, tmp_path):
     table = Table(spark, str(tmp_path), FACT_MEDIA)
     table.replace(frame(spark, FACT_MEDIA.schema, [{"media_id": "a"}] * 2))

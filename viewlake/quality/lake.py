@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.json_text import is_object, is_record_array
@@ -16,11 +16,13 @@ from viewlake.operators.profile import preview_head, preview_tail
 from viewlake.quality.files import curve_file_checks, with_feed
 from viewlake.quality.tables import profile_tables, table_files
 from viewlake.reporting import warn_about
-from viewlake.schemas import CURVES, FEEDS, MEDIA, VISITORS
+from viewlake.schemas import CURVES, FACT_MEDIA_PERFORMANCE, FEEDS, MEDIA, VISITORS
 from viewlake.session import in_parallel, materialize, spread
 from viewlake.sources.bronze import read_bronze
 from viewlake.sources.tables import Table
 
+_PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class LakeReport:
@@ -58,12 +60,12 @@ def inspect_lake(
     bad_files = checked.select("feed", "file_path", problem.alias("problem")).dropna()
     warn_about(bad_files, "bad bronze files", "bad_files in the report")
 
-    previews = {table.spec.name: _preview(table) for table in tables}
+    performance = Table(spark, gold, FACT_MEDIA_PERFORMANCE).read()
+    previews = {table.spec.name: _preview(table, performance) for table in tables}
     sizes = columns.groupBy(F.col("table_name").alias("dataset")).agg(
         F.max("row_count").alias("rows"), F.expr("sum(row_count - non_null_count) AS nulls")
     )
-    counts = [*(_file_counts(checked, feed) for feed in FEEDS), sizes]
-    items = [figures.unpivot("dataset", None, "item", "value") for figures in counts]
+    items = [_file_counts(checked), sizes.unpivot("dataset", None, "item", "value")]
     items += [_preview_items(table, previews[table.spec.name]) for table in tables]
     summary = union_all(items).select("dataset", "item", "row_key", "value")
     return LakeReport(summary, bad_files, table_files(tables), columns, previews)
@@ -85,22 +87,41 @@ def _checks(spark: SparkSession, bronze: str | Sequence[str], feed: str) -> Data
     )
 
 
-def _file_counts(checked: DataFrame, feed: str) -> DataFrame:
+def _file_counts(checked: DataFrame) -> DataFrame:
+    """The counting items of every feed, also of one without files, in one scan."""
+
+    def item(feed: str, name: str, per_file: str) -> Column:
+        value = total(F.when(F.col("feed") == feed, F.expr(per_file).cast("bigint"))).alias("value")
+        return F.struct(F.lit(feed).alias("dataset"), F.lit(name).alias("item"), value)
+
+    common = [("files", "1"), ("unreadable", "NOT readable")]
     further = {
-        CURVES: [F.expr("count_if(readable AND NOT aligned) AS misaligned")],
-        VISITORS: [total("records").alias("records")],
+        CURVES: [("misaligned", "readable AND NOT aligned")],
+        VISITORS: [("records", "records")],
     }
-    return checked.where(F.col("feed") == feed).agg(
-        F.lit(feed).alias("dataset"),
-        F.count("*").alias("files"),
-        F.expr("count_if(NOT readable) AS unreadable"),
-        *further.get(feed, []),
-    )
+    items = [item(feed, *count) for feed in FEEDS for count in common + further.get(feed, [])]
+    return checked.agg(F.array(*items).alias("items")).select(F.inline("items"))
 
 
-def _preview(table: Table) -> DataFrame:
-    preview = preview_tail if table.spec.position else preview_head
-    return preview(table.read(), table.spec.row_key)
+def _preview(table: Table, performance: DataFrame) -> DataFrame:
+    rows, order = table.read(), table.spec.row_key
+    if table.spec.position:
+        return preview_tail(_last_curves(rows, performance), order, _PREVIEW_ROWS)
+    return preview_head(rows, order, _PREVIEW_ROWS)
+
+
+def _last_curves(points: DataFrame, performance: DataFrame) -> DataFrame:
+    """An end of the curve table that fills a preview. Parquet's statistics let scans skip the rest.
+
+    Gold names the last media whose curve is long enough. It may be out of date, so the whole table
+    is returned unless there really are enough rows from that media on.
+    """
+    long_enough = performance.where(F.col("engagement_points") >= _PREVIEW_ROWS)
+    last = long_enough.select("media_id").orderBy(F.desc("media_id")).first()
+    if last is None:
+        return points
+    end = points.where(F.col("media_id") >= last.media_id)
+    return end if end.limit(_PREVIEW_ROWS).count() == _PREVIEW_ROWS else points
 
 
 def _preview_items(table: Table, preview: DataFrame) -> DataFrame:
